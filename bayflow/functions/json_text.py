@@ -6,7 +6,7 @@ quoted. The feed needs both distinctions, so these functions restore them.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -31,6 +31,25 @@ def is_object(text: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(text) & text.rlike(r"\A\s*\{") & sealed, F.lit(False))
 
 
+def parse_faultless(text: Column, schema: StructType) -> Column:
+    """``text`` as a struct if it passes ``is_object`` and no field of ``schema`` is mistyped; otherwise null.
+
+    This takes a single parse, sealed in the same way, and so is the fast path for the payloads that are in order.
+    """
+    seal = F.xxhash64(text)
+    sealed_text = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    item = StructType([*schema, StructField("_seal", LongType())])
+    envelope = StructType([StructField("items", ArrayType(item)), StructField("error", StringType())])
+
+    def unwrap(parsed: Column) -> Column:
+        is_intact = parsed["error"].isNull() & (F.get(parsed["items"], 1)["_seal"] == seal)
+        return F.when(is_intact, F.get(parsed["items"], 0))
+
+    parsed = F.when(F.is_valid_utf8(text), parse(sealed_text, envelope, columnNameOfCorruptRecord="error"))
+    # Passing the parse to a lambda makes it run once, however often the result is used.
+    return F.get(F.transform(F.array(parsed), unwrap), 0)
+
+
 def blank_strings(text: Column) -> Column:
     """Well-formed JSON with every string value emptied; keys and all other values stay.
 

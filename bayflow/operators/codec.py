@@ -2,19 +2,19 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from bayflow.functions import json_text
 from bayflow.functions.clock import MINUTE, floor_time, slot_columns
 from bayflow.functions.measures import finite_or_null
-from bayflow.schemas import OBJECT_ID, RECORD, RECORD_COLUMNS
+from bayflow.operators.relational import with_costly_columns
+from bayflow.schemas import RECORD, RECORD_COLUMNS
 
 WELL_FORMED = "well_formed"
 
 _COORDINATE_KEYS = {"longitude": "lon", "latitude": "lat"}
 _TEXT_FIELDS = StructType([field for field in RECORD if field.dataType == StringType()])
 _OTHER_FIELDS = StructType([StructField(name, StringType()) for name in RECORD.names if name not in _TEXT_FIELDS.names])
-_ENVELOPE = StructType([StructField("records", ArrayType(RECORD)), StructField("error", StringType())])
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -33,8 +33,7 @@ def decode_records(rows: DataFrame, payload: str = "value") -> DataFrame:
     text = F.col(payload).cast("string")
     examine = F.col("_typed").isNull() & json_text.is_object(text)
     parsed = (
-        rows.withColumn("_envelope", _parse_in_envelope(text))
-        .withColumn("_typed", _faultless_record(F.col("_envelope"), text))
+        rows.withColumn("_typed", json_text.parse_faultless(text, RECORD))
         .withColumn("_texts", F.when(examine, json_text.parse(text, _TEXT_FIELDS)))
         .withColumn(
             "_others",
@@ -42,24 +41,9 @@ def decode_records(rows: DataFrame, payload: str = "value") -> DataFrame:
         )
         .withColumn("_location", json_text.parse("_others.location", "lon string, lat string"))
     )
-    record = F.struct(
-        *[_field(name).alias(name) for name in RECORD_COLUMNS],
-        (F.col("_typed").isNotNull() | F.col("_texts").isNotNull()).alias(WELL_FORMED),
-    )
-    # Filters aren't pushed through a generator; pushed through a projection, each would parse the payload again.
-    return parsed.select(*rows.columns, F.inline(F.array(record)))
-
-
-def _parse_in_envelope(text: Column) -> Column:
-    """Parse ``text`` followed by a record that holds its hash, which shows where the text really ended."""
-    seal = F.concat(F.lit(f'{{"{OBJECT_ID}":"'), F.xxhash64(text).cast("string"), F.lit('"}'))
-    envelope = F.concat(F.lit('{"records":['), text, F.lit(","), seal, F.lit("]}"))
-    return json_text.parse(envelope, _ENVELOPE, columnNameOfCorruptRecord="error")
-
-
-def _faultless_record(envelope: Column, text: Column) -> Column:
-    sealed = F.get(envelope["records"], 1)[OBJECT_ID] == F.xxhash64(text).cast("string")
-    return F.when(envelope["error"].isNull() & sealed & F.is_valid_utf8(text), F.get(envelope["records"], 0))
+    is_well_formed = F.col("_typed").isNotNull() | F.col("_texts").isNotNull()
+    record = {**{name: _field(name) for name in RECORD_COLUMNS}, WELL_FORMED: is_well_formed}
+    return with_costly_columns(parsed, record).drop("_typed", "_texts", "_others", "_location")
 
 
 def _field(name: str) -> Column:

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bayflow.operators.relational import by_index
 from bayflow.workspace import checkpointed
 
 # Offsets are unique in their partition, so a block holds at most 65,536 messages.
@@ -45,8 +46,7 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     The checkpoint fixes the ranges, whose bounds come from a sample.
     """
     ranges = checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    rows_before = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    sizes = dict(sorted(ranges.groupBy("_range").count().collect()))
+    rows_before = by_index(dict(zip(sizes, accumulate(sizes.values(), initial=0))), F.col("_range"))
     in_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    position = F.get(F.lit(rows_before).cast("array<bigint>"), "_range") + in_range
-    return ranges.select(*rows.columns, position.alias("position"))
+    return ranges.select(*rows.columns, (rows_before + in_range).alias("position"))

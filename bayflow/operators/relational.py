@@ -1,6 +1,6 @@
 """Small relational steps that Spark has no single call for."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -38,13 +38,23 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if it has too few splits to occupy them; a large scan isn't shuffled.
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but each column is computed once per row.
+
+    Spark pushes a filter through a projection by copying the expressions into it, once for each mention. It doesn't
+    push filters through a generator, so the columns come from one that yields a single row.
+    """
+    computed = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(computed)))
+
+
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Deal a file scan out by the hash of ``by`` if it has too few splits for the cores; a large one isn't shuffled.
 
     Meant for JSON payloads, which compress so well that a small file holds a lot of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def broadcast_if_small(stored: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -52,6 +62,12 @@ def broadcast_if_small(stored: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT)
     return F.broadcast(stored) if stored.count() <= row_limit else stored
 
 
+def by_index(values: Mapping[int, int], index: Column) -> Column:
+    """Look up a small number, such as that of a task, in a constant; numbers without an entry give 0."""
+    entries = ", ".join(f"{values.get(number, 0):d}L" for number in range(max(values, default=0) + 1))
+    return F.coalesce(F.get(F.expr(f"array({entries})"), index), F.lit(0))
+
+
 def tallied(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
     """``rows`` with aggregates riding along, and a function that returns them once an action has run.
 

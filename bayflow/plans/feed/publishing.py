@@ -37,7 +37,7 @@ def publish_responses(snapshots: DataFrame, feed: Feed) -> PublishReport:
     """
     parsed = with_records(snapshots.select("snapshot_id", F.col("fetched_at").alias("timestamp"), "body"))
     with cached(parsed.dropDuplicates(["snapshot_id"])) as responses:
-        feed.publish(explode_records(responses))
+        # Counted first: if the responses were chosen by reading the feed, writing to it refreshes the cache.
         sizes, totals = tallied(
             responses.select("snapshot_id", F.array_size("records").alias("n_records")),
             n_responses=F.count("*"),
@@ -45,6 +45,7 @@ def publish_responses(snapshots: DataFrame, feed: Feed) -> PublishReport:
             n_messages=F.coalesce(F.sum("n_records"), F.lit(0)),
         )
         report = PublishReport(per_response=checkpointed(sizes), **totals())
+        feed.publish(explode_records(responses))
     log.info(
         "Published %d records from %d responses, skipping %d unusable ones",
         report.n_messages,
@@ -56,8 +57,9 @@ def publish_responses(snapshots: DataFrame, feed: Feed) -> PublishReport:
 
 def unpublished(snapshots: DataFrame, feed: FolderFeed) -> DataFrame:
     """The responses that have no message in the feed yet. A response's messages always share one file."""
-    published = feed.create().read(*HEADERS).select("snapshot_id").distinct()
-    return snapshots.join(published, "snapshot_id", "left_anti")
+    first, last = (snapshots.agg(bound("snapshot_id")).scalar() for bound in (F.min, F.max))
+    published = feed.create().read(*HEADERS).where(F.col("snapshot_id").between(first, last))
+    return snapshots.join(published.select("snapshot_id").distinct(), "snapshot_id", "left_anti")
 
 
 def republish_readings(readings: DataFrame, feed: Feed) -> None:

@@ -18,7 +18,8 @@ def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the API responses into one message per facility, publish them, and read them back."""
     feed = FolderFeed(spark, new_folder(spark, "feed"))
     publishing.publish_responses(dataset.api_snapshots(spark, data_dir), feed)
-    messages = decode_records(spread(feed.read(*publishing.HEADERS))).withColumn("value", F.col("value").cast("string"))
+    published = spread(feed.read(*publishing.HEADERS), "offset")
+    messages = decode_records(published).withColumn("value", F.col("value").cast("string"))
     n_keys = count_keys("value").alias("n_keys")
     return messages.select("snapshot_id", "position", "timestamp", "value", n_keys, ID, AVAILABILITY)
 
@@ -26,7 +27,7 @@ def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_replay_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived readings again as messages, and read them back decoded."""
     feed = FolderFeed(spark, new_folder(spark, "feed"))
-    publishing.republish_readings(spread(dataset.archive_readings(spark, data_dir)), feed)
+    publishing.republish_readings(spread(dataset.archive_readings(spark, data_dir), "date"), feed)
     return decode_records(feed.read()).select("timestamp", F.col("value").cast("string"), *RECORD_COLUMNS)
 
 

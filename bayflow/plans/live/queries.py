@@ -38,6 +38,14 @@ def live_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*LIVE.names, outcome.alias("outcome"))
 
 
+def live_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the backlog into a copy of the live table, fold its change log, and read the rows without a shuffle."""
+    table = dataset.live_table_copy(spark, data_dir)
+    loading.upsert_readings(decode_messages(dataset.feed_messages(spark, data_dir)), table, clock=F.col("timestamp"))
+    table.compact()
+    return table.read()
+
+
 def live_gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the missed rows from the archive into a copy of the live table, and return them as read back."""
     before = dataset.live_readings(spark, data_dir)

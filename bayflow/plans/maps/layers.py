@@ -44,7 +44,9 @@ def export_layers(hourly_rows: DataFrame, path: str) -> str:
 
 def read_layers(spark: SparkSession, path: str) -> DataFrame:
     """The features of the last export as rows; ``is_first`` and ``is_last`` tell their place in the document."""
-    lines = spark.read.schema("value string, jour int, heure int").text(CommitFolder(spark, path).latest())
+    lines = spark.read.text(CommitFolder(spark, path).latest())
+    # An export without layers has no folders to take these columns from.
+    lines = lines.withColumns({name: (F.col(name) if name in lines.columns else F.lit(None)).cast("int") for name in LAYER})
     line = F.col("value")
     is_first, is_last = line.startswith(_OPENING), ~line.endswith(",")
     # The parser stops at the end of the feature, so only the opening has to be cut off.

@@ -45,10 +45,12 @@ def cluster_shapes(shapes: DataFrame, centres_path: str, count: int = CLUSTERS)
 
 
 def _k_means(shapes: DataFrame, count: int) -> DataFrame:
-    if count == 1 or shapes.isEmpty():
+    """MLlib fails unless its seeding finds ``k`` distinct profiles, so it gets more steps than it needs for that."""
+    k = min(count, shapes.select("profile").distinct().count())
+    if k < 2:
         return shapes.withColumn("label", F.lit(0))
     vectors = shapes.withColumn("features", array_to_vector(F.col("profile")))
-    models = [KMeans(k=count, seed=seed, predictionCol="label").fit(vectors) for seed in _SEEDS]
+    models = [KMeans(k=k, initSteps=k + 1, seed=seed, predictionCol="label").fit(vectors) for seed in _SEEDS]
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
 
 

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayflow.functions.measures import finite_or_null, is_finite
@@ -19,7 +19,7 @@ HOLD_OUT_ONE_IN = 10
 _MAX_SLOTS = 100_000
 
 _LEVELS = (((ID,), 0.01), ((ID, "heure"), 0.1))
-# How much the hours at each distance on the same day say about an hour's departure from the usual.
+# How much the hours within each distance on the same day say about an hour's departure from the usual.
 _NEIGHBOUR_WEIGHTS = {1: 1.0, 3: 0.15}
 _NEIGHBOUR_STRENGTH = 0.7
 
@@ -33,21 +33,13 @@ def complete_table(hourly_rows: DataFrame, path: str) -> DataFrame:
     known = hourly_rows.where(is_finite(MEAN)).select(ID, "jour", "heure", F.col(MEAN).alias("observed"))
     cell_number = sum(F.col(name) % HOLD_OUT_ONE_IN for name in (ID, "jour", "heure"))
     observed = F.col("observed")
-
-    day = Window.partitionBy(ID, "jour").orderBy(F.col("heure").cast("bigint"))
-    total, weight = F.lit(0.0), F.lit(0.0)
-    for reach, share in _NEIGHBOUR_WEIGHTS.items():
-        for side in (day.rangeBetween(-reach, -1), day.rangeBetween(1, reach)):
-            total += share * F.coalesce(F.sum("departure").over(side), F.lit(0.0))
-            weight += share * F.count("departure").over(side)
-
     cells = (
         _all_cells(known)
         .withColumn("held_out", observed.isNotNull() & (cell_number % HOLD_OUT_ONE_IN == 0))
         .withColumn("training", F.when(~F.col("held_out"), observed))
         .withColumn("usual", nested_mean("training", _LEVELS, F.lit(0.0)))
         .withColumn("departure", F.col("training") - F.col("usual"))
-        .withColumn("estimate", F.col("usual") + shrunk_mean(total, weight, F.lit(0.0), _NEIGHBOUR_STRENGTH))
+        .withColumn("estimate", F.col("usual") + _mean_around("departure"))
         .withColumn("estimate", F.coalesce(finite_or_null("estimate"), F.lit(0.0)))
         .withColumns({"completed": F.coalesce(observed, "estimate"), "estimated": observed.isNull()})
     )
@@ -65,11 +57,32 @@ def scores(completed: DataFrame) -> dict[str, float | None]:
     return hidden.agg(*[F.avg(F.abs(error)).alias(name) for name, error in errors.items()]).first().asDict()
 
 
+def _mean_around(value: str) -> Column:
+    """The weighted mean of ``value`` in the hours before and after a cell, shrunk towards 0."""
+    day = Window.partitionBy(ID, "jour").orderBy(F.col("heure").cast("bigint"))
+    total, weight = F.lit(0.0), F.lit(0.0)
+    for reach, share in _NEIGHBOUR_WEIGHTS.items():
+        for side in (day.rangeBetween(-reach, -1), day.rangeBetween(1, reach)):
+            total += share * F.coalesce(F.sum(value).over(side), F.lit(0.0))
+            weight += share * F.count(value).over(side)
+    return shrunk_mean(total, weight, F.lit(0.0), _NEIGHBOUR_STRENGTH)
+
+
 def _all_cells(known: DataFrame) -> DataFrame:
-    """Each facility expanded over the list of known days and hours, which is counted before it is shared out."""
+    """Each facility's cells, and an empty one for each known day and hour that it lacks.
+
+    A facility has at most one cell per day and hour, so counting those bounds both the shared list and its own.
+    """
     slots = known.select("jour", "heure").distinct()
     if slots.count() > _MAX_SLOTS:
         raise ValueError(f"An hourly table can't have more than {_MAX_SLOTS} distinct days and hours")
-    calendar = slots.agg(F.collect_list(F.struct("jour", "heure"))).scalar()
-    cells = known.select(ID).distinct().withColumn("calendar", calendar).select(ID, F.inline("calendar"))
-    return cells.join(known, [ID, "jour", "heure"], "left")
+    blank = F.struct("jour", "heure", F.lit(None).cast("double").alias("observed"))
+    calendar = slots.agg(_by_slot(blank)).scalar()
+    own = known.groupBy(ID).agg(_by_slot(F.struct("jour", "heure", "observed")).alias("own"))
+    cells = F.map_zip_with("own", "calendar", lambda slot, cell, empty: F.coalesce(cell, empty))
+    return own.withColumn("calendar", calendar).select(ID, F.inline(F.map_values(cells)))
+
+
+def _by_slot(cell: Column) -> Column:
+    """Aggregate cells into a map by their day and hour."""
+    return F.map_from_entries(F.collect_list(F.struct(F.concat_ws("/", "jour", "heure"), cell)))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayflow.functions.clock import HOUR, LOCAL_ZONE, period_number, period_start
+from bayflow.functions.clock import HOUR, LOCAL_ZONE, shifted
 from bayflow.functions.measures import clamp_percent
 from bayflow.operators.readings import bounded_percents
 from bayflow.plans.models.seasonal import closing_mean, shrunk_mean, with_calendar
@@ -19,17 +19,15 @@ _STRENGTH = 0.5
 def hour_pairs(readings: DataFrame) -> DataFrame:
     """Per facility and hour: ``current_percent``, ``closing_percent`` and the following hour's ``next_percent``.
 
-    Each reading is counted in its own hour and in the one before, so one aggregation does it, on a stream too.
-    Hours that only precede readings have no ``current_percent``.
+    An hour and the next are one sliding window, so one aggregation does it, on a stream too. Hours that only precede
+    readings have no ``current_percent``.
     """
-    percents = bounded_percents(readings).withColumn("hours_ahead", F.explode(F.array(F.lit(0), F.lit(1))))
-    hour_start = period_start(period_number("date", HOUR) - F.col("hours_ahead"), HOUR)
-    current, following = (F.when(F.col("hours_ahead") == ahead, F.col("percent")) for ahead in (0, 1))
-    return percents.groupBy(ID, hour_start.alias("hour_start")).agg(
-        F.avg(current).alias("current_percent"),
-        closing_mean(current).alias("closing_percent"),
-        F.avg(following).alias("next_percent"),
-    )
+    percents = bounded_percents(readings).withColumn("window", F.window("date", "2 hours", "1 hour"))
+    in_first_hour = F.col("date") < shifted("window.start", HOUR)
+    current, following = F.when(in_first_hour, F.col("percent")), F.when(~in_first_hour, F.col("percent"))
+    means = {"current_percent": F.avg(current), "closing_percent": closing_mean(current), "next_percent": F.avg(following)}
+    windows = percents.groupBy(ID, "window").agg(*[mean.alias(name) for name, mean in means.items()])
+    return windows.select(ID, F.col("window.start").alias("hour_start"), *means)
 
 
 @dataclass(frozen=True)

@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayflow.functions.clock import HOUR, MINUTE, QUARTER_HOUR, elapsed, within
 from bayflow.functions.measures import MAX_AGE
 from bayflow.operators.quantiles import median_of_array
 from bayflow.operators.readings import free_points, identified, latest_date
+from bayflow.operators.relational import with_costly_columns
 from bayflow.operators.series import reporting_spans, run_order, runs, time_frame, with_nearby
 from bayflow.schemas import ID
 
@@ -70,16 +71,18 @@ def spikes(readings: DataFrame) -> DataFrame:
         before=SPIKE_REACH,
         after=SPIKE_REACH,
     )
-    median = F.col("local_median")
-    deviation = F.abs(F.col("free") - median)
-    return (
-        neighbourhoods.withColumn("n_points", F.array_size("around").cast("bigint"))
-        .where(F.col("n_points") >= SPIKE_MIN_POINTS)
-        .withColumn("around", F.sort_array("around"))
-        .withColumn("local_median", median_of_array(F.col("around")))
-        .where(deviation > SPIKE_MIN_SPACES)
-        .withColumn("deviations", F.sort_array(F.transform("around", lambda value: F.abs(value - median))))
-        .withColumn("local_mad", median_of_array(F.col("deviations")))
-        .where(deviation > SPIKE_MIN_MADS * F.col("local_mad"))
-        .select(ID, "date", "free", "n_points", "local_median", "local_mad")
+    free, median = F.col("free"), F.col("local_median")
+    # The median lies between the extremes, so most points are cleared without sorting their neighbourhood.
+    suspects = neighbourhoods.withColumn("n_points", F.array_size("around").cast("bigint")).where(
+        (F.col("n_points") >= SPIKE_MIN_POINTS)
+        & (F.array_max("around").cast("bigint") - F.array_min("around") > SPIKE_MIN_SPACES)
     )
+    centred = _with_median(suspects, F.col("around"), "local_median").where(F.abs(free - median) > SPIKE_MIN_SPACES)
+    scaled = _with_median(centred, F.transform("around", lambda value: F.abs(value - median)), "local_mad")
+    is_spike = F.abs(free - median) > SPIKE_MIN_MADS * F.col("local_mad")
+    return scaled.where(is_spike).select(ID, "date", "free", "n_points", "local_median", "local_mad")
+
+
+def _with_median(rows: DataFrame, values: Column, name: str) -> DataFrame:
+    ordered = with_costly_columns(rows, {"ordered": F.sort_array(values)})
+    return ordered.withColumn(name, median_of_array(F.col("ordered"))).drop("ordered")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bayflow.functions.clock import DAY, HOUR, MINUTE, elapsed, floor_time, month_start, period_number, period_start, shifted
 from bayflow.functions.measures import MAX_AGE, at_least_zero, sensor_time
 from bayflow.operators.readings import free_points
+from bayflow.operators.relational import with_costly_columns
 from bayflow.operators.series import periods_between, with_next_date
 from bayflow.schemas import AVAILABILITY, ID, MEAN
 
@@ -45,10 +46,10 @@ def by_sensor_hour(readings: DataFrame) -> DataFrame:
     If a measurement was corrected, the value that arrived last counts.
     """
     measurements = (
-        readings.dropna(subset=[ID, AVAILABILITY])
-        .groupBy(ID, sensor_time().alias("measured_at"))
-        .agg(F.max(F.struct("date", AVAILABILITY))[AVAILABILITY].alias("value"), F.count("*").alias("n_rows"))
+        with_costly_columns(readings.dropna(subset=[ID, AVAILABILITY]), {"measured_at": sensor_time()})
         .where(F.col("measured_at").isNotNull())
+        .groupBy(ID, "measured_at")
+        .agg(F.max(F.struct("date", AVAILABILITY))[AVAILABILITY].alias("value"), F.count("*").alias("n_rows"))
     )
     return measurements.groupBy(ID, floor_time("measured_at", HOUR).alias("hour_start")).agg(
         F.count("*").alias("n_measurements"), F.sum("n_rows").alias("n_rows"), F.avg("value").alias(MEAN)

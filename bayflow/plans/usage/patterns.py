@@ -24,8 +24,8 @@ from bayflow.schemas import AVAILABILITY, ID
 MIN_PEERS = 3
 UNUSUAL_SCORE = 5
 
-# The sketch's rank error is the inverse of this: 0.1% of a group's rows.
-_QUANTILE_ACCURACY = 1000
+# The sketch's rank error is the inverse of this: 0.4% of a group's rows.
+_QUANTILE_ACCURACY = 250
 _SKETCHED_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 _QUARTILES = {"p25_percent": 0.25, "median_percent": 0.5, "p75_percent": 0.75}
 

@@ -1,6 +1,7 @@
 """A data set: a folder that holds the input tables as ``<name>.parquet``, each a file or a folder of files.
 
-A data set is only ever read. Jobs that change a table work on a copy.
+A feed folder, an archive or a serving table that the jobs wrote can stand for its table. A data set is only ever
+read; queries that change a table work on a copy.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if StoredTable.exists(spark, path):
+        return StoredTable.open(spark, path).read()
+    return spark.read.schema(schema).parquet(path)
 
 
 def api_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """API responses that have landed but aren't published yet."""
-    return spread(_read(spark, data_dir, "api_snapshots", schemas.SNAPSHOT))
+    return spread(_read(spark, data_dir, "api_snapshots", schemas.SNAPSHOT), "snapshot_id")
 
 
 def stored_feed(spark: SparkSession, data_dir: str) -> FolderFeed:
@@ -37,7 +41,7 @@ def stored_feed(spark: SparkSession, data_dir: str) -> FolderFeed:
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of ``stored_feed``, dealt out for parsing."""
-    return spread(stored_feed(spark, data_dir).read())
+    return spread(stored_feed(spark, data_dir).read(), "offset")
 
 
 def archive_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +55,12 @@ def standby_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An export of the live table."""
+    """The rows of the live table."""
     return _read(spark, data_dir, "live_readings", schemas.LIVE)
 
 
 def hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An export of the hourly table."""
+    """The rows of the hourly table."""
     return _read(spark, data_dir, "hourly_means", schemas.HOURLY)
 
 

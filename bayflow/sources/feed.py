@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from bayflow.functions.clock import MILLISECOND
-from bayflow.operators.relational import broadcast_if_small
+from bayflow.operators.relational import broadcast_if_small, by_index
 from bayflow.schemas import MESSAGE
 from bayflow.sources.files import Files
 from bayflow.sources.tables import Layout, StoredTable
@@ -87,12 +87,11 @@ class FolderFeed:
         return messages.join(starts, "partition", "left").where(reached).drop("start_offset")
 
     def publish(self, messages: DataFrame) -> None:
-        """Append messages without a shuffle: each task fills one partition, in time order, past all used offsets."""
-        first_free = self.create().read().agg(F.max("offset") + 1).first()[0] or 0
-        placed = messages.sortWithinPartitions("timestamp").withColumns(
-            {"partition": F.spark_partition_id(), "offset": F.monotonically_increasing_id() % _ROWS_PER_TASK + first_free}
-        )
-        placed.write.mode("append").parquet(self.path)
+        """Append messages without a shuffle: each task adds one file, in time order, to the partition of its number."""
+        ends = dict(self.create().offset_ranges().select("partition", "end_offset").collect())
+        offset = by_index(ends, F.spark_partition_id()) + F.monotonically_increasing_id() % _ROWS_PER_TASK
+        placed = messages.sortWithinPartitions("timestamp").withColumns({"partition": F.spark_partition_id(), "offset": offset})
+        placed.write.option("maxRecordsPerFile", 0).mode("append").parquet(self.path)
 
     def _start_offsets(self, start: Start, progress: str) -> DataFrame:
         saved = StoredTable.create(self.spark, f"{progress}/start_offsets", _START_OFFSETS)

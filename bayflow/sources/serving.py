@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from bayflow.schemas import HOURLY, ID, LIVE, MESSAGE, SEND_ORDER, SLOT, column_types
-from bayflow.sources.tables import Layout, StoredTable
+from bayflow.sources.tables import SHORT_LOG, Layout, StoredTable
 
 # One row per facility and minute. The message sent last wins, in whatever order the writes come.
 LIVE_LAYOUT = Layout(
@@ -20,6 +20,7 @@ HOURLY_LAYOUT = Layout(
     key=(*SLOT, ID),
     hidden={"last_date": "timestamp", "id_text": "string"},
     folder="jour",
+    max_commits=SHORT_LOG,
 )
 
 

@@ -18,6 +18,7 @@ REMOVED = "removed"
 DAY_FOLDER = "day"
 
 MAX_ROWS_PER_FILE = 5_000_000
+SHORT_LOG = 24
 
 _LAYOUT_FILE = "_layout.json"
 
@@ -34,6 +35,8 @@ class Layout:
         folder: A column that sorts the files into folders; a timestamp does so by its UTC day. In a keyed table it
             must be part of the key.
         sort: The order of the rows within a file, if it isn't that of the key.
+        max_commits: With more commits than this, a write also compacts the table. It suits tables of bounded size
+            that a stream rewrites or reads back in every batch; others are compacted on a schedule.
     """
 
     columns: Mapping[str, str]
@@ -42,6 +45,7 @@ class Layout:
     precedence: tuple[str, ...] = ()
     folder: str | None = None
     sort: tuple[str, ...] = ()
+    max_commits: int | None = None
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -108,12 +112,17 @@ class StoredTable:
         self._by_day = layout.stored_columns.get(layout.folder) == "timestamp"
         self._folders = [DAY_FOLDER if self._by_day else layout.folder] if layout.folder else []
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        return Files(spark).exists(f"{path}/{_LAYOUT_FILE}")
+
     @classmethod
     def create(cls, spark: SparkSession, path: str, layout: Layout) -> "StoredTable":
         """The table at ``path``, created empty if it is missing. An existing table must have this layout."""
-        files = Files(spark)
-        if not files.exists(f"{path}/{_LAYOUT_FILE}"):
-            files.write_text(f"{path}/{_LAYOUT_FILE}", layout.to_json())
+        if not cls.exists(spark, path):
+            files, draft = Files(spark), f"{path}/{_LAYOUT_FILE}.draft"
+            files.write_text(draft, layout.to_json())
+            files.move(draft, f"{path}/{_LAYOUT_FILE}")
         table = cls.open(spark, path)
         if table.layout != layout:
             raise ValueError(f"The table at {path} has another layout: {table.layout}")
@@ -122,10 +131,9 @@ class StoredTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
         """An existing table, with the layout recorded at its creation."""
-        files = Files(spark)
-        if not files.exists(f"{path}/{_LAYOUT_FILE}"):
+        if not cls.exists(spark, path):
             raise FileNotFoundError(f"There is no table at {path}")
-        return cls(spark, path, Layout.from_json(files.read_text(f"{path}/{_LAYOUT_FILE}")))
+        return cls(spark, path, Layout.from_json(Files(spark).read_text(f"{path}/{_LAYOUT_FILE}")))
 
     def read(self) -> DataFrame:
         """The current rows. The result is a snapshot: later writes don't change it."""
@@ -158,6 +166,8 @@ class StoredTable:
         else:
             with self.commits.adding(once) as path:
                 self._write(keyed, path)
+        if self.layout.max_commits and len(self.commits.current()) > self.layout.max_commits:
+            self.compact()
         return counts()
 
     def append(self, rows: DataFrame, once: str = "") -> int:

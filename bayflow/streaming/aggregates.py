@@ -1,7 +1,8 @@
 """Tables that streaming aggregations keep current.
 
 Each job aggregates in Spark's state store, which combines a hot facility's messages before the shuffle, and writes
-only the keys that a batch changed. A late message corrects the row that it belongs to.
+only the keys that a batch changed. A late message corrects the row that it belongs to, unless the job is given a
+``horizon``: see ``with_horizon``.
 """
 
 import logging
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bayflow.functions.clock import SECOND
 from bayflow.functions.measures import is_active, is_fresh, percent_free, sensor_time
 from bayflow.operators.codec import decode_messages
 from bayflow.operators.hourly import as_claims, average_groups, winning_claims
@@ -19,9 +19,8 @@ from bayflow.operators.readings import identified
 from bayflow.operators.relational import tallied
 from bayflow.plans.models.next_hour import NextHourModel, hour_pairs
 from bayflow.schemas import AVAILABILITY, FREE, ID, NAME, PERCENT, SEND_ORDER, STATUS
-from bayflow.sources.tables import Layout, StoredTable, Table
-from bayflow.streaming.runner import ON_ARRIVAL, Batch, BatchWriter, Trigger, start_output
-from bayflow.workspace import cached
+from bayflow.sources.tables import SHORT_LOG, Layout, StoredTable, Table
+from bayflow.streaming.runner import ON_ARRIVAL, Batch, BatchWriter, Trigger, start_output, with_horizon
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +36,7 @@ CURRENT_STATE_LAYOUT = Layout(
         PERCENT: "double",
     },
     key=(ID,),
+    max_commits=SHORT_LOG,
 )
 
 SLIDING_LAYOUT = Layout(
@@ -88,10 +88,10 @@ def start_hourly_table(
     """
 
     def write(groups: DataFrame, batch: Batch) -> None:
-        with cached(as_claims(groups).select(*hourly.layout.stored_columns)) as changed:
-            holders = hourly.lookup(changed).withColumn("is_new", F.lit(False))
-            claims = changed.withColumn("is_new", F.lit(True)).unionByName(holders)
-            hourly.upsert(winning_claims(claims, tie_break=["is_new"]).where("is_new"), once=batch.tag)
+        changed = as_claims(groups).select(*hourly.layout.stored_columns)
+        holders = hourly.lookup(changed).withColumn("is_new", F.lit(False))
+        claims = changed.withColumn("is_new", F.lit(True)).unionByName(holders)
+        hourly.upsert(winning_claims(claims, tie_break=["is_new"]).where("is_new"), once=batch.tag)
 
     return start_output(average_groups(decode_messages(messages)), write, "hourly", progress, trigger, "update")
 
@@ -116,19 +116,14 @@ def start_current_state(messages: DataFrame, table: Table, progress: str, trigge
 def start_sliding_availability(
     messages: DataFrame, table: Table, progress: str, trigger: Trigger = ON_ARRIVAL, horizon: timedelta | None = None
 ) -> StreamingQuery:
-    """Track each facility's percent free in windows of one hour that start every quarter hour.
-
-    By default no window is ever closed. With a ``horizon``, windows that ended that long before the newest message
-    leave the state, and messages for them are ignored.
-    """
+    """Track each facility's percent free in windows of one hour that start every quarter hour."""
     active = identified(decode_messages(messages)).where(is_active())
     measures = active.select(
         ID, "timestamp", percent_free().alias(PERCENT), is_fresh(sensor_time(), "timestamp").alias("fresh")
     )
-    if horizon is not None:
-        measures = measures.withWatermark("timestamp", f"{horizon // SECOND} seconds")
     windows = (
-        measures.groupBy(ID, F.window("timestamp", "60 minutes", "15 minutes"))
+        with_horizon(measures, "timestamp", horizon)
+        .groupBy(ID, F.window("timestamp", "60 minutes", "15 minutes"))
         .agg(
             F.count("*").alias("n_messages"),
             F.count_if("fresh").alias("n_fresh"),
@@ -142,7 +137,12 @@ def start_sliding_availability(
 
 
 def start_forecasts(
-    messages: DataFrame, model_path: str, table: Table, progress: str, trigger: Trigger = ON_ARRIVAL
+    messages: DataFrame,
+    model_path: str,
+    table: Table,
+    progress: str,
+    trigger: Trigger = ON_ARRIVAL,
+    horizon: timedelta | None = None,
 ) -> StreamingQuery:
     """Forecast each facility's next hour with a saved ``NextHourModel``, and fill in what happened once it is known."""
     model = NextHourModel.load(messages.sparkSession, model_path)
@@ -150,7 +150,8 @@ def start_forecasts(
     def write(hours: DataFrame, batch: Batch) -> None:
         table.upsert(model.forecast(hours), once=batch.tag)
 
-    return start_output(hour_pairs(decode_messages(messages)), write, "forecasts", progress, trigger, "update")
+    pairs = hour_pairs(with_horizon(decode_messages(messages), "date", horizon))
+    return start_output(pairs, write, "forecasts", progress, trigger, "update")
 
 
 def start_distinct_measurements(

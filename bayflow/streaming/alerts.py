@@ -16,7 +16,7 @@ from bayflow.functions.measures import MIN_ROOM
 from bayflow.operators.codec import decode_records
 from bayflow.operators.readings import with_free_count
 from bayflow.schemas import FREE, ID, SEND_ORDER
-from bayflow.sources.tables import DAY_FOLDER, Layout, StoredTable
+from bayflow.sources.tables import DAY_FOLDER, SHORT_LOG, Layout, StoredTable
 from bayflow.streaming.runner import ON_ARRIVAL, Batch, Trigger, start_output
 from bayflow.workspace import cached
 
@@ -25,7 +25,7 @@ _SIGNALS = Layout(
     folder="timestamp",
     sort=(ID, "timestamp"),
 )
-_ALERTS = Layout({**_SIGNALS.columns, "alert": "string", "alert_number": "bigint"}, key=(ID, "alert_number"))
+_ALERTS = Layout({**_SIGNALS.columns, "alert": "string", "alert_number": "bigint"}, key=(ID, "alert_number"), max_commits=SHORT_LOG)
 
 
 @dataclass(frozen=True)
@@ -48,14 +48,14 @@ def start_alerts(
     def write(signals: DataFrame, batch: Batch) -> None:
         with cached(signals):
             if tables.signals.append(signals, once=batch.tag):
-                _revise(tables, signals)
+                _revise(tables, signals, batch)
 
     counted = with_free_count(decode_records(messages))
     signals = counted.where((F.col(FREE) <= 0) | (F.col(FREE) >= min_room)).select(*_SIGNALS.columns)
     return start_output(signals, write, "alerts", progress, trigger)
 
 
-def _revise(tables: AlertTables, new_signals: DataFrame) -> None:
+def _revise(tables: AlertTables, new_signals: DataFrame, batch: Batch) -> None:
     """Redo the alerts that the new signals can affect. Only the day folders from the earliest of them on are read."""
     earliest = F.timestamp_micros(F.lit(new_signals.agg(F.unix_micros(F.min("timestamp"))).first()[0]))
     recent = tables.signals.read_stored().where((F.col(DAY_FOLDER) >= utc_day(earliest)) & (F.col("timestamp") >= earliest))
@@ -63,7 +63,7 @@ def _revise(tables: AlertTables, new_signals: DataFrame) -> None:
     is_affected = F.col("timestamp") >= F.col("since")
     settled = tables.alerts.read().join(since, ID).where(~is_affected).groupBy(ID).agg(F.max("alert_number").alias("n_settled"))
     with cached(_turns(recent.join(since, ID).where(is_affected))) as turns:
-        tables.alerts.upsert(_numbered(turns, settled))
+        tables.alerts.upsert(_numbered(turns, settled), once=batch.tag)
 
 
 def _turns(signals: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from bayflow.plans.live.loading import upsert_readings
 from bayflow.sources.archive import Archive
 from bayflow.sources.feed import LATEST, Feed, Start
 from bayflow.sources.tables import Table
-from bayflow.streaming.runner import ON_ARRIVAL, Batch, BatchWriter, Trigger, every, start_output
+from bayflow.streaming.runner import ON_ARRIVAL, Batch, BatchWriter, Trigger, every_seconds, start_output
 from bayflow.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -20,7 +20,8 @@ log = logging.getLogger(__name__)
 ARCHIVE_OUTPUT = "archive"
 LIVE_OUTPUT = "live"
 
-ARCHIVE_TRIGGER = every(600)
+ARCHIVE_EVERY_SECONDS = 600
+ARCHIVE_TRIGGER = every_seconds(ARCHIVE_EVERY_SECONDS)
 PREVIEW_ROWS = 5
 
 # Wraps the writer of each output, for instance to time it.

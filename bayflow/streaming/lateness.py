@@ -17,7 +17,7 @@ from bayflow.operators.codec import decode_records
 from bayflow.operators.ordered import with_max_at_lower_offsets
 from bayflow.operators.readings import identified
 from bayflow.schemas import AVAILABILITY, ID, MESSAGE, column_types
-from bayflow.sources.tables import Layout, StoredTable
+from bayflow.sources.tables import SHORT_LOG, Layout, StoredTable
 from bayflow.streaming.runner import ON_ARRIVAL, Batch, Trigger, start_output
 from bayflow.workspace import cached
 
@@ -28,7 +28,7 @@ _HOURS = Layout(
     {ID: "string", "hour_start": "timestamp", **dict.fromkeys(_SUMS, "bigint")}, key=_HOUR_KEY, folder="hour_start"
 )
 _LATE = Layout(column_types(MESSAGE), sort=("partition", "offset"))
-_CLOCKS = Layout({"partition": "int", "saved_clock": "timestamp"}, key=("partition",), precedence=("saved_clock",))
+_CLOCKS = Layout({"partition": "int", "saved_clock": "timestamp"}, key=("partition",), precedence=("saved_clock",), max_commits=SHORT_LOG)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayflow.operators.relational import tallied, union_by_name
-from bayflow.sources.tables import Layout, StoredTable
+from bayflow.sources.tables import SHORT_LOG, Layout, StoredTable
 from bayflow.streaming.runner import Batch, BatchWriter
 from bayflow.workspace import cached
 
@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 MAX_BACKLOG = 1000
 
-_POSITIONS = Layout({"partition": "int", "next_offset": "bigint"}, key=("partition",), precedence=("next_offset",))
+_POSITIONS = Layout({"partition": "int", "next_offset": "bigint"}, key=("partition",), precedence=("next_offset",), max_commits=SHORT_LOG)
 _BATCHES = Layout(
     {
         "output": "string",

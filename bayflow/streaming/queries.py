@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bayflow.operators.codec import decode_records
+from bayflow.plans.feed.publishing import HEADERS
 from bayflow.plans.models.next_hour import NextHourModel
-from bayflow.schemas import FREE, FRESH, ID, LIVE, PERCENT, SLOT
+from bayflow.schemas import FREE, FRESH, ID, LIVE, PERCENT, RECORD_COLUMNS, SLOT
 from bayflow.sources import dataset
 from bayflow.sources.archive import Archive
-from bayflow.sources.feed import EARLIEST
+from bayflow.sources.feed import EARLIEST, FolderFeed
 from bayflow.sources.serving import hourly_table, live_table
 from bayflow.sources.tables import Layout, StoredTable
-from bayflow.streaming import aggregates, alerts, baseline, ingest, lateness, rapid_fill, recovery, sessions
+from bayflow.streaming import aggregates, alerts, baseline, ingest, lateness, producer, rapid_fill, recovery, sessions
 from bayflow.streaming.monitor import LagMonitor
 from bayflow.streaming.replay import Replay
-from bayflow.streaming.runner import UNTIL_DRAINED
+from bayflow.streaming.runner import UNTIL_DRAINED, await_all
 from bayflow.workspace import new_folder
 
 REPROCESS_FROM = datetime(2025, 4, 28, tzinfo=UTC)
@@ -51,6 +53,14 @@ def _play_messages(spark: SparkSession, data_dir: str, start_job: Callable[...,
     _replay(spark, data_dir).run(lambda feed: start_job(feed.stream(), *arguments, progress, UNTIL_DRAINED))
 
 
+def stream_publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The producer following the landed API responses: each published message, decoded."""
+    feed = FolderFeed(spark, new_folder(spark, "feed")).create()
+    landed = producer.landed_responses(spark, dataset.table_path(data_dir, "api_snapshots"))
+    await_all(producer.start_producer(landed, feed, new_folder(spark, "progress"), UNTIL_DRAINED))
+    return decode_records(feed.read(*HEADERS)).select("snapshot_id", "position", "timestamp", *RECORD_COLUMNS)
+
+
 def stream_live_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: every row of the live table and of the archive, told apart by ``sink``."""
     live, archive = _new_outputs(spark)

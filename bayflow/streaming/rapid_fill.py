@@ -5,17 +5,19 @@ before. Such a row is all that its warnings depend on, so a batch revises them,
 joining the stream to itself or reading anything back.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bayflow.functions.clock import MINUTE, period_number, period_start
+from bayflow.functions.clock import MINUTE, elapsed, period_number, period_start
 from bayflow.functions.measures import at_least_zero
 from bayflow.operators.codec import decode_records
 from bayflow.operators.readings import with_capacity
 from bayflow.schemas import CAPACITY, FREE, ID
 from bayflow.sources.tables import REMOVED, Layout, StoredTable
-from bayflow.streaming.runner import ON_ARRIVAL, Batch, Trigger, start_output
+from bayflow.streaming.runner import ON_ARRIVAL, Batch, Trigger, start_output, with_horizon
 
 LOOK_BACK_MINUTES = 30
 CAPACITY_PARTS = 10
@@ -31,13 +33,19 @@ WARNING_LAYOUT = Layout(
 )
 
 
-def start_warnings(messages: DataFrame, table: StoredTable, progress: str, trigger: Trigger = ON_ARRIVAL) -> StreamingQuery:
+def start_warnings(
+    messages: DataFrame,
+    table: StoredTable,
+    progress: str,
+    trigger: Trigger = ON_ARRIVAL,
+    horizon: timedelta | None = None,
+) -> StreamingQuery:
     """Keep a table of ``WARNING_LAYOUT`` current; ``read_warnings`` lists its contents."""
 
     def write(blocks: DataFrame, batch: Batch) -> None:
         table.upsert(blocks.withColumn(REMOVED, F.array_size("warnings") == 0), once=batch.tag)
 
-    blocks = _minute_blocks(with_capacity(decode_records(messages)))
+    blocks = _minute_blocks(with_horizon(with_capacity(decode_records(messages)), "timestamp", horizon))
     warned = blocks.select(ID, _time_of(F.lit(LOOK_BACK_MINUTES)).alias("block_start"), _warnings().alias("warnings"))
     return start_output(warned, write, "rapid_fill", progress, trigger, "update")
 
@@ -50,26 +58,25 @@ def read_warnings(table: StoredTable) -> DataFrame:
 def _minute_blocks(readings: DataFrame) -> DataFrame:
     """Per facility and block, arrays of the lowest ``free`` count and greatest ``capacity`` by minute.
 
-    Index 0 is ``first_minute``, where the look-back of the block's first own minute begins.
+    A ``window`` is a block and the look-back before it; the free counts begin at its start, the capacities halfway.
     """
-    blocks_before = period_number("timestamp", LOOK_BACK_MINUTES * MINUTE)
-    first_minutes = F.array((blocks_before - 1) * LOOK_BACK_MINUTES, blocks_before * LOOK_BACK_MINUTES)
-    indexed = readings.withColumn("first_minute", F.explode(first_minutes)).select(
+    window = F.window("timestamp", f"{2 * LOOK_BACK_MINUTES} minutes", f"{LOOK_BACK_MINUTES} minutes")
+    indexed = readings.withColumn("window", window).select(
         ID,
-        "first_minute",
-        (period_number("timestamp", MINUTE) - F.col("first_minute")).alias("index"),
+        "window",
+        elapsed("window.start", "timestamp", MINUTE).alias("index"),
         at_least_zero(FREE).alias("free"),
         F.col(CAPACITY).alias("capacity"),
     )
     own = range(LOOK_BACK_MINUTES, 2 * LOOK_BACK_MINUTES)
-    return indexed.groupBy(ID, "first_minute").agg(
+    return indexed.groupBy(ID, "window").agg(
         F.array(*[F.expr(f"min(if(index = {index}, free, null))") for index in range(own.stop)]).alias("free"),
         F.array(*[F.expr(f"max(if(index = {index}, capacity, null))") for index in own]).alias("capacity"),
     )
 
 
 def _time_of(index: Column) -> Column:
-    return period_start(F.col("first_minute") + index, MINUTE)
+    return period_start(period_number("window.start", MINUTE) + index, MINUTE)
 
 
 def _warnings() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bayflow.operators.relational import broadcast_if_small
+from bayflow.operators.relational import broadcast_if_small, spread
 from bayflow.schemas import MESSAGE
 from bayflow.sources.feed import FolderFeed
 from bayflow.sources.files import Files
@@ -50,5 +50,5 @@ def _with_delivery(messages: DataFrame, deliveries: int) -> DataFrame:
     shares = [(number + 1) / deliveries for number in range(deliveries)]
     cuts = messages.groupBy("partition").agg(F.percentile_approx("offset", shares, 100).alias("cuts"))
     passed = F.array_size(F.filter(F.slice("cuts", 1, deliveries - 1), lambda cut: cut < F.col("offset")))
-    with_cuts = messages.join(broadcast_if_small(checkpointed(cuts)), "partition")
+    with_cuts = spread(messages, "offset").join(broadcast_if_small(checkpointed(cuts)), "partition")
     return with_cuts.select(*MESSAGE.names, passed.alias("delivery"))

@@ -2,13 +2,16 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from bayflow.session import configured
 from bayflow.sources.files import Files
+from bayflow.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -16,11 +19,11 @@ log = logging.getLogger(__name__)
 Trigger = Mapping[str, str | bool]
 
 
-def every(seconds: int) -> Trigger:
+def every_seconds(seconds: int) -> Trigger:
     return {"processingTime": f"{seconds} seconds"}
 
 
-ON_ARRIVAL = every(0)
+ON_ARRIVAL = every_seconds(0)
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
 # Unless the session says otherwise, state lives on disk rather than on the heap, and only its changes are uploaded.
@@ -55,6 +58,14 @@ class Batch:
 BatchWriter = Callable[[DataFrame, Batch], None]
 
 
+def with_horizon(rows: DataFrame, time: str, horizon: timedelta | None) -> DataFrame:
+    """Bound the state of a windowed aggregation. Without a horizon nothing is ever too late, and the state grows.
+
+    With one, windows that ended that long before the newest row leave the state, and rows for them are ignored.
+    """
+    return rows if horizon is None else rows.withWatermark(time, f"{horizon.total_seconds():.0f} seconds")
+
+
 def start_output(
     rows: DataFrame, write: BatchWriter, name: str, progress: str, trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
@@ -70,7 +81,9 @@ def start_output(
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = Batch(name, number, f"{query_id}-{number}", _note_attempt(files, checkpoint, number))
         log.info("%s: %s batch %d", name, "replaying" if batch.is_replay else "writing", number)
-        with configured(batch_rows.sparkSession, adaptive):
+        # Without the cache, every further action on an aggregation's output would update its state store again.
+        keep = cached if mode == "update" else nullcontext
+        with configured(batch_rows.sparkSession, adaptive), keep(batch_rows):
             write(batch_rows, batch)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).option("checkpointLocation", checkpoint)

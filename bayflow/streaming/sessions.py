@@ -16,13 +16,14 @@ from bayflow.operators.codec import decode_records
 from bayflow.operators.readings import identified
 from bayflow.operators.series import merge_spans, quarter_hour_spans, run_order
 from bayflow.schemas import ID
-from bayflow.sources.tables import REMOVED, Layout, StoredTable
+from bayflow.sources.tables import REMOVED, SHORT_LOG, Layout, StoredTable
 from bayflow.streaming.runner import ON_ARRIVAL, Batch, Trigger, start_output
 from bayflow.workspace import cached
 
 _SESSIONS = Layout(
     {ID: "string", "started_at": "timestamp", "last_seen": "timestamp", "n_messages": "bigint", "state": "string"},
     key=(ID, "started_at"),
+    max_commits=SHORT_LOG,
 )
 _CLOCK = Layout({"last_seen": "timestamp"})
 

@@ -60,3 +60,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or _same(got, wanted), f"{got} instead of {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
