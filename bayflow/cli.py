@@ -29,6 +29,7 @@ from bayflow.sources.serving import HOURLY_LAYOUT, LIVE_LAYOUT, hourly_table, li
 from bayflow.sources.tables import ConnectorTable, Layout, StoredTable, Table
 from bayflow.streaming import aggregates, alerts, baseline, lateness, producer, rapid_fill, sessions
 from bayflow.streaming.ingest import ARCHIVE_EVERY_SECONDS, start_archiver, start_ingest, start_live
+from bayflow.streaming.monitor import LagMonitor
 from bayflow.streaming.runner import UNTIL_DRAINED, Trigger, await_all, every_seconds
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
@@ -68,6 +69,7 @@ _OPTIONS = {
     "data": {"help": "data set folder"},
     "out": {"help": "folder to write to"},
     "progress": {"help": "folder in which the stream saves its progress"},
+    "monitor": {"help": "folder in which to log each batch's rows, duration and backlog"},
     "start": {"type": _start, "help": "where to begin without saved progress: earliest, latest or an ISO time"},
     "every": {"type": int, "metavar": "SECONDS", "help": "time between batches"},
     "drain": {"action": "store_true", "help": "stop once the input is used up"},
@@ -115,9 +117,10 @@ def _deliver(rows: DataFrame, out: str | None) -> None:
         rows.write.parquet(out)
 
 
-def publish(spark, responses, feed):
-    """Publish landed API responses as one message per facility."""
-    publishing.publish_responses(spark.read.schema(SNAPSHOT).parquet(responses), _feed(spark, feed))
+def publish(spark, responses, feed, out=None):
+    """Publish landed API responses as one message per facility, and show or write each one's number of records."""
+    report = publishing.publish_responses(spark.read.schema(SNAPSHOT).parquet(responses), _feed(spark, feed))
+    _deliver(report.per_response, out)
 
 
 def produce(spark, responses, feed, progress, every=0, drain=False):
@@ -137,11 +140,25 @@ def create_tables(spark, live, hourly):
     hourly_table(spark, hourly)
 
 
-def ingest(spark, feed, live, archive, progress, start=LATEST, every=0, drain=False, clock="processing", preview=False):
+def ingest(
+    spark,
+    feed,
+    live,
+    archive,
+    progress,
+    start=LATEST,
+    every=0,
+    drain=False,
+    clock="processing",
+    preview=False,
+    monitor=None,
+):
     """Stream the feed into the live table and the archive."""
-    outputs = _table(spark, live, LIVE_LAYOUT), Archive(spark, archive)
+    source, outputs = _feed(spark, feed), (_table(spark, live, LIVE_LAYOUT), Archive(spark, archive))
     settings = {"clock": _clock(clock), "start": start, "trigger": _trigger(every, drain), "preview": preview}
-    await_all(start_ingest(_feed(spark, feed), *outputs, progress, **settings))
+    if monitor is not None:
+        settings["middleware"] = LagMonitor(spark, monitor, source)
+    await_all(start_ingest(source, *outputs, progress, **settings))
 
 
 def archive_only(spark, feed, archive, progress, start=LATEST, every=ARCHIVE_EVERY_SECONDS, drain=False, preview=False):

@@ -1,5 +1,7 @@
 """From message bytes to typed readings and back. Works on batches and streams, without a shuffle."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -23,27 +25,31 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decode_records(messages).withColumns(arrival)
 
 
-def decode_records(rows: DataFrame, payload: str = "value") -> DataFrame:
-    """Add the record's eleven flat columns and the flag ``well_formed`` to each row. No row is dropped.
+def decode_records(rows: DataFrame) -> DataFrame:
+    """Add the eleven flat columns of the record in ``value``, and the flag ``well_formed``. No row is dropped.
 
     A payload that isn't one well-formed JSON object gives nulls throughout. Otherwise only missing, null and
     mistyped fields are null, and of repeated keys the last counts. Nearly all payloads are settled by one typed
     parse; only those that it objects to are taken apart field by field.
     """
-    text = F.col(payload).cast("string")
-    examine = F.col("_typed").isNull() & json_text.is_object(text)
-    parsed = (
-        rows.withColumn("_typed", json_text.parse_faultless(text, RECORD))
-        .withColumn("_texts", F.when(examine, json_text.parse(text, _TEXT_FIELDS)))
-        .withColumn(
-            "_others",
-            F.when(F.col("_texts").isNotNull(), json_text.parse(json_text.blank_strings(text), _OTHER_FIELDS)),
-        )
-        .withColumn("_location", json_text.parse("_others.location", "lon string, lat string"))
-    )
-    is_well_formed = F.col("_typed").isNotNull() | F.col("_texts").isNotNull()
-    record = {**{name: _field(name) for name in RECORD_COLUMNS}, WELL_FORMED: is_well_formed}
-    return with_costly_columns(parsed, record).drop("_typed", "_texts", "_others", "_location")
+    parses, record = _decoder()
+    for name, parse in parses.items():
+        rows = rows.withColumn(name, parse)
+    return with_costly_columns(rows, record).drop(*parses)
+
+
+@cache
+def _decoder() -> tuple[dict[str, Column], dict[str, Column]]:
+    """The parses, each building on those before, and the record's columns. Making them takes many calls to the JVM."""
+    text = F.col("value").cast("string")
+    is_faultless, is_repairable = F.col("_typed").isNotNull(), F.col("_texts").isNotNull()
+    parses = {
+        "_typed": json_text.parse_faultless(text, RECORD),
+        "_texts": F.when(~is_faultless & json_text.is_object(text), json_text.parse(text, _TEXT_FIELDS)),
+        "_others": F.when(is_repairable, json_text.parse(json_text.blank_strings(text), _OTHER_FIELDS)),
+        "_location": json_text.parse("_others.location", "lon string, lat string"),
+    }
+    return parses, {**{name: _field(name) for name in RECORD_COLUMNS}, WELL_FORMED: is_faultless | is_repairable}
 
 
 def _field(name: str) -> Column:

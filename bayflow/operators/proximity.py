@@ -23,6 +23,8 @@ POSITION = ("latitude", "longitude")
 # The most positions of one cube that are compared one by one with a position nearby.
 CROWD = 256
 
+_CUBE_TYPE = "struct<x: bigint, y: bigint, z: bigint>"
+
 # Two distances that round to the same metre differ by less than this.
 _ROUNDING_M = 1.001
 # Floating-point error in Earth-centred coordinates is far below this.
@@ -111,7 +113,7 @@ def _placed(rows: DataFrame, radius_m: int) -> DataFrame:
 
 def _cube(side: Column | float, point: Column | None = None) -> Column:
     point = F.col("_point") if point is None else point
-    return F.struct(*[F.floor(point[axis] / side).alias(axis) for axis in AXES])
+    return F.struct(*[F.floor(point[axis] / side) for axis in AXES]).cast(_CUBE_TYPE)
 
 
 def _search_side() -> Column:
@@ -123,8 +125,8 @@ def _with_cubes_around(rows: DataFrame, side: Column) -> DataFrame:
     for axis in AXES:
         low, high = (F.floor((F.col("_point")[axis] + sign * F.col("_reach")) / side) for sign in (-1, 1))
         rows = rows.withColumn(f"_{axis}", F.explode(F.sequence(low, high)))
-    cube = F.struct(*[F.col(f"_{axis}").alias(axis) for axis in AXES])
-    return rows.withColumn("_cube", cube).drop(*[f"_{axis}" for axis in AXES])
+    numbers = [f"_{axis}" for axis in AXES]
+    return rows.withColumn("_cube", F.struct(*numbers).cast(_CUBE_TYPE)).drop(*numbers)
 
 
 def _crowded_cubes(targets: DataFrame, on: Sequence[str], crowd: int) -> DataFrame | None:

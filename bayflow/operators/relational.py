@@ -49,9 +49,10 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
 
 
 def spread(scan: DataFrame, *by: str) -> DataFrame:
-    """Deal a file scan out by the hash of ``by`` if it has too few splits for the cores; a large one isn't shuffled.
+    """Deal a file scan out to all cores if it has too few splits to occupy them; a large scan isn't shuffled.
 
-    Meant for JSON payloads, which compress so well that a small file holds a lot of parsing.
+    Meant for JSON payloads, which compress so well that a small file holds a lot of parsing. Dealing ``by`` a nearly
+    unique column saves the sort that Spark needs to deal rows out in turn.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -95,7 +95,7 @@ def quarter_hour_spans(rows: DataFrame, time: str) -> DataFrame:
 
 
 def reporting_spans(readings: DataFrame) -> DataFrame:
-    """Each facility's stretches of readings without a silence of over 15 minutes, as spans."""
+    """Each id's stretches of readings without a silence of over 15 minutes, as spans. Null is an id like any other."""
     spans = quarter_hour_spans(readings, "date").withColumn("_block", period_number("started_at", BLOCK))
     return merge_spans(merge_spans(spans, [ID, "_block"], max_gap=MAX_AGE), [ID], max_gap=MAX_AGE)
 

@@ -1,7 +1,7 @@
 """The producer: turning API responses, or archived readings, into messages."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,9 @@ class PublishReport:
     n_responses: int
     n_unusable: int
     n_messages: int
-    per_response: DataFrame
+    fewest_records: int | None
+    most_records: int | None
+    per_response: DataFrame = field(repr=False)
 
 
 def publish_responses(snapshots: DataFrame, feed: Feed) -> PublishReport:
@@ -43,15 +45,12 @@ def publish_responses(snapshots: DataFrame, feed: Feed) -> PublishReport:
             n_responses=F.count("*"),
             n_unusable=F.count_if(F.col("n_records").isNull()),
             n_messages=F.coalesce(F.sum("n_records"), F.lit(0)),
+            fewest_records=F.min("n_records"),
+            most_records=F.max("n_records"),
         )
         report = PublishReport(per_response=checkpointed(sizes), **totals())
         feed.publish(explode_records(responses))
-    log.info(
-        "Published %d records from %d responses, skipping %d unusable ones",
-        report.n_messages,
-        report.n_responses,
-        report.n_unusable,
-    )
+    log.info("Feed: %s", report)
     return report
 
 

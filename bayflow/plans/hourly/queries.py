@@ -21,7 +21,7 @@ def hourly_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the new messages and refresh the hours they touch; ``refreshed`` marks the rows that were written."""
     hourly = dataset.hourly_table_copy(spark, data_dir)
     averaging.refresh_hourly(dataset.feed_messages(spark, data_dir), dataset.archive_copy(spark, data_dir), hourly)
-    return hourly.read_stored().select(*HOURLY.names, F.col("last_date").isNotNull().alias("refreshed"))
+    return hourly.read(hidden=True).select(*HOURLY.names, F.col("last_date").isNotNull().alias("refreshed"))
 
 
 def hourly_average_groups(spark: SparkSession, data_dir: str) -> DataFrame:

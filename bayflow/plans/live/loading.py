@@ -34,8 +34,8 @@ def backfill(readings: DataFrame, live: Table) -> int:
     freshness is judged at the minute of arrival. Stored rows never change.
     """
     stored, key = live.read(), list(LIVE_LAYOUT.key)
-    missed = enrich_active(due_in_live(readings, stored).join(stored, key, "left_anti"), clock=F.col("date"))
+    due = enrich_active(due_in_live(readings, stored), clock=F.col("date"))
     order = dict.fromkeys(["sensor_time", FREE, CAPACITY, AVAILABILITY, *LIVE.names])
-    restored = live.upsert(latest_per_key(missed, key, list(order))).written
+    restored = live.upsert(latest_per_key(due, key, list(order)).join(stored, key, "left_anti")).written
     log.info("Live table: restored %d rows from the archive", restored)
     return restored

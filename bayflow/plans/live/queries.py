@@ -33,7 +33,7 @@ def live_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     before = dataset.live_readings(spark, data_dir)
     table = dataset.live_table_copy(spark, data_dir)
     loading.upsert_readings(decode_messages(dataset.feed_messages(spark, data_dir)), table, clock=F.col("timestamp"))
-    merged = table.read_stored().join(before.select(ID, "date", F.lit(True).alias("existed")), [ID, "date"], "left")
+    merged = table.read(hidden=True).join(before.select(ID, "date", F.lit(True).alias("existed")), [ID, "date"], "left")
     outcome = F.when(F.col("offset").isNull(), "kept").when(F.col("existed"), "replaced").otherwise("inserted")
     return merged.select(*LIVE.names, outcome.alias("outcome"))
 

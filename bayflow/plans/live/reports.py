@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bayflow.functions.clock import HOUR, MINUTE, elapsed, shifted, utc_day, within
+from bayflow.functions.clock import HOUR, MINUTE, elapsed, period_number, shifted, utc_day, within
 from bayflow.functions.measures import is_fresh, sensor_time
 from bayflow.operators.readings import latest_date
+from bayflow.operators.series import periods_between
 from bayflow.plans.live.loading import due_in_live
 from bayflow.schemas import AVAILABILITY, CAPACITY, FREE, ID, NAME, PERCENT, SENSOR_TEXT, STATUS
 from bayflow.sources.tables import StoredTable
@@ -38,18 +39,17 @@ def audit_against_archive(live_rows: DataFrame, readings: DataFrame) -> DataFram
 
     The live table keeps one of a minute's readings, so a minute agrees if any archived reading equals the live one.
     """
-    counts = F.struct(STATUS, FREE, CAPACITY, AVAILABILITY)
-    archived = due_in_live(readings, live_rows).select(ID, "date", counts.alias("archived")).distinct()
+    compared = [ID, "date", STATUS, FREE, CAPACITY, AVAILABILITY]
+    archived = due_in_live(readings, live_rows).select(*compared, F.lit(False).alias("is_live"))
+    in_live, in_archive, agrees = F.col("in_live"), F.col("in_archive"), F.col("agrees")
     minutes = (
-        archived.join(live_rows.select(ID, "date", counts.alias("live")), [ID, "date"], "full")
+        archived.unionByName(live_rows.select(*compared, F.lit(True).alias("is_live")))
+        .groupBy(*compared)
+        .agg(F.bool_or("is_live").alias("in_live"), F.bool_or(~F.col("is_live")).alias("in_archive"))
+        .withColumn("agrees", in_live & in_archive)
         .groupBy(ID, "date")
-        .agg(
-            F.bool_or(F.col("live").isNotNull()).alias("in_live"),
-            F.bool_or(F.col("archived").isNotNull()).alias("in_archive"),
-            F.bool_or(F.col("live").eqNullSafe(F.col("archived"))).alias("agrees"),
-        )
+        .agg(*[F.bool_or(name).alias(name) for name in ("in_live", "in_archive", "agrees")])
     )
-    in_live, in_archive, agrees = F.col("in_live"), F.col("in_archive"), F.col("agrees")
     return minutes.groupBy(ID, utc_day("date").alias("day")).agg(
         F.count_if(agrees).alias("n_matched"),
         F.count_if(in_live & in_archive & ~agrees).alias("n_differing"),
@@ -65,7 +65,13 @@ def availability_board(live_rows: DataFrame, as_of: Column | None = None) -> Dat
     """
     as_of = latest_date(live_rows) if as_of is None else as_of
     last_dates = live_rows.groupBy(ID).agg(F.max("date").alias("last_date"))
-    recent = live_rows.join(last_dates, ID).where(within("date", "last_date", TREND_MAX_AGE))
+    # Joining on the hour as well spreads a facility with a long history over many tasks.
+    last_hours = periods_between(period_number(shifted("last_date", -TREND_MAX_AGE), HOUR), period_number("last_date", HOUR))
+    recent = (
+        live_rows.withColumn("hour", period_number("date", HOUR))
+        .join(last_dates.withColumn("hour", last_hours), [ID, "hour"])
+        .where(within("date", "last_date", TREND_MAX_AGE))
+    )
     old_enough = F.col("date") <= shifted("last_date", -TREND_MIN_AGE)
     latest = recent.groupBy(ID).agg(
         F.max_by(F.struct("date", NAME, FREE, PERCENT, SENSOR_TEXT), "date").alias("latest"),

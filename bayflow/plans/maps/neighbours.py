@@ -46,19 +46,11 @@ def nearest_others(live_rows: DataFrame, count: int = 3, radius_m: int = SIGNPOS
 
 def diversions(readings: DataFrame, radius_m: int = DIVERSION_RADIUS_M) -> DataFrame:
     """For every moment at which a facility was full, the nearest one whose latest fresh reading showed room."""
-    states = (
-        with_free_count(readings)
-        .where(has_valid_position())
-        .groupBy(ID, "date")
-        .agg(F.min(F.struct(FREE, *POSITION)).alias("state"))
-        .select(ID, "date", "state.*")
-    )
-    is_full, has_room = F.col(FREE) <= 0, F.col(FREE) >= MIN_ROOM
-    states = checkpointed(with_next_date(states).where(is_full | has_room))
-    full = states.where(is_full).select(ID, "date", *POSITION)
-
+    located = with_free_count(readings).where(has_valid_position())
+    full = checkpointed(_tightest_states(located.where(F.col(FREE) <= 0)).drop(FREE))
     # A full facility can't be its own alternative: its offer ended with the reading that found it full.
-    offers = states.where(has_room).select(
+    with_room = with_next_date(_tightest_states(located)).where(F.col(FREE) >= MIN_ROOM)
+    offers = with_room.select(
         F.struct(ID, FREE).alias("target"),
         *POSITION,
         F.col("date").alias("since"),
@@ -74,6 +66,11 @@ def diversions(readings: DataFrame, radius_m: int = DIVERSION_RADIUS_M) -> DataF
     )
 
 
+def _tightest_states(readings: DataFrame) -> DataFrame:
+    """Per facility and date, the lowest free count and the position reported with it."""
+    return readings.groupBy(ID, "date").agg(F.min(F.struct(FREE, *POSITION)).alias("state")).select(ID, "date", "state.*")
+
+
 def _offers_when_needed(offers: DataFrame, full: DataFrame, radius_m: int) -> DataFrame:
     """Each offer once per ``date`` during it at which some facility in its area was full, materialised."""
     moments = proximity.areas_in_reach(full, radius_m).select("area", "date").distinct()

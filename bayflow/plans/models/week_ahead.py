@@ -25,13 +25,15 @@ _SUPPORT_CLASSES = range(4)
 # A facility's typical error leans on this many points of percent, counted as a day's worth of errors.
 _PRIOR_ERROR = 5.0
 _PRIOR_ERROR_STRENGTH = 24.0
+# Errors within the training days miss how habits drift after them, so the band is widened by this factor.
+_DRIFT_ALLOWANCE = 1.15
 
 
 def backtest(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Forecast each facility hour of the last seven days from the days before, with an 80% band.
 
-    The forecast is the facility's usual value for the local hour and kind of day. The band is conformal: as wide as
-    80% of the leave-one-out errors on the training days, relative to the facility's typical error.
+    The forecast is the facility's usual value for the local hour and kind of day. The band is calibrated on the
+    leave-one-out errors of the training days, relative to the facility's typical error.
     """
     is_test = F.col("hour_start") >= start_of_last_days(readings, TEST_DAYS)
     hours = bounded_percents(readings).groupBy(ID, floor_time("date", HOUR).alias("hour_start"))
@@ -59,7 +61,7 @@ def backtest(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def _margin(fitted: DataFrame) -> Column:
     """Half the width of the band. Without errors to learn from, it spans 80% of the whole scale."""
-    relative = F.percentile_approx(F.col("error") / F.col("typical_error"), COVERAGE, 1000)
+    relative = _DRIFT_ALLOWANCE * F.percentile_approx(F.col("error") / F.col("typical_error"), COVERAGE, 1000)
     factors = dict(fitted.rollup("support").agg(relative).collect())
     per_class = [F.lit(factors.get(support) or factors.get(None)).cast("double") for support in _SUPPORT_CLASSES]
     return F.coalesce(F.get(F.array(*per_class), "support") * F.col("typical_error"), F.lit(100 * COVERAGE / 2))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from bayflow.functions.clock import HOUR, MINUTE, QUARTER_HOUR, elapsed, within
 from bayflow.functions.measures import MAX_AGE
 from bayflow.operators.quantiles import median_of_array
-from bayflow.operators.readings import free_points, identified, latest_date
+from bayflow.operators.readings import free_points, identified
 from bayflow.operators.relational import with_costly_columns
 from bayflow.operators.series import reporting_spans, run_order, runs, time_frame, with_nearby
 from bayflow.schemas import ID
+from bayflow.workspace import checkpointed
 
 STUCK_AFTER = 2 * HOUR
 
@@ -21,20 +22,19 @@ SPIKE_MIN_SPACES = 20
 SPIKE_MIN_MADS = 5
 
 
-def _silences(readings: DataFrame) -> DataFrame:
-    """What follows each stretch of unbroken reporting: ``last_seen``, and ``resumed_at`` unless it is the last."""
-    return reporting_spans(readings).select(ID, "last_seen", F.lead("started_at").over(run_order()).alias("resumed_at"))
-
-
 def gaps(readings: DataFrame) -> DataFrame:
     """The times at which a facility sent nothing for over 15 minutes, including those that last until the end.
 
     ``feed_down`` marks the gaps during which nothing at all arrived. Such a gap is also a gap of the whole feed
-    taken as one sender, with the same two ends.
+    taken as one sender, with the same two ends. So every reading also counts under the null id, for the feed.
     """
-    end = F.coalesce("resumed_at", latest_date(readings))
-    own = _silences(identified(readings)).withColumn("end", end).where(~within("last_seen", "end", MAX_AGE))
-    outages = _silences(readings.withColumn(ID, F.lit(""))).select(
+    senders = F.explode(F.array(ID, F.lit(None))).alias(ID)
+    spans = reporting_spans(readings.select(senders, "date"))
+    silences = checkpointed(spans.select(ID, "last_seen", F.lead("started_at").over(run_order()).alias("resumed_at")))
+
+    end = F.coalesce("resumed_at", silences.agg(F.max("last_seen")).scalar())
+    own = identified(silences).withColumn("end", end).where(~within("last_seen", "end", MAX_AGE))
+    outages = silences.where(F.col(ID).isNull()).select(
         "last_seen", F.col("resumed_at").alias("end"), F.lit(True).alias("feed_down")
     )
     return own.join(outages, ["last_seen", "end"], "left").select(

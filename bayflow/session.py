@@ -12,6 +12,9 @@ _SETTINGS = {
     # The default, INT96, has no Parquet statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams plan the same queries for every batch: keep their generated code, and don't trace each column's origin.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -1,7 +1,7 @@
 """The feed of JSON messages: a Kafka topic, or a folder of Parquet files with the same columns."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Literal, Protocol
@@ -39,6 +39,9 @@ class Feed(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Send rows with ``timestamp`` and ``value`` as keyless messages. Other columns travel as headers."""
 
+    def offset_ranges(self) -> DataFrame:
+        """For each ``partition``, its ``first_offset`` and the ``end_offset`` just past its last message."""
+
 
 def _checked(start: Start) -> Start:
     if isinstance(start, datetime):
@@ -67,7 +70,7 @@ class FolderFeed:
         return reader.option("recursiveFileLookup", "true").parquet(self.path)
 
     def offset_ranges(self) -> DataFrame:
-        """For each ``partition``, its ``first_offset`` and the ``end_offset`` just past its last message."""
+        """The offsets in the folder, from a scan of two columns."""
         bounds = [F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("end_offset")]
         return self.read().groupBy("partition").agg(*bounds)
 
@@ -135,6 +138,12 @@ class KafkaFeed:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
         kafka_records(messages).write.format("kafka").options(**options).save()
 
+    def offset_ranges(self) -> DataFrame:
+        """The topic's end as this session's streams last saw it, which spares a scan; no rows before their first batch."""
+        reports = [query.lastProgress for query in self.spark.streams.active]
+        sources = [source for report in reports if report for source in report.sources]
+        return kafka_offset_ranges(self.spark, self.topic, [(source.endOffset, source.latestOffset) for source in sources])
+
 
 def kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as the Kafka writer takes them: ``value``, and every other column as a text header."""
@@ -144,3 +153,12 @@ def kafka_records(messages: DataFrame) -> DataFrame:
         if name != "value"
     ]
     return messages.select("value", F.array(*headers).alias("headers"))
+
+
+def kafka_offset_ranges(spark: SparkSession, topic: str, reports: Sequence[tuple[str, str]]) -> DataFrame:
+    """Offset ranges from the consumed and the latest offsets that the connector reports, as JSON by topic."""
+    offsets = F.from_json("report", "map<string, map<string, bigint>>")[topic]
+    texts = F.lit([text for report in reports for text in report]).cast("array<string>")
+    entries = spark.range(1).select(F.explode(texts).alias("report")).select(F.explode(offsets).alias("partition", "offset"))
+    bounds = [F.min("offset").alias("first_offset"), F.max("offset").alias("end_offset")]
+    return entries.groupBy(F.col("partition").cast("int").alias("partition")).agg(*bounds)

@@ -135,17 +135,19 @@ class StoredTable:
             raise FileNotFoundError(f"There is no table at {path}")
         return cls(spark, path, Layout.from_json(Files(spark).read_text(f"{path}/{_LAYOUT_FILE}")))
 
-    def read(self) -> DataFrame:
-        """The current rows. The result is a snapshot: later writes don't change it."""
-        return self.read_stored().select(*self.layout.columns)
+    def read(self, since: Column | None = None, hidden: bool = False) -> DataFrame:
+        """The current rows, as a snapshot that later writes don't change; with their ``hidden`` columns if asked.
 
-    def read_stored(self) -> DataFrame:
-        """The current rows with their hidden columns and, if the table has such folders, their ``day``."""
+        In a table with day folders, ``since`` keeps the rows from that instant on, and earlier folders stay closed.
+        """
         commits = self.commits.current()
-        return self._resolve(self._scan(commits), commits)
+        log = self._scan(commits)
+        if since is not None:
+            log = log.where((F.col(DAY_FOLDER) >= utc_day(since)) & (F.col(self.layout.folder) >= since))
+        return self._resolve(log, commits).select(*(self.layout.stored_columns if hidden else self.layout.columns))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the keys that occur in ``keys``. Only the folders of those keys are opened."""
+        """The rows, with hidden columns, of the keys that occur in ``keys``. Only those keys' folders are opened."""
         commits = self.commits.current()
         log = self._scan(commits)
         for folder in self._folders:
@@ -210,8 +212,7 @@ class StoredTable:
     def _resolve(self, log: DataFrame, commits: list[Commit]) -> DataFrame:
         if self.layout.key and not all(commit.is_full for commit in commits):
             numbered = log.withColumn(COMMIT_COLUMN, F.substring(COMMIT_COLUMN, 1, NUMBER_WIDTH).cast("bigint"))
-            key = list(dict.fromkeys([*self.layout.key, *self._folders]))
-            winners = latest_per_key(numbered, key, [*self.layout.precedence, COMMIT_COLUMN])
+            winners = latest_per_key(numbered, self.layout.key, [*self.layout.precedence, COMMIT_COLUMN])
             log = winners.where(~F.col(REMOVED).eqNullSafe(True))
         return log.drop(REMOVED, COMMIT_COLUMN)
 

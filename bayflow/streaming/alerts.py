@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bayflow.functions.clock import QUARTER_HOUR, period_number, utc_day
+from bayflow.functions.clock import QUARTER_HOUR, floor_time
 from bayflow.functions.measures import MIN_ROOM
 from bayflow.operators.codec import decode_records
 from bayflow.operators.readings import with_free_count
 from bayflow.schemas import FREE, ID, SEND_ORDER
-from bayflow.sources.tables import DAY_FOLDER, SHORT_LOG, Layout, StoredTable
+from bayflow.sources.tables import SHORT_LOG, Layout, StoredTable
 from bayflow.streaming.runner import ON_ARRIVAL, Batch, Trigger, start_output
 from bayflow.workspace import cached
 
+# Signals are put in order block by block, so that those of a busy facility are spread over many tasks.
+_BLOCK = QUARTER_HOUR
+
 _SIGNALS = Layout(
     {"partition": "int", "offset": "bigint", ID: "string", "timestamp": "timestamp", FREE: "int"},
     folder="timestamp",
@@ -57,28 +60,27 @@ def start_alerts(
 
 def _revise(tables: AlertTables, new_signals: DataFrame, batch: Batch) -> None:
     """Redo the alerts that the new signals can affect. Only the day folders from the earliest of them on are read."""
-    earliest = F.timestamp_micros(F.lit(new_signals.agg(F.unix_micros(F.min("timestamp"))).first()[0]))
-    recent = tables.signals.read_stored().where((F.col(DAY_FOLDER) >= utc_day(earliest)) & (F.col("timestamp") >= earliest))
-    since = new_signals.groupBy(ID).agg(F.min("timestamp").alias("since"))
-    is_affected = F.col("timestamp") >= F.col("since")
-    settled = tables.alerts.read().join(since, ID).where(~is_affected).groupBy(ID).agg(F.max("alert_number").alias("n_settled"))
-    with cached(_turns(recent.join(since, ID).where(is_affected))) as turns:
-        tables.alerts.upsert(_numbered(turns, settled), once=batch.tag)
+    since = new_signals.groupBy(ID).agg(floor_time(F.min("timestamp"), _BLOCK).alias("since"))
+    earliest = F.timestamp_micros(F.lit(since.agg(F.unix_micros(F.min("since"))).first()[0]))
+    is_settled = F.col("timestamp") < F.col("since")
+    starts = since.join(tables.alerts.read(), ID, "left").groupBy(ID, "since").agg(F.count_if(is_settled).alias("n_settled"))
+    with cached(_turns(tables.signals.read(since=earliest))) as turns:
+        tables.alerts.upsert(_numbered(turns, starts), once=batch.tag)
 
 
 def _turns(signals: DataFrame) -> DataFrame:
-    """Within each facility and quarter hour, the first signal and each that contradicts the one before it."""
+    """Within each facility and block, the first signal and each that contradicts the one before it."""
     in_block = Window.partitionBy(ID, "block").orderBy(*SEND_ORDER)
     return (
-        signals.withColumns({"block": period_number("timestamp", QUARTER_HOUR), "is_full": F.col(FREE) <= 0})
+        signals.withColumns({"block": floor_time("timestamp", _BLOCK), "is_full": F.col(FREE) <= 0})
         .withColumn("was_full", F.lag("is_full").over(in_block))
         .where(~F.col("is_full").eqNullSafe(F.col("was_full")))
         .withColumn("turn", F.row_number().over(in_block))
     )
 
 
-def _numbered(turns: DataFrame, settled: DataFrame) -> DataFrame:
-    """The turns that are alerts, numbered on from the settled ones by way of one summary row per block.
+def _numbered(turns: DataFrame, starts: DataFrame) -> DataFrame:
+    """The turns from ``since`` on that are alerts, numbered on from ``n_settled`` by way of one row per block.
 
     A block's first turn is no alert if the facility was in that state already. Odd alerts are the ``full`` ones.
     """
@@ -91,8 +93,8 @@ def _numbered(turns: DataFrame, settled: DataFrame) -> DataFrame:
     full_before = F.coalesce(F.lag("ends_full").over(in_order), F.col("n_settled") % 2 == 1)
     alerts_so_far = F.col("n_settled") + F.sum(F.col("n_turns") - F.col("n_idle")).over(in_order)
     numbering = (
-        blocks.join(settled, ID, "left")
-        .fillna(0, ["n_settled"])
+        blocks.join(starts, ID)
+        .where(F.col("block") >= F.col("since"))
         .withColumn("n_idle", (F.col("starts_full") == full_before).cast("int"))
         .select(ID, "block", "n_idle", (alerts_so_far - F.col("n_turns")).alias("number_before"))
     )

@@ -21,6 +21,7 @@ from bayflow.sources.tables import SHORT_LOG, Layout, StoredTable
 from bayflow.streaming.runner import ON_ARRIVAL, Batch, Trigger, start_output
 from bayflow.workspace import cached
 
+_BEFORE_ALL_OFFSETS = -(2**63)
 _HOUR_KEY = (ID, "hour_start")
 _SUMS = ("n_on_time", "n_late", "values_on_time", "total_on_time", "values_all", "total_all")
 
@@ -28,7 +29,7 @@ _HOURS = Layout(
     {ID: "string", "hour_start": "timestamp", **dict.fromkeys(_SUMS, "bigint")}, key=_HOUR_KEY, folder="hour_start"
 )
 _LATE = Layout(column_types(MESSAGE), sort=("partition", "offset"))
-_CLOCKS = Layout({"partition": "int", "saved_clock": "timestamp"}, key=("partition",), precedence=("saved_clock",), max_commits=SHORT_LOG)
+_CLOCKS = Layout({"partition": "int", "timestamp": "timestamp"}, key=("partition",), precedence=("timestamp",), max_commits=SHORT_LOG)
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def start_lateness(
             tables.hours.upsert(both.groupBy(*_HOUR_KEY).agg(*[F.sum(name).alias(name) for name in _SUMS]), once=batch.tag)
 
             # The clocks move last, so a batch that failed before this point is judged by the same ones again.
-            clocks = judged.groupBy("partition").agg(F.max("timestamp").alias("saved_clock"))
+            clocks = judged.groupBy("partition").agg(F.max("timestamp").alias("timestamp"))
             tables.clocks.upsert(clocks, once=batch.tag)
 
     decoded = decode_records(messages).select(*MESSAGE.names, ID, AVAILABILITY)
@@ -73,9 +74,11 @@ def start_lateness(
 
 
 def _judged(readings: DataFrame, saved_clocks: DataFrame, grace: timedelta) -> DataFrame:
-    clocked = with_max_at_lower_offsets(readings, clock=F.col("timestamp")).join(saved_clocks, "partition", "left")
-    is_late = ~within("timestamp", F.greatest("timestamp", "clock", "saved_clock"), grace)
-    return clocked.select(*readings.columns, is_late.alias("is_late"))
+    """Add ``is_late``. Each partition's saved clock enters as if it were a message before all others."""
+    openers = saved_clocks.withColumn("offset", F.lit(_BEFORE_ALL_OFFSETS))
+    clocked = with_max_at_lower_offsets(readings.unionByName(openers, allowMissingColumns=True), clock=F.col("timestamp"))
+    is_late = ~within("timestamp", F.coalesce("clock", "timestamp"), grace)
+    return clocked.where(F.col("offset") > _BEFORE_ALL_OFFSETS).select(*readings.columns, is_late.alias("is_late"))
 
 
 def _hourly_sums(judged: DataFrame) -> DataFrame:

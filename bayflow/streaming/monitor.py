@@ -2,13 +2,13 @@
 
 import logging
 import time
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayflow.operators.relational import tallied, union_by_name
+from bayflow.sources.feed import Feed
 from bayflow.sources.tables import SHORT_LOG, Layout, StoredTable
 from bayflow.streaming.runner import Batch, BatchWriter
 from bayflow.workspace import cached
@@ -35,13 +35,12 @@ _BATCHES = Layout(
 class LagMonitor:
     """Middleware that stores each batch's rows, duration and backlog under ``path``, and warns of a large backlog.
 
-    ``offset_ranges`` returns the feed's ``first_offset`` and ``end_offset`` per ``partition``. The backlog is the
-    number of offsets that the output has yet to reach, summed over the partitions.
+    The backlog is the number of the feed's offsets that the output has yet to reach, summed over the partitions.
     """
 
     spark: SparkSession
     path: str
-    offset_ranges: Callable[[], DataFrame]
+    feed: Feed
     max_backlog: int = MAX_BACKLOG
 
     def __call__(self, write: BatchWriter) -> BatchWriter:
@@ -67,7 +66,7 @@ class LagMonitor:
 
         waiting = F.greatest(F.col("end_offset") - F.coalesce("next_offset", "first_offset"), F.lit(0))
         backlog = F.coalesce(F.sum(waiting), F.lit(0))
-        summary = self.offset_ranges().join(positions.read(), "partition", "left").agg(
+        summary = self.feed.offset_ranges().join(positions.read(), "partition", "left").agg(
             backlog.alias("backlog"),
             F.max_by("partition", F.nullif(waiting, F.lit(0))).alias("worst_partition"),
             (backlog > self.max_backlog).alias("behind"),

@@ -26,7 +26,7 @@ def start_producer(snapshots: DataFrame, feed: Feed, progress: str, trigger: Tri
     """
 
     def write(responses: DataFrame, batch: Batch) -> None:
-        with cached(spread(responses, "snapshot_id")) as landed:
+        with cached(spread(responses)) as landed:
             publish_responses(unpublished(landed, feed) if isinstance(feed, FolderFeed) else landed, feed)
 
     return start_output(snapshots, write, "producer", progress, trigger)

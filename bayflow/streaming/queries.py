@@ -88,12 +88,12 @@ def stream_reprocess_from_time(spark: SparkSession, data_dir: str, start: dateti
     """A new live table built from the feed as of ``start``, with the message behind each row."""
     live = live_table(spark, new_folder(spark, "live"))
     _play_feed(spark, data_dir, ingest.start_live, live, clock=F.col("timestamp"), start=start)
-    return live.read_stored().select(ID, "date", "partition", "offset", FREE, PERCENT, FRESH)
+    return live.read(hidden=True).select(ID, "date", "partition", "offset", FREE, PERCENT, FRESH)
 
 
 def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job catching up with the whole feed: each batch's rows, duration and remaining backlog."""
-    monitor = LagMonitor(spark, new_folder(spark, "monitor"), dataset.stored_feed(spark, data_dir).offset_ranges)
+    monitor = LagMonitor(spark, new_folder(spark, "monitor"), dataset.stored_feed(spark, data_dir))
     _play_feed(spark, data_dir, ingest.start_ingest, *_new_outputs(spark), middleware=monitor)
     return monitor.batches(ingest.LIVE_OUTPUT, ingest.ARCHIVE_OUTPUT)
 

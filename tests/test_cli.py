@@ -22,7 +22,8 @@ def site(spark, tmp_path_factory) -> dict[str, str]:
     frame(spark, polls, SNAPSHOT).write.parquet(folders["responses"])
     command(folders, "create-tables", "live hourly")
     command(folders, "publish", "responses feed")
-    command(folders, f"ingest --progress {root}/progress --start earliest --drain --clock sending", "feed live archive")
+    options = f"--progress {root}/progress --start earliest --drain --clock sending --monitor {root}/monitor"
+    command(folders, f"ingest {options}", "feed live archive")
     command(folders, "average", "archive hourly")
     return folders
 

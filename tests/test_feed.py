@@ -5,7 +5,7 @@ import pytest
 from bayflow.plans.feed.publishing import HEADERS, publish_responses
 from bayflow.plans.feed.validation import validate_messages
 from bayflow.schemas import CAPACITY, ID, MESSAGE, SNAPSHOT
-from bayflow.sources.feed import LATEST, FolderFeed, KafkaFeed, kafka_records
+from bayflow.sources.feed import LATEST, FolderFeed, KafkaFeed, kafka_offset_ranges, kafka_records
 from bayflow.streaming.producer import landed_responses, start_producer
 from bayflow.streaming.runner import UNTIL_DRAINED, await_all
 from tests.builders import at, frame, message, record, snapshot
@@ -58,6 +58,12 @@ def test_kafka_is_given_the_topic_the_start_and_keyless_records(spark):
     assert records.toArrow().to_pylist() == [{"value": b"{}", "headers": [{"key": "position", "value": b"3"}]}]
 
 
+def test_kafkas_offset_ranges_come_from_the_progress_of_the_streams(spark):
+    reports = [('{"readings":{"0":5,"1":2}}', '{"readings":{"0":9,"1":2}}'), ('{"logOffset":3}', '{"other":{"0":99}}')]
+    assert rows_of(kafka_offset_ranges(spark, "readings", reports)) == [(0, 5, 9), (1, 2, 2)]
+    assert KafkaFeed(spark, "broker.invalid:9092", "readings").offset_ranges().isEmpty()
+
+
 def test_validation_splits_the_messages_and_keeps_the_rejected_bytes(spark, tmp_path):
     # The second payload is made-up garbage.
     messages = [message(0), message(1, value=b"\xff{"), message(2, **{ID: "P-8", CAPACITY: 0})]

@@ -129,6 +129,14 @@ def test_lookups_and_reports_open_only_their_folders(spark, tmp_path):
     assert rows_of(map_points(table.read(), day=27, hour=10).select(ID)) == [(1,), (2,)]
 
 
+def test_reading_from_an_instant_leaves_earlier_days_closed(spark, tmp_path):
+    table = live_table(spark, str(tmp_path))
+    table.upsert(frame(spark, [reading(at(minute), **{FREE: minute}) for minute in (-1440, 0, 1, 1440)], LIVE_ROWS))
+    # Deliberately corrupted for the test, so that reading the earlier day would fail.
+    next(tmp_path.glob("*/day=2025-03-26/*.parquet")).write_bytes(b"not parquet")
+    assert rows_of(table.read(since=F.lit(at(1))).select(FREE)) == [(1,), (1440,)]
+
+
 def test_a_connector_gets_one_typed_row_per_key(spark, tmp_path):
     table = ConnectorTable(spark, LIVE_LAYOUT, "parquet", {"path": str(tmp_path / "database")})
     rows = [reading(timestamp=at(0, seconds), **{FREE: seconds}) for seconds in (50, 10)] + [reading(**{ID: None})]
