@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +20,8 @@ _INCLUDE = re.compile(r"\{\{(\w+)(?:\((\w+)\))?\}\}")
 def named_queries() -> dict[str, Query]:
     """The public functions of all ``queries`` modules."""
     found = {}
-    for path in sorted(_ROOT.rglob("queries.py")):
-        module = import_module(".".join(path.relative_to(_ROOT.parent).with_suffix("").parts))
+    names = [module.name for module in walk_packages([str(_ROOT)], f"{__package__}.")]
+    for module in [import_module(name) for name in names if name.endswith(".queries")]:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function

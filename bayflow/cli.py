@@ -8,7 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +58,7 @@ _TRACKERS = {
 
 _OPTIONS = {
     "responses": {"help": "Parquet file or folder of landed API responses"},
-    "feed": {"help": "folder of messages, or kafka://HOST:PORT/TOPIC"},
+    "feed": {"help": "folder of messages, or kafka://HOST:PORT/TOPIC; ?NAME=VALUE adds source options"},
     "messages": {"help": "Parquet file or folder of messages"},
     "archive": {"help": "folder of the archive"},
     "other": {"help": "Parquet file or folder of a second archive"},
@@ -86,7 +86,10 @@ _OPTIONS = {
 
 def _feed(spark: SparkSession, location: str) -> Feed:
     url = urlsplit(location)
-    return KafkaFeed(spark, url.netloc, url.path.strip("/")) if url.scheme == "kafka" else FolderFeed(spark, location)
+    options = dict(parse_qsl(url.query))
+    if url.scheme == "kafka":
+        return KafkaFeed(spark, url.netloc, url.path.strip("/"), options)
+    return FolderFeed(spark, location.partition("?")[0], options)
 
 
 def _table(spark: SparkSession, location: str, layout: Layout, create: bool = True) -> Table:
@@ -94,7 +97,7 @@ def _table(spark: SparkSession, location: str, layout: Layout, create: bool = Tr
     if url.scheme == "cassandra":
         keyspace, name = url.path.strip("/").split("/")
         options = {"spark.cassandra.connection.host": url.netloc, "keyspace": keyspace, "table": name}
-        return ConnectorTable(spark, layout, CASSANDRA_FORMAT, options)
+        return ConnectorTable(spark, layout, CASSANDRA_FORMAT, options | dict(parse_qsl(url.query)))
     return StoredTable.create(spark, location, layout) if create else StoredTable.open(spark, location)
 
 

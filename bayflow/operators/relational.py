@@ -48,6 +48,11 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(computed)))
 
 
+def count_splits(scan: DataFrame) -> int:
+    """The number of tasks that a file scan has. It is known from the file sizes, without running anything."""
+    return scan.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Deal a file scan out to all cores if it has too few splits to occupy them; a large scan isn't shuffled.
 
@@ -55,7 +60,7 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     unique column saves the sort that Spark needs to deal rows out in turn.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *by) if 2 * count_splits(scan) <= cores else scan
 
 
 def broadcast_if_small(stored: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

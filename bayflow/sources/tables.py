@@ -210,11 +210,21 @@ class StoredTable:
         return reader.option("basePath", self.path).parquet(*[commit.path for commit in commits])
 
     def _resolve(self, log: DataFrame, commits: list[Commit]) -> DataFrame:
-        if self.layout.key and not all(commit.is_full for commit in commits):
-            numbered = log.withColumn(COMMIT_COLUMN, F.substring(COMMIT_COLUMN, 1, NUMBER_WIDTH).cast("bigint"))
-            winners = latest_per_key(numbered, self.layout.key, [*self.layout.precedence, COMMIT_COLUMN])
-            log = winners.where(~F.col(REMOVED).eqNullSafe(True))
-        return log.drop(REMOVED, COMMIT_COLUMN)
+        """One row per key. Folders that haven't changed since the last full commit bypass the shuffle."""
+        changes = [commit for commit in commits if not commit.is_full]
+        if not self.layout.key or not changes:
+            return log
+        if not self._folders or changes == commits:
+            return self._winners(log)
+        (folder,), files = self._folders, Files(self.spark)
+        changed = {path.rpartition("=")[2] for commit in changes for path in files.glob(f"{commit.path}/{folder}=*")}
+        is_changed = F.col(folder).cast("string").isin(sorted(changed))
+        return log.where(~is_changed).unionByName(self._winners(log.where(is_changed)))
+
+    def _winners(self, log: DataFrame) -> DataFrame:
+        number = F.substring(COMMIT_COLUMN, 1, NUMBER_WIDTH)
+        winners = latest_per_key(log.withColumn(COMMIT_COLUMN, number), self.layout.key, [*self.layout.precedence, COMMIT_COLUMN])
+        return winners.where(~F.col(REMOVED).eqNullSafe(True))
 
 
 @dataclass(frozen=True)

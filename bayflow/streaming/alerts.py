@@ -62,8 +62,8 @@ def _revise(tables: AlertTables, new_signals: DataFrame, batch: Batch) -> None:
     """Redo the alerts that the new signals can affect. Only the day folders from the earliest of them on are read."""
     since = new_signals.groupBy(ID).agg(floor_time(F.min("timestamp"), _BLOCK).alias("since"))
     earliest = F.timestamp_micros(F.lit(since.agg(F.unix_micros(F.min("since"))).first()[0]))
-    is_settled = F.col("timestamp") < F.col("since")
-    starts = since.join(tables.alerts.read(), ID, "left").groupBy(ID, "since").agg(F.count_if(is_settled).alias("n_settled"))
+    settled = tables.alerts.read().join(since, ID).where(F.col("timestamp") < F.col("since"))
+    starts = since.join(settled.groupBy(ID).agg(F.count("*").alias("n_settled")), ID, "left").fillna(0)
     with cached(_turns(tables.signals.read(since=earliest))) as turns:
         tables.alerts.upsert(_numbered(turns, starts), once=batch.tag)
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bayflow.operators.relational import broadcast_if_small, spread
+from bayflow.operators.relational import broadcast_if_small, count_splits, spread
 from bayflow.schemas import MESSAGE
+from bayflow.session import configured
 from bayflow.sources.feed import FolderFeed
 from bayflow.sources.files import Files
 from bayflow.streaming.runner import await_all
@@ -15,6 +16,8 @@ from bayflow.workspace import checkpointed
 
 DELIVERIES = 3
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 StartJob = Callable[[FolderFeed], StreamingQuery | Sequence[StreamingQuery]]
 
 
@@ -28,6 +31,7 @@ class Replay:
         spark = messages.sparkSession
         self.feed = FolderFeed(spark, f"{folder}/delivered").create()
         self._files = Files(spark)
+        self._useful_tasks = max(count_splits(messages), spark.sparkContext.defaultParallelism)
         _with_delivery(messages, deliveries).write.partitionBy("delivery").parquet(f"{folder}/waiting")
         waiting = (f"{folder}/waiting/delivery={number}" for number in range(deliveries))
         self._waiting = [path for path in waiting if self._files.exists(path)]
@@ -41,9 +45,15 @@ class Replay:
         return True
 
     def run(self, start_job: StartJob) -> None:
-        """Start a job that drains the feed after each delivery; each start resumes from the progress of the last."""
-        while self.deliver():
-            await_all(start_job(self.feed))
+        """Start a job that drains the feed after each delivery; each start resumes from the progress of the last.
+
+        Spark keeps one state store per shuffle partition and can't merge them, so a small feed gets fewer of those.
+        """
+        spark = self.feed.spark
+        width = min(int(spark.conf.get(_SHUFFLE_WIDTH)), self._useful_tasks)
+        with configured(spark, {_SHUFFLE_WIDTH: str(width)}):
+            while self.deliver():
+                await_all(start_job(self.feed))
 
 
 def _with_delivery(messages: DataFrame, deliveries: int) -> DataFrame:

@@ -1,9 +1,5 @@
 """The approximate reports against exact counts."""
 
-import math
-from collections import Counter, defaultdict
-from datetime import timedelta
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,44 +17,33 @@ DATA = ["sample", "awkward"]
 
 @pytest.mark.parametrize("data", DATA)
 def test_quantiles_are_within_one_percent_of_their_rank(spark, data_dirs, data):
-    sql = f"SELECT grp_identifiant, ({sql_spec('percent_free')}) FROM ({sql_spec('sized_readings')})"
-    groups = defaultdict(list)
-    for facility, percent in rows_of(run_sql(data_dirs[data], sql.replace("$input", "archive_readings"))):
-        groups["facility", facility].append(percent)
-        groups["network", ""].append(percent)
-
     result = rows_of(approx_percent_quantiles(spark, data_dirs[data]))
-    assert [row[:3] for row in result] == sorted((*key, len(values)) for key, values in groups.items())
-    for scope, facility, size, *estimates in result:
-        values = sorted(groups[scope, facility])
-        for percent, estimate in zip((5, 50, 95), estimates):
-            lowest, highest = (values[math.ceil((percent + slack) * size / 100) - 1] for slack in (-1, 1))
-            assert lowest <= estimate <= highest
+    bounds = rows_of(run_sql(data_dirs[data], sql_spec("percent_quantile_bounds")))
+    assert [row[:3] for row in result] == [row[:3] for row in bounds]
+    for row, (*_, lowest, highest) in zip(result, bounds):
+        assert all(low <= estimate <= high for low, estimate, high in zip(lowest, row[3:], highest, strict=True))
 
 
 @pytest.mark.parametrize("data", DATA)
 def test_distinct_counts_are_within_five_percent(spark, data_dirs, data):
-    sql = "SELECT date::DATE, grp_identifiant, grp_horodatage FROM archive_readings"
-    rows = [row for row in rows_of(run_sql(data_dirs[data], sql)) if None not in row]
     result = rows_of(approx_distinct_measurements(spark, data_dirs[data]))
-    assert [row[:2] for row in result] == sorted(Counter(row[0] for row in rows).items())
-    for day, _, *estimates in result:
-        exact = []
-        for days in (1, 7):
-            measurements = {row[1:] for row in rows if day - timedelta(days) < row[0] <= day}
-            exact += [len({facility for facility, _ in measurements}), len(measurements)]
-        assert estimates == pytest.approx(exact, rel=0.05)
+    exact = rows_of(run_sql(data_dirs[data], sql_spec("exact_distinct_measurements")))
+    assert [row[:2] for row in result] == [row[:2] for row in exact]
+    for estimates, counts in zip(result, exact):
+        assert estimates[2:] == pytest.approx(counts[2:], rel=0.05)
 
 
 @pytest.mark.parametrize("data", DATA)
 def test_heavy_senders_are_those_above_the_share(spark, data_dirs, data):
-    sql = f"SELECT date::DATE, grp_identifiant FROM ({sql_spec('feed_decode')}) WHERE grp_identifiant IS NOT NULL"
-    counts = Counter(rows_of(run_sql(data_dirs[data], sql)))
-    per_day = Counter(day for day, _ in counts.elements())
+    exact = {row[:2]: row[2:] for row in rows_of(run_sql(data_dirs[data], sql_spec("exact_sender_counts")))}
     reported = {row[:2]: row[2:] for row in rows_of(approx_heavy_senders(spark, data_dirs[data]))}
-    assert reported.keys() >= {key for key, count in counts.items() if count >= 0.05 * per_day[key[0]]} != set()
+    heavy = {key for key, (n_day, count) in exact.items() if count >= 0.05 * n_day}
+    assert heavy and heavy <= reported.keys()
     for key, (n_day, estimate) in reported.items():
-        assert n_day == per_day[key[0]] and counts[key] >= 0.04 * n_day and abs(estimate - counts[key]) <= 0.01 * n_day
+        exact_n_day, count = exact[key]
+        assert n_day == exact_n_day
+        assert count >= 0.04 * n_day
+        assert abs(estimate - count) <= 0.01 * n_day
 
 
 def test_heavy_senders_are_found_among_more_ids_than_the_sketch_holds(spark):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bayflow.plans.maps.points import map_points
-from bayflow.schemas import FREE, HOURLY, ID
+from bayflow.schemas import FREE, HOURLY, ID, MEAN
 from bayflow.sources.serving import LIVE_LAYOUT, hourly_table, live_table
 from bayflow.sources.tables import REMOVED, ConnectorTable, Layout, StoredTable, WriteCounts, save_result
 from tests.builders import at, frame, hourly_row, reading
@@ -137,6 +137,15 @@ def test_reading_from_an_instant_leaves_earlier_days_closed(spark, tmp_path):
     assert rows_of(table.read(since=F.lit(at(1))).select(FREE)) == [(1,), (1440,)]
 
 
+def test_unchanged_and_changed_folders_are_read_as_one_table(spark, tmp_path):
+    table = hourly_table(spark, str(tmp_path))
+    table.replace(frame(spark, [hourly_row(1, 1.0, day=day) for day in (1, 2)], HOURLY))
+    table.upsert(frame(spark, [], HOURLY))
+    assert rows_of(table.read().select("jour", MEAN)) == [(1, 1.0), (2, 1.0)]
+    table.upsert(frame(spark, [hourly_row(1, 2.0, day=day) for day in (2, 3)], HOURLY))
+    assert rows_of(table.read().select("jour", MEAN)) == [(1, 1.0), (2, 2.0), (3, 2.0)]
+
+
 def test_a_connector_gets_one_typed_row_per_key(spark, tmp_path):
     table = ConnectorTable(spark, LIVE_LAYOUT, "parquet", {"path": str(tmp_path / "database")})
     rows = [reading(timestamp=at(0, seconds), **{FREE: seconds}) for seconds in (50, 10)] + [reading(**{ID: None})]
