@@ -179,12 +179,14 @@ def reprocess(spark, feed, live, progress, start, every=0, drain=False, clock="s
 def track(spark, job, feed, out, progress, start=EARLIEST, every=0, drain=False):
     """Keep a derived table current from the feed."""
     start_job, open_output = _TRACKERS[job]
-    await_all(start_job(_feed(spark, feed).stream(start, progress), open_output(spark, out), progress, _trigger(every, drain)))
+    messages = _feed(spark, feed).stream(start, progress)
+    await_all(start_job(messages, open_output(spark, out), progress, _trigger(every, drain)))
 
 
 def compare(spark, feed, hourly, out, progress, start=EARLIEST, every=0, drain=False):
     """Stream each active reading with its stored hourly mean."""
-    messages, table = _feed(spark, feed).stream(start, progress), StoredTable.create(spark, out, baseline.COMPARISON_LAYOUT)
+    messages = _feed(spark, feed).stream(start, progress)
+    table = StoredTable.create(spark, out, baseline.COMPARISON_LAYOUT)
     await_all(baseline.start_comparison(messages, _hourly_rows(spark, hourly), table, progress, _trigger(every, drain)))
 
 
@@ -195,7 +197,8 @@ def train(spark, archive, model):
 
 def forecast(spark, feed, model, out, progress, start=EARLIEST, every=0, drain=False):
     """Forecast each facility's next hour from the feed."""
-    messages, table = _feed(spark, feed).stream(start, progress), StoredTable.create(spark, out, aggregates.FORECAST_LAYOUT)
+    messages = _feed(spark, feed).stream(start, progress)
+    table = StoredTable.create(spark, out, aggregates.FORECAST_LAYOUT)
     await_all(aggregates.start_forecasts(messages, model, table, progress, _trigger(every, drain)))
 
 
@@ -310,11 +313,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bayflow", description="Ingest, store and analyse car park availability.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in _COMMANDS:
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        options = commands.add_parser(
+            command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__
+        )
         options.set_defaults(command=command)
         for name, parameter in inspect.signature(command).parameters.items():
             if name != "spark":
-                presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+                presence = (
+                    {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+                )
                 options.add_argument(f"--{name}", **_OPTIONS[name], **presence)
     return parser
 

@@ -4,6 +4,7 @@ CASE
         AND grp_horodatage[1:4] > '0000' AND grp_horodatage[21:] <= '18:00'
     THEN try_strptime(grp_horodatage[1:19], '%Y-%m-%dT%H:%M:%S') - to_minutes(
         CASE grp_horodatage[20] WHEN 'Z' THEN 0 ELSE
-            (grp_horodatage[20] || '1')::INTEGER * (60 * grp_horodatage[21:22]::INTEGER + grp_horodatage[24:25]::INTEGER)
+            (grp_horodatage[20] || '1')::INTEGER
+                * (60 * grp_horodatage[21:22]::INTEGER + grp_horodatage[24:25]::INTEGER)
         END)
 END

@@ -1,11 +1,11 @@
-"""Exact searches by distance, as equi-joins on a grid of cubes.
+"""Exact searches for what lies near a position.
 
-Each position is compared only with those in the few cubes around it. Every search first counts its cubes. Where one
-is crowded, as when many facilities report the same placeholder position, it avoids pairing everything in the crowd:
-``nearest`` narrows its radius, ``neighbour_totals`` counts whole cubes at once, and ``pairs_within``, whose result
-is the pairs themselves, spreads them over many tasks.
+Every search first counts the targets in its cubes. Where one is crowded, as when many facilities report the same
+placeholder position, it avoids pairing everything in the crowd: ``nearest`` narrows its radius, and
+``pairs_within``, whose result is the pairs themselves, spreads them over many tasks.
 
-Inputs have valid ``latitude`` and ``longitude`` columns. Distances are rounded to the metre before they are compared.
+Targets have a position and a column ``target`` that identifies them. They are read more than once, so they should
+be materialised.
 """
 
 import math
@@ -14,30 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bayflow.functions.geo import AXES, chord_m, distance_m, point_in_space
-from bayflow.operators.relational import union_by_name
+from bayflow.functions.geo import point_in_space
+from bayflow.operators import grid
+from bayflow.operators.grid import CROWD, POSITION, ROUNDING_M
 from bayflow.workspace import checkpointed
 
-POSITION = ("latitude", "longitude")
-
-# The most positions of one cube that are compared one by one with a position nearby.
-CROWD = 256
-
-_CUBE_TYPE = "struct<x: bigint, y: bigint, z: bigint>"
-
-# Two distances that round to the same metre differ by less than this.
-_ROUNDING_M = 1.001
-# Floating-point error in Earth-centred coordinates is far below this.
-_PRECISION_M = 1e-5
-
 
 def pairs_within(origins: DataFrame, targets: DataFrame, radius_m: int, crowd: int = CROWD) -> DataFrame:
-    """Each origin with every target within ``radius_m``: adds ``target``, the targets' column, and ``distance_m``.
-
-    ``targets`` is read twice, so it should be materialised.
-    """
-    origins, targets = (_placed(rows, radius_m) for rows in (origins, targets))
-    return _grid_join(origins, targets, (), radius_m, _crowded_cubes(targets, (), crowd))
+    """Each origin with every ``target`` within ``radius_m``, and their ``distance_m``."""
+    origins, targets = grid.placed(origins, radius_m), grid.placed(targets, radius_m)
+    return _candidates(origins, targets, (), radius_m, _crowded_cubes(targets, (), crowd))
 
 
 def nearest(
@@ -46,120 +32,58 @@ def nearest(
     """For each distinct origin position, the ``count`` nearest targets within ``radius_m`` that agree in ``on``.
 
     Returns ``on``, the origin's position, ``target`` and ``distance_m``. Ties go to the least ``target``.
-    ``targets`` is read more than once, so it should be materialised.
     """
     site = [*on, *POSITION]
-    origins = _placed(origins.select(*site).distinct(), radius_m)
-    targets = _placed(targets, radius_m)
+    origins = grid.placed(origins.select(*site).distinct(), radius_m)
+    targets = grid.placed(targets, radius_m)
     crowded = _crowded_cubes(targets, on, crowd)
     if crowded is not None:
         targets = checkpointed(_first_rows(targets, site, ["target"], count))
-        origins, targets = _narrow_reach(origins, targets, crowded, on, count, radius_m)
+        reaches = _halved_reaches(radius_m)
+        origins = _with_shortest_reach(origins, targets, crowded, on, count, reaches)
+        targets = _at_searched_reaches(targets, origins, on, reaches)
         crowded = _crowded_cubes(targets, on, crowd)
-    candidates = _grid_join(origins, targets, on, radius_m, crowded)
-    return _first_rows(candidates, site, ["distance_m", "target"], count)
-
-
-def neighbour_totals(sites: DataFrame, radius_m: int, crowd: int = CROWD) -> DataFrame:
-    """For distinct positions with a ``weight``, the weight within ``radius_m`` of each, its own included.
-
-    The total comes in parts: one row per position and ``other_patch``, the ``patch`` of the positions that it sums.
-    A crowded cube that lies wholly in range counts at once, one wholly out of range is skipped, and only those that
-    the circle cuts are divided further. ``sites`` is read more than once, so it should be materialised.
-    """
-    sites = _placed(sites, radius_m).withColumn("other_patch", patch(radius_m))
-    side, parts = 2.0 * radius_m, []
-    probes = _with_cubes_around(sites.select(*POSITION, "_point", "_reach"), F.lit(side))
-    members = sites.withColumn("_cube", _cube(side))
-    while True:
-        boxes = checkpointed(_bounding_boxes(members).where(F.col("_n_sites") > crowd))
-        if side < _PRECISION_M or boxes.isEmpty():
-            parts.append(_weights_in_range(probes, members, radius_m))
-            break
-        parts.append(_weights_in_range(probes, members.join(boxes, "_cube", "left_anti"), radius_m))
-        inside, outside = _box_tests(radius_m)
-        facing = probes.join(boxes, "_cube")
-        parts.append(facing.where(inside).select(*POSITION, "other_patch", "weight"))
-
-        side /= 2
-        members = members.join(boxes, "_cube", "left_semi").withColumns({"_parent": F.col("_cube"), "_cube": _cube(side)})
-        members = checkpointed(members)
-        undecided = facing.where(~inside & ~outside).select(*POSITION, "_point", F.col("_cube").alias("_parent"))
-        probes = checkpointed(undecided.join(members.select("_parent", "_cube").distinct(), "_parent").drop("_parent"))
-        if probes.isEmpty():
-            break
-    return union_by_name(parts).groupBy(*POSITION, "other_patch").agg(F.sum("weight").alias("weight"))
-
-
-def patch(radius_m: int) -> Column:
-    """The cube around a position that is so small that any two positions in it are within ``radius_m``."""
-    return _cube(radius_m / 2, point_in_space())
+    return _first_rows(_candidates(origins, targets, on, radius_m, crowded), site, ["distance_m", "target"], count)
 
 
 def area(radius_m: int) -> Column:
-    """The search cube that a position lies in."""
-    return _cube(2 * (radius_m + _ROUNDING_M), point_in_space())
+    """The cube of a search by ``radius_m`` that a position lies in."""
+    return grid.cube_of(point_in_space(), 2 * (radius_m + ROUNDING_M))
 
 
 def areas_in_reach(rows: DataFrame, radius_m: int) -> DataFrame:
     """Each row once per ``area`` that may hold positions within ``radius_m`` of it: eight at most."""
-    around = _with_cubes_around(_placed(rows, radius_m), _search_side())
-    return around.select(*rows.columns, F.col("_cube").alias("area"))
-
-
-def _placed(rows: DataFrame, radius_m: int) -> DataFrame:
-    return rows.withColumns({"_point": point_in_space(), "_reach": F.lit(radius_m + _ROUNDING_M)})
-
-
-def _cube(side: Column | float, point: Column | None = None) -> Column:
-    point = F.col("_point") if point is None else point
-    return F.struct(*[F.floor(point[axis] / side) for axis in AXES]).cast(_CUBE_TYPE)
+    around = grid.in_cubes_around(grid.placed(rows, radius_m), _search_side())
+    return around.select(*rows.columns, F.col("cube").alias("area"))
 
 
 def _search_side() -> Column:
     """Cubes twice as wide as the reach, so that a search touches at most two along each axis."""
-    return 2 * F.col("_reach")
-
-
-def _with_cubes_around(rows: DataFrame, side: Column) -> DataFrame:
-    for axis in AXES:
-        low, high = (F.floor((F.col("_point")[axis] + sign * F.col("_reach")) / side) for sign in (-1, 1))
-        rows = rows.withColumn(f"_{axis}", F.explode(F.sequence(low, high)))
-    numbers = [f"_{axis}" for axis in AXES]
-    return rows.withColumn("_cube", F.struct(*numbers).cast(_CUBE_TYPE)).drop(*numbers)
+    return 2 * F.col("reach")
 
 
 def _crowded_cubes(targets: DataFrame, on: Sequence[str], crowd: int) -> DataFrame | None:
-    """The search cubes with more than ``crowd`` targets, and into how many ``_shares`` each must be cut."""
-    cubes = targets.groupBy(*on, "_reach", _cube(_search_side()).alias("_cube"))
-    crowded = checkpointed(cubes.agg(F.ceil(F.count("*") / crowd).alias("_shares")).where(F.col("_shares") > 1))
+    """The cubes with more than ``crowd`` targets and into how many ``shares`` each must be cut, if there are any."""
+    cubes = grid.in_own_cube(targets, _search_side()).groupBy(*on, "reach", "cube")
+    crowded = checkpointed(cubes.agg(F.ceil(F.count("*") / crowd).alias("shares")).where(F.col("shares") > 1))
     return None if crowded.isEmpty() else crowded
 
 
-def _far_end(targets: DataFrame, *columns: Column | str) -> DataFrame:
-    return targets.select(*columns, *[F.col(name).alias(f"_{name}") for name in POSITION])
-
-
-def _in_range(pairs: DataFrame, radius_m: int) -> DataFrame:
-    measured = pairs.withColumn("distance_m", distance_m(*POSITION, "_latitude", "_longitude"))
-    return measured.where(F.col("distance_m") <= radius_m)
-
-
-def _grid_join(
+def _candidates(
     origins: DataFrame, targets: DataFrame, on: Sequence[str], radius_m: int, crowded: DataFrame | None
 ) -> DataFrame:
-    key = [*on, "_reach", "_cube"]
-    probes = _with_cubes_around(origins, _search_side())
-    members = _far_end(targets, *on, "_reach", _cube(_search_side()).alias("_cube"), "target")
+    """Each origin with the targets in range in the cubes around it. Crowded cubes are salted."""
+    key = [*on, "reach", "cube"]
+    probes, members = grid.in_cubes_around(origins, _search_side()), grid.in_own_cube(targets, _search_side())
     if crowded is not None:
-        shares = F.coalesce("_shares", F.lit(1))
-        probes = probes.join(crowded, key, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-        members = members.join(crowded, key, "left").withColumn("_share", F.pmod(F.xxhash64("target"), shares))
-        key.append("_share")
+        shares = F.coalesce("shares", F.lit(1))
+        probes = probes.join(crowded, key, "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        members = members.join(crowded, key, "left").withColumn("share", F.pmod(F.xxhash64("target"), shares))
+        key.append("share")
         # An explicit number of tasks: judged by their few input bytes, the shares would be merged again.
         probes = probes.repartition(origins.sparkSession.sparkContext.defaultParallelism, *key)
-    kept = origins.drop("_point", "_reach").columns
-    return _in_range(probes.join(members, key), radius_m).select(*kept, "target", "distance_m")
+    pairs = grid.join_within(probes, members, key, radius_m, "target")
+    return pairs.select(*origins.drop("point", "reach").columns, "target", "distance_m")
 
 
 def _first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
@@ -168,53 +92,34 @@ def _first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], count:
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
-def _narrow_reach(
-    origins: DataFrame, targets: DataFrame, crowded: DataFrame, on: Sequence[str], count: int, radius_m: int
-) -> tuple[DataFrame, DataFrame]:
-    """Give each origin the shortest reach that is sure to hold its answer, and offer the targets at those reaches.
+def _halved_reaches(radius_m: int) -> Column:
+    """An array of the full reach and its halves, quarters and so on, down to what rounding leaves open."""
+    full_reach = radius_m + ROUNDING_M
+    return F.lit([full_reach / 2**halvings for halvings in range(math.ceil(math.log2(full_reach / ROUNDING_M)))])
+
+
+def _with_shortest_reach(
+    origins: DataFrame, targets: DataFrame, crowded: DataFrame, on: Sequence[str], count: int, reaches: Column
+) -> DataFrame:
+    """Give each origin in a crowd the shortest reach that is sure to hold its answer.
 
     An origin that shares a cube with ``count`` targets needn't look beyond that cube's diagonal.
     """
-    full_reach = radius_m + _ROUNDING_M
-    shorter = [full_reach / 2**halvings for halvings in range(1, math.ceil(math.log2(full_reach / _ROUNDING_M)))]
 
     def in_small_cubes(rows: DataFrame) -> DataFrame:
-        in_crowd = rows.withColumn("_cube", _cube(_search_side())).join(crowded, [*on, "_cube"], "left_semi")
-        at_each_reach = in_crowd.withColumn("_reach", F.explode(F.lit(shorter).cast("array<double>")))
-        return at_each_reach.withColumn("_cube", _cube((F.col("_reach") - _ROUNDING_M) / math.sqrt(3)))
+        in_crowd = grid.in_own_cube(rows, _search_side()).join(crowded, [*on, "cube"], "left_semi")
+        at_each_reach = in_crowd.withColumn("reach", F.explode(reaches))
+        return grid.in_own_cube(at_each_reach, (F.col("reach") - ROUNDING_M) / math.sqrt(3))
 
-    key = [*on, "_reach", "_cube"]
+    key = [*on, "reach", "cube"]
     sufficient = in_small_cubes(targets).groupBy(*key).count().where(F.col("count") >= count)
-    options = in_small_cubes(origins).join(sufficient, key, "left_semi").drop("_cube").unionByName(origins)
-    narrowed = checkpointed(options.groupBy(*on, *POSITION, "_point").agg(F.min("_reach").alias("_reach")))
-
-    searched = _with_cubes_around(narrowed, _search_side()).select(*key).distinct()
-    offered = targets.withColumn("_reach", F.explode(F.lit([full_reach, *shorter])))
-    wanted = offered.withColumn("_cube", _cube(_search_side())).join(searched, key, "left_semi").drop("_cube")
-    return narrowed, checkpointed(wanted)
-
-
-def _weights_in_range(probes: DataFrame, members: DataFrame, radius_m: int) -> DataFrame:
-    pairs = probes.join(_far_end(members, "_cube", "other_patch", "weight"), "_cube")
-    return _in_range(pairs, radius_m).select(*POSITION, "other_patch", "weight")
-
-
-def _bounding_boxes(members: DataFrame) -> DataFrame:
-    return members.groupBy("_cube").agg(
-        F.count("*").alias("_n_sites"),
-        F.sum("weight").alias("weight"),
-        F.min("other_patch").alias("other_patch"),
-        F.max("other_patch").alias("_last_patch"),
-        F.struct(*[F.min(F.col("_point")[axis]).alias(axis) for axis in AXES]).alias("_low"),
-        F.struct(*[F.max(F.col("_point")[axis]).alias(axis) for axis in AXES]).alias("_high"),
-    )
-
-
-def _box_tests(radius_m: int) -> tuple[Column, Column]:
-    """Whether a box is in one patch and wholly in range of a point, and whether it is wholly out of range."""
-    offsets = [(F.col("_low")[a] - F.col("_point")[a], F.col("_point")[a] - F.col("_high")[a]) for a in AXES]
-    closest = F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in offsets))
-    farthest = F.sqrt(sum(F.least(below, above) ** 2 for below, above in offsets))
-    limit = chord_m(radius_m + 0.5)
-    in_one_patch = F.col("other_patch") == F.col("_last_patch")
-    return in_one_patch & (farthest < limit - _PRECISION_M), closest > limit + _PRECISION_M
+    options = in_small_cubes(origins).join(sufficient, key, "left_semi").drop("cube").unionByName(origins)
+    return checkpointed(options.groupBy(*on, *POSITION, "point").agg(F.min("reach").alias("reach")))
+
+
+def _at_searched_reaches(targets: DataFrame, origins: DataFrame, on: Sequence[str], reaches: Column) -> DataFrame:
+    """Each target once for every reach at which some origin will look into its cube."""
+    key = [*on, "reach", "cube"]
+    searched = grid.in_cubes_around(origins, _search_side()).select(*key).distinct()
+    offered = grid.in_own_cube(targets.withColumn("reach", F.explode(reaches)), _search_side())
+    return checkpointed(offered.join(searched, key, "left_semi").drop("cube"))

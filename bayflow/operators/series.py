@@ -34,7 +34,9 @@ def with_nearby(
     ``columns`` receives a window in time order; see ``time_frame`` for frames. Points near the edge of a block are
     copied into the next one as context. Points beyond the stated reach may or may not be visible.
     """
-    blocks = periods_between(period_number(shifted("date", -after), BLOCK), period_number(shifted("date", before), BLOCK))
+    blocks = periods_between(
+        period_number(shifted("date", -after), BLOCK), period_number(shifted("date", before), BLOCK)
+    )
     window = Window.partitionBy(ID, "_block").orderBy("_micros")
     return (
         points.select("*", blocks.alias("_block"), F.unix_micros("date").alias("_micros"))
@@ -125,6 +127,7 @@ def merge_spans(
     if only_if is not None:
         continues &= only_if
     silence = F.least(elapsed(reached, "started_at", MINUTE), F.lit(MAX_AGE // MINUTE))
+    covered = F.col("covered_minutes") + F.when(F.col("_continues"), silence).otherwise(0)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         spans.withColumn("_reached", F.max("last_seen").over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
@@ -135,7 +138,7 @@ def merge_spans(
             F.min("started_at").alias("started_at"),
             F.max("last_seen").alias("last_seen"),
             F.sum("n_points").alias("n_points"),
-            F.sum(F.col("covered_minutes") + F.when(F.col("_continues"), silence).otherwise(0)).alias("covered_minutes"),
+            F.sum(covered).alias("covered_minutes"),
         )
         .drop("_run")
     )

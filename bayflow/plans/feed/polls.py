@@ -50,7 +50,10 @@ def changes_between_polls(snapshots: DataFrame) -> DataFrame:
     """
     elements = decode_records(explode_records(with_records(snapshots))).select(*_POLL, "position", ID, STATUS, FREE)
     states = checkpointed(latest_per_key(elements, [*_POLL, ID], ["position"]))
-    polls = _with_previous_poll(states.select(*_POLL).distinct()).withColumn("earlier_id", F.col("previous.snapshot_id"))
+    polls = (
+        _with_previous_poll(states.select(*_POLL).distinct())
+        .withColumn("earlier_id", F.col("previous.snapshot_id"))
+    )
 
     state = F.struct(F.col(STATUS).alias("status"), F.col(FREE).alias("free"))
     now = identified(states).select(*_POLL, ID, state.alias("new"))

@@ -11,10 +11,13 @@ states AS (
     WHERE grp_identifiant IS NOT NULL
     QUALIFY position = max(position) OVER (PARTITION BY snapshot_id, grp_identifiant)
 ),
-earlier AS (SELECT s.* REPLACE (p.snapshot_id AS snapshot_id) FROM polls p JOIN states s ON s.snapshot_id = p.previous_id)
+earlier AS (
+    SELECT s.* REPLACE (p.snapshot_id AS snapshot_id) FROM polls p JOIN states s ON s.snapshot_id = p.previous_id
+)
 SELECT
     snapshot_id, grp_identifiant, source_id, fetched_at,
-    CASE WHEN e.snapshot_id IS NULL THEN 'appeared' WHEN s.snapshot_id IS NULL THEN 'vanished' ELSE 'changed' END AS change,
+    CASE WHEN e.snapshot_id IS NULL THEN 'appeared' WHEN s.snapshot_id IS NULL THEN 'vanished'
+        ELSE 'changed' END AS change,
     e.grp_statut AS old_status, s.grp_statut AS new_status,
     e.grp_disponible AS old_free, s.grp_disponible AS new_free
 FROM states s FULL JOIN earlier e USING (snapshot_id, grp_identifiant) JOIN polls USING (snapshot_id)

@@ -69,13 +69,14 @@ def observed_fields(messages: DataFrame) -> DataFrame:
     Decoding drops surprises silently, so this is how a change at the source comes to light.
     """
     text = F.col("value").cast("string")
+    members = F.when(json_text.is_object(text), _members(json_text.blank_strings(text)))
     top, location = F.col("top"), F.col("location")
     location_text = F.get(top["value"], (F.array_position(top["key"], "location") - 1).cast("int"))
     nested = F.transform(
         _without_repeats(location), lambda entry: entry.withField("key", F.concat(F.lit("location."), entry["key"]))
     )
     return (
-        messages.select("timestamp", F.when(json_text.is_object(text), _members(json_text.blank_strings(text))).alias("top"))
+        messages.select("timestamp", members.alias("top"))
         .withColumn("location", _members(location_text))
         .select("timestamp", F.inline(F.concat(_without_repeats(top), F.coalesce(nested, F.array()))))
         .groupBy(F.col("key").alias("field"), json_text.type_of_blanked(F.col("value")).alias("json_type"))

@@ -67,7 +67,11 @@ def upsert_averages(readings: DataFrame, hourly: Table, preview: bool = False) -
 
 def control_totals(readings: DataFrame) -> DataFrame:
     """One row that says what a run would do: readings, groups, hours, and groups set aside, written or overwritten."""
-    keys = as_claims(average_groups(readings)).groupBy(*KEY).agg(F.sum("n_rows").alias("readings"), F.count("*").alias("groups"))
+    keys = (
+        as_claims(average_groups(readings))
+        .groupBy(*KEY)
+        .agg(F.sum("n_rows").alias("readings"), F.count("*").alias("groups"))
+    )
     usable, groups = F.col(ID).isNotNull(), F.col("groups")
     return keys.agg(
         F.sum("readings").alias("n_readings"),

@@ -31,4 +31,6 @@ def day_profiles(hourly_rows: DataFrame) -> DataFrame:
         )
     )
     extremes = {"tightest_hour": F.array_min("profile"), "emptiest_hour": F.array_max("profile")}
-    return days.withColumns({name: (F.array_position("profile", value) - 1).cast("int") for name, value in extremes.items()})
+    return days.withColumns(
+        {name: (F.array_position("profile", value) - 1).cast("int") for name, value in extremes.items()}
+    )

@@ -29,7 +29,7 @@ def live_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the backlog of messages into a copy of the live table; each row says if it was inserted, replaced or kept."""
+    """Merge the backlog into a copy of the live table; each row says if it was inserted, replaced or kept."""
     before = dataset.live_readings(spark, data_dir)
     table = dataset.live_table_copy(spark, data_dir)
     loading.upsert_readings(decode_messages(dataset.feed_messages(spark, data_dir)), table, clock=F.col("timestamp"))

@@ -66,7 +66,9 @@ def availability_board(live_rows: DataFrame, as_of: Column | None = None) -> Dat
     as_of = latest_date(live_rows) if as_of is None else as_of
     last_dates = live_rows.groupBy(ID).agg(F.max("date").alias("last_date"))
     # Joining on the hour as well spreads a facility with a long history over many tasks.
-    last_hours = periods_between(period_number(shifted("last_date", -TREND_MAX_AGE), HOUR), period_number("last_date", HOUR))
+    last_hours = periods_between(
+        period_number(shifted("last_date", -TREND_MAX_AGE), HOUR), period_number("last_date", HOUR)
+    )
     recent = (
         live_rows.withColumn("hour", period_number("date", HOUR))
         .join(last_dates.withColumn("hour", last_hours), [ID, "hour"])

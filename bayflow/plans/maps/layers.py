@@ -35,7 +35,10 @@ def export_layers(hourly_rows: DataFrame, path: str) -> str:
     )
     spark = hourly_rows.sparkSession
     # An explicit number of tasks, because the cost here is the number of files as much as the number of rows.
-    points = labelled_points(hourly_rows.where(has_valid_position())).repartition(spark.sparkContext.defaultParallelism, *LAYER)
+    points = (
+        labelled_points(hourly_rows.where(has_valid_position()))
+        .repartition(spark.sparkContext.defaultParallelism, *LAYER)
+    )
     lines = points.withColumn("line", line).sortWithinPartitions(*LAYER, ID).select(*LAYER, "line")
     with CommitFolder(spark, path).replacing() as edition:
         lines.write.option("maxRecordsPerFile", 0).partitionBy(*LAYER).text(edition)
@@ -46,7 +49,9 @@ def read_layers(spark: SparkSession, path: str) -> DataFrame:
     """The features of the last export as rows; ``is_first`` and ``is_last`` tell their place in the document."""
     lines = spark.read.text(CommitFolder(spark, path).latest())
     # An export without layers has no folders to take these columns from.
-    lines = lines.withColumns({name: (F.col(name) if name in lines.columns else F.lit(None)).cast("int") for name in LAYER})
+    lines = lines.withColumns(
+        {name: (F.col(name) if name in lines.columns else F.lit(None)).cast("int") for name in LAYER}
+    )
     line = F.col("value")
     is_first, is_last = line.startswith(_OPENING), ~line.endswith(",")
     # The parser stops at the end of the feature, so only the opening has to be cut off.

@@ -8,7 +8,9 @@ pairs AS MATERIALIZED (
     FROM facilities a JOIN facilities b ON a.grp_identifiant < b.grp_identifiant
     WHERE distance_m <= 1000
 ),
-cells AS (SELECT grp_identifiant AS id, jour, heure, moyenne_disponibilite AS mean FROM hourly_means WHERE isfinite(mean))
+cells AS (
+    SELECT grp_identifiant AS id, jour, heure, moyenne_disponibilite AS mean FROM hourly_means WHERE isfinite(mean)
+)
 SELECT
     id_a, id_b, distance_m, count(*) AS n_hours,
     CASE

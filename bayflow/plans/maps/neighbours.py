@@ -10,7 +10,8 @@ from bayflow.functions.geo import has_valid_position
 from bayflow.functions.measures import MAX_AGE, MIN_ROOM, at_least_zero, is_finite, without_noise
 from bayflow.operators import proximity
 from bayflow.operators.components import with_component
-from bayflow.operators.proximity import POSITION
+from bayflow.operators.grid import POSITION
+from bayflow.operators.range_counts import neighbour_totals, patch
 from bayflow.operators.readings import with_free_count
 from bayflow.operators.relational import latest_per_key
 from bayflow.operators.series import periods_between, with_next_date
@@ -68,7 +69,11 @@ def diversions(readings: DataFrame, radius_m: int = DIVERSION_RADIUS_M) -> DataF
 
 def _tightest_states(readings: DataFrame) -> DataFrame:
     """Per facility and date, the lowest free count and the position reported with it."""
-    return readings.groupBy(ID, "date").agg(F.min(F.struct(FREE, *POSITION)).alias("state")).select(ID, "date", "state.*")
+    return (
+        readings.groupBy(ID, "date")
+        .agg(F.min(F.struct(FREE, *POSITION)).alias("state"))
+        .select(ID, "date", "state.*")
+    )
 
 
 def _offers_when_needed(offers: DataFrame, full: DataFrame, radius_m: int) -> DataFrame:
@@ -121,7 +126,7 @@ def districts(live_rows: DataFrame, radius_m: int = WALK_RADIUS_M) -> DataFrame:
     """
     facilities = last_positions(live_rows, ["date"], CAPACITY)
     sites = checkpointed(facilities.groupBy(*POSITION).agg(F.count("*").alias("weight")))
-    in_reach = checkpointed(proximity.neighbour_totals(sites, radius_m).withColumn("patch", proximity.patch(radius_m)))
+    in_reach = checkpointed(neighbour_totals(sites, radius_m).withColumn("patch", patch(radius_m)))
     links = in_reach.select(F.col("patch").alias("a"), F.col("other_patch").alias("b"))
     linked_sites = in_reach.groupBy(*POSITION, "patch").agg((F.sum("weight") - 1).alias("n_links"))
 

@@ -21,7 +21,11 @@ _SEEDS = (1, 2, 3)
 
 def day_shapes(readings: DataFrame) -> DataFrame:
     """Each facility's ``profile``: its mean percent free in the 24 UTC hours, missing ones as the mean of the rest."""
-    hours = bounded_percents(readings).groupBy(ID, utc_hour("date").alias("hour")).agg(F.avg("percent").alias("percent"))
+    hours = (
+        bounded_percents(readings)
+        .groupBy(ID, utc_hour("date").alias("hour"))
+        .agg(F.avg("percent").alias("percent"))
+    )
     means = F.array(*[F.max(F.when(F.col("hour") == hour, F.col("percent"))) for hour in HOURS_OF_DAY])
     return (
         hours.groupBy(ID)
@@ -40,7 +44,9 @@ def cluster_shapes(shapes: DataFrame, centres_path: str, count: int = CLUSTERS)
     by_least_id = labelled.groupBy("label").agg(F.min(ID).alias("least_id")).orderBy("least_id").collect()
     numbers = F.array_position(F.lit([row.label for row in by_least_id]).cast("array<int>"), F.col("label")) - 1
     members = labelled.select(ID, "profile", numbers.cast("int").alias("cluster"))
-    centres = save_result(members.groupBy("cluster").agg(F.count("*").alias("n_facilities"), _mean_profile()), centres_path)
+    centres = save_result(
+        members.groupBy("cluster").agg(F.count("*").alias("n_facilities"), _mean_profile()), centres_path
+    )
     return members.join(broadcast_if_small(centres), "cluster").select(ID, "profile", "cluster", _distance())
 
 

@@ -45,7 +45,10 @@ def scores(risks: DataFrame) -> dict[str, float | None]:
     labelled = risks.withColumn("label", F.col("became_full").cast("double"))
     rate, squared_error = labelled.agg(F.avg("label"), F.avg((F.col("probability") - F.col("label")) ** 2)).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    return {"roc_area": evaluator.evaluate(labelled) if rate not in (None, 0, 1) else None, "squared_error": squared_error}
+    return {
+        "roc_area": evaluator.evaluate(labelled) if rate not in (None, 0, 1) else None,
+        "squared_error": squared_error,
+    }
 
 
 def _examples(readings: DataFrame) -> DataFrame:
@@ -53,7 +56,11 @@ def _examples(readings: DataFrame) -> DataFrame:
     hours = (
         with_free_count(readings)
         .groupBy(ID, floor_time("date", HOUR).alias("hour_start"))
-        .agg(F.min(FREE).alias("lowest_free"), F.avg(FREE).alias("mean_free"), closing_mean(F.col(FREE)).alias("closing_free"))
+        .agg(
+            F.min(FREE).alias("lowest_free"),
+            F.avg(FREE).alias("mean_free"),
+            closing_mean(F.col(FREE)).alias("closing_free"),
+        )
     )
     next_hour = Window.partitionBy(ID).orderBy(period_number("hour_start", HOUR)).rangeBetween(1, 1)
     followed = hours.withColumn("next_lowest", F.min("lowest_free").over(next_hour))

@@ -1,5 +1,7 @@
 -- The cells of the completed hourly table, without their estimates.
-WITH known AS (SELECT grp_identifiant, jour, heure, moyenne_disponibilite AS observed FROM hourly_means WHERE isfinite(observed)),
+WITH known AS (
+    SELECT grp_identifiant, jour, heure, moyenne_disponibilite AS observed FROM hourly_means WHERE isfinite(observed)
+),
 cells AS (
     SELECT grp_identifiant, unnest((SELECT list(DISTINCT struct_pack(jour, heure)) FROM known), recursive := true)
     FROM (SELECT DISTINCT grp_identifiant FROM known)

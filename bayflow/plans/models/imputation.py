@@ -25,7 +25,7 @@ _NEIGHBOUR_STRENGTH = 0.7
 
 
 def complete_table(hourly_rows: DataFrame, path: str) -> DataFrame:
-    """Store and return a cell for every facility at every day and hour that any facility has; ``estimated`` marks holes.
+    """Store and return a cell for every facility at every known day and hour; ``estimated`` marks the holes.
 
     A cell's estimate is the facility's usual mean at that hour, corrected by how far the hours around it departed
     from theirs on that day. Every step works within one facility's month.

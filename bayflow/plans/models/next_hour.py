@@ -25,7 +25,11 @@ def hour_pairs(readings: DataFrame) -> DataFrame:
     percents = bounded_percents(readings).withColumn("window", F.window("date", "2 hours", "1 hour"))
     in_first_hour = F.col("date") < shifted("window.start", HOUR)
     current, following = F.when(in_first_hour, F.col("percent")), F.when(~in_first_hour, F.col("percent"))
-    means = {"current_percent": F.avg(current), "closing_percent": closing_mean(current), "next_percent": F.avg(following)}
+    means = {
+        "current_percent": F.avg(current),
+        "closing_percent": closing_mean(current),
+        "next_percent": F.avg(following),
+    }
     windows = percents.groupBy(ID, "window").agg(*[mean.alias(name) for name, mean in means.items()])
     return windows.select(ID, F.col("window.start").alias("hour_start"), *means)
 
@@ -45,7 +49,9 @@ class NextHourModel:
         step = F.col("next_percent") - F.col("closing_percent")
         any_day = shrunk_mean(F.sum(step), F.count(step), F.lit(0.0), _STRENGTH)
         kinds = {"workday_step": F.when(~F.col("is_weekend"), step), "weekend_step": F.when(F.col("is_weekend"), step)}
-        usual = [shrunk_mean(F.sum(each), F.count(each), any_day, _STRENGTH).alias(name) for name, each in kinds.items()]
+        usual = [
+            shrunk_mean(F.sum(each), F.count(each), any_day, _STRENGTH).alias(name) for name, each in kinds.items()
+        ]
         return cls(with_calendar(hour_pairs(readings), zone).groupBy(ID, "local_hour").agg(*usual), zone)
 
     @classmethod
@@ -65,4 +71,7 @@ class NextHourModel:
         hours = with_calendar(pairs.where(F.col("current_percent").isNotNull()), self.zone)
         step = F.when(F.col("is_weekend"), F.col("weekend_step")).otherwise(F.col("workday_step"))
         predicted = clamp_percent(F.col("closing_percent") + F.coalesce(step, F.lit(0.0)))
-        return hours.join(self.steps, [ID, "local_hour"], "left").select(*pairs.columns, predicted.alias("predicted_percent"))
+        return (
+            hours.join(self.steps, [ID, "local_hour"], "left")
+            .select(*pairs.columns, predicted.alias("predicted_percent"))
+        )

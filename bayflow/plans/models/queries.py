@@ -29,7 +29,9 @@ def full_risk_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities grouped by the shape of their day."""
-    return clusters.cluster_shapes(clusters.day_shapes(archive_readings(spark, data_dir)), new_folder(spark, "clusters"))
+    return clusters.cluster_shapes(
+        clusters.day_shapes(archive_readings(spark, data_dir)), new_folder(spark, "clusters")
+    )
 
 
 def impute_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:

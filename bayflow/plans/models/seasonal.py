@@ -14,7 +14,9 @@ TEST_DAYS = 7
 def with_calendar(hours: DataFrame, zone: str) -> DataFrame:
     """Add ``local_hour``, ``weekday`` and ``is_weekend`` of ``hour_start``: habits follow the local clock."""
     weekday = iso_weekday(local_day("hour_start", zone))
-    return hours.withColumns({"local_hour": local_hour("hour_start", zone), "weekday": weekday, "is_weekend": weekday > 5})
+    return hours.withColumns(
+        {"local_hour": local_hour("hour_start", zone), "weekday": weekday, "is_weekend": weekday > 5}
+    )
 
 
 def closing_mean(value: Column) -> Column:

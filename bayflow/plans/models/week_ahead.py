@@ -38,6 +38,7 @@ def backtest(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     is_test = F.col("hour_start") >= start_of_last_days(readings, TEST_DAYS)
     hours = bounded_percents(readings).groupBy(ID, floor_time("date", HOUR).alias("hour_start"))
     actual, predicted = F.col("actual_percent"), F.col("predicted_percent")
+    baseline = F.coalesce(F.avg("known").over(Window.partitionBy(ID)), F.lit(UNINFORMED_PERCENT))
     fitted = checkpointed(
         with_calendar(hours.agg(F.avg("percent").alias("actual_percent")), zone)
         .withColumn("known", F.when(~is_test, actual))
@@ -45,7 +46,7 @@ def backtest(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
             ID,
             "hour_start",
             actual,
-            F.coalesce(F.avg("known").over(Window.partitionBy(ID)), F.lit(UNINFORMED_PERCENT)).alias("baseline_percent"),
+            baseline.alias("baseline_percent"),
             clamp_percent(nested_mean("known", _LEVELS, F.lit(UNINFORMED_PERCENT))).alias("predicted_percent"),
             F.least(count_of_others("known", _PEERS), F.lit(_SUPPORT_CLASSES[-1])).cast("int").alias("support"),
         )

@@ -7,6 +7,7 @@ hours AS (
 )
 SELECT
     grp_identifiant, hour_start, actual_percent,
-    coalesce(avg(actual_percent) FILTER (hour_start < test_start) OVER (PARTITION BY grp_identifiant), 50) AS baseline_percent
+    coalesce(avg(actual_percent) FILTER (hour_start < test_start)
+        OVER (PARTITION BY grp_identifiant), 50) AS baseline_percent
 FROM hours
 QUALIFY hour_start >= test_start

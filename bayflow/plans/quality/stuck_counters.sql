@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *, (
-        free = lag(free) OVER (PARTITION BY grp_identifiant ORDER BY date) AND date <= previous_date + INTERVAL 15 MINUTES
+        free = lag(free) OVER (PARTITION BY grp_identifiant ORDER BY date)
+            AND date <= previous_date + INTERVAL 15 MINUTES
     ) IS NOT TRUE AS starts_run
     FROM {{free_points}}
 )

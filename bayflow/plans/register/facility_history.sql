@@ -12,7 +12,8 @@ marked AS (
     FROM points
 )
 SELECT
-    grp_identifiant, version, attributes.grp_nom, attributes.grp_exploitation, attributes.latitude, attributes.longitude,
+    grp_identifiant, version, attributes.grp_nom, attributes.grp_exploitation, attributes.latitude,
+    attributes.longitude,
     min(date) AS valid_from,
     lead(min(date)) OVER (PARTITION BY grp_identifiant ORDER BY version) AS valid_to,
     count(*) AS n_dates

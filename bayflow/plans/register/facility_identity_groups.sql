@@ -1,5 +1,6 @@
 WITH RECURSIVE sightings AS (
-    SELECT grp_identifiant, nullif(idobj, '') AS object, {{facility_number}} AS number, min(date) AS since, max(date) AS until
+    SELECT grp_identifiant, nullif(idobj, '') AS object, {{facility_number}} AS number, min(date) AS since,
+        max(date) AS until
     FROM {{archive}}
     WHERE grp_identifiant <> ''
     GROUP BY ALL

@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bayflow.functions.clock import DAY, HOUR, MINUTE, elapsed, floor_time, month_start, period_number, period_start, shifted
+from bayflow.functions.clock import (
+    DAY,
+    HOUR,
+    MINUTE,
+    elapsed,
+    floor_time,
+    month_start,
+    period_number,
+    period_start,
+    shifted,
+)
 from bayflow.functions.measures import MAX_AGE, at_least_zero, sensor_time
 from bayflow.operators.readings import free_points
 from bayflow.operators.relational import with_costly_columns

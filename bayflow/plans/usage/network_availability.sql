@@ -1,9 +1,13 @@
 WITH readings AS {{archive}},
 contributions AS (
     SELECT *
-    FROM (SELECT *, time_bucket(INTERVAL 15 MINUTES, date) + to_minutes(unnest([0, 15])) AS mark FROM {{sized_readings(readings)}})
+    FROM (
+        SELECT *, time_bucket(INTERVAL 15 MINUTES, date) + to_minutes(unnest([0, 15])) AS mark
+        FROM {{sized_readings(readings)}}
+    )
     WHERE mark >= date
-    QUALIFY row_number() OVER (PARTITION BY mark, grp_identifiant ORDER BY date DESC, grp_disponible, grp_exploitation) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY mark, grp_identifiant ORDER BY date DESC, grp_disponible, grp_exploitation) = 1
 )
 SELECT
     mark,

@@ -31,7 +31,7 @@ _QUARTILES = {"p25_percent": 0.25, "median_percent": 0.5, "p75_percent": 0.75}
 
 
 def weekly_profile(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Per facility, weekday and hour on the clocks of ``zone``: percent free with exact quartiles, and how often full."""
+    """Per facility, weekday and hour in ``zone``: percent free with exact quartiles, and how often full."""
     day = local_day("date", zone)
     group = [ID, "weekday", "local_hour"]
     percents = with_capacity(readings).select(
@@ -96,7 +96,11 @@ def hour_scores(readings: DataFrame) -> DataFrame:
     """
     hour = [ID, "hour_start"]
     values = with_availability(readings).select(ID, floor_time("date", HOUR).alias("hour_start"), AVAILABILITY)
-    hours = value_counts(values, hour, AVAILABILITY).groupBy(*hour).agg(interpolated(AVAILABILITY, 0.5).alias("observed"))
+    hours = (
+        value_counts(values, hour, AVAILABILITY)
+        .groupBy(*hour)
+        .agg(interpolated(AVAILABILITY, 0.5).alias("observed"))
+    )
     kinds = {"hour_of_day": utc_hour("hour_start"), "is_weekend": iso_weekday(utc_day("hour_start")) > 5}
     peers = Window.partitionBy(ID, *kinds)
     departure = F.col("observed") - F.col("usual")

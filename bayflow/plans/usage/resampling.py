@@ -1,11 +1,22 @@
 """Regular and smoothed series from irregular readings."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bayflow.functions.clock import DAY, HOUR, MICROSECOND, MINUTE, QUARTER_HOUR, elapsed, period_number, period_start, shifted
+from bayflow.functions.clock import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    QUARTER_HOUR,
+    elapsed,
+    period_number,
+    period_start,
+    shifted,
+)
 from bayflow.functions.measures import MAX_AGE, at_least_zero
 from bayflow.operators.readings import free_points, with_capacity
 from bayflow.operators.series import periods_between, with_next_date
@@ -74,7 +85,7 @@ def trailing_statistics(readings: DataFrame) -> DataFrame:
     until_now = one_day.orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_hour = one_day.orderBy("minute").rangeBetween(1 - _HOUR_MINUTES, Window.currentRow)
 
-    def both_parts(aggregate) -> tuple[Column, Column]:
+    def both_parts(aggregate: Callable[[str], Column]) -> tuple[Column, Column]:
         return aggregate("today").over(until_now), aggregate("yesterday").over(later_in_day)
 
     total = sum(F.coalesce(part, F.lit(0)) for part in both_parts(F.sum))

@@ -6,7 +6,8 @@ WITH hours AS (
     GROUP BY grp_identifiant, hour_start
 ),
 norms AS (
-    SELECT *, count(*) OVER (PARTITION BY peers) AS n_peers, median(observed) OVER (PARTITION BY peers) AS usual FROM hours
+    SELECT *, count(*) OVER (PARTITION BY peers) AS n_peers, median(observed) OVER (PARTITION BY peers) AS usual
+    FROM hours
 )
 SELECT
     * EXCLUDE (peers),

@@ -93,7 +93,10 @@ class FolderFeed:
         """Append messages without a shuffle: each task adds one file, in time order, to the partition of its number."""
         ends = dict(self.create().offset_ranges().select("partition", "end_offset").collect())
         offset = by_index(ends, F.spark_partition_id()) + F.monotonically_increasing_id() % _ROWS_PER_TASK
-        placed = messages.sortWithinPartitions("timestamp").withColumns({"partition": F.spark_partition_id(), "offset": offset})
+        placed = (
+            messages.sortWithinPartitions("timestamp")
+            .withColumns({"partition": F.spark_partition_id(), "offset": offset})
+        )
         placed.write.option("maxRecordsPerFile", 0).mode("append").parquet(self.path)
 
     def _start_offsets(self, start: Start, progress: str) -> DataFrame:
@@ -139,10 +142,12 @@ class KafkaFeed:
         kafka_records(messages).write.format("kafka").options(**options).save()
 
     def offset_ranges(self) -> DataFrame:
-        """The topic's end as this session's streams last saw it, which spares a scan; no rows before their first batch."""
+        """The topic's end as this session's streams last saw it; no rows before their first batch."""
         reports = [query.lastProgress for query in self.spark.streams.active]
         sources = [source for report in reports if report for source in report.sources]
-        return kafka_offset_ranges(self.spark, self.topic, [(source.endOffset, source.latestOffset) for source in sources])
+        return kafka_offset_ranges(
+            self.spark, self.topic, [(source.endOffset, source.latestOffset) for source in sources]
+        )
 
 
 def kafka_records(messages: DataFrame) -> DataFrame:
@@ -159,6 +164,10 @@ def kafka_offset_ranges(spark: SparkSession, topic: str, reports: Sequence[tuple
     """Offset ranges from the consumed and the latest offsets that the connector reports, as JSON by topic."""
     offsets = F.from_json("report", "map<string, map<string, bigint>>")[topic]
     texts = F.lit([text for report in reports for text in report]).cast("array<string>")
-    entries = spark.range(1).select(F.explode(texts).alias("report")).select(F.explode(offsets).alias("partition", "offset"))
+    entries = (
+        spark.range(1)
+        .select(F.explode(texts).alias("report"))
+        .select(F.explode(offsets).alias("partition", "offset"))
+    )
     bounds = [F.min("offset").alias("first_offset"), F.max("offset").alias("end_offset")]
     return entries.groupBy(F.col("partition").cast("int").alias("partition")).agg(*bounds)

@@ -18,6 +18,7 @@ REMOVED = "removed"
 DAY_FOLDER = "day"
 
 MAX_ROWS_PER_FILE = 5_000_000
+# A value for Layout.max_commits: two hours of batches at one poll every five minutes.
 SHORT_LOG = 24
 
 _LAYOUT_FILE = "_layout.json"
@@ -32,8 +33,8 @@ class Layout:
         key: The columns that identify a row. Without a key, rows only accumulate.
         hidden: Bookkeeping columns that are stored but not shown by ``read``.
         precedence: Of rows with one key, the greatest in these columns wins, and only then the last written.
-        folder: A column that sorts the files into folders; a timestamp does so by its UTC day. In a keyed table it
-            must be part of the key.
+        folder: An integer column that sorts the files into folders, or a timestamp that does so by its UTC day. In a
+            keyed table it must be part of the key.
         sort: The order of the rows within a file, if it isn't that of the key.
         max_commits: With more commits than this, a write also compacts the table. It suits tables of bounded size
             that a stream rewrites or reads back in every batch; others are compacted on a schedule.
@@ -47,6 +48,10 @@ class Layout:
     sort: tuple[str, ...] = ()
     max_commits: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.key and self.folder and self.folder not in self.key:
+            raise ValueError(f"The folder column {self.folder} must be part of the key {self.key}")
+
     @property
     def stored_columns(self) -> dict[str, str]:
         return {**self.columns, **self.hidden}
@@ -54,13 +59,9 @@ class Layout:
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select and cast the stored columns. Values that don't fit become null, and hidden columns are optional."""
         optional = {**self.hidden, REMOVED: "boolean"}
-        absent = optional.keys() - rows.columns
-        return rows.selectExpr(
-            *[
-                f"try_cast({'null' if name in absent else f'`{name}`'} as {sql_type}) as `{name}`"
-                for name, sql_type in {**self.columns, **optional}.items()
-            ]
-        )
+        complete = rows.withColumns(dict.fromkeys(optional.keys() - rows.columns, F.lit(None)))
+        types = {**self.columns, **optional}
+        return complete.selectExpr(*[f"try_cast(`{name}` as {types[name]}) as `{name}`" for name in types])
 
     def has_key(self) -> Column:
         """Whether none of a row's key columns is null."""
@@ -71,7 +72,8 @@ class Layout:
 
     @classmethod
     def from_json(cls, text: str) -> "Layout":
-        return cls(**{name: tuple(v) if isinstance(v, list) else v for name, v in json.loads(text).items()})
+        settings = json.loads(text).items()
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in settings})
 
 
 @dataclass(frozen=True)
@@ -223,7 +225,9 @@ class StoredTable:
 
     def _winners(self, log: DataFrame) -> DataFrame:
         number = F.substring(COMMIT_COLUMN, 1, NUMBER_WIDTH)
-        winners = latest_per_key(log.withColumn(COMMIT_COLUMN, number), self.layout.key, [*self.layout.precedence, COMMIT_COLUMN])
+        winners = latest_per_key(
+            log.withColumn(COMMIT_COLUMN, number), self.layout.key, [*self.layout.precedence, COMMIT_COLUMN]
+        )
         return winners.where(~F.col(REMOVED).eqNullSafe(True))
 
 

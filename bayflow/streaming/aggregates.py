@@ -96,7 +96,9 @@ def start_hourly_table(
     return start_output(average_groups(decode_messages(messages)), write, "hourly", progress, trigger, "update")
 
 
-def start_current_state(messages: DataFrame, table: Table, progress: str, trigger: Trigger = ON_ARRIVAL) -> StreamingQuery:
+def start_current_state(
+    messages: DataFrame, table: Table, progress: str, trigger: Trigger = ON_ARRIVAL
+) -> StreamingQuery:
     """Keep one row per facility, from the message sent last; one that arrives late can't roll it back."""
     shown = F.struct(NAME, STATUS, FREE, F.when(is_active(), percent_free()).alias(PERCENT))
     facilities = (
@@ -163,7 +165,10 @@ def start_distinct_measurements(
     copies first; a measurement is new if the first batch that saw it is also the last.
     """
     # On a stream, the current timestamp is that of the batch, and stays the same when the batch is replayed.
-    measured = decode_messages(messages).withColumns({"sensor_time": sensor_time(), "batch_time": F.current_timestamp()})
+    measured = (
+        decode_messages(messages)
+        .withColumns({"sensor_time": sensor_time(), "batch_time": F.current_timestamp()})
+    )
     is_usable = F.col(ID).isNotNull() & F.col("sensor_time").isNotNull()
     # A batch's unusable messages form one group of their own, which only serves to count them.
     sightings = measured.groupBy(

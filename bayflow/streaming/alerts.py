@@ -28,7 +28,9 @@ _SIGNALS = Layout(
     folder="timestamp",
     sort=(ID, "timestamp"),
 )
-_ALERTS = Layout({**_SIGNALS.columns, "alert": "string", "alert_number": "bigint"}, key=(ID, "alert_number"), max_commits=SHORT_LOG)
+_ALERTS = Layout(
+    {**_SIGNALS.columns, "alert": "string", "alert_number": "bigint"}, key=(ID, "alert_number"), max_commits=SHORT_LOG
+)
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,9 @@ class AlertTables:
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> "AlertTables":
-        return cls(StoredTable.create(spark, f"{path}/alerts", _ALERTS), StoredTable.create(spark, f"{path}/signals", _SIGNALS))
+        return cls(
+            StoredTable.create(spark, f"{path}/alerts", _ALERTS), StoredTable.create(spark, f"{path}/signals", _SIGNALS)
+        )
 
 
 def start_alerts(

@@ -32,10 +32,14 @@ def against_baseline(readings: DataFrame, hourly_rows: DataFrame) -> DataFrame:
 
     The readings are the outer side of the join, so adaptive execution can split a hot facility over many tasks.
     """
-    baseline = hourly_rows.select(*SLOT, F.col(ID).alias("number"), F.struct(finite_or_null(MEAN).alias("usual")).alias("row"))
+    baseline = hourly_rows.select(
+        *SLOT, F.col(ID).alias("number"), F.struct(finite_or_null(MEAN).alias("usual")).alias("row")
+    )
     matched = readings.withColumn("number", facility_number()).join(baseline, [*SLOT, "number"], "left")
     deviation = F.col(AVAILABILITY) - F.col("row.usual")
-    return matched.select(*readings.columns, F.col("row").isNotNull().alias("matched"), "row.usual", deviation.alias("deviation"))
+    return matched.select(
+        *readings.columns, F.col("row").isNotNull().alias("matched"), "row.usual", deviation.alias("deviation")
+    )
 
 
 def start_comparison(

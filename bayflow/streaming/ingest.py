@@ -86,7 +86,9 @@ def start_live(
 
     To rebuild the table after a fix, give it a new table, a new progress folder and a time to start from.
     """
-    return start_output(_decoded_stream(feed, start, progress), _live_writer(live, clock), LIVE_OUTPUT, progress, trigger)
+    return start_output(
+        _decoded_stream(feed, start, progress), _live_writer(live, clock), LIVE_OUTPUT, progress, trigger
+    )
 
 
 def _decoded_stream(feed: Feed, start: Start, progress: str) -> DataFrame:

@@ -29,7 +29,9 @@ _HOURS = Layout(
     {ID: "string", "hour_start": "timestamp", **dict.fromkeys(_SUMS, "bigint")}, key=_HOUR_KEY, folder="hour_start"
 )
 _LATE = Layout(column_types(MESSAGE), sort=("partition", "offset"))
-_CLOCKS = Layout({"partition": "int", "timestamp": "timestamp"}, key=("partition",), precedence=("timestamp",), max_commits=SHORT_LOG)
+_CLOCKS = Layout(
+    {"partition": "int", "timestamp": "timestamp"}, key=("partition",), precedence=("timestamp",), max_commits=SHORT_LOG
+)
 
 
 @dataclass(frozen=True)
@@ -47,12 +49,18 @@ class LatenessTables:
 
     def means(self) -> DataFrame:
         """Per facility and hour, the timely and the late messages, and the mean without and with the late ones."""
-        means = [F.try_divide(f"total_{scope}", f"values_{scope}").alias(f"mean_{scope}") for scope in ("on_time", "all")]
+        means = [
+            F.try_divide(f"total_{scope}", f"values_{scope}").alias(f"mean_{scope}") for scope in ("on_time", "all")
+        ]
         return self.hours.read().select(*_HOUR_KEY, "n_on_time", "n_late", *means)
 
 
 def start_lateness(
-    messages: DataFrame, tables: LatenessTables, progress: str, trigger: Trigger = ON_ARRIVAL, grace: timedelta = MAX_AGE
+    messages: DataFrame,
+    tables: LatenessTables,
+    progress: str,
+    trigger: Trigger = ON_ARRIVAL,
+    grace: timedelta = MAX_AGE,
 ) -> StreamingQuery:
     """A message is late if it is stamped more than ``grace`` before one at a lower offset of its partition."""
 
@@ -63,7 +71,9 @@ def start_lateness(
 
             sums = _hourly_sums(judged)
             both = sums.unionByName(tables.hours.lookup(sums))
-            tables.hours.upsert(both.groupBy(*_HOUR_KEY).agg(*[F.sum(name).alias(name) for name in _SUMS]), once=batch.tag)
+            tables.hours.upsert(
+                both.groupBy(*_HOUR_KEY).agg(*[F.sum(name).alias(name) for name in _SUMS]), once=batch.tag
+            )
 
             # The clocks move last, so a batch that failed before this point is judged by the same ones again.
             clocks = judged.groupBy("partition").agg(F.max("timestamp").alias("timestamp"))
@@ -76,7 +86,9 @@ def start_lateness(
 def _judged(readings: DataFrame, saved_clocks: DataFrame, grace: timedelta) -> DataFrame:
     """Add ``is_late``. Each partition's saved clock enters as if it were a message before all others."""
     openers = saved_clocks.withColumn("offset", F.lit(_BEFORE_ALL_OFFSETS))
-    clocked = with_max_at_lower_offsets(readings.unionByName(openers, allowMissingColumns=True), clock=F.col("timestamp"))
+    clocked = with_max_at_lower_offsets(
+        readings.unionByName(openers, allowMissingColumns=True), clock=F.col("timestamp")
+    )
     is_late = ~within("timestamp", F.coalesce("clock", "timestamp"), grace)
     return clocked.where(F.col("offset") > _BEFORE_ALL_OFFSETS).select(*readings.columns, is_late.alias("is_late"))
 

@@ -17,7 +17,12 @@ log = logging.getLogger(__name__)
 
 MAX_BACKLOG = 1000
 
-_POSITIONS = Layout({"partition": "int", "next_offset": "bigint"}, key=("partition",), precedence=("next_offset",), max_commits=SHORT_LOG)
+_POSITIONS = Layout(
+    {"partition": "int", "next_offset": "bigint"},
+    key=("partition",),
+    precedence=("next_offset",),
+    max_commits=SHORT_LOG,
+)
 _BATCHES = Layout(
     {
         "output": "string",
@@ -71,7 +76,13 @@ class LagMonitor:
             F.max_by("partition", F.nullif(waiting, F.lit(0))).alias("worst_partition"),
             (backlog > self.max_backlog).alias("behind"),
         )
-        entry = {"output": batch.output, "batch": batch.number, "duration_ms": duration_ms, **size(), **summary.first().asDict()}
+        entry = {
+            "output": batch.output,
+            "batch": batch.number,
+            "duration_ms": duration_ms,
+            **size(),
+            **summary.first().asDict(),
+        }
         row = self.spark.range(1, numPartitions=1).withColumns({name: F.lit(value) for name, value in entry.items()})
         self._table(batch.output, "batches", _BATCHES).append(row, once=batch.tag)
         log.log(

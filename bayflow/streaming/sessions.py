@@ -37,10 +37,14 @@ class SessionTables:
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> "SessionTables":
-        return cls(StoredTable.create(spark, f"{path}/sessions", _SESSIONS), StoredTable.create(spark, f"{path}/clock", _CLOCK))
+        return cls(
+            StoredTable.create(spark, f"{path}/sessions", _SESSIONS), StoredTable.create(spark, f"{path}/clock", _CLOCK)
+        )
 
 
-def start_sessions(messages: DataFrame, tables: SessionTables, progress: str, trigger: Trigger = ON_ARRIVAL) -> StreamingQuery:
+def start_sessions(
+    messages: DataFrame, tables: SessionTables, progress: str, trigger: Trigger = ON_ARRIVAL
+) -> StreamingQuery:
     """Keep the sessions current. A facility's last one is ``open`` or ``silent``; the earlier ones are ``resumed``."""
 
     def write(sightings: DataFrame, batch: Batch) -> None:
@@ -73,4 +77,7 @@ def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     values = F.struct("last_seen", "n_messages", "state")
     key = list(_SESSIONS.key)
     compared = after.select(*key, values.alias("new")).join(before.select(*key, values.alias("old")), key, "full")
-    return compared.where(~F.col("new").eqNullSafe(F.col("old"))).select(*key, "new.*", F.col("new").isNull().alias(REMOVED))
+    return (
+        compared.where(~F.col("new").eqNullSafe(F.col("old")))
+        .select(*key, "new.*", F.col("new").isNull().alias(REMOVED))
+    )

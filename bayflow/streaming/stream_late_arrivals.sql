@@ -6,7 +6,9 @@ SELECT
     avg(disponibilite) FILTER (NOT is_late) AS mean_on_time,
     avg(disponibilite) AS mean_all
 FROM (
-    SELECT *, "timestamp" + INTERVAL 15 MINUTES < max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset") AS is_late
+    SELECT *,
+        "timestamp" + INTERVAL 15 MINUTES < max("timestamp")
+            OVER (PARTITION BY "partition" ORDER BY "offset") AS is_late
     FROM {{decoded_feed}}
 )
 WHERE grp_identifiant IS NOT NULL

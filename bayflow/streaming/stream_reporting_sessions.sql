@@ -3,7 +3,8 @@ WITH marked AS (
         grp_identifiant,
         "timestamp",
         max("timestamp") OVER () AS clock,
-        "timestamp" > lag("timestamp") OVER (PARTITION BY grp_identifiant ORDER BY "timestamp") + INTERVAL 15 MINUTES AS resumes
+        "timestamp" > lag("timestamp")
+            OVER (PARTITION BY grp_identifiant ORDER BY "timestamp") + INTERVAL 15 MINUTES AS resumes
     FROM {{decoded_feed}}
 )
 SELECT
@@ -16,6 +17,8 @@ SELECT
         WHEN clock > max("timestamp") + INTERVAL 15 MINUTES THEN 'silent'
         ELSE 'open'
     END AS state
-FROM (SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY grp_identifiant ORDER BY "timestamp") AS session FROM marked)
+FROM (
+    SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY grp_identifiant ORDER BY "timestamp") AS session FROM marked
+)
 WHERE grp_identifiant IS NOT NULL
 GROUP BY grp_identifiant, session, clock

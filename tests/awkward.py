@@ -86,7 +86,9 @@ ODD_BODIES = [
 ]
 
 # Wednesday evenings run over the edge of a weekly block, and the Saturday evening over the clock change.
-EVENINGS = [datetime(2025, month, day, 21, tzinfo=UTC) for month, day in [(3, 26), (3, 27), (3, 29), (4, 2), (4, 9), (4, 26)]]
+EVENINGS = [
+    datetime(2025, month, day, 21, tzinfo=UTC) for month, day in [(3, 26), (3, 27), (3, 29), (4, 2), (4, 9), (4, 26)]
+]
 
 
 def tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -96,13 +98,20 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     overlap = [row for row in archive if row["date"] >= EVENINGS[-1]]
     standby = rng.choices(overlap, k=300) + _readings(rng, EVENINGS[-1] + timedelta(hours=4))[:200]
     live = {
-        (row[ID], row["date"]): {**row, FREE: rng.choice([row[FREE]] * 9 + [1]), PERCENT: rng.choice([None, NAN, 25.0]), FRESH: True}
+        (row[ID], row["date"]): {
+            **row,
+            FREE: rng.choice([row[FREE]] * 9 + [1]),
+            PERCENT: rng.choice([None, NAN, 25.0]),
+            FRESH: True,
+        }
         for row in standby
         if row.get(ID) is not None
     }
     return {
         "archive_readings": archive,
-        "standby_readings": [{**row, "heure": rng.choice(["7", "07", "123", " 7", "x"]), "jour": "26"} for row in standby],
+        "standby_readings": [
+            {**row, "heure": rng.choice(["7", "07", "123", " 7", "x"]), "jour": "26"} for row in standby
+        ],
         "live_readings": list(live.values()),
         "feed_messages": _messages(rng),
         "api_snapshots": _snapshots(rng),
@@ -122,7 +131,10 @@ def _readings(rng: random.Random, start: datetime, length: timedelta = timedelta
             if not is_stuck:
                 free = max(-2, free + rng.choice([-12, -5, -1, 0, 0, 1, 4, 11]))
                 status = _sometimes(rng, status, [0, 1, 2, 5, 5])
-            measured = (time - timedelta(seconds=rng.choice([-61, -60, 30, 900, 901]))).astimezone(timezone(timedelta(hours=number % 3 - 1)))
+            measured = (
+                (time - timedelta(seconds=rng.choice([-61, -60, 30, 900, 901])))
+                .astimezone(timezone(timedelta(hours=number % 3 - 1)))
+            )
             changes = {
                 ID: _sometimes(rng, facility, [None], 0.01),
                 NAME: _sometimes(rng, NAMES[number % 4], NAMES),
@@ -149,7 +161,10 @@ def _as_record(row: dict) -> dict:
 
 def _messages(rng: random.Random) -> list[dict]:
     sent = [
-        (row["date"] + timedelta(microseconds=rng.choice([0, 0, 0, 1, 30_000_000])), json.dumps(_as_record(row)).encode())
+        (
+            row["date"] + timedelta(microseconds=rng.choice([0, 0, 0, 1, 30_000_000])),
+            json.dumps(_as_record(row)).encode(),
+        )
         for row in _readings(rng, datetime(2025, 4, 27, 21, tzinfo=UTC))
     ]
     sent += [(rng.choice(sent)[0], payload) for payload in ODD_PAYLOADS * 2] + rng.sample(sent, 30)

@@ -18,7 +18,11 @@ from bayflow.sources import dataset
 START = datetime(2025, 3, 27, 10, tzinfo=UTC)
 
 STANDBY = StructType(
-    [*sorted(schemas.READING, key=lambda field: field.name), StructField("jour", StringType()), StructField("heure", StringType())]
+    [
+        *sorted(schemas.READING, key=lambda field: field.name),
+        StructField("jour", StringType()),
+        StructField("heure", StringType()),
+    ]
 )
 
 TABLE_SCHEMAS = {
@@ -66,12 +70,29 @@ def message(offset: int, time: datetime = START, partition: int = 0, value: byte
 
 def reading(time: datetime = START, **changes) -> dict:
     """An archive row."""
-    return {**record(), "date": time, "longitude": -1.5, "latitude": 47.25, "heure": time.hour, "jour": time.day, **changes}
+    return {
+        **record(),
+        "date": time,
+        "longitude": -1.5,
+        "latitude": 47.25,
+        "heure": time.hour,
+        "jour": time.day,
+        **changes,
+    }
 
 
 def hourly_row(number: int, mean: float | None, hour: int = 10, day: int = 27, **changes) -> dict:
     """A row of the hourly table."""
-    return {"heure": hour, "jour": day, ID: number, NAME: "North", "latitude": 47.25, "longitude": -1.5, MEAN: mean, **changes}
+    return {
+        "heure": hour,
+        "jour": day,
+        ID: number,
+        NAME: "North",
+        "latitude": 47.25,
+        "longitude": -1.5,
+        MEAN: mean,
+        **changes,
+    }
 
 
 def snapshot(number: int, body: str | list | None, time: datetime = START, source: int = 1) -> dict:

@@ -42,7 +42,9 @@ def _same(left, right) -> bool:
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as sorted tuples, with instants as UTC wall-clock times."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    columns = [
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
+    ]
     return sorted(zip(*[map(_plain, column.to_pylist()) for column in columns]), key=_sort_key)
 
 

@@ -74,7 +74,12 @@ def test_a_repeated_refresh_archives_nothing_twice_and_leaves_other_hours_alone(
 
 def test_a_backlog_can_be_merged_twice(spark, tmp_path):
     live = live_table(spark, str(tmp_path))
-    messages = [message(0, at(0, 50), **{FREE: 60}), message(1, at(0, 10)), message(2, at(0, 55), **{STATUS: 0}), message(3, **{ID: None})]
+    messages = [
+        message(0, at(0, 50), **{FREE: 60}),
+        message(1, at(0, 10)),
+        message(2, at(0, 55), **{STATUS: 0}),
+        message(3, **{ID: None}),
+    ]
     for _ in range(2):
         counts = upsert_readings(decode_messages(frame(spark, messages, MESSAGE)), live, F.col("timestamp"))
         assert counts == WriteCounts(written=2, set_aside=1)
@@ -86,11 +91,20 @@ def test_a_backfill_fills_only_holes_and_only_once(spark, tmp_path):
     live.upsert(frame(spark, [reading(at(minute), **{FREE: 1}) for minute in (5, 15)], LIVE))
     readings = frame(spark, [reading(at(minute)) for minute in (0, 5, 10, 10, 15, 20)], ARCHIVE)
     assert [backfill(readings, live) for _ in range(2)] == [1, 0]
-    assert rows_of(live.read().select("date", NAME, FREE)) == [(wall(5), "North", 1), (wall(10), "North", 50), (wall(15), "North", 1)]
+    assert rows_of(live.read().select("date", NAME, FREE)) == [
+        (wall(5), "North", 1),
+        (wall(10), "North", 50),
+        (wall(15), "North", 1),
+    ]
 
 
 def test_a_day_profile_comes_in_chart_order(spark):
-    rows = [hourly_row(2, 1.0, hour=10), hourly_row(1, None, hour=10), hourly_row(1, 3.0, hour=9), hourly_row(1, 4.0, day=28)]
+    rows = [
+        hourly_row(2, 1.0, hour=10),
+        hourly_row(1, None, hour=10),
+        hourly_row(1, 3.0, hour=9),
+        hourly_row(1, 4.0, day=28),
+    ]
     profile = day_profile(frame(spark, [*rows, hourly_row(3, 5.0, **{NAME: "north"})], HOURLY), "North", 27)
     assert [tuple(row) for row in profile.collect()] == [(9, 1, 3.0, 1), (10, 1, None, 2), (10, 2, 1.0, 3)]
 
@@ -100,7 +114,9 @@ def test_the_chain_takes_in_only_new_responses(spark, tmp_path):
     outcomes = []
     for responses in ([first], [first, second], [first, second]):
         result = run_chain(frame(spark, responses, SNAPSHOT), str(tmp_path))
-        outcomes.append((result.published.n_messages, result.averaged.n_readings, *rows_of(result.points.select(AVAILABILITY))))
+        outcomes.append(
+            (result.published.n_messages, result.averaged.n_readings, *rows_of(result.points.select(AVAILABILITY)))
+        )
     assert outcomes == [(1, 1, (2,)), (1, 2, (4,)), (0, 2, (4,))]
 
 

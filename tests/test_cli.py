@@ -16,7 +16,13 @@ from tests.compare import rows_of
 def site(spark, tmp_path_factory) -> dict[str, str]:
     """The folders of a deployment that has published, ingested and averaged three polls. They form a data set."""
     root = tmp_path_factory.mktemp("site")
-    names = {"responses": "api_snapshots", "feed": "feed_messages", "archive": "archive_readings", "live": "live_readings", "hourly": "hourly_means"}
+    names = {
+        "responses": "api_snapshots",
+        "feed": "feed_messages",
+        "archive": "archive_readings",
+        "live": "live_readings",
+        "hourly": "hourly_means",
+    }
     folders = {"data": str(root), **{option: str(root / f"{name}.parquet") for option, name in names.items()}}
     polls = [snapshot(n, [record(**{FREE: free, AVAILABILITY: free})], at(5 * n)) for n, free in enumerate([45, 0, 15])]
     frame(spark, polls, SNAPSHOT).write.parquet(folders["responses"])
@@ -71,7 +77,8 @@ def test_stream_commands_fill_their_tables(site, tmp_path, capsys, line, folders
 def test_a_trained_model_forecasts_the_republished_archive(site, tmp_path, capsys):
     command(site, f"train --model {tmp_path}/model", "archive")
     command(site, f"republish --feed {tmp_path}/feed", "archive")
-    command(site, f"forecast --feed {tmp_path}/feed --model {tmp_path}/model --out {tmp_path}/out --progress {tmp_path}/progress --drain")
+    folders = {option: str(tmp_path / option) for option in ("feed", "model", "out", "progress")}
+    command(folders, "forecast --drain", "feed model out progress")
     command(site, f"read-table --table {tmp_path}/out")
     assert "|10.0" in capsys.readouterr().out
 

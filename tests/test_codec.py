@@ -35,10 +35,15 @@ def decoded_by_python(payload: bytes | None) -> dict:
     converters = {
         "int": lambda value: value if type(value) is int and -(2**31) <= value < 2**31 else None,
         "double": lambda value: float(value) if type(value) in (int, float) else None,
-        "string": lambda value: value if value is None or type(value) is str else json.dumps(value, separators=(",", ":")),
+        "string": lambda value: value
+        if value is None or type(value) is str
+        else json.dumps(value, separators=(",", ":")),
     }
     types = column_types(ARCHIVE)
-    return {**{name: converters[types[name]](fields.get(name)) for name in RECORD_COLUMNS}, WELL_FORMED: isinstance(document, dict)}
+    return {
+        **{name: converters[types[name]](fields.get(name)) for name in RECORD_COLUMNS},
+        WELL_FORMED: isinstance(document, dict),
+    }
 
 
 def test_a_message_is_filed_under_its_minute_of_arrival(spark):
@@ -53,7 +58,9 @@ def test_decoding_agrees_with_pythons_parser_on_damaged_payloads(spark):
     payloads = [*ODD_PAYLOADS, b""]
     for _ in range(4000):
         cut = rng.randrange(len(intact) + 1)
-        patch = rng.choice([b"", b'"', b"{", b"}", b"[", b"]", b",", b":", b"\\", b"0", b".", b"-", b" ", b"\n", b"\xff"])
+        patch = rng.choice(
+            [b"", b'"', b"{", b"}", b"[", b"]", b",", b":", b"\\", b"0", b".", b"-", b" ", b"\n", b"\xff"]
+        )
         payloads.append(intact[:cut] + patch + intact[cut + rng.choice([0, 0, 1, 1, 5, 30, 500]) :])
     rows = frame(spark, [{"value": payload} for payload in payloads], "value binary")
     for row in decode_records(rows).toArrow().to_pylist():

@@ -26,16 +26,24 @@ def test_the_producer_reports_what_it_skipped_and_sent(spark, feed):
 
 def test_offsets_continue_without_holes_from_one_publication_to_the_next(spark, feed):
     for tasks in (3, 2, 4):
-        feed.publish(frame(spark, [message(0, at(n)) for n in range(20)], MESSAGE).select("timestamp", "value").repartition(tasks))
+        feed.publish(
+            frame(spark, [message(0, at(n)) for n in range(20)], MESSAGE)
+            .select("timestamp", "value")
+            .repartition(tasks)
+        )
     ranges = rows_of(feed.offset_ranges())
-    assert rows_of(feed.read().select("partition", "offset")) == [(partition, n) for partition, _, end in ranges for n in range(end)]
+    assert rows_of(feed.read().select("partition", "offset")) == [
+        (partition, n) for partition, _, end in ranges for n in range(end)
+    ]
     assert feed.read().count() == 60
 
 
 def test_the_streaming_producer_publishes_a_response_once_however_often_it_lands(spark, feed, tmp_path):
     landing = str(tmp_path / "landing")
     for numbers in ([1, 2], [2, 3, 3]):
-        frame(spark, [snapshot(number, [record(), None]) for number in numbers], SNAPSHOT).write.mode("append").parquet(landing)
+        frame(spark, [snapshot(number, [record(), None]) for number in numbers], SNAPSHOT).write.mode("append").parquet(
+            landing
+        )
         await_all(start_producer(landed_responses(spark, landing), feed, str(tmp_path / "progress"), UNTIL_DRAINED))
     published = feed.read(*HEADERS).select("snapshot_id", "position")
     assert rows_of(published) == [(number, position) for number in (1, 2, 3) for position in (0, 1)]
@@ -71,4 +79,8 @@ def test_validation_splits_the_messages_and_keeps_the_rejected_bytes(spark, tmp_
     assert rows_of(result.accepted.select("offset", ID)) == [(0, "007")]
     expected = [(1, b"\xff{", "malformed"), (2, messages[2]["value"], "bad_id,bad_capacity")]
     assert rows_of(result.quarantined.select("offset", "value", "reasons")) == expected
-    assert {reason: n for reason, n in result.per_reason.items() if n} == {"malformed": 1, "bad_id": 1, "bad_capacity": 1}
+    assert {reason: n for reason, n in result.per_reason.items() if n} == {
+        "malformed": 1,
+        "bad_id": 1,
+        "bad_capacity": 1,
+    }

@@ -40,7 +40,11 @@ def test_sensor_time_needs_the_exact_format_and_a_real_time(check):
         "2025-02-29T10:00:00Z",
     ]
     parsed = ["2025-03-27T10:00:00Z", "2025-03-27T11:00:00+01:00", "2025-03-26T16:00:00-18:00"]
-    check(measures.sensor_time("text"), "text string", [(text, None) for text in unparsed] + [(text, at()) for text in parsed])
+    check(
+        measures.sensor_time("text"),
+        "text string",
+        [(text, None) for text in unparsed] + [(text, at()) for text in parsed],
+    )
 
 
 def test_exactly_fifteen_minutes_and_the_future_are_fresh(check):
@@ -49,7 +53,15 @@ def test_exactly_fifteen_minutes_and_the_future_are_fresh(check):
 
 
 def test_percent_free_is_uncapped_and_never_raises(check):
-    cases = [(50, 200, 25.0), (-3, 200, 0.0), (None, 200, 0.0), (250, 200, 125.0), (5, 0, None), (5, None, None), (5, -1, -500.0)]
+    cases = [
+        (50, 200, 25.0),
+        (-3, 200, 0.0),
+        (None, 200, 0.0),
+        (250, 200, 125.0),
+        (5, 0, None),
+        (5, None, None),
+        (5, -1, -500.0),
+    ]
     check(measures.percent_free("free", "capacity"), "free int, capacity int", cases)
 
 
@@ -66,20 +78,32 @@ def test_halves_go_to_the_even_number_of_spaces(check):
 
 
 def test_a_label_needs_a_name_and_a_number(check):
-    cases = [("100% Nord", 9, -2, "100% Nord - Places disponibles en moyenne à 9h:-2"), (None, 9, 2, None), ("Nord", 9, None, None)]
+    cases = [
+        ("100% Nord", 9, -2, "100% Nord - Places disponibles en moyenne à 9h:-2"),
+        (None, 9, 2, None),
+        ("Nord", 9, None, None),
+    ]
     check(labels.marker_label(F.col("name"), F.col("hour"), F.col("n")), "name string, hour int, n bigint", cases)
 
 
 def test_times_are_floored_in_utc_also_before_the_epoch(check):
     late = datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)
-    check(clock.floor_time("t", clock.HOUR), "t timestamp", [(late, datetime(1969, 12, 31, 23, tzinfo=UTC)), (at(59), at())])
+    check(
+        clock.floor_time("t", clock.HOUR),
+        "t timestamp",
+        [(late, datetime(1969, 12, 31, 23, tzinfo=UTC)), (at(59), at())],
+    )
     check(clock.utc_day("t"), "t timestamp", [(late, date(1969, 12, 31))])
     check(clock.utc_hour("t"), "t timestamp", [(late, 23), (at(), 10)])
     check(clock.month_start("t"), "t timestamp", [(at(), datetime(2025, 3, 1, tzinfo=UTC))])
 
 
 def test_utc_text_can_be_a_time_that_the_sessions_zone_skips(check):
-    check(clock.iso_text("t"), "t timestamp", [(datetime(2025, 10, 5, 2, 30, tzinfo=UTC), "2025-10-05T02:30:00Z"), (None, None)])
+    check(
+        clock.iso_text("t"),
+        "t timestamp",
+        [(datetime(2025, 10, 5, 2, 30, tzinfo=UTC), "2025-10-05T02:30:00Z"), (None, None)],
+    )
 
 
 def test_local_hours_follow_the_clock_change(check):
@@ -88,13 +112,30 @@ def test_local_hours_follow_the_clock_change(check):
 
 
 def test_distances_cross_longitude_180_and_the_pole(check):
-    cases = [(0.0, 179.9995, 0.0, -179.9995, 111), (89.999, 0.0, 89.999, 180.0, 222), (0.0, 0.0, 0.0, 180.0, 20_015_087)]
+    cases = [
+        (0.0, 179.9995, 0.0, -179.9995, 111),
+        (89.999, 0.0, 89.999, 180.0, 222),
+        (0.0, 0.0, 0.0, 180.0, 20_015_087),
+    ]
     check(geo.distance_m("a", "b", "c", "d"), "a double, b double, c double, d double", cases)
 
 
 def test_only_one_standard_json_object_is_an_object(check):
     objects = ["{}", ' {"a": [1, {"b": null}]}\n']
-    others = [None, "", "null", "[{}]", '"{}"', "{} x", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "\\q"}']
+    others = [
+        None,
+        "",
+        "null",
+        "[{}]",
+        '"{}"',
+        "{} x",
+        "{},{}",
+        "{}]",
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 1,}',
+        '{"a": "\\q"}',
+    ]
     check(json_text.is_object(F.col("text")), "text string", [(text, text in objects) for text in objects + others])
 
 

@@ -86,7 +86,9 @@ def test_the_archiver_waits_ten_minutes_by_default_and_can_preview(feed, send, a
     assert "batch 0 added 7 readings" in caplog.text
 
 
-def test_a_running_job_takes_messages_as_they_arrive_and_judges_them_by_the_wall_clock(spark, feed, send, live, archive, progress):
+def test_a_running_job_takes_messages_as_they_arrive_and_judges_them_by_the_wall_clock(
+    spark, feed, send, live, archive, progress
+):
     settings_before = spark.conf.getAll
     send(message(0))
     queries = start_ingest(feed, live, archive, progress, start=EARLIEST)

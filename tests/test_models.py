@@ -50,13 +50,17 @@ def test_the_week_ahead_forecast_beats_the_baseline_with_an_honest_band(spark, d
 
 def test_the_week_ahead_forecast_ignores_the_test_week(spark, data_dirs):
     readings = dataset.archive_readings(spark, data_dirs["tiny"])
-    altered = readings.withColumn(FREE, F.col(FREE) + 40 * (F.col("date") >= start_of_last_days(readings, 7)).cast("int"))
+    altered = readings.withColumn(
+        FREE, F.col(FREE) + 40 * (F.col("date") >= start_of_last_days(readings, 7)).cast("int")
+    )
     assert_same_rows(*(week_ahead.backtest(rows).drop("actual_percent") for rows in (altered, readings)))
 
 
 def test_without_history_the_forecasts_are_uninformed_but_complete(spark):
     readings = frame(spark, [reading(), reading(at(60))], ARCHIVE)
-    assert rows_of(week_ahead.backtest(readings)) == [("007", wall(minute), 25.0, 50.0, 50.0, 10.0, 90.0) for minute in (0, 60)]
+    assert rows_of(week_ahead.backtest(readings)) == [
+        ("007", wall(minute), 25.0, 50.0, 50.0, 10.0, 90.0) for minute in (0, 60)
+    ]
     ((*example, probability),) = rows_of(full_risk.backtest(readings))
     assert example == ["007", wall(), 50, False] and 0 < probability < 1
 
@@ -67,10 +71,14 @@ def test_the_risk_of_filling_up_ranks_the_hours(spark, data_dirs, data):
     rows = checked_rows(risks, data_dirs[data], "full_risk_outcomes")
     assert all(0 <= row["probability"] <= 1 for row in rows)
     if data == "sample":
-        full, others = (np.array([row["probability"] for row in rows if row["became_full"] is kind]) for kind in (True, False))
+        full, others = (
+            np.array([row["probability"] for row in rows if row["became_full"] is kind]) for kind in (True, False)
+        )
         roc_area = (np.sign(full[:, None] - others).mean() + 1) / 2
         squared_error = fmean((row["probability"] - row["became_full"]) ** 2 for row in rows)
-        assert full_risk.scores(risks) == pytest.approx({"roc_area": roc_area, "squared_error": squared_error}, rel=0.01)
+        assert full_risk.scores(risks) == pytest.approx(
+            {"roc_area": roc_area, "squared_error": squared_error}, rel=0.01
+        )
         assert roc_area >= 0.8 and squared_error < len(full) * len(others) / len(rows) ** 2
 
 
@@ -89,12 +97,16 @@ def test_the_next_hour_forecast_beats_persistence(spark, data_dirs, data):
     assert all(0 <= row["predicted_percent"] <= 100 for row in rows)
     if data == "sample":
         known = [row for row in rows if row["next_percent"] is not None]
-        assert mean_error(known, "next_percent", "predicted_percent") <= 0.9 * mean_error(known, "next_percent", "current_percent")
+        assert mean_error(known, "next_percent", "predicted_percent") <= 0.9 * mean_error(
+            known, "next_percent", "current_percent"
+        )
 
 
 def test_a_saved_model_forecasts_from_its_own_hour_alone(spark, tmp_path):
     def readings(*points):
-        return frame(spark, [reading(at(minute), **{ID: facility, FREE: free}) for facility, minute, free in points], ARCHIVE)
+        return frame(
+            spark, [reading(at(minute), **{ID: facility, FREE: free}) for facility, minute, free in points], ARCHIVE
+        )
 
     NextHourModel.train(readings(("known", -1440, 100), ("known", -1380, 64))).save(str(tmp_path))
     model = NextHourModel.load(spark, str(tmp_path))
@@ -116,7 +128,10 @@ def test_imputed_cells_beat_the_facility_mean(spark, data_dirs, data):
         for row in rows
         if row["held_out"]
     ]
-    scores = {"error": mean_error(hidden, "observed", "estimate"), "baseline_error": mean_error(hidden, "observed", "baseline")}
+    scores = {
+        "error": mean_error(hidden, "observed", "estimate"),
+        "baseline_error": mean_error(hidden, "observed", "baseline"),
+    }
     assert imputation.scores(completed) == pytest.approx(scores)
     assert data != "sample" or scores["error"] <= 0.6 * scores["baseline_error"]
 
@@ -144,8 +159,12 @@ def test_clusters_explain_most_of_the_variation_between_profiles(spark, data_dir
     [([5, 5], [0, 0]), ([9, 1, 9, 5], [0, 1, 0, 2]), ([50, 50 + 1e-13, 50, 0, 100], [0, 1, 0, 2, 3])],
 )
 def test_few_distinct_profiles_each_get_their_own_cluster(spark, tmp_path, levels, expected):
-    shapes = frame(spark, [{ID: str(number), "profile": [float(level)] * 24} for number, level in enumerate(levels)], SHAPES)
+    shapes = frame(
+        spark, [{ID: str(number), "profile": [float(level)] * 24} for number, level in enumerate(levels)], SHAPES
+    )
     result = clusters.cluster_shapes(shapes, str(tmp_path))
-    assert [row[1:] for row in rows_of(result.select(ID, "cluster", "distance"))] == [(number, 0.0) for number in expected]
+    assert [row[1:] for row in rows_of(result.select(ID, "cluster", "distance"))] == [
+        (number, 0.0) for number in expected
+    ]
     sizes = StoredTable.open(spark, str(tmp_path)).read().select("cluster", "n_facilities")
     assert rows_of(sizes) == [(number, expected.count(number)) for number in sorted(set(expected))]

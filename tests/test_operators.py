@@ -85,7 +85,10 @@ def test_nearby_points_are_seen_across_blocks(spark):
     minutes = [minute for minute, _ in slow_series(seed=4)]
     rows = frame(spark, [{ID: "a", "date": at(minute)} for minute in minutes], POINTS)
     counted = series.with_nearby(
-        rows, lambda window: {"n": F.count("*").over(series.time_frame(window, DAY, 4 * HOUR))}, before=DAY, after=4 * HOUR
+        rows,
+        lambda window: {"n": F.count("*").over(series.time_frame(window, DAY, 4 * HOUR))},
+        before=DAY,
+        after=4 * HOUR,
     )
     expected = [(wall(minute), sum(-1440 <= other - minute <= 240 for other in minutes)) for minute in minutes]
     assert rows_of(counted.select("date", "n")) == expected
@@ -93,17 +96,32 @@ def test_nearby_points_are_seen_across_blocks(spark):
 
 def test_the_earlier_maximum_is_carried_over_blocks(spark):
     rng = random.Random(1)
-    rows = [(key, place, rng.choice([None, rng.randrange(place + 9)])) for key in (1, 2) for place in sorted(rng.sample(range(900), 200))]
+    rows = [
+        (key, place, rng.choice([None, rng.randrange(place + 9)]))
+        for key in (1, 2)
+        for place in sorted(rng.sample(range(900), 200))
+    ]
     expected = [
-        (*row, max((value for key, place, value in rows if key == row[0] and place < row[1] and value is not None), default=None))
+        (
+            *row,
+            max(
+                (value for key, place, value in rows if key == row[0] and place < row[1] and value is not None),
+                default=None,
+            ),
+        )
         for row in rows
     ]
     table = frame(spark, [dict(zip(["key", "place", "value"], row)) for row in rows], "key int, place int, value int")
-    assert rows_of(with_earlier_max(table, "key", ["place"], F.floor(F.col("place") / 10), top=F.col("value"))) == expected
+    assert (
+        rows_of(with_earlier_max(table, "key", ["place"], F.floor(F.col("place") / 10), top=F.col("value"))) == expected
+    )
 
 
 def test_positions_run_through_all_ranges(spark):
-    rows = spark.range(300_000).select(F.sha2(F.col("id").cast("string"), 256).alias("filler"), (-F.col("id")).alias("key"))
+    rows = (
+        spark.range(300_000)
+        .select(F.sha2(F.col("id").cast("string"), 256).alias("filler"), (-F.col("id")).alias("key"))
+    )
     numbered = with_position(rows, ["key"])
     assert numbered.where(F.col("position") != F.col("key") + 300_000).isEmpty()
     assert numbered.count() == 300_000
@@ -129,8 +147,14 @@ def test_smoothing_stays_exact_over_long_series(spark, weight):
     values = [rng.uniform(0, 500) for _ in range(2500)]
     for value in values:
         expected.append(weight * value + (1 - weight) * expected[-1] if expected else value)
-    rows = frame(spark, [{"key": 1, "day": day, "value": value} for day, value in enumerate(values)], "key int, day int, value double")
-    _, previous, levels = zip(*rows_of(exponential_level(rows, ["key"], "day", "value", weight).select("day", "previous_level", "level")))
+    rows = frame(
+        spark,
+        [{"key": 1, "day": day, "value": value} for day, value in enumerate(values)],
+        "key int, day int, value double",
+    )
+    _, previous, levels = zip(
+        *rows_of(exponential_level(rows, ["key"], "day", "value", weight).select("day", "previous_level", "level"))
+    )
     assert list(levels) == pytest.approx(expected, rel=1e-12)
     assert previous == (None, *levels[:-1])
 
@@ -138,7 +162,9 @@ def test_smoothing_stays_exact_over_long_series(spark, weight):
 def test_components_follow_long_chains_and_hubs(spark):
     chain, star, loners = range(300), range(300, 500), range(500, 503)
     links = [(a, a + 1) for a in chain[:-1]] + [(a, star[-1]) for a in star] + [(500, 500), (1, 0)]
-    labelled = with_component(spark.range(503), "id", frame(spark, [{"a": a, "b": b} for a, b in links], "a bigint, b bigint"))
+    labelled = with_component(
+        spark.range(503), "id", frame(spark, [{"a": a, "b": b} for a, b in links], "a bigint, b bigint")
+    )
     by_component = groupby(rows_of(labelled.select("component", "id")), key=lambda row: row[0])
     groups = sorted([node for _, node in members] for _, members in by_component)
     assert groups == [list(chain), list(star), *([node] for node in loners)]

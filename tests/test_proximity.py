@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bayflow.operators import proximity
+from bayflow.operators.grid import POSITION
+from bayflow.operators.range_counts import neighbour_totals, patch
 from tests.builders import frame
 from tests.compare import rows_of
 
@@ -15,7 +17,9 @@ CROWDS = [8, 10_000]
 
 def metres(a: tuple[float, float], b: tuple[float, float]) -> int:
     north, east = math.radians(b[0] - a[0]), math.radians(b[1] - a[1])
-    haversine = math.sin(north / 2) ** 2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * math.sin(east / 2) ** 2
+    haversine = (
+        math.sin(north / 2) ** 2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * math.sin(east / 2) ** 2
+    )
     return math.floor(2 * 6_371_000 * math.asin(math.sqrt(min(haversine, 1))) + 0.5)
 
 
@@ -25,12 +29,21 @@ def positions() -> list[tuple[float, float]]:
     rng = random.Random(7)
 
     def around(latitude, longitude, degrees, count):
-        scattered = [(latitude + rng.uniform(-degrees, degrees), longitude + rng.uniform(-degrees, degrees)) for _ in range(count)]
+        scattered = [
+            (latitude + rng.uniform(-degrees, degrees), longitude + rng.uniform(-degrees, degrees))
+            for _ in range(count)
+        ]
         return [(north, (east + 180) % 360 - 180) for north, east in scattered]
 
     clusters = [around(0.002, 0.002, degrees, 50) for degrees in (1e-5, 3e-4, 3e-3, 3e-2)]
     polar = [(90 - rng.uniform(0, 0.006), rng.uniform(-180, 180)) for _ in range(30)]
-    everything = [(0.0, 0.0)] * 40 + sum(clusters, []) + around(-16.5, 180, 4e-3, 40) + polar + [(90.0, 0.0), (90.0, 77.0), (45.0, 45.0)]
+    everything = (
+        [(0.0, 0.0)] * 40
+        + sum(clusters, [])
+        + around(-16.5, 180, 4e-3, 40)
+        + polar
+        + [(90.0, 0.0), (90.0, 77.0), (45.0, 45.0)]
+    )
     return rng.sample(everything, len(everything))
 
 
@@ -56,18 +69,18 @@ def test_the_nearest_targets_are_exact_within_each_group(places, positions, crow
         ranked = sorted((metres(origin, other), number) for number, other in enumerate(positions) if number % 2 == team)
         expected += [(team, *origin, distance, number) for distance, number in ranked[:3] if distance <= 1000]
     found = proximity.nearest(origins, targets, 3, 1000, on=["team"], crowd=crowd)
-    assert sorted(rows_of(found.select("team", *proximity.POSITION, "distance_m", "target"))) == expected
+    assert sorted(rows_of(found.select("team", *POSITION, "distance_m", "target"))) == expected
 
 
 @pytest.mark.parametrize("crowd", CROWDS)
 def test_neighbours_are_counted_exactly_per_patch(places, positions, crowd):
-    sites = places.groupBy(*proximity.POSITION).agg(F.count("*").alias("weight"))
-    patches = {row[:2]: row[2] for row in rows_of(sites.select(*proximity.POSITION, F.to_json(proximity.patch(400))))}
+    sites = places.groupBy(*POSITION).agg(F.count("*").alias("weight"))
+    patches = {row[:2]: row[2] for row in rows_of(sites.select(*POSITION, F.to_json(patch(400))))}
     expected = {}
     for origin in patches:
         for other in positions:
             if metres(origin, other) <= 400:
                 expected[*origin, patches[other]] = expected.get((*origin, patches[other]), 0) + 1
-    totals = proximity.neighbour_totals(sites, 400, crowd).select(*proximity.POSITION, F.to_json("other_patch"), "weight")
+    totals = neighbour_totals(sites, 400, crowd).select(*POSITION, F.to_json("other_patch"), "weight")
     assert sorted(rows_of(totals)) == sorted((*key, weight) for key, weight in expected.items())
     assert all(metres(a, b) <= 400 for a in patches for b in patches if patches[a] == patches[b])

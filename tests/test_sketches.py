@@ -48,7 +48,14 @@ def test_heavy_senders_are_those_above_the_share(spark, data_dirs, data):
 
 def test_heavy_senders_are_found_among_more_ids_than_the_sketch_holds(spark):
     share = F.col("id") % 1000
-    facility = F.when(share < 50, "five percent").when(share < 89, "just under four").otherwise(F.col("id").cast("string"))
-    messages = spark.range(100_000).select(F.lit(at()).alias("timestamp"), F.to_json(F.struct(facility.alias(ID))).alias("value"))
+    facility = (
+        F.when(share < 50, "five percent")
+        .when(share < 89, "just under four")
+        .otherwise(F.col("id").cast("string"))
+    )
+    messages = (
+        spark.range(100_000)
+        .select(F.lit(at()).alias("timestamp"), F.to_json(F.struct(facility.alias(ID))).alias("value"))
+    )
     ((_, name, n_day, estimate),) = rows_of(heavy_senders(messages))
     assert (name, n_day) == ("five percent", 100_000) and abs(estimate - 5000) <= 200

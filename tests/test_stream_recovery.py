@@ -77,14 +77,23 @@ def test_a_late_message_corrects_a_losing_group_without_giving_it_the_key(spark,
     for offset, (minute, name, value) in enumerate([(30, "New", 10), (20, "Old", 20), (40, "Old", 40)]):
         deliver(aggregates.start_hourly_table, table, message(offset, at(minute), grp_nom=name, disponibilite=value))
         winners.append(rows_of(table.read().select(ID, NAME, MEAN)))
-    assert winners == [[(7, name, mean), (8, "North", 2.0)] for name, mean in [("New", 10.0), ("New", 10.0), ("Old", 30.0)]]
+    assert winners == [
+        [(7, name, mean), (8, "North", 2.0)] for name, mean in [("New", 10.0), ("New", 10.0), ("Old", 30.0)]
+    ]
 
 
 def test_a_late_signal_inserts_and_renumbers_alerts(spark, tmp_path, deliver):
     tables = alerts.AlertTables.create(spark, str(tmp_path / "tables"))
     counts = [(0, 50), (20, 10), (1500, 0), (1505, 9), (1510, -1), (1515, 10)]
-    deliver(alerts.start_alerts, tables, *[message(n, at(minute), **{FREE: free}) for n, (minute, free) in enumerate(counts)])
-    assert rows_of(tables.alerts.read().select("alert_number", "alert", "offset")) == [(1, "full", 2), (2, "cleared", 5)]
+    deliver(
+        alerts.start_alerts,
+        tables,
+        *[message(n, at(minute), **{FREE: free}) for n, (minute, free) in enumerate(counts)],
+    )
+    assert rows_of(tables.alerts.read().select("alert_number", "alert", "offset")) == [
+        (1, "full", 2),
+        (2, "cleared", 5),
+    ]
 
     deliver(alerts.start_alerts, tables, message(6, at(5), **{FREE: 0}))
     expected = [(1, "full", 6), (2, "cleared", 1), (3, "full", 2), (4, "cleared", 5)]
@@ -94,7 +103,10 @@ def test_a_late_signal_inserts_and_renumbers_alerts(spark, tmp_path, deliver):
 def test_a_late_message_joins_two_sessions_and_any_message_moves_the_clock(spark, tmp_path, deliver):
     tables = sessions.SessionTables.create(spark, str(tmp_path / "tables"))
     deliver(sessions.start_sessions, tables, message(0, at(0)), message(1, at(30)))
-    assert rows_of(tables.sessions.read().drop(ID)) == [(wall(0), wall(0), 1, "resumed"), (wall(30), wall(30), 1, "open")]
+    assert rows_of(tables.sessions.read().drop(ID)) == [
+        (wall(0), wall(0), 1, "resumed"),
+        (wall(30), wall(30), 1, "open"),
+    ]
     deliver(sessions.start_sessions, tables, message(2, at(45, 1), value=None))
     deliver(sessions.start_sessions, tables, message(3, at(15)))
     assert rows_of(tables.sessions.read().drop(ID)) == [(wall(0), wall(30), 3, "silent")]

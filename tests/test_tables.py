@@ -25,7 +25,11 @@ def table(spark, tmp_path):
 @pytest.fixture
 def pairs(spark):
     def build(*rows):
-        return frame(spark, [dict(zip(["key", "value", REMOVED], row)) for row in rows], f"key string, value string, {REMOVED} boolean")
+        return frame(
+            spark,
+            [dict(zip(["key", "value", REMOVED], row)) for row in rows],
+            f"key string, value string, {REMOVED} boolean",
+        )
 
     return build
 
@@ -114,7 +118,13 @@ def test_a_saved_result_replaces_the_previous_one(spark, tmp_path):
 def test_the_message_sent_last_wins_the_live_key_in_any_order_of_writing(spark, tmp_path):
     table = live_table(spark, str(tmp_path))
     for free, seconds, partition, offset in [(1, 10, 9, 9), (2, 50, 1, 0), (3, 50, 0, 7)]:
-        table.upsert(frame(spark, [reading(timestamp=at(0, seconds), partition=partition, offset=offset, **{FREE: free})], LIVE_ROWS))
+        table.upsert(
+            frame(
+                spark,
+                [reading(timestamp=at(0, seconds), partition=partition, offset=offset, **{FREE: free})],
+                LIVE_ROWS,
+            )
+        )
         table.compact()
     table.upsert(frame(spark, [reading(**{FREE: 4})], LIVE_ROWS))
     assert rows_of(table.read().select(FREE)) == [(2,)]

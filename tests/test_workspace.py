@@ -38,7 +38,10 @@ def test_a_checkpoint_is_written_to_the_shared_folder(spark):
 
 def test_settings_are_restored_after_a_failure(spark):
     before = spark.conf.getAll
-    with pytest.raises(ZeroDivisionError), configured(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.ansi.enabled": "false"}):
+    with (
+        pytest.raises(ZeroDivisionError),
+        configured(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.ansi.enabled": "false"}),
+    ):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
         raise ZeroDivisionError
     assert spark.conf.getAll == before
