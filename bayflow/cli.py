@@ -274,10 +274,14 @@ def run(spark, query, data, out=None):
     _deliver(available[query](spark, data), out)
 
 
-def queries():
-    """List the named queries."""
-    for name, query in named_queries().items():
-        print(f"{name}: {inspect.getdoc(query)}")
+def queries(query=None):
+    """List the named queries, or describe one in full."""
+    for name, function in named_queries().items():
+        description = inspect.getdoc(function)
+        if query is None:
+            print(f"{name}: {description.splitlines()[0]}")
+        elif query == name:
+            print(description)
 
 
 _COMMANDS = (

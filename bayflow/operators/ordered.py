@@ -39,14 +39,18 @@ def with_max_at_lower_offsets(messages: DataFrame, **values: Column) -> DataFram
     return with_earlier_max(messages, "partition", ["offset"], F.shiftright("offset", _OFFSET_BLOCK_BITS), **values)
 
 
-def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number all rows from 1 in ``order`` as ``position``, without the single task of a global window.
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``block`` number that rises along ``order`` and cuts the rows evenly, however their values are skewed.
 
-    Rows are cut into one range per shuffle partition and numbered within it; only the ranges' sizes are collected.
-    The checkpoint fixes the ranges, whose bounds come from a sample.
+    There is at most one block per shuffle partition. The bounds come from a sample, so the result is checkpointed.
     """
-    ranges = checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sizes = dict(sorted(ranges.groupBy("_range").count().collect()))
-    rows_before = by_index(dict(zip(sizes, accumulate(sizes.values(), initial=0))), F.col("_range"))
-    in_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return checkpointed(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+
+
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number all rows from 1 in ``order`` as ``position``, without the single task of a global window."""
+    ranges = in_ranges(rows, order)
+    sizes = dict(sorted(ranges.groupBy("block").count().collect()))
+    rows_before = by_index(dict(zip(sizes, accumulate(sizes.values(), initial=0))), F.col("block"))
+    in_range = F.row_number().over(Window.partitionBy("block").orderBy(*order))
     return ranges.select(*rows.columns, (rows_before + in_range).alias("position"))

@@ -9,19 +9,30 @@ from bayflow.workspace import new_folder
 
 
 def archive_folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the readings to hour and day folders, read the tree back, and show what each folder holds."""
+    """Write the readings to hour and day folders, read the tree back, and show what each folder holds.
+
+    A row is a folder, with its readings, facilities, span of time and total availability. Folders carry no month, so
+    ``n_months`` above 1 marks those whose hourly means blend different months.
+    """
     return housekeeping.folder_inventory(dataset.archive_copy(spark, data_dir).read())
 
 
 def archives_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main and the standby archive as one, matched by column name."""
+    """The main and the standby archive as one, matched by column name.
+
+    ``origin`` tells where a row came from. Nothing is merged: a reading that both archives hold appears twice.
+    """
     return merging.union_archives(
         {"main": dataset.archive_readings(spark, data_dir), "standby": dataset.standby_readings(spark, data_dir)}
     )
 
 
 def archives_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the holes of a copy of the archive from the standby, and count each hour's rows before and after."""
+    """Fill the holes of a copy of the archive from the standby, and count each hour's rows before and after.
+
+    A reading ends up as often as the archive that holds it more often has it, so shared readings aren't doubled and
+    genuine repeats aren't lost. ``n_added`` shows where the main archive had holes.
+    """
     archive, standby = dataset.archive_copy(spark, data_dir), dataset.standby_readings(spark, data_dir)
     merging.consolidate(archive, standby)
     hours = merging.rows_per_hour(
@@ -32,11 +43,19 @@ def archives_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the archive by calendar day without its repeated rows, and show the effect on the means."""
+    """Rewrite the archive by calendar day without its repeated rows, and show the effect on the means.
+
+    Retried batches leave exact copies that tilt the averages. A row is an id and a day, with its number of readings
+    and its mean availability before and after they are removed.
+    """
     readings = dataset.archive_readings(spark, data_dir)
     return housekeeping.compaction_effect(readings, housekeeping.compact(readings, new_folder(spark, "compacted")))
 
 
 def archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep two weeks of readings, summarise the older ones, and read both tiers as one hourly series."""
+    """Keep two weeks of readings, summarise the older ones, and read both tiers as one hourly series.
+
+    A row is an id and a calendar hour, with the counts, total and extremes of its availability. Only ``tier`` reveals
+    whether its readings still exist, so means over any period survive the clean-up.
+    """
     return housekeeping.apply_retention(dataset.archive_readings(spark, data_dir), new_folder(spark, "tiers")).series()

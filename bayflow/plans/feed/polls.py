@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bayflow.functions.clock import HOUR, MILLISECOND, elapsed, period_number, utc_day
+from bayflow.functions.clock import MILLISECOND, elapsed, utc_day
 from bayflow.operators.codec import decode_records
-from bayflow.operators.ordered import with_earlier_max
+from bayflow.operators.ordered import in_ranges, with_earlier_max
 from bayflow.operators.readings import identified
 from bayflow.operators.relational import latest_per_key
 from bayflow.operators.snapshots import explode_records, record_count, with_records
@@ -17,9 +17,10 @@ _POLL_ORDER = ("fetched_at", "snapshot_id")
 
 
 def _with_previous_poll(polls: DataFrame, *carried: str) -> DataFrame:
-    """Add ``previous``: a struct of the source's preceding poll. A busy source is worked on hour by hour."""
+    """Add ``previous``: a struct of the source's preceding poll. A busy source is cut into several blocks."""
+    blocked = in_ranges(polls, ["source_id", *_POLL_ORDER])
     poll = F.struct(*_POLL_ORDER, *carried)
-    return with_earlier_max(polls, "source_id", _POLL_ORDER, period_number("fetched_at", HOUR), previous=poll)
+    return with_earlier_max(blocked, "source_id", _POLL_ORDER, F.col("block"), previous=poll).drop("block")
 
 
 def daily_poll_health(snapshots: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def daily_poll_health(snapshots: DataFrame) -> DataFrame:
     polls = snapshots.select(*_POLL, record_count(F.col("body")).alias("size"), F.sha2("body", 256).alias("digest"))
     is_usable = F.col("size").isNotNull()
     return (
-        _with_previous_poll(checkpointed(polls.distinct()), "digest")
+        _with_previous_poll(polls.distinct(), "digest")
         .groupBy("source_id", utc_day("fetched_at").alias("day"))
         .agg(
             F.count("*").alias("n_polls"),

@@ -15,7 +15,12 @@ from bayflow.workspace import new_folder
 
 
 def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the API responses into one message per facility, publish them, and read them back."""
+    """Split the API responses into one message per facility, publish them, and read them back.
+
+    A row is one element of a response's results, at its ``position`` and stamped with the time of the poll. ``value``
+    is its JSON text, faults included, and ``n_keys`` shows how many fields it brought. Error pages and cut-off bodies
+    give nothing.
+    """
     feed = FolderFeed(spark, new_folder(spark, "feed"))
     publishing.publish_responses(dataset.api_snapshots(spark, data_dir), feed)
     published = spread(feed.read(*publishing.HEADERS), "offset")
@@ -25,19 +30,32 @@ def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_replay_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archived readings again as messages, and read them back decoded."""
+    """Publish the archived readings again as messages, and read them back decoded.
+
+    This lets the stream jobs go over history again. Each row has the message's ``timestamp`` and JSON ``value``
+    beside the columns decoded from it, which equal the archived ones except that non-finite coordinates become null.
+    """
     feed = FolderFeed(spark, new_folder(spark, "feed"))
     publishing.republish_readings(spread(dataset.archive_readings(spark, data_dir)), feed)
     return decode_records(feed.read()).select("timestamp", F.col("value").cast("string"), *RECORD_COLUMNS)
 
 
 def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message as a flat, typed reading; a bad payload gives nulls."""
+    """Every message as a flat, typed reading; a bad payload gives nulls.
+
+    No message is dropped, so ``partition`` and ``offset`` identify a row. A mistyped field is null while its
+    neighbours survive. ``date``, ``heure`` and ``jour`` come from the time of sending, not from the sensor.
+    """
     return decode_messages(dataset.feed_messages(spark, data_dir)).select("partition", "offset", *ARCHIVE.names)
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every message, and list the quarantined ones with their reasons."""
+    """Validate every message, and list the quarantined ones with their reasons.
+
+    ``reasons`` names the broken rules, separated by commas: malformed, no_id, bad_id, missing_field, bad_capacity,
+    bad_time, bad_location. The quarantine keeps the original bytes so that a message can be repaired and sent again;
+    the accepted readings go to a folder of their own.
+    """
     folder = new_folder(spark, "validation")
     validation = validate_messages(dataset.feed_messages(spark, data_dir), f"{folder}/accepted", f"{folder}/quarantine")
     n_bytes = F.octet_length("value").alias("n_bytes")
@@ -45,25 +63,45 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, lost offsets, disorder and resent messages per topic partition and hour."""
+    """Load, lost offsets, disorder and resent messages per topic partition and hour.
+
+    ``n_skipped`` counts holes in the offsets, ``n_out_of_order`` the messages stamped before one that precedes them
+    in the partition, and ``n_resent`` the exact repeats of an earlier message anywhere on the topic.
+    """
     return topic.partition_health(dataset.stored_feed(spark, data_dir).read())
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that the feed really carries."""
+    """The fields and JSON types that the feed really carries.
+
+    A row is a field name and a JSON type, with its number of messages and the first and last time seen. Keys inside
+    ``location`` appear as ``location.lon`` and so on. ``declared`` is false for the fields that decoding ignores.
+    """
     return topic.observed_fields(dataset.feed_messages(spark, data_dir))
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facilities that flood the feed, day by day."""
+    """The facilities that flood the feed, day by day.
+
+    An id is listed when it sends about a twentieth or more of the day's ``n_day`` identified messages.
+    ``estimated_messages`` comes from a sketch, so memory doesn't grow with the number of facilities.
+    """
     return topic.heavy_senders(dataset.feed_messages(spark, data_dir))
 
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source API's polls, failures, records and longest wait, per day."""
+    """Each source API's polls, failures, records and longest wait, per day.
+
+    A poll has failed if its body has no results array. ``n_unchanged`` counts answers identical to the one before,
+    which points to a cache in front of the API. A response that landed twice counts once.
+    """
     return polls.daily_poll_health(dataset.api_snapshots(spark, data_dir))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The API responses as a change feed."""
+    """The API responses as a change feed.
+
+    A row is a facility that appeared, vanished or changed between two consecutive responses of its source, with its
+    status and free count on both sides. In a source's first response everything appears.
+    """
     return polls.changes_between_polls(dataset.api_snapshots(spark, data_dir))

@@ -11,39 +11,68 @@ from bayflow.workspace import new_folder
 
 
 def hourly_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the archive's folders into a copy of the hourly table, and read that back."""
+    """Average the archive's folders into a copy of the hourly table, and read that back.
+
+    A row is a facility number, hour of day and day of month. Inactive and repeated readings count towards the mean.
+    If a facility was renamed or moved within the hour, its most recent description wins; ids that aren't numbers are
+    set aside, and stored rows without new readings stay.
+    """
     hourly = dataset.hourly_table_copy(spark, data_dir)
     averaging.run_hourly(dataset.archive_copy(spark, data_dir), hourly)
     return hourly.read()
 
 
 def hourly_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the new messages and refresh the hours they touch; ``refreshed`` marks the rows that were written."""
+    """Archive the new messages and refresh the hours they touch; ``refreshed`` marks the rows that were written.
+
+    An hour is redone from all its archived readings, so a late message corrects the mean that it belongs to. The rest
+    of the archive isn't read.
+    """
     hourly = dataset.hourly_table_copy(spark, data_dir)
     averaging.refresh_hourly(dataset.feed_messages(spark, data_dir), dataset.archive_copy(spark, data_dir), hourly)
     return hourly.read(hidden=True).select(*HOURLY.names, F.col("last_date").isNotNull().alias("refreshed"))
 
 
 def hourly_average_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean availability per hour, day of month, id, name and position, before any group is merged or rejected."""
+    """Mean availability per hour, day of month, id, name and position, before any group is merged or rejected.
+
+    Beside the mean, a row has its number of readings, the number that state an availability, and the ``last_date``
+    that decides which group gets the hourly table's key.
+    """
     return average_groups(dataset.archive_readings(spark, data_dir))
 
 
 def hourly_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly job's control totals."""
+    """The hourly job's control totals.
+
+    A single row. Its ``n_rows`` groups split exactly into those set aside for their id, those written, and those that
+    lost their key to another group.
+    """
     return averaging.control_totals(dataset.archive_readings(spark, data_dir))
 
 
 def hourly_lost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The averages that don't reach the hourly table, and why."""
+    """The averages that don't reach the hourly table, and why.
+
+    ``reason`` is no_id, bad_id or overwritten. For the last, the winning group's name and mean show how much the loss
+    matters. The list is also stored as a side table.
+    """
     return averaging.save_lost_groups(dataset.archive_readings(spark, data_dir), new_folder(spark, "lost-groups"))
 
 
 def day_profile_report(spark: SparkSession, data_dir: str, name: str = "Gare Nord", day: int = 27) -> DataFrame:
-    """The chart's data for one facility name and day of the month."""
+    """The chart's data for one facility name and day of the month.
+
+    A row is an hour and a facility, in chart order. Facilities that share the name stay apart, and an hour without a
+    stored mean has no row.
+    """
     return profiles.day_profile(dataset.hourly_means(spark, data_dir), name, day)
 
 
 def all_day_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 24-hour profile of every facility and day."""
+    """The 24-hour profile of every facility and day.
+
+    ``profile`` holds the means of hours 0 to 23, with null for a missing or non-finite one. The tightest hour has the
+    lowest mean and the emptiest the highest; the earlier wins a tie.
+    """
     return profiles.day_profiles(dataset.hourly_means(spark, data_dir))

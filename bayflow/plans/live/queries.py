@@ -13,7 +13,11 @@ from bayflow.workspace import new_folder
 
 
 def create_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create and load both serving tables, do it all again to show that nothing is lost, and describe them."""
+    """Create and load both serving tables, do it all again to show that nothing is lost, and describe them.
+
+    A row is one column of the live or the hourly table: its position, its type, its place in the key, and how many of
+    the table's rows fill it.
+    """
     folder = new_folder(spark, "serving")
     for _ in range(2):
         live, hourly = live_table(spark, f"{folder}/live"), hourly_table(spark, f"{folder}/hourly")
@@ -23,13 +27,21 @@ def create_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active messages with sensor time, percent free and their freshness on arrival."""
+    """The active messages with sensor time, percent free and their freshness on arrival.
+
+    These are the live table's rows before they compete for its keys, so messages without an id and resent ones are
+    still there. ``grp_horodatage`` is respelt in UTC, and ``valide`` is null where it couldn't be parsed.
+    """
     enriched = enrich_active(decode_messages(dataset.feed_messages(spark, data_dir)), clock=F.col("timestamp"))
     return enriched.select("partition", "offset", *LIVE.names)
 
 
 def live_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the backlog into a copy of the live table; each row says if it was inserted, replaced or kept."""
+    """Merge the backlog into a copy of the live table; each row says if it was inserted, replaced or kept.
+
+    There is one row per facility and minute. The active message sent last replaces the stored row as a whole;
+    inactive messages remove nothing.
+    """
     before = dataset.live_readings(spark, data_dir)
     table = dataset.live_table_copy(spark, data_dir)
     loading.upsert_readings(decode_messages(dataset.feed_messages(spark, data_dir)), table, clock=F.col("timestamp"))
@@ -39,7 +51,10 @@ def live_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the backlog into a copy of the live table, fold its change log, and read the rows without a shuffle."""
+    """Merge the backlog into a copy of the live table, fold its change log, and read the rows without a shuffle.
+
+    The rows are those of the merged table. Compaction changes only how cheaply they can be read.
+    """
     table = dataset.live_table_copy(spark, data_dir)
     loading.upsert_readings(decode_messages(dataset.feed_messages(spark, data_dir)), table, clock=F.col("timestamp"))
     table.compact()
@@ -47,7 +62,11 @@ def live_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the missed rows from the archive into a copy of the live table, and return them as read back."""
+    """Restore the missed rows from the archive into a copy of the live table, and return them as read back.
+
+    A missed row is a facility and minute that the archive has as active, within the live table's span of time, but
+    that the live table lacks. Rows that are already stored stay as they are.
+    """
     before = dataset.live_readings(spark, data_dir)
     table = dataset.live_table_copy(spark, data_dir)
     loading.backfill(dataset.archive_readings(spark, data_dir), table)
@@ -56,11 +75,19 @@ def live_gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the live table with the archive, per facility and day."""
+    """Reconcile the live table with the archive, per facility and day.
+
+    Each minute counts once: as matched, as differing in status or counts, or as present on one side only. Minutes
+    found only in the archive usually mark times when the live output was down.
+    """
     live_rows = dataset.live_readings(spark, data_dir)
     return reports.audit_against_archive(live_rows, dataset.archive_readings(spark, data_dir))
 
 
 def current_availability_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's latest state, its age and its trend."""
+    """Each facility's latest state, its age and its trend.
+
+    Ages are measured from the table's newest row, and ``fresh_now`` judges the sensor time afresh instead of trusting
+    the stored flag. ``trend`` is the change in free spaces since a row 30 to 60 minutes older.
+    """
     return reports.availability_board(dataset.live_readings(spark, data_dir))

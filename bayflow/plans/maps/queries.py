@@ -9,42 +9,74 @@ from bayflow.workspace import new_folder
 
 
 def map_points_report(spark: SparkSession, data_dir: str, day: int = 27, hour: int = 10) -> DataFrame:
-    """A labelled point for each located facility at one day of the month and hour."""
+    """A labelled point for each located facility at one day of the month and hour.
+
+    The mean is shown as whole spaces, with halves going to the even number. A facility without a name or a mean keeps
+    its point but has no ``label``.
+    """
     return points.map_points(dataset.hourly_means(spark, data_dir), day, hour)
 
 
 def snapshots_to_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the API responses through feed, archive and hourly table to the map points of every hour."""
+    """Take the API responses through feed, archive and hourly table to the map points of every hour.
+
+    Every stage writes its output and the next one reads it back, so this is also an end-to-end check of a deployment.
+    The rows are those of ``map_points_report`` with their day and hour.
+    """
     return run_chain(dataset.api_snapshots(spark, data_dir), new_folder(spark, "chain")).points
 
 
 def map_layers_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export a GeoJSON layer for every day and hour, and describe the written documents."""
+    """Export a GeoJSON layer for every day and hour, and describe the written documents.
+
+    A row is a layer, with its number of features, its first and last one, the bounding box to zoom to, and its total
+    of spaces. Facilities with impossible coordinates are left out.
+    """
     path = new_folder(spark, "layers")
     layers.export_layers(dataset.hourly_means(spark, data_dir), path)
     return layers.layer_index(layers.read_layers(spark, path))
 
 
 def map_heat_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean availability summed into map cells at three zoom levels."""
+    """Mean availability summed into map cells at three zoom levels.
+
+    A row is a day, an hour and an occupied cell of a grid with 2, 16 or 128 cells per degree. ``best_id`` is the
+    facility with the most room in it.
+    """
     return points.heat_cells(dataset.hourly_means(spark, data_dir))
 
 
 def nearest_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three nearest other facilities of each facility."""
+    """The three nearest other facilities of each facility.
+
+    These are what its signs can point to. Positions are the latest valid ones in the live table, and only facilities
+    within two kilometres count.
+    """
     return neighbours.nearest_others(dataset.live_readings(spark, data_dir))
 
 
 def overflow_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where cars could have gone whenever a facility was full."""
+    """Where cars could have gone whenever a facility was full.
+
+    A row is a facility and a minute without a free space. The alternative is the nearest facility within a kilometre
+    that then showed at least ten; it is null if there was none.
+    """
     return neighbours.diversions(dataset.archive_readings(spark, data_dir))
 
 
 def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which nearby facilities fill together and which complement each other."""
+    """Which nearby facilities fill together and which complement each other.
+
+    A row is a pair at most a kilometre apart with twelve or more hours in common. A negative ``correlation`` means
+    that one tends to have room when the other doesn't; it is null if either never varies.
+    """
     return neighbours.correlations(dataset.hourly_means(spark, data_dir))
 
 
 def parking_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facilities grouped into districts connected by short walks."""
+    """Facilities grouped into districts connected by short walks.
+
+    Facilities within 400 metres are linked, and chains of links make a district, named after its least id. A row is a
+    facility with its own number of links and its district's size and capacity.
+    """
     return neighbours.districts(dataset.live_readings(spark, data_dir))

@@ -8,32 +8,56 @@ from bayflow.workspace import new_folder
 
 
 def adaptive_hourly_baseline(spark: SparkSession, data_dir: str, weight: float = trends.ADAPTATION_WEIGHT) -> DataFrame:
-    """An expected availability per facility and hour of day that adapts day by day, replayed over the archive."""
+    """An expected availability per facility and hour of day that adapts day by day, replayed over the archive.
+
+    ``expected`` is what the earlier days suggested for the hour, and ``level`` is that expectation after moving by
+    ``weight`` towards what was ``observed``. No row depends on a later one.
+    """
     return trends.adaptive_baseline(archive_readings(spark, data_dir), weight)
 
 
 def facility_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linear trend of each facility's daily percent free."""
+    """The linear trend of each facility's daily percent free.
+
+    ``slope`` is in percentage points per day, so a negative one means growing demand, and ``r_squared`` tells how
+    well a line fits. Three days are the minimum.
+    """
     return trends.linear_trends(archive_readings(spark, data_dir))
 
 
 def week_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly percent free forecast a week ahead, with its band, beside what happened in the archive's last week."""
+    """Hourly percent free forecast a week ahead, with its band, beside what happened in the archive's last week.
+
+    Only the days before that week inform the forecast. ``low_percent`` to ``high_percent`` is meant to hold four in
+    five actual values, and ``baseline_percent``, the facility's plain mean, is the figure to beat.
+    """
     return week_ahead.backtest(archive_readings(spark, data_dir))
 
 
 def full_risk_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted chance of filling up within the hour, beside what happened in the archive's last week."""
+    """The predicted chance of filling up within the hour, beside what happened in the archive's last week.
+
+    A row is a facility hour that had room throughout; ``became_full`` tells whether the next one ran out. The model
+    learns only from the days before that week.
+    """
     return full_risk.backtest(archive_readings(spark, data_dir))
 
 
 def usage_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facilities grouped by the shape of their day."""
+    """Facilities grouped by the shape of their day.
+
+    ``profile`` is the mean percent free in each of the 24 hours, and ``distance`` shows how untypical a facility is
+    of its ``cluster``. The clusters' mean profiles and sizes are stored as a table.
+    """
     return clusters.cluster_shapes(
         clusters.day_shapes(archive_readings(spark, data_dir)), new_folder(spark, "clusters")
     )
 
 
 def impute_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly table with its holes estimated, and a tenth of the known cells held out to test the estimates."""
+    """The hourly table with its holes estimated, and a tenth of the known cells held out to test the estimates.
+
+    Every facility gets every day and hour that the table knows. ``completed`` is the ``observed`` mean where there is
+    one, and the ``estimate`` elsewhere.
+    """
     return imputation.complete_table(hourly_means(spark, data_dir), new_folder(spark, "completed")).drop("estimated")

@@ -8,32 +8,56 @@ from bayflow.workspace import new_folder
 
 
 def archive_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's repeated rows and faulty values."""
+    """Each facility's repeated rows and faulty values.
+
+    A row is an id, the null one included, with a count for each kind of fault; a reading can have several.
+    ``n_names`` above 1 points to renamings or sloppy spelling.
+    """
     return profiles.fault_counts(archive_readings(spark, data_dir))
 
 
 def sensor_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old each facility's readings are on arrival, per day."""
+    """How old each facility's readings are on arrival, per day.
+
+    An age runs from the sensor time to the minute of arrival, in seconds. Readings count as stale beyond 15 minutes,
+    as ahead if the sensor's clock is over a minute fast, and as unparsed without a sensor time.
+    """
     return profiles.arrival_ages(archive_readings(spark, data_dir))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's silences, told apart from outages of the whole feed."""
+    """Each facility's silences, told apart from outages of the whole feed.
+
+    A row is a silence of over 15 minutes, from ``last_seen`` to ``resumed_at``, which is null if the facility never
+    came back. ``feed_down`` means that nothing else arrived either, so the facility isn't to blame.
+    """
     return faults.gaps(archive_readings(spark, data_dir))
 
 
 def stuck_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counters that didn't move for two hours or more."""
+    """Counters that didn't move for two hours or more.
+
+    A row is a period in which an active facility kept reporting, without a gap, the same positive number of free
+    spaces.
+    """
     return faults.stuck_runs(archive_readings(spark, data_dir))
 
 
 def count_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Isolated jumps in the free count, with a robust replacement."""
+    """Isolated jumps in the free count, with a robust replacement.
+
+    A row is a facility and minute whose count is far from those of the quarter hours before and after.
+    ``local_median`` is the value to use instead, and ``local_mad`` the usual scatter there.
+    """
     return faults.spikes(archive_readings(spark, data_dir))
 
 
 def approx_distinct_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day, and estimate from those the daily and weekly distinct facilities and measurements."""
+    """Store a sketch per day, and estimate from those the daily and weekly distinct facilities and measurements.
+
+    A measurement is an id with a sensor time as spelt. Distinct counts of days can't be added up, but their sketches
+    can be merged, so the seven-day figures need no second pass over the archive.
+    """
     table = coverage.sketch_table(spark, new_folder(spark, "sketches"))
     coverage.store_daily_sketches(archive_readings(spark, data_dir), table)
     return coverage.distinct_counts(table.read())

@@ -9,15 +9,27 @@ from bayflow.workspace import new_folder
 
 
 def facility_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the versioned register of names, capacities and positions, and read it back."""
+    """Store the versioned register of names, capacities and positions, and read it back.
+
+    A row is a ``version`` of a facility, valid from its first reading until the next version begins. Joining on that
+    period gives the description that held at any time.
+    """
     return save_result(history.versions(archive_readings(spark, data_dir)), new_folder(spark, "register"))
 
 
 def status_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When and for how long each facility was active or out of service."""
+    """When and for how long each facility was active or out of service.
+
+    A row is a period with one status code, beside the code before it. A silence doesn't end a period, so
+    ``observed_minutes`` says how much of it was really seen.
+    """
     return history.status_periods(archive_readings(spark, data_dir))
 
 
 def facility_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that denote one facility across renumberings and respellings."""
+    """The ids that denote one facility across renumberings and respellings.
+
+    A row is an id. ``group_id``, the least id of its group, is the key under which a facility's whole history can be
+    joined up.
+    """
     return identity.identity_groups(archive_readings(spark, data_dir))

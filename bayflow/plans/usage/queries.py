@@ -8,65 +8,116 @@ from bayflow.sources.dataset import archive_readings
 
 
 def calendar_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean availability by true calendar hour, day and month."""
+    """Mean availability by true calendar hour, day and month.
+
+    Unlike the hourly table, this keeps months apart. ``grain`` says which kind of period a row is; at every grain the
+    mean is over the readings themselves.
+    """
     return averages.by_calendar_period(archive_readings(spark, data_dir))
 
 
 def sensor_time_hourly_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean availability by the hour in which the sensor measured."""
+    """Mean availability by the hour in which the sensor measured.
+
+    A sensor that measures rarely has each value polled many times. Here such a value counts once, and ``n_rows``
+    shows how many readings stood behind the measurements.
+    """
     return averages.by_sensor_hour(archive_readings(spark, data_dir))
 
 
 def time_weighted_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly mean of free spaces, weighted by how long each value held."""
+    """Hourly mean of free spaces, weighted by how long each value held.
+
+    A burst of readings therefore weighs no more than a single one. ``covered_minutes`` is the part of the hour with a
+    fresh value, and ``full_minutes`` the part without a free space.
+    """
     return averages.time_weighted(archive_readings(spark, data_dir))
 
 
 def five_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every facility's free spaces on one five-minute grid."""
+    """Every facility's free spaces on one five-minute grid.
+
+    A row is a facility and a ``mark``, with the latest count at or before it and that count's age. Nothing is
+    interpolated, and a count is carried for 15 minutes at most.
+    """
     return resampling.on_grid(archive_readings(spark, data_dir))
 
 
 def rolling_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing one-hour and 24-hour statistics at every reported minute."""
+    """Trailing one-hour and 24-hour statistics at every reported minute.
+
+    The windows go by time rather than by number of readings, end with the minute itself, and use whatever they hold
+    after a silence.
+    """
     return resampling.trailing_statistics(archive_readings(spark, data_dir))
 
 
 def network_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Free spaces and capacity of the whole network every 15 minutes."""
+    """Free spaces and capacity of the whole network every 15 minutes.
+
+    At each ``mark``, every active facility with a fresh reading contributes once, however often it reports.
+    ``n_full`` counts those without a free space.
+    """
     return resampling.network_totals(archive_readings(spark, data_dir))
 
 
 def full_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every period in which a facility was full."""
+    """Every period in which a facility was full.
+
+    A period runs from the first reading without a free space to ``cleared_at``, when spaces came back. If the
+    facility fell silent instead, it ends at ``last_full_at``.
+    """
     return fullness.full_periods(archive_readings(spark, data_dir))
 
 
 def daily_peak_and_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's fullest moment, arrivals and departures, per day."""
+    """Each facility's fullest moment, arrivals and departures, per day.
+
+    ``peak_at`` is the first time at which the day's lowest count was reached. Falling counts add to ``cars_in`` and
+    rising ones to ``cars_out``; spikes aren't filtered out.
+    """
     return fullness.daily_turnover(archive_readings(spark, data_dir))
 
 
 def tightest_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten facilities that were full most often on each day."""
+    """The ten facilities that were full most often on each day.
+
+    Facilities are ranked by the share of their reported minutes without a free space. One with fewer than twelve
+    reported minutes that day, or that was never full, isn't ranked.
+    """
     return fullness.most_often_full(archive_readings(spark, data_dir))
 
 
 def weekly_profile_local_time(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Each facility's typical week on the local clock."""
+    """Each facility's typical week on the local clock.
+
+    A row is a facility, a weekday (1 is Monday) and an hour, with the mean and the quartiles of percent free, and
+    ``share_full``: the chance of finding no space.
+    """
     return patterns.weekly_profile(archive_readings(spark, data_dir), zone)
 
 
 def approx_percent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate distribution of percent free, per facility and overall."""
+    """The approximate distribution of percent free, per facility and overall.
+
+    The 5th, 50th and 95th percentile are each within one percent of their true rank. The row whose ``scope`` is
+    network covers all facilities and has an empty id.
+    """
     return patterns.percent_distribution(archive_readings(spark, data_dir))
 
 
 def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly availability compared with the same hour one week earlier."""
+    """Hourly availability compared with the same hour one week earlier.
+
+    ``change`` and ``ratio`` are null if that earlier hour has no readings; no other hour stands in for it.
+    """
     return patterns.against_last_week(archive_readings(spark, data_dir))
 
 
 def unusual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every facility hour scored against that facility's norm, to find events and closures."""
+    """Every facility hour scored against that facility's norm, to find events and closures.
+
+    ``observed`` is the hour's median availability, ``usual`` the median for that time and kind of day, and ``spread``
+    the median departure from it. An hour is ``unusual`` beyond five spreads; with under three peers it gets no score.
+    """
     return patterns.hour_scores(archive_readings(spark, data_dir))

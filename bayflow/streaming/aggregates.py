@@ -90,8 +90,10 @@ def start_hourly_table(
     def write(groups: DataFrame, batch: Batch) -> None:
         changed = as_claims(groups).select(*hourly.layout.stored_columns)
         holders = hourly.lookup(changed).withColumn("is_new", F.lit(False))
-        claims = changed.withColumn("is_new", F.lit(True)).unionByName(holders)
-        hourly.upsert(winning_claims(claims, tie_break=["is_new"]).where("is_new"), once=batch.tag)
+        challengers, totals = tallied(changed.withColumn("is_new", F.lit(True)), n=F.count_if(F.col(ID).isNull()))
+        winners = winning_claims(challengers.unionByName(holders), tie_break=["is_new"])
+        n_written = hourly.upsert(winners.where("is_new"), once=batch.tag).written
+        log.info("Hourly table: wrote %d means and set aside %d groups with unusable ids", n_written, totals()["n"])
 
     return start_output(average_groups(decode_messages(messages)), write, "hourly", progress, trigger, "update")
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bayflow.functions.clock import QUARTER_HOUR, floor_time
 from bayflow.functions.measures import MIN_ROOM
 from bayflow.operators.codec import decode_records
+from bayflow.operators.ordered import in_ranges
 from bayflow.operators.readings import with_free_count
 from bayflow.schemas import FREE, ID, SEND_ORDER
 from bayflow.sources.tables import SHORT_LOG, Layout, StoredTable
@@ -21,7 +22,8 @@ from bayflow.streaming.runner import ON_ARRIVAL, Batch, Trigger, start_output
 from bayflow.workspace import cached
 
 # Signals are put in order block by block, so that those of a busy facility are spread over many tasks.
-_BLOCK = QUARTER_HOUR
+# Blocks are quarter hours, unless a facility floods one with more signals than this.
+MAX_BLOCK_SIGNALS = 100_000
 
 _SIGNALS = Layout(
     {"partition": "int", "offset": "bigint", ID: "string", "timestamp": "timestamp", FREE: "int"},
@@ -64,11 +66,16 @@ def start_alerts(
 
 def _revise(tables: AlertTables, new_signals: DataFrame, batch: Batch) -> None:
     """Redo the alerts that the new signals can affect. Only the day folders from the earliest of them on are read."""
-    since = new_signals.groupBy(ID).agg(floor_time(F.min("timestamp"), _BLOCK).alias("since"))
+    since = new_signals.groupBy(ID).agg(floor_time(F.min("timestamp"), QUARTER_HOUR).alias("since"))
     earliest = F.timestamp_micros(F.lit(since.agg(F.unix_micros(F.min("since"))).first()[0]))
+    recent = tables.signals.read(since=earliest).withColumn("block", floor_time("timestamp", QUARTER_HOUR))
+    if recent.groupBy(ID, "block").count().agg(F.max("count")).first()[0] > MAX_BLOCK_SIGNALS:
+        # Even ranges don't begin where a facility's revision does, so all begin at the earliest.
+        recent, since = in_ranges(recent, [ID, *SEND_ORDER]), since.withColumn("since", earliest)
+
     settled = tables.alerts.read().join(since, ID).where(F.col("timestamp") < F.col("since"))
     starts = since.join(settled.groupBy(ID).agg(F.count("*").alias("n_settled")), ID, "left").fillna(0)
-    with cached(_turns(tables.signals.read(since=earliest))) as turns:
+    with cached(_turns(recent)) as turns:
         tables.alerts.upsert(_numbered(turns, starts), once=batch.tag)
 
 
@@ -76,7 +83,7 @@ def _turns(signals: DataFrame) -> DataFrame:
     """Within each facility and block, the first signal and each that contradicts the one before it."""
     in_block = Window.partitionBy(ID, "block").orderBy(*SEND_ORDER)
     return (
-        signals.withColumns({"block": floor_time("timestamp", _BLOCK), "is_full": F.col(FREE) <= 0})
+        signals.withColumn("is_full", F.col(FREE) <= 0)
         .withColumn("was_full", F.lag("is_full").over(in_block))
         .where(~F.col("is_full").eqNullSafe(F.col("was_full")))
         .withColumn("turn", F.row_number().over(in_block))
@@ -89,6 +96,7 @@ def _numbered(turns: DataFrame, starts: DataFrame) -> DataFrame:
     A block's first turn is no alert if the facility was in that state already. Odd alerts are the ``full`` ones.
     """
     blocks = turns.groupBy(ID, "block").agg(
+        F.min("timestamp").alias("begins"),
         F.min_by("is_full", "turn").alias("starts_full"),
         F.max_by("is_full", "turn").alias("ends_full"),
         F.count("*").alias("n_turns"),
@@ -98,7 +106,7 @@ def _numbered(turns: DataFrame, starts: DataFrame) -> DataFrame:
     alerts_so_far = F.col("n_settled") + F.sum(F.col("n_turns") - F.col("n_idle")).over(in_order)
     numbering = (
         blocks.join(starts, ID)
-        .where(F.col("block") >= F.col("since"))
+        .where(F.col("begins") >= F.col("since"))
         .withColumn("n_idle", (F.col("starts_full") == full_before).cast("int"))
         .select(ID, "block", "n_idle", (alerts_so_far - F.col("n_turns")).alias("number_before"))
     )

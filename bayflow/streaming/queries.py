@@ -54,7 +54,10 @@ def _play_messages(spark: SparkSession, data_dir: str, start_job: Callable[...,
 
 
 def stream_publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The producer following the landed API responses: each published message, decoded."""
+    """The producer following the landed API responses: each published message, decoded.
+
+    A row is an element of a response's results, identified by ``snapshot_id`` and ``position``.
+    """
     feed = FolderFeed(spark, new_folder(spark, "feed")).create()
     landed = producer.landed_responses(spark, dataset.table_path(data_dir, "api_snapshots"))
     await_all(producer.start_producer(landed, feed, new_folder(spark, "progress"), UNTIL_DRAINED))
@@ -62,7 +65,11 @@ def stream_publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_live_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job: every row of the live table and of the archive, told apart by ``sink``."""
+    """The main job: every row of the live table and of the archive, told apart by ``sink``.
+
+    The archive has every message once, with its ``heure`` and ``jour``. The live table has the last active message of
+    each facility and minute, with percent free and its freshness at the time of sending.
+    """
     live, archive = _new_outputs(spark)
     _play_feed(spark, data_dir, ingest.start_ingest, live, archive, clock=F.col("timestamp"))
     live_rows = live.read().withColumn("sink", F.lit(ingest.LIVE_OUTPUT))
@@ -71,63 +78,99 @@ def stream_live_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_archive_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive-only job: one archived row per message."""
+    """The archive-only job: one archived row per message.
+
+    Malformed, inactive, late and resent messages are all kept, filed under their hour of arrival and with the
+    sensor's text as it came.
+    """
     archive = Archive(spark, new_folder(spark, "archive")).create()
     _play_feed(spark, data_dir, ingest.start_archiver, archive)
     return archive.read()
 
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job through a crash and downtime: both outputs' totals per minute."""
+    """The main job through a crash and downtime: both outputs' totals per minute.
+
+    Both outputs fail after writing their second batch, before Spark has recorded it, and the rest of the feed arrives
+    while they are down. The totals equal those of an undisturbed run.
+    """
     live, archive = _new_outputs(spark)
     recovery.run_drill(_replay(spark, data_dir), live, archive, new_folder(spark, "progress"))
     return recovery.totals_per_minute(archive.read(), live.read())
 
 
 def stream_reprocess_from_time(spark: SparkSession, data_dir: str, start: datetime = REPROCESS_FROM) -> DataFrame:
-    """A new live table built from the feed as of ``start``, with the message behind each row."""
+    """A new live table built from the feed as of ``start``, with the message behind each row.
+
+    Each partition is read from its first message stamped at ``start`` or later, so late messages after that point are
+    included even if they are older.
+    """
     live = live_table(spark, new_folder(spark, "live"))
     _play_feed(spark, data_dir, ingest.start_live, live, clock=F.col("timestamp"), start=start)
     return live.read(hidden=True).select(ID, "date", "partition", "offset", FREE, PERCENT, FRESH)
 
 
 def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job catching up with the whole feed: each batch's rows, duration and remaining backlog."""
+    """The main job catching up with the whole feed: each batch's rows, duration and remaining backlog.
+
+    A row is one batch of the live or the archive output. ``backlog`` counts the offsets still to come,
+    ``worst_partition`` holds most of them, and ``behind`` marks the batches that drew a warning.
+    """
     monitor = LagMonitor(spark, new_folder(spark, "monitor"), dataset.stored_feed(spark, data_dir))
     _play_feed(spark, data_dir, ingest.start_ingest, *_new_outputs(spark), middleware=monitor)
     return monitor.batches(ingest.LIVE_OUTPUT, ingest.ARCHIVE_OUTPUT)
 
 
 def stream_hourly_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly table, kept up to date straight from the stream."""
+    """The hourly table, kept up to date straight from the stream.
+
+    It starts empty and ends as the batch job would leave it. A late message corrects its hour's mean, and can change
+    which name and position the row shows.
+    """
     hourly = hourly_table(spark, new_folder(spark, "hourly"))
     _play_messages(spark, data_dir, aggregates.start_hourly_table, hourly)
     return hourly.read()
 
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One always-current row per facility."""
+    """One always-current row per facility.
+
+    The values are those of the message sent last, whatever its status and whenever it arrived. Percent free is null
+    while the facility is inactive.
+    """
     table = _new_table(spark, aggregates.CURRENT_STATE_LAYOUT)
     _play_messages(spark, data_dir, aggregates.start_current_state, table)
     return table.read()
 
 
 def stream_distinct_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor measurement once."""
+    """Each sensor measurement once.
+
+    A measurement is an id, a sensor instant, a status and the two counts, so a correction at the same instant is a
+    new one. Messages without an id or a sensor time are only counted in the log.
+    """
     table = _new_table(spark, aggregates.MEASUREMENT_LAYOUT)
     _play_messages(spark, data_dir, aggregates.start_distinct_measurements, table)
     return table.read()
 
 
 def stream_sliding_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's percent free over the last hour, every quarter hour."""
+    """Each facility's percent free over the last hour, every quarter hour.
+
+    A row is a facility and a window, with its active messages, those that were fresh, and their mean, lowest and
+    highest percent free. Windows that are still open are included.
+    """
     table = _new_table(spark, aggregates.SLIDING_LAYOUT)
     _play_messages(spark, data_dir, aggregates.start_sliding_availability, table)
     return table.read()
 
 
 def stream_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts of each facility's next hour on the stream, from a model trained on the archive."""
+    """Forecasts of each facility's next hour on the stream, from a model trained on the archive.
+
+    A row is a facility hour with its mean percent free and the forecast for the next. ``next_percent`` is filled in
+    as that hour's readings arrive, and plays no part in the forecast.
+    """
     model_path, table = new_folder(spark, "model"), _new_table(spark, aggregates.FORECAST_LAYOUT)
     NextHourModel.train(dataset.archive_readings(spark, data_dir)).save(model_path)
     _play_messages(spark, data_dir, aggregates.start_forecasts, model_path, table)
@@ -135,35 +178,55 @@ def stream_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_against_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every active reading beside the stored mean for its facility, hour and day."""
+    """Every active reading beside the stored mean for its facility, hour and day.
+
+    A negative ``deviation`` means that the facility is busier than ``usual``. Readings without a stored mean stay,
+    with ``matched`` false.
+    """
     table = _new_table(spark, baseline.COMPARISON_LAYOUT)
     _play_messages(spark, data_dir, baseline.start_comparison, dataset.hourly_means(spark, data_dir), table)
     return table.read()
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly means with and without the messages that came late."""
+    """Hourly means with and without the messages that came late.
+
+    A message is late if its partition has already shown a time over 15 minutes after its own. Late messages are also
+    kept, with their bytes, in a side table; the gap between the two means is what ignoring them would cost.
+    """
     tables = lateness.LatenessTables.create(spark, new_folder(spark, "lateness"))
     _play_messages(spark, data_dir, lateness.start_lateness, tables)
     return tables.means()
 
 
 def stream_full_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts raised when facilities fill up and cleared when they have room again."""
+    """The alerts raised when facilities fill up and cleared when they have room again.
+
+    A row is the message that raised an alert. A facility's alerts alternate between full, at no free space, and
+    cleared, at ten or more, in order of sending rather than of arrival.
+    """
     tables = alerts.AlertTables.create(spark, new_folder(spark, "alerts"))
     _play_messages(spark, data_dir, alerts.start_alerts, tables)
     return tables.alerts.read()
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's stretches of unbroken reporting, and whether it has fallen silent."""
+    """Each facility's stretches of unbroken reporting, and whether it has fallen silent.
+
+    A session survives pauses of up to 15 minutes. Its ``state`` is resumed if a later one exists, silent if the feed
+    has moved on without it, and open otherwise.
+    """
     tables = sessions.SessionTables.create(spark, new_folder(spark, "sessions"))
     _play_messages(spark, data_dir, sessions.start_sessions, tables)
     return tables.sessions.read()
 
 
 def stream_rapid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes at which a facility had lost a tenth of its capacity within half an hour."""
+    """The minutes at which a facility had lost a tenth of its capacity within half an hour.
+
+    ``earlier_free`` and ``earlier_date`` give the highest count of that half hour, from which the loss is measured.
+    Late messages can add and withdraw warnings.
+    """
     table = _new_table(spark, rapid_fill.WARNING_LAYOUT)
     _play_messages(spark, data_dir, rapid_fill.start_warnings, table)
     return rapid_fill.read_warnings(table)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bayflow.functions.clock import MINUTE, elapsed, period_number, period_start
+from bayflow.functions.clock import MINUTE, period_number, period_start
 from bayflow.functions.measures import at_least_zero
 from bayflow.operators.codec import decode_records
 from bayflow.operators.readings import with_capacity
@@ -61,10 +61,11 @@ def _minute_blocks(readings: DataFrame) -> DataFrame:
     A ``window`` is a block and the look-back before it; the free counts begin at its start, the capacities halfway.
     """
     window = F.window("timestamp", f"{2 * LOOK_BACK_MINUTES} minutes", f"{LOOK_BACK_MINUTES} minutes")
+    seconds_in = F.unix_seconds("timestamp") - F.unix_seconds("window.start")
     indexed = readings.withColumn("window", window).select(
         ID,
         "window",
-        elapsed("window.start", "timestamp", MINUTE).alias("index"),
+        F.floor(seconds_in / MINUTE.seconds).alias("index"),
         at_least_zero(FREE).alias("free"),
         F.col(CAPACITY).alias("capacity"),
     )

@@ -9,13 +9,17 @@ from tests.builders import write_dataset
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose time zone is far from UTC and has clock changes, which no result may depend on."""
+    """A session whose time zone is far from UTC and has clock changes, which no result may depend on.
+
+    Generated code that doesn't compile is an error here, rather than a silent fall back to the slow interpreter.
+    """
     session = build_session(
         "bayflow-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.fallback": "false",
             "spark.sql.session.timeZone": "Australia/Adelaide",
         },
     )

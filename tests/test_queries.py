@@ -5,6 +5,7 @@ import re
 import pytest
 
 from bayflow.catalog import has_sql_spec, named_queries, sql_spec
+from bayflow.session import configured
 from tests.compare import assert_same_rows, plan_of, run_sql
 
 QUERIES = named_queries()
@@ -24,6 +25,12 @@ def test_query_returns_what_its_sql_states(spark, data_dirs, name, data):
     assert not UNSCALABLE_STEPS.search(plan_of(result))
 
 
+@pytest.mark.parametrize("name", ["poll_health", "snapshot_changes", "day_profile_report"])
+def test_a_sequence_that_is_cut_into_ranges_gives_the_same_result(spark, data_dirs, name):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(QUERIES[name](spark, data_dirs["awkward"]), run_sql(data_dirs["awkward"], sql_spec(name)))
+
+
 @pytest.mark.parametrize("name", INEXACT)
 def test_query_without_sql_gives_no_rows_for_empty_tables(spark, data_dirs, name):
     assert QUERIES[name](spark, data_dirs["empty"]).collect() == []

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from bayflow.catalog import sql_spec
 from bayflow.schemas import FREE, HOURLY, ID, MEAN, MESSAGE, NAME, SENSOR_TEXT
+from bayflow.session import configured
 from bayflow.sources.feed import FolderFeed
 from bayflow.sources.serving import hourly_table
 from bayflow.sources.tables import StoredTable
@@ -17,6 +18,10 @@ from tests.builders import at, frame, hourly_row, message, wall
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
+def assert_as_specified(spark, data_dir: str, name: str) -> None:
+    assert_same_rows(getattr(queries, name)(spark, data_dir), run_sql(data_dir, sql_spec(name)))
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Send messages as the next batch of a job, which is then stopped."""
@@ -67,7 +72,19 @@ def test_a_crash_after_each_write_of_the_last_batch_changes_nothing(spark, data_
 
     monkeypatch.setattr(StoredTable, "upsert", upsert_and_crash)
     monkeypatch.setattr(queries, "Replay", RestartingReplay)
-    assert_same_rows(getattr(queries, name)(spark, data_dirs["awkward"]), run_sql(data_dirs["awkward"], sql_spec(name)))
+    assert_as_specified(spark, data_dirs["awkward"], name)
+
+
+@pytest.mark.parametrize("name", ["stream_hourly_table", "stream_late_arrivals", "stream_publish_snapshots"])
+def test_losing_every_cached_block_changes_nothing(spark, data_dirs, monkeypatch, name):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    assert_as_specified(spark, data_dirs["awkward"], name)
+
+
+def test_alerts_are_the_same_when_a_flood_cuts_the_signals_into_ranges(spark, data_dirs, monkeypatch):
+    monkeypatch.setattr(alerts, "MAX_BLOCK_SIGNALS", 1)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_as_specified(spark, data_dirs["awkward"], "stream_full_alerts")
 
 
 def test_a_late_message_corrects_a_losing_group_without_giving_it_the_key(spark, tmp_path, deliver):
