@@ -93,10 +93,16 @@ class Table(Protocol):
 
 
 def _with_keys(rows: DataFrame, layout: Layout) -> tuple[DataFrame, Callable[[], WriteCounts]]:
-    """The conformed rows that have a key, and a function that returns the counts once they are written."""
+    """The conformed rows that have a key, and a function that returns the counts once they are written.
+
+    Rows that lose their key by precedence are dropped before the shuffle, so a busy key is written once.
+    """
     has_key = layout.has_key()
     counted, totals = tallied(layout.conform(rows), written=F.count_if(has_key), set_aside=F.count_if(~has_key))
-    return counted.where(has_key), lambda: WriteCounts(**totals())
+    keyed = counted.where(has_key)
+    if layout.precedence:
+        keyed = latest_per_key(keyed, layout.key, layout.precedence)
+    return keyed, lambda: WriteCounts(**totals())
 
 
 class StoredTable:
@@ -161,8 +167,9 @@ class StoredTable:
     def upsert(self, rows: DataFrame, once: str = "") -> WriteCounts:
         """Add ``rows`` in one atomic step; each replaces the whole stored row of its key.
 
-        A write that repeats the tag ``once`` of an earlier one stores nothing, which makes a replayed batch count
-        once. Its rows are still computed, because a stateful stream saves its state only then.
+        Only a table with a precedence may be given several rows for one key. A write that repeats the tag ``once``
+        of an earlier one stores nothing, which makes a replayed batch count once. Its rows are still computed,
+        because a stateful stream saves its state only then.
         """
         keyed, counts = _with_keys(rows, self.layout)
         if once and self.commits.has_tag(once):
@@ -250,8 +257,6 @@ class ConnectorTable:
     def upsert(self, rows: DataFrame, once: str = "") -> WriteCounts:
         """Write one row per key. ``once`` isn't needed: writing a batch again leaves the same rows."""
         keyed, counts = _with_keys(rows, self.layout)
-        if self.layout.precedence:
-            keyed = latest_per_key(keyed, self.layout.key, self.layout.precedence)
         keyed.select(*self.layout.columns).write.format(self.format).options(**self.options).mode("append").save()
         return counts()
 
