@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,13 +40,17 @@ def _start(text: str) -> Start:
     return text if text in (EARLIEST, LATEST) else datetime.fromisoformat(text)
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _stored(layout: Layout) -> Callable[[SparkSession, str], StoredTable]:
     return lambda spark, path: StoredTable.create(spark, path, layout)
 
 
 # The stream jobs that keep tables of their own: how to start each, and how to open its output.
 _TRACKERS = {
-    "hourly": (aggregates.start_hourly_table, hourly_table),
+    "hourly": (aggregates.start_hourly_table, _stored(HOURLY_LAYOUT)),
     "current-state": (aggregates.start_current_state, _stored(aggregates.CURRENT_STATE_LAYOUT)),
     "sliding": (aggregates.start_sliding_availability, _stored(aggregates.SLIDING_LAYOUT)),
     "measurements": (aggregates.start_distinct_measurements, _stored(aggregates.MEASUREMENT_LAYOUT)),
@@ -73,6 +77,7 @@ _OPTIONS = {
     "start": {"type": _start, "help": "where to begin without saved progress: earliest, latest or an ISO time"},
     "every": {"type": int, "metavar": "SECONDS", "help": "time between batches"},
     "drain": {"action": "store_true", "help": "stop once the input is used up"},
+    "horizon": {"type": _hours, "metavar": "HOURS", "help": "forget windows this old, and ignore their messages"},
     "clock": {"choices": ["processing", "sending"], "help": "the time at which freshness is judged"},
     "preview": {"action": "store_true", "help": "show a few rows of what is written"},
     "name": {"help": "exact name of the facility"},
@@ -176,11 +181,15 @@ def reprocess(spark, feed, live, progress, start, every=0, drain=False, clock="s
     await_all(start_live(_feed(spark, feed), _table(spark, live, LIVE_LAYOUT), progress, **settings))
 
 
-def track(spark, job, feed, out, progress, start=EARLIEST, every=0, drain=False):
+def track(spark, job, feed, out, progress, start=EARLIEST, every=0, drain=False, horizon=None):
     """Keep a derived table current from the feed."""
     start_job, open_output = _TRACKERS[job]
-    messages = _feed(spark, feed).stream(start, progress)
-    await_all(start_job(messages, open_output(spark, out), progress, _trigger(every, drain)))
+    settings = {"trigger": _trigger(every, drain)}
+    if horizon is not None:
+        if "horizon" not in inspect.signature(start_job).parameters:
+            raise SystemExit(f"The job {job!r} has no windows to forget.")
+        settings["horizon"] = horizon
+    await_all(start_job(_feed(spark, feed).stream(start, progress), open_output(spark, out), progress, **settings))
 
 
 def compare(spark, feed, hourly, out, progress, start=EARLIEST, every=0, drain=False):
@@ -195,11 +204,11 @@ def train(spark, archive, model):
     NextHourModel.train(Archive(spark, archive).read()).save(model)
 
 
-def forecast(spark, feed, model, out, progress, start=EARLIEST, every=0, drain=False):
+def forecast(spark, feed, model, out, progress, start=EARLIEST, every=0, drain=False, horizon=None):
     """Forecast each facility's next hour from the feed."""
     messages = _feed(spark, feed).stream(start, progress)
     table = StoredTable.create(spark, out, aggregates.FORECAST_LAYOUT)
-    await_all(aggregates.start_forecasts(messages, model, table, progress, _trigger(every, drain)))
+    await_all(aggregates.start_forecasts(messages, model, table, progress, _trigger(every, drain), horizon))
 
 
 def average(spark, archive, hourly, preview=False):

@@ -35,10 +35,10 @@ def average_groups(readings: DataFrame, period: Sequence[str] = SLOT) -> DataFra
 
 
 def as_claims(groups: DataFrame) -> DataFrame:
-    """Groups with their id as the table's number, null if it is unusable, and the original as ``id_text``."""
+    """Rows with their id as the table's number, null if it is unusable, and the original as ``id_text``."""
     return groups.withColumns({"id_text": F.col(ID), ID: facility_number()})
 
 
-def winning_claims(claims: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
+def winning_claims(claims: DataFrame) -> DataFrame:
     """The one claim that takes each key. Claims without a usable id are left out."""
-    return latest_per_key(claims.where(F.col(ID).isNotNull()), KEY, [*PRECEDENCE, *tie_break])
+    return latest_per_key(claims.where(F.col(ID).isNotNull()), KEY, PRECEDENCE)

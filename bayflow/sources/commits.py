@@ -11,19 +11,31 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from bayflow.sources.files import Files
 
+# A commit's folder is named commit=NUMBER.KIND.TAG.RANDOM, so Spark reads the name as this column.
 COMMIT_COLUMN = "commit"
-NUMBER_WIDTH = 10
 
+_NUMBER_WIDTH = 10
 _MARKER = "_COMMITTED"
 _MARKER_PATH = re.compile(
     rf"(?P<path>.*/{COMMIT_COLUMN}=(?P<number>\d+)\.(?P<kind>full|change)\.(?P<tag>[^./]*)\.\w+)/{_MARKER}"
 )
 
 
+def commit_number() -> Column:
+    """The number of the commit that a row was read from, as text that sorts like the number."""
+    return F.substring(COMMIT_COLUMN, 1, _NUMBER_WIDTH)
+
+
+def from_full_commit() -> Column:
+    """Whether a row was read from a full commit."""
+    return F.split_part(COMMIT_COLUMN, F.lit("."), F.lit(2)) == "full"
+
+
 @dataclass(frozen=True)
 class Commit:
     """A finished write. A full one stands for all commits up to its number; a change adds to them."""
@@ -85,6 +97,6 @@ class CommitFolder:
 
     @contextmanager
     def _committing(self, number: int, kind: str, tag: str) -> Iterator[str]:
-        path = f"{self.path}/{COMMIT_COLUMN}={number:0{NUMBER_WIDTH}d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}"
+        path = f"{self.path}/{COMMIT_COLUMN}={number:0{_NUMBER_WIDTH}d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}"
         yield path
         self._files.write_text(f"{path}/{_MARKER}", "")

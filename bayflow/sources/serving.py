@@ -14,11 +14,11 @@ LIVE_LAYOUT = Layout(
     folder="date",
 )
 
-# One row per hour of day, day of month and facility number. The hidden columns tell which group won the key.
+# One row per hour of day, day of month and facility number. last_date is that of the mean's newest reading.
 HOURLY_LAYOUT = Layout(
     columns=column_types(HOURLY),
     key=(*SLOT, ID),
-    hidden={"last_date": "timestamp", "id_text": "string"},
+    hidden={"last_date": "timestamp"},
     folder="jour",
     max_commits=SHORT_LOG,
 )

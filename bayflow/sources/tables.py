@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bayflow.functions.clock import utc_day
 from bayflow.operators.relational import latest_per_key, tallied
-from bayflow.sources.commits import COMMIT_COLUMN, NUMBER_WIDTH, Commit, CommitFolder
+from bayflow.sources.commits import COMMIT_COLUMN, Commit, CommitFolder, commit_number, from_full_commit
 from bayflow.sources.files import Files
 
 # Upserting a row in which this column is true removes its key from a stored table.
@@ -143,26 +143,26 @@ class StoredTable:
             raise FileNotFoundError(f"There is no table at {path}")
         return cls(spark, path, Layout.from_json(Files(spark).read_text(f"{path}/{_LAYOUT_FILE}")))
 
-    def read(self, since: Column | None = None, hidden: bool = False) -> DataFrame:
-        """The current rows, as a snapshot that later writes don't change; with their ``hidden`` columns if asked.
+    def read(self, where: Column | None = None, since: Column | None = None, hidden: bool = False) -> DataFrame:
+        """The current rows, as a snapshot that later writes don't change.
 
-        In a table with day folders, ``since`` keeps the rows from that instant on, and earlier folders stay closed.
+        Args:
+            where: Keeps the rows that meet a condition. Unlike a filter on the result, it also spares the shuffle
+                for the compacted rows that fail it, whatever columns it names.
+            since: In a table with day folders, keeps the rows from this instant on; earlier folders stay closed.
+            hidden: Adds the hidden columns.
         """
         commits = self.commits.current()
         log = self._scan(commits)
         if since is not None:
             log = log.where((F.col(DAY_FOLDER) >= utc_day(since)) & (F.col(self.layout.folder) >= since))
-        return self._resolve(log, commits).select(*(self.layout.stored_columns if hidden else self.layout.columns))
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows, with hidden columns, of the keys that occur in ``keys``. Only those keys' folders are opened."""
-        commits = self.commits.current()
-        log = self._scan(commits)
-        for folder in self._folders:
-            touched = self._with_day(keys).select(folder).distinct().collect()
-            log = log.where(F.col(folder).isin([row[folder] for row in touched]))
-        wanted = log.join(keys.select(*self.layout.key), list(self.layout.key), "left_semi")
-        return self._resolve(wanted, commits).select(*self.layout.stored_columns)
+        if where is not None and not self.layout.precedence:
+            # A compacted row can't hide a later one, so it may be dropped early.
+            log = log.where(where | ~from_full_commit())
+        rows = self._resolve(log, commits)
+        if where is not None:
+            rows = rows.where(where)
+        return rows.select(*(self.layout.stored_columns if hidden else self.layout.columns))
 
     def upsert(self, rows: DataFrame, once: str = "") -> WriteCounts:
         """Add ``rows`` in one atomic step; each replaces the whole stored row of its key.
@@ -231,10 +231,8 @@ class StoredTable:
         return log.where(~is_changed).unionByName(self._winners(log.where(is_changed)))
 
     def _winners(self, log: DataFrame) -> DataFrame:
-        number = F.substring(COMMIT_COLUMN, 1, NUMBER_WIDTH)
-        winners = latest_per_key(
-            log.withColumn(COMMIT_COLUMN, number), self.layout.key, [*self.layout.precedence, COMMIT_COLUMN]
-        )
+        numbered = log.withColumn(COMMIT_COLUMN, commit_number())
+        winners = latest_per_key(numbered, self.layout.key, [*self.layout.precedence, COMMIT_COLUMN])
         return winners.where(~F.col(REMOVED).eqNullSafe(True))
 
 

@@ -14,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bayflow.functions.measures import is_active, is_fresh, percent_free, sensor_time
 from bayflow.operators.codec import decode_messages
-from bayflow.operators.hourly import as_claims, average_groups, winning_claims
+from bayflow.operators.hourly import KEY, PRECEDENCE, as_claims
 from bayflow.operators.readings import identified
-from bayflow.operators.relational import tallied
+from bayflow.operators.relational import latest_per_key, tallied
 from bayflow.plans.models.next_hour import NextHourModel, hour_pairs
-from bayflow.schemas import AVAILABILITY, FREE, ID, NAME, PERCENT, SEND_ORDER, STATUS
+from bayflow.schemas import AVAILABILITY, FREE, ID, MEAN, NAME, PERCENT, SEND_ORDER, STATUS
 from bayflow.sources.tables import SHORT_LOG, Layout, StoredTable, Table
 from bayflow.streaming.runner import ON_ARRIVAL, Batch, BatchWriter, Trigger, start_output, with_horizon
 
@@ -79,23 +79,29 @@ def _upsert_into(table: Table) -> BatchWriter:
 
 
 def start_hourly_table(
-    messages: DataFrame, hourly: StoredTable, progress: str, trigger: Trigger = ON_ARRIVAL
+    messages: DataFrame, hourly: Table, progress: str, trigger: Trigger = ON_ARRIVAL
 ) -> StreamingQuery:
     """Keep the hourly table as a batch run over the messages so far would leave it.
 
-    Each changed group competes with the stored holder of its key. Months share their keys, so the state stops growing
-    at 744 rows per facility, name and position.
+    The state has each group's mean and rank, and each key's highest rank. A changed group is written if it holds
+    that rank, so the table is never read. Months share their keys, so the state stops growing after the first month.
     """
+    claims = as_claims(decode_messages(messages)).withColumn("last_date", F.col("date"))
+    group = [*KEY, NAME, "latitude", "longitude", "id_text"]
+    ranks = (
+        claims.withColumn("rank", F.struct(*PRECEDENCE))
+        .groupingSets([group, list(KEY)], *group)
+        .agg(F.avg(AVAILABILITY).alias(MEAN), F.max("rank").alias("rank"), (F.grouping_id() == 0).alias("is_group"))
+    )
 
-    def write(groups: DataFrame, batch: Batch) -> None:
-        changed = as_claims(groups).select(*hourly.layout.stored_columns)
-        holders = hourly.lookup(changed).withColumn("is_new", F.lit(False))
-        challengers, totals = tallied(changed.withColumn("is_new", F.lit(True)), n=F.count_if(F.col(ID).isNull()))
-        winners = winning_claims(challengers.unionByName(holders), tie_break=["is_new"])
-        n_written = hourly.upsert(winners.where("is_new"), once=batch.tag).written
-        log.info("Hourly table: wrote %d means and set aside %d groups with unusable ids", n_written, totals()["n"])
+    def write(changed: DataFrame, batch: Batch) -> None:
+        counted, totals = tallied(changed, set_aside=F.count_if(F.col("is_group") & F.col(ID).isNull()))
+        leaders = latest_per_key(identified(counted), KEY, ["rank", "is_group"])
+        winners = leaders.where("is_group").withColumn("last_date", F.col("rank.last_date"))
+        n_written = hourly.upsert(winners, once=batch.tag).written
+        log.info("Hourly table: wrote %d means and set aside %d groups for their id", n_written, totals()["set_aside"])
 
-    return start_output(average_groups(decode_messages(messages)), write, "hourly", progress, trigger, "update")
+    return start_output(ranks, write, "hourly", progress, trigger, "update")
 
 
 def start_current_state(

@@ -16,13 +16,12 @@ from bayflow.functions.measures import MIN_ROOM
 from bayflow.operators.codec import decode_records
 from bayflow.operators.ordered import in_ranges
 from bayflow.operators.readings import with_free_count
+from bayflow.operators.relational import broadcast_if_small
 from bayflow.schemas import FREE, ID, SEND_ORDER
 from bayflow.sources.tables import SHORT_LOG, Layout, StoredTable
 from bayflow.streaming.runner import ON_ARRIVAL, Batch, Trigger, start_output
-from bayflow.workspace import cached
+from bayflow.workspace import cached, checkpointed
 
-# Signals are put in order block by block, so that those of a busy facility are spread over many tasks.
-# Blocks are quarter hours, unless a facility floods one with more signals than this.
 MAX_BLOCK_SIGNALS = 100_000
 
 _SIGNALS = Layout(
@@ -56,27 +55,54 @@ def start_alerts(
 
     def write(signals: DataFrame, batch: Batch) -> None:
         with cached(signals):
-            if tables.signals.append(signals, once=batch.tag):
-                _revise(tables, signals, batch)
+            tables.signals.append(signals, once=batch.tag)
+            starts = checkpointed(_revision_starts(signals, tables.alerts.read()))
+        _revise(tables, starts, batch)
 
     counted = with_free_count(decode_records(messages))
     signals = counted.where((F.col(FREE) <= 0) | (F.col(FREE) >= min_room)).select(*_SIGNALS.columns)
     return start_output(signals, write, "alerts", progress, trigger)
 
 
-def _revise(tables: AlertTables, new_signals: DataFrame, batch: Batch) -> None:
-    """Redo the alerts that the new signals can affect. Only the day folders from the earliest of them on are read."""
-    since = new_signals.groupBy(ID).agg(floor_time(F.min("timestamp"), QUARTER_HOUR).alias("since"))
-    earliest = F.timestamp_micros(F.lit(since.agg(F.unix_micros(F.min("since"))).first()[0]))
-    recent = tables.signals.read(since=earliest).withColumn("block", floor_time("timestamp", QUARTER_HOUR))
-    if recent.groupBy(ID, "block").count().agg(F.max("count")).first()[0] > MAX_BLOCK_SIGNALS:
-        # Even ranges don't begin where a facility's revision does, so all begin at the earliest.
-        recent, since = in_ranges(recent, [ID, *SEND_ORDER]), since.withColumn("since", earliest)
+def _revision_starts(new_signals: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The facilities to revise, each with the time ``since`` which, and its ``n_settled`` alerts before that.
 
-    settled = tables.alerts.read().join(since, ID).where(F.col("timestamp") < F.col("since"))
-    starts = since.join(settled.groupBy(ID).agg(F.count("*").alias("n_settled")), ID, "left").fillna(0)
-    with cached(_turns(recent)) as turns:
-        tables.alerts.upsert(_numbered(turns, starts), once=batch.tag)
+    Most need no revision: they had room all that time, and the new signals only confirm it.
+    """
+    news = new_signals.groupBy(ID).agg(F.min("timestamp").alias("since"), (F.min(FREE) <= 0).alias("says_full"))
+    is_settled = F.col("timestamp") < F.col("since")
+    history = (
+        alerts.join(news, ID)
+        .groupBy(ID)
+        .agg(F.count_if(is_settled).alias("n_settled"), F.count_if(~is_settled).alias("n_open"))
+    )
+    was_full = (F.col("n_settled") % 2 == 1) | (F.col("n_open") > 0)
+    return (
+        news.join(history, ID, "left")
+        .fillna(0)
+        .where(F.col("says_full") | was_full)
+        .select(ID, "since", "n_settled")
+    )
+
+
+def _revise(tables: AlertTables, starts: DataFrame, batch: Batch) -> None:
+    """Redo the facilities' alerts from their starts on. Only the day folders from the earliest of those are read."""
+    earliest = starts.agg(F.unix_micros(F.min("since"))).first()[0]
+    if earliest is None:
+        return
+    recent = tables.signals.read(since=F.timestamp_micros(F.lit(earliest)))
+    with cached(recent.join(broadcast_if_small(starts), ID).where(F.col("timestamp") >= F.col("since"))) as signals:
+        tables.alerts.upsert(_numbered(_turns(_in_blocks(signals))), once=batch.tag)
+
+
+def _in_blocks(signals: DataFrame) -> DataFrame:
+    """Add a ``block``, so that a busy facility's signals are put in order by many tasks.
+
+    Blocks are quarter hours or, if a facility floods one of those, even ranges.
+    """
+    by_time = signals.withColumn("block", floor_time("timestamp", QUARTER_HOUR))
+    flooded = by_time.groupBy(ID, "block").count().where(F.col("count") > MAX_BLOCK_SIGNALS)
+    return by_time if flooded.isEmpty() else in_ranges(signals, [ID, *SEND_ORDER])
 
 
 def _turns(signals: DataFrame) -> DataFrame:
@@ -90,13 +116,13 @@ def _turns(signals: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(turns: DataFrame, starts: DataFrame) -> DataFrame:
-    """The turns from ``since`` on that are alerts, numbered on from ``n_settled`` by way of one row per block.
+def _numbered(turns: DataFrame) -> DataFrame:
+    """The turns that are alerts, numbered on from ``n_settled`` by way of one row per block.
 
     A block's first turn is no alert if the facility was in that state already. Odd alerts are the ``full`` ones.
     """
     blocks = turns.groupBy(ID, "block").agg(
-        F.min("timestamp").alias("begins"),
+        F.min("n_settled").alias("n_settled"),
         F.min_by("is_full", "turn").alias("starts_full"),
         F.max_by("is_full", "turn").alias("ends_full"),
         F.count("*").alias("n_turns"),
@@ -105,9 +131,7 @@ def _numbered(turns: DataFrame, starts: DataFrame) -> DataFrame:
     full_before = F.coalesce(F.lag("ends_full").over(in_order), F.col("n_settled") % 2 == 1)
     alerts_so_far = F.col("n_settled") + F.sum(F.col("n_turns") - F.col("n_idle")).over(in_order)
     numbering = (
-        blocks.join(starts, ID)
-        .where(F.col("begins") >= F.col("since"))
-        .withColumn("n_idle", (F.col("starts_full") == full_before).cast("int"))
+        blocks.withColumn("n_idle", (F.col("starts_full") == full_before).cast("int"))
         .select(ID, "block", "n_idle", (alerts_so_far - F.col("n_turns")).alias("number_before"))
     )
     return (

@@ -22,12 +22,9 @@ from bayflow.streaming.runner import ON_ARRIVAL, Batch, Trigger, start_output
 from bayflow.workspace import cached
 
 _BEFORE_ALL_OFFSETS = -(2**63)
-_HOUR_KEY = (ID, "hour_start")
 _SUMS = ("n_on_time", "n_late", "values_on_time", "total_on_time", "values_all", "total_all")
 
-_HOURS = Layout(
-    {ID: "string", "hour_start": "timestamp", **dict.fromkeys(_SUMS, "bigint")}, key=_HOUR_KEY, folder="hour_start"
-)
+_HOURS = Layout({ID: "string", "hour_start": "timestamp", **dict.fromkeys(_SUMS, "bigint")}, folder="hour_start")
 _LATE = Layout(column_types(MESSAGE), sort=("partition", "offset"))
 _CLOCKS = Layout(
     {"partition": "int", "timestamp": "timestamp"}, key=("partition",), precedence=("timestamp",), max_commits=SHORT_LOG
@@ -36,7 +33,7 @@ _CLOCKS = Layout(
 
 @dataclass(frozen=True)
 class LatenessTables:
-    """The job's running sums per facility hour, its late messages, and each partition's clock."""
+    """Each batch's sums per facility hour, the late messages, and each partition's clock."""
 
     hours: StoredTable
     late: StoredTable
@@ -49,10 +46,12 @@ class LatenessTables:
 
     def means(self) -> DataFrame:
         """Per facility and hour, the timely and the late messages, and the mean without and with the late ones."""
-        means = [
-            F.try_divide(f"total_{scope}", f"values_{scope}").alias(f"mean_{scope}") for scope in ("on_time", "all")
-        ]
-        return self.hours.read().select(*_HOUR_KEY, "n_on_time", "n_late", *means)
+        return self.hours.read().groupBy(ID, "hour_start").agg(
+            F.sum("n_on_time").alias("n_on_time"),
+            F.sum("n_late").alias("n_late"),
+            F.try_divide(F.sum("total_on_time"), F.sum("values_on_time")).alias("mean_on_time"),
+            F.try_divide(F.sum("total_all"), F.sum("values_all")).alias("mean_all"),
+        )
 
 
 def start_lateness(
@@ -68,12 +67,7 @@ def start_lateness(
         with cached(decoded), cached(_judged(decoded.drop("value"), tables.clocks.read(), grace)) as judged:
             late = decoded.join(judged.where("is_late"), ["partition", "offset"], "left_semi")
             tables.late.append(late, once=batch.tag)
-
-            sums = _hourly_sums(judged)
-            both = sums.unionByName(tables.hours.lookup(sums))
-            tables.hours.upsert(
-                both.groupBy(*_HOUR_KEY).agg(*[F.sum(name).alias(name) for name in _SUMS]), once=batch.tag
-            )
+            tables.hours.append(_hourly_sums(judged), once=batch.tag)
 
             # The clocks move last, so a batch that failed before this point is judged by the same ones again.
             clocks = judged.groupBy("partition").agg(F.max("timestamp").alias("timestamp"))

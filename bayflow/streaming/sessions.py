@@ -55,7 +55,7 @@ def start_sessions(
             tables.clock.replace(sightings.sparkSession.range(1, numPartitions=1).select(clock.alias("last_seen")))
 
             may_change = (F.col("state") != "resumed") | (F.col("last_seen") >= shifted(earliest, -MAX_AGE))
-            stored = tables.sessions.read().where(may_change)
+            stored = tables.sessions.read(where=may_change)
             tables.sessions.upsert(_changes(stored, _merged(stored, identified(spans), clock)), once=batch.tag)
 
     return start_output(decode_records(messages).select(ID, "timestamp"), write, "sessions", progress, trigger)

@@ -58,12 +58,15 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == named_queries().keys() and "None" not in listed.values()
+    main(["queries", "--query", "full_episodes"])
+    assert "cleared_at" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(
     "line, folders, table, shown",
     [
         ("track --job alerts --out {out}", "feed", "alerts", "cleared"),
+        ("track --job rapid-fill --horizon 2 --out {out}", "feed", "", "007"),
         ("compare --out {out}", "feed hourly", "", "25.0"),
         ("reprocess --start 2025-03-27T10:10 --live {out}", "feed", "", "7.5"),
     ],
@@ -78,11 +81,21 @@ def test_a_trained_model_forecasts_the_republished_archive(site, tmp_path, capsy
     command(site, f"train --model {tmp_path}/model", "archive")
     command(site, f"republish --feed {tmp_path}/feed", "archive")
     folders = {option: str(tmp_path / option) for option in ("feed", "model", "out", "progress")}
-    command(folders, "forecast --drain", "feed model out progress")
+    command(folders, "forecast --drain --horizon 2", "feed model out progress")
     command(site, f"read-table --table {tmp_path}/out")
     assert "|10.0" in capsys.readouterr().out
 
 
+def test_the_chain_and_the_archiver_repeat_what_the_deployment_did(spark, site, tmp_path, capsys):
+    command(site, f"chain --out {tmp_path}/chain", "responses")
+    assert "North - Places disponibles en moyenne à 10h:20" in capsys.readouterr().out
+    folders = {option: str(tmp_path / option) for option in ("archive", "progress")}
+    command(
+        folders, f"archive-only --feed {site['feed']}?maxFilesPerTrigger=1 --start earliest --drain", "archive progress"
+    )
+    assert spark.read.parquet(folders["archive"]).count() == 3
+
+
 def test_maintenance_leaves_a_healthy_deployment_as_it_is(spark, site, tmp_path, capsys):
     command(site, f"produce --progress {tmp_path}/progress --drain", "responses feed")
     command(site, f"refresh --messages {site['feed']}", "archive hourly")

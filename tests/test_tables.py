@@ -102,6 +102,13 @@ def test_a_write_during_a_compaction_stays_on_top(table, pairs):
     assert rows_of(table.read()) == [(1, "meanwhile"), (2, "before")]
 
 
+def test_a_condition_sees_only_the_current_version_of_each_row(table, pairs):
+    table.replace(pairs(("1", "yes"), ("2", "yes"), ("3", "no"), ("4", "no")))
+    table.upsert(pairs(("2", "no"), ("3", "yes"), ("5", "yes")))
+    table.upsert(pairs(("5", None)))
+    assert rows_of(table.read(where=F.col("value") == "yes")) == [(1, "yes"), (3, "yes")]
+
+
 def test_a_short_log_compacts_itself(spark, tmp_path, pairs):
     table = StoredTable.create(spark, str(tmp_path), replace(PAIRS, max_commits=2))
     for number in range(5):
@@ -130,12 +137,11 @@ def test_the_message_sent_last_wins_the_live_key_in_any_order_of_writing(spark,
     assert rows_of(table.read().select(FREE)) == [(2,)]
 
 
-def test_lookups_and_reports_open_only_their_folders(spark, tmp_path):
+def test_a_report_opens_only_the_folder_of_its_day(spark, tmp_path):
     table = hourly_table(spark, str(tmp_path))
     table.upsert(frame(spark, [hourly_row(1, 5.0), hourly_row(2, 6.0), hourly_row(1, 7.0, day=28)], HOURLY))
     # Deliberately corrupted for the test, so that reading the other day would fail.
     next(tmp_path.glob("*/jour=28/*.parquet")).write_bytes(b"not parquet")
-    assert rows_of(table.lookup(frame(spark, [hourly_row(1, None)], HOURLY)).select(ID)) == [(1,)]
     assert rows_of(map_points(table.read(), day=27, hour=10).select(ID)) == [(1,), (2,)]
 
 
