@@ -10,8 +10,11 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructF
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-_KEY_OR_STRING_VALUE = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")'
+_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_KEY = rf'"{_STRING_CONTENT}"\s*+:'
+_KEY_OR_STRING_VALUE = rf'({_KEY})|("){_STRING_CONTENT}(")'
+# From the end of the last match: punctuation, literals and keys, then a string value or a run of digits.
+_UP_TO_NEXT_VALUE = rf'\G((?:[^"1-9]++|{_KEY})*+)(?:(?<open>"){_STRING_CONTENT}(")|[1-9][0-9]*+)'
 
 
 def parse(text: Column | str, schema: DataType | str, **options: str) -> Column:
@@ -58,6 +61,15 @@ def blank_strings(text: Column) -> Column:
     return F.regexp_replace(text, _KEY_OR_STRING_VALUE, "$1$2$3")
 
 
+def shape(text: Column) -> Column:
+    """``text`` with a 1 for the content of each string value and for each run of significant digits.
+
+    The result is well-formed exactly if the text is, and has the same keys and types. Millions of messages share a
+    few shapes, so questions about their structure need only be put to those. Invalid UTF-8 gives null.
+    """
+    return F.when(F.is_valid_utf8(text), F.regexp_replace(text, _UP_TO_NEXT_VALUE, "$1${open}1$3"))
+
+
 def type_of_blanked(value: Column) -> Column:
     """The JSON type of a value that was read as text from the output of ``blank_strings``."""
     return (

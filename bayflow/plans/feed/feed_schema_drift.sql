@@ -1,8 +1,12 @@
-WITH documents AS MATERIALIZED (SELECT "timestamp", {{json_object(payload)}} AS document FROM {{messages}}),
-top_level AS (SELECT "timestamp", unnest(map_entries({{json_members(document)}}), max_depth := 2) FROM documents),
-locations AS MATERIALIZED (SELECT "timestamp", value AS location FROM top_level WHERE key = 'location'),
-nested AS (SELECT "timestamp", unnest(map_entries({{json_members(location)}}), max_depth := 2) FROM locations),
-members AS (SELECT * FROM top_level UNION ALL SELECT "timestamp", 'location.' || key, value FROM nested)
+WITH documents AS MATERIALIZED (
+    SELECT ("partition", "offset") AS message, "timestamp", {{json_object(payload)}} AS document FROM {{messages}}
+),
+top_level AS (
+    SELECT message, "timestamp", unnest(map_entries({{json_members(document)}}), max_depth := 2) FROM documents
+),
+locations AS MATERIALIZED (SELECT message, "timestamp", value AS location FROM top_level WHERE key = 'location'),
+nested AS (SELECT message, "timestamp", unnest(map_entries({{json_members(location)}}), max_depth := 2) FROM locations),
+members AS (SELECT * FROM top_level UNION ALL SELECT message, "timestamp", 'location.' || key, value FROM nested)
 SELECT
     key AS field,
     CASE coalesce(json_type(value), 'NULL')
@@ -10,7 +14,7 @@ SELECT
         WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'
         ELSE if(regexp_full_match(value::VARCHAR, '-?\d+'), 'integer', 'decimal')
     END AS json_type,
-    count(*) AS n_messages,
+    count(DISTINCT message) AS n_messages,
     min("timestamp") AS first_seen,
     max("timestamp") AS last_seen,
     key IN (

@@ -66,27 +66,38 @@ def _without_repeats(entries: Column) -> Column:
 def observed_fields(messages: DataFrame) -> DataFrame:
     """Every field and JSON type that well-formed messages carry, since when, and whether the schema knows it.
 
-    Decoding drops surprises silently, so this is how a change at the source comes to light.
+    Decoding drops surprises silently, so this is how a change at the source comes to light. Messages are counted
+    by their shape first, so that only the distinct shapes are parsed.
     """
-    text = F.col("value").cast("string")
+    shapes = messages.groupBy(json_text.shape(F.col("value").cast("string")).alias("shape")).agg(
+        F.count("*").alias("n_messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+    return (
+        _with_fields(shapes, F.col("shape"))
+        .groupBy("field", "json_type")
+        .agg(
+            F.sum("n_messages").alias("n_messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+        .withColumn("declared", F.col("field").isin(*DECLARED_FIELDS))
+    )
+
+
+def _with_fields(rows: DataFrame, text: Column) -> DataFrame:
+    """Each row once per ``field`` and ``json_type`` of the object in ``text`` and of the location within it."""
     members = F.when(json_text.is_object(text), _members(json_text.blank_strings(text)))
     top, location = F.col("top"), F.col("location")
     location_text = F.get(top["value"], (F.array_position(top["key"], "location") - 1).cast("int"))
     nested = F.transform(
         _without_repeats(location), lambda entry: entry.withField("key", F.concat(F.lit("location."), entry["key"]))
     )
-    return (
-        messages.select("timestamp", members.alias("top"))
-        .withColumn("location", _members(location_text))
-        .select("timestamp", F.inline(F.concat(_without_repeats(top), F.coalesce(nested, F.array()))))
-        .groupBy(F.col("key").alias("field"), json_text.type_of_blanked(F.col("value")).alias("json_type"))
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.min("timestamp").alias("first_seen"),
-            F.max("timestamp").alias("last_seen"),
-        )
-        .withColumn("declared", F.col("field").isin(*DECLARED_FIELDS))
+    typed = F.transform(
+        F.concat(_without_repeats(top), F.coalesce(nested, F.array())),
+        lambda entry: F.struct(entry["key"], json_text.type_of_blanked(entry["value"])),
     )
+    parsed = rows.withColumn("top", members).withColumn("location", _members(location_text))
+    return parsed.select(*rows.columns, F.inline(F.array_distinct(typed)).alias("field", "json_type"))
 
 
 def heavy_senders(messages: DataFrame, min_share: float = 0.045) -> DataFrame:

@@ -67,6 +67,7 @@ ODD_PAYLOADS = [
     b'{"grp_identifiant": "001", "grp_statut": 5, "grp_statut": "5", "GRP_NOM": "x"}',
     b'{"grp_identifiant": 2, "grp_statut": "5", "grp_statut": 1, "grp_nom": {"a": [1, "x"]}, "idobj": true}',
     b'{"grp_identifiant": "002", "location": {"lon": 1, "lat": 2}, "location": [1, 2]}',
+    b'{"grp_identifiant": "002", "location": {"lon": 1}, "location.lon": 2}',
     b'{"grp_identifiant": "002", "location": "{\\"lon\\": 1, \\"lat\\": 2}", "a\\u0062": null, "": 1e3}',
     b'{"grp_identifiant": "002", "location": {"lon": "1", "lat": 2, "lat": 3, "alt": []}, "grp_complet": 5.0}',
     b'\n{"grp_identifiant": "002", "grp_statut": 2, "grp_disponible": 2147483648, "disponibilite": true}\n',

@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from bayflow.functions.measures import finite_or_null
 from bayflow.operators.codec import WELL_FORMED, decode_messages, decode_records
 from bayflow.plans.feed.queries import archive_replay_to_feed, publish_snapshots
+from bayflow.plans.feed.topic import observed_fields
 from bayflow.schemas import ARCHIVE, AVAILABILITY, ID, MESSAGE, RECORD_COLUMNS, column_types
 from bayflow.sources import dataset
 from tests.awkward import ODD_PAYLOADS
@@ -52,8 +54,9 @@ def test_a_message_is_filed_under_its_minute_of_arrival(spark):
     assert rows_of(decoded) == [expected]
 
 
-def test_decoding_agrees_with_pythons_parser_on_damaged_payloads(spark):
-    # Made-up payloads, deliberately corrupted: bytes are replaced, inserted and cut out at random.
+@pytest.fixture(scope="module")
+def payloads() -> list[bytes | None]:
+    """Made-up payloads, deliberately corrupted: bytes are replaced, inserted and cut out at random."""
     rng, intact = random.Random(5), json.dumps(record(extra=[{"a": 'é"'}])).encode()
     payloads = [*ODD_PAYLOADS, b""]
     for _ in range(4000):
@@ -62,11 +65,27 @@ def test_decoding_agrees_with_pythons_parser_on_damaged_payloads(spark):
             [b"", b'"', b"{", b"}", b"[", b"]", b",", b":", b"\\", b"0", b".", b"-", b" ", b"\n", b"\xff"]
         )
         payloads.append(intact[:cut] + patch + intact[cut + rng.choice([0, 0, 1, 1, 5, 30, 500]) :])
+    return payloads
+
+
+def test_decoding_agrees_with_pythons_parser_on_damaged_payloads(spark, payloads):
     rows = frame(spark, [{"value": payload} for payload in payloads], "value binary")
     for row in decode_records(rows).toArrow().to_pylist():
         assert row == {"value": row["value"], **decoded_by_python(row["value"])}
 
 
+def test_observed_fields_agree_with_pythons_parser_on_damaged_payloads(spark, payloads):
+    kinds = {bool: "boolean", int: "integer", float: "decimal", str: "string", list: "array", dict: "object"}
+    expected = Counter()
+    for document in map(strict_json, payloads):
+        if isinstance(document, dict):
+            location = document["location"] if isinstance(document.get("location"), dict) else {}
+            members = [*document.items(), *((f"location.{key}", value) for key, value in location.items())]
+            expected.update({(field, kinds.get(type(value), "null")) for field, value in members})
+    fields = observed_fields(frame(spark, [{"timestamp": at(), "value": payload} for payload in payloads], MESSAGE))
+    assert {(field, kind): count for field, kind, count, *_ in rows_of(fields)} == expected
+
+
 def test_filters_do_not_parse_the_payload_again(spark, data_dirs):
     decoded = decode_messages(dataset.feed_messages(spark, data_dirs["tiny"]))
     filtered = decoded.where("grp_statut > 0 and grp_identifiant is not null")
