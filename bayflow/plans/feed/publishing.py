@@ -56,6 +56,7 @@ def publish_responses(snapshots: DataFrame, feed: Feed) -> PublishReport:
 
 def unpublished(snapshots: DataFrame, feed: FolderFeed) -> DataFrame:
     """The responses that have no message in the feed yet. A response's messages always share one file."""
+    feed.finish_interrupted_write()
     first, last = (snapshots.agg(bound("snapshot_id")).scalar() for bound in (F.min, F.max))
     published = feed.create().read(*HEADERS).where(F.col("snapshot_id").between(first, last))
     return snapshots.join(published.select("snapshot_id").distinct(), "snapshot_id", "left_anti")

@@ -24,9 +24,12 @@ def slots_of(readings: DataFrame) -> list[Slot]:
 
 
 def in_slots(slots: Collection[Slot]) -> Column:
-    """A filter on ``heure`` and ``jour`` that Spark applies to folder names."""
+    """A filter on ``heure`` and ``jour``. It also names the days alone, for tables whose folders go by those."""
+    if not slots:
+        return F.lit(False)
+    days = ", ".join(sorted({f"{day:d}" for _, day in slots}))
     pairs = ", ".join(f"'{hour:d}/{day:d}'" for hour, day in slots)
-    return F.expr(f"concat_ws('/', heure, jour) in ({pairs})") if slots else F.lit(False)
+    return F.expr(f"jour in ({days}) and concat_ws('/', heure, jour) in ({pairs})")
 
 
 @dataclass(frozen=True)
@@ -66,12 +69,8 @@ class Archive:
         return self.append(decoded.join(archived, identity, "left_anti"))
 
     def finish_interrupted_write(self) -> None:
-        """Make visible what the finished tasks of a crashed write left behind.
-
-        Hadoop's committer would add those files to the next write. An empty write takes them in now, so that a
-        job that looks before it appends sees them.
-        """
-        if Files(self.spark).exists(f"{self.path}/_temporary"):
+        """Make visible what a crashed write left behind, before looking at what the archive holds."""
+        if Files(self.spark).has_interrupted_write(self.path):
             self.append(self.read().limit(0))
 
     def _scan(self) -> DataFrame:

@@ -15,8 +15,6 @@ from bayflow.sources.serving import hourly_table, live_table
 from bayflow.sources.tables import StoredTable
 from bayflow.workspace import new_folder
 
-TABLES = ("api_snapshots", "feed_messages", "archive_readings", "standby_readings", "live_readings", "hourly_means")
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

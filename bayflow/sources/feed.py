@@ -91,6 +91,7 @@ class FolderFeed:
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages without a shuffle: each task adds one file, in time order, to the partition of its number."""
+        self.finish_interrupted_write()
         ends = dict(self.create().offset_ranges().select("partition", "end_offset").collect())
         offset = by_index(ends, F.spark_partition_id()) + F.monotonically_increasing_id() % _ROWS_PER_TASK
         placed = (
@@ -99,7 +100,13 @@ class FolderFeed:
         )
         placed.write.option("maxRecordsPerFile", 0).mode("append").parquet(self.path)
 
+    def finish_interrupted_write(self) -> None:
+        """Make visible what a crashed publication left behind, before looking at what the feed holds."""
+        if Files(self.spark).has_interrupted_write(self.path):
+            self.read().limit(0).write.mode("append").parquet(self.path)
+
     def _start_offsets(self, start: Start, progress: str) -> DataFrame:
+        """The saved start offsets. Those that are still unknown are looked for again; the others never change."""
         saved = StoredTable.create(self.spark, f"{progress}/start_offsets", _START_OFFSETS)
         known = saved.read()
         if saved.commits.current() and known.where(F.col("start_offset").isNull()).isEmpty():

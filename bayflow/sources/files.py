@@ -18,6 +18,14 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def has_interrupted_write(self, folder: str) -> bool:
+        """Whether a Spark write to ``folder`` crashed before its end.
+
+        The files of its finished tasks are hidden, but Hadoop's committer will add them to the next write. So a job
+        that looks before it appends must first take them in with an empty write.
+        """
+        return self.exists(f"{folder}/_temporary")
+
     def glob(self, pattern: str) -> list[str]:
         system, location = self._locate(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(location) or [])

@@ -7,13 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bayflow.sources import dataset
+from tests.builders import TABLE_SCHEMAS
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data set."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in dataset.TABLES:
+        for name in TABLE_SCHEMAS:
             connection.read_parquet(dataset.table_path(data_dir, name)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 

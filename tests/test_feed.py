@@ -1,8 +1,10 @@
 """Publishing to a feed, and validating what it carries."""
 
+import shutil
+
 import pytest
 
-from bayflow.plans.feed.publishing import HEADERS, publish_responses
+from bayflow.plans.feed.publishing import HEADERS, publish_responses, unpublished
 from bayflow.plans.feed.validation import validate_messages
 from bayflow.schemas import CAPACITY, ID, MESSAGE, SNAPSHOT
 from bayflow.sources.feed import LATEST, FolderFeed, KafkaFeed, kafka_offset_ranges, kafka_records
@@ -49,6 +51,16 @@ def test_the_streaming_producer_publishes_a_response_once_however_often_it_lands
     assert rows_of(published) == [(number, position) for number in (1, 2, 3) for position in (0, 1)]
 
 
+def test_what_a_crashed_publication_left_behind_is_not_published_twice(spark, feed, tmp_path):
+    responses = frame(spark, [snapshot(number, [record()]) for number in (1, 2)], SNAPSHOT)
+    finished_task = FolderFeed(spark, str(tmp_path / "task"))
+    publish_responses(responses.where("snapshot_id = 1"), finished_task)
+    shutil.copytree(finished_task.path, f"{feed.path}/_temporary/0/task_1_0001_m_000000")
+
+    assert publish_responses(unpublished(responses, feed), feed).n_messages == 1
+    assert rows_of(feed.read(*HEADERS).select("snapshot_id")) == [(1,), (2,)]
+
+
 def test_a_stream_needs_a_known_start_and_somewhere_to_remember_it(feed):
     with pytest.raises(ValueError, match="starts at"):
         feed.stream("yesterday")

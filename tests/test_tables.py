@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bayflow.plans.maps.points import map_points
 from bayflow.schemas import FREE, HOURLY, ID, MEAN
+from bayflow.sources.archive import in_slots
 from bayflow.sources.serving import LIVE_LAYOUT, hourly_table, live_table
 from bayflow.sources.tables import REMOVED, ConnectorTable, Layout, StoredTable, WriteCounts, save_result
 from tests.builders import at, frame, hourly_row, reading
@@ -142,6 +143,7 @@ def test_a_report_opens_only_the_folder_of_its_day(spark, tmp_path):
     table.upsert(frame(spark, [hourly_row(1, 5.0), hourly_row(2, 6.0), hourly_row(1, 7.0, day=28)], HOURLY))
     # Deliberately corrupted for the test, so that reading the other day would fail.
     next(tmp_path.glob("*/jour=28/*.parquet")).write_bytes(b"not parquet")
+    assert table.read().where(in_slots([(10, 27)])).count() == 2
     assert rows_of(map_points(table.read(), day=27, hour=10).select(ID)) == [(1,), (2,)]
 
 
