@@ -51,7 +51,10 @@ def cluster_shapes(shapes: DataFrame, centres_path: str, count: int = CLUSTERS)
 
 
 def _k_means(shapes: DataFrame, count: int) -> DataFrame:
-    """MLlib fails unless its seeding finds ``k`` distinct profiles, so it gets more steps than it needs for that."""
+    """Add each profile's ``label``.
+
+    MLlib fails unless its seeding finds ``k`` distinct profiles, so it gets more steps than it needs for that.
+    """
     k = min(count, shapes.select("profile").distinct().count())
     if k < 2:
         return shapes.withColumn("label", F.lit(0))
@@ -61,7 +64,7 @@ def _k_means(shapes: DataFrame, count: int) -> DataFrame:
 
 
 def _without_empty_clusters(labelled: DataFrame, count: int) -> DataFrame:
-    """Found each cluster that k-means left empty on the profile that fits worst into a mixed one."""
+    """Give each cluster that k-means left empty the worst-fitting profile of those that hold several."""
     used = {row.label for row in labelled.select("label").distinct().collect()}
     for unused in sorted(set(range(count)) - used):
         is_mixed = (F.min("profile") < F.max("profile")).alias("is_mixed")

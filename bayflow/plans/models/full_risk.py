@@ -17,9 +17,11 @@ from bayflow.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
+# Groups of like hours, from broad to narrow, each with the strength of its prior: see nested_mean.
 _HOUR_OF_DAY = (ID, "local_hour")
-_CHANGE_LEVELS = ((_HOUR_OF_DAY, 0.5), ((*_HOUR_OF_DAY, "is_weekend"), 0.5))
-_RATE_LEVELS = (((ID,), 10.0), (_HOUR_OF_DAY, 2.0), ((*_HOUR_OF_DAY, "is_weekend"), 2.0))
+_COUNT_LEVELS = ((_HOUR_OF_DAY, 0.5), ((*_HOUR_OF_DAY, "is_weekend"), 0.5))
+_HOURLY_RATE_LEVELS = (((ID,), 10.0), (_HOUR_OF_DAY, 2.0), ((*_HOUR_OF_DAY, "is_weekend"), 2.0))
+_OVERALL_RATE_LEVELS = (((ID,), 50.0),)
 _PRIOR_RATE = 0.03
 
 _REGULARISATION = 0.001
@@ -57,6 +59,7 @@ def _examples(readings: DataFrame) -> DataFrame:
         with_free_count(readings)
         .groupBy(ID, floor_time("date", HOUR).alias("hour_start"))
         .agg(
+            F.count("*").alias("n_readings"),
             F.min(FREE).alias("lowest_free"),
             F.avg(FREE).alias("mean_free"),
             closing_mean(F.col(FREE)).alias("closing_free"),
@@ -69,21 +72,28 @@ def _examples(readings: DataFrame) -> DataFrame:
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
-    """Room left, its trend, where the usual change at this hour would take it, and how often this hour ends full.
+    """The room left and its trend, what usually follows this hour, and how prone the facility is to filling up.
 
-    Counts enter as logarithms, which suits facilities of any size and blunts spikes.
+    Counts enter as logarithms, which suits facilities of any size and blunts spikes. The number of readings matters
+    because each one is a chance of a faulty zero.
     """
-    closing = F.log1p("closing_free")
+    lowest, closing, next_lowest = F.log1p("lowest_free"), F.log1p("closing_free"), at_least_zero("next_lowest")
     outcomes = {
         "label": F.col("became_full").cast("double"),
-        "change": F.log1p(at_least_zero("next_lowest")) - closing,
+        "next_level": F.log1p(next_lowest),
+        "relative_change": F.log1p(next_lowest) - closing,
+        "change": next_lowest - F.col("lowest_free"),
     }
     features = F.array(
-        F.log1p("lowest_free"),
+        lowest,
         closing,
         closing - F.log1p("mean_free"),
-        nested_mean("change", _CHANGE_LEVELS, F.lit(0.0)),
-        F.log(nested_mean("label", _RATE_LEVELS, F.lit(_PRIOR_RATE))),
+        F.log("n_readings"),
+        nested_mean("next_level", _COUNT_LEVELS, lowest),
+        nested_mean("relative_change", _COUNT_LEVELS, F.lit(0.0)),
+        F.log1p(at_least_zero(F.col("lowest_free") + nested_mean("change", _COUNT_LEVELS, F.lit(0.0)))),
+        F.log(nested_mean("label", _HOURLY_RATE_LEVELS, F.lit(_PRIOR_RATE))),
+        F.log(nested_mean("label", _OVERALL_RATE_LEVELS, F.lit(_PRIOR_RATE))),
     )
     known = {name: F.when(F.col("is_training"), outcome) for name, outcome in outcomes.items()}
     return examples.withColumns(known).withColumn("features", features)

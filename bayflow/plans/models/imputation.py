@@ -18,6 +18,7 @@ HOLD_OUT_ONE_IN = 10
 # A month has 744 hours. Far more distinct days and hours than that mean that the input isn't an hourly table.
 _MAX_SLOTS = 100_000
 
+# Groups of like cells, from broad to narrow, each with the strength of its prior: see nested_mean.
 _LEVELS = (((ID,), 0.01), ((ID, "heure"), 0.1))
 # How much the hours within each distance on the same day say about an hour's departure from the usual.
 _NEIGHBOUR_WEIGHTS = {1: 1.0, 3: 0.15}

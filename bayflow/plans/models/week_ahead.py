@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 COVERAGE = 0.8
 UNINFORMED_PERCENT = 50.0
 
+# Groups of like hours, from broad to narrow, each with the strength of its prior: see nested_mean.
 _PEERS = (ID, "local_hour", "is_weekend")
 _LEVELS = (((ID,), 1.0), ((ID, "local_hour"), 0.1), (_PEERS, 0.25), ((*_PEERS, "weekday"), 4.0))
 
