@@ -24,6 +24,7 @@ from bayflow.plans.models.next_hour import NextHourModel
 from bayflow.schemas import SNAPSHOT
 from bayflow.session import build_session
 from bayflow.sources.archive import Archive
+from bayflow.sources.commits import CommitFolder
 from bayflow.sources.feed import EARLIEST, LATEST, Feed, FolderFeed, KafkaFeed, Start
 from bayflow.sources.serving import HOURLY_LAYOUT, LIVE_LAYOUT, hourly_table, live_table
 from bayflow.sources.tables import ConnectorTable, Layout, StoredTable, Table
@@ -257,9 +258,19 @@ def compact_archive(spark, archive, out):
     housekeeping.compact(Archive(spark, archive).read(), out)
 
 
-def retain(spark, archive, out, days=housekeeping.RAW_DAYS):
-    """Write the archive's recent readings and summaries of the rest, and print the new archive's folder."""
-    print(housekeeping.apply_retention(Archive(spark, archive).read(), out, days).raw.path)
+def retain(spark, out, archive=None, days=housekeeping.RAW_DAYS):
+    """Keep an archive's recent readings, summarise the rest, and print the folder of the new archive.
+
+    Give --archive the first time only. Later runs go on from the readings and summaries under --out.
+    """
+    if archive is None:
+        earlier = housekeeping.Tiers.open(spark, out)
+        tiers = housekeeping.apply_retention(earlier.raw.read(), out, days, earlier.summaries)
+    elif CommitFolder(spark, out).current():
+        raise SystemExit(f"{out} holds summaries already; leave out --archive to go on from them.")
+    else:
+        tiers = housekeeping.apply_retention(Archive(spark, archive).read(), out, days)
+    print(tiers.raw.path)
 
 
 def compact_table(spark, table):
@@ -326,16 +337,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bayflow", description="Ingest, store and analyse car park availability.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in _COMMANDS:
-        options = commands.add_parser(
-            command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__
-        )
+        text = inspect.getdoc(command)
+        options = commands.add_parser(command.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
         options.set_defaults(command=command)
         for name, parameter in inspect.signature(command).parameters.items():
             if name != "spark":
-                presence = (
-                    {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-                )
-                options.add_argument(f"--{name}", **_OPTIONS[name], **presence)
+                is_required = parameter.default is parameter.empty
+                options.add_argument(f"--{name}", required=is_required, default=parameter.default, **_OPTIONS[name])
     return parser
 
 

@@ -21,9 +21,7 @@ COMMIT_COLUMN = "commit"
 
 _NUMBER_WIDTH = 10
 _MARKER = "_COMMITTED"
-_MARKER_PATH = re.compile(
-    rf"(?P<path>.*/{COMMIT_COLUMN}=(?P<number>\d+)\.(?P<kind>full|change)\.(?P<tag>[^./]*)\.\w+)/{_MARKER}"
-)
+_COMMIT_PATH = re.compile(rf".*/{COMMIT_COLUMN}=(?P<number>\d+)\.(?P<kind>full|change)\.(?P<tag>[^./]*)\.\w+")
 
 
 def commit_number() -> Column:
@@ -55,9 +53,12 @@ class CommitFolder:
 
     def current(self) -> list[Commit]:
         """The commits that make up the contents: the last full one, if any, and the changes since."""
-        commits = self._finished()
-        full = [commit for commit in commits if commit.is_full][-1:]
-        return full + [commit for commit in commits if not full or commit.number > full[0].number]
+        commits = []
+        for commit in self._newest_first():
+            commits.append(commit)
+            if commit.is_full:
+                break
+        return commits[::-1]
 
     def latest(self) -> str:
         """The path of the contents of a folder that is only ever replaced as a whole."""
@@ -71,12 +72,12 @@ class CommitFolder:
 
         The last tagged commit is never listed: a stream that restarts looks for it.
         """
-        commits = self._finished()
+        commits = list(self._newest_first())[::-1]
         needed = self.current() + [commit for commit in commits if commit.tag][-1:]
         return [commit for commit in commits if commit not in needed]
 
     def has_tag(self, tag: str) -> bool:
-        return any(commit.tag == tag for commit in self._finished())
+        return any(self._newest_first(f"*.change.{tag}.*"))
 
     def adding(self, tag: str = "") -> AbstractContextManager[str]:
         """A new path for a change to the contents, committed when the block ends without an error."""
@@ -88,12 +89,15 @@ class CommitFolder:
         """Like ``adding``, for contents that stand for all commits, or for those numbered up to ``through``."""
         return self._committing(self._next_number() if through is None else through, "full", "")
 
-    def _finished(self) -> list[Commit]:
-        markers = map(_MARKER_PATH.fullmatch, self._files.glob(f"{self.path}/{COMMIT_COLUMN}=*/{_MARKER}"))
-        return [Commit(m["path"], int(m["number"]), m["kind"] == "full", m["tag"]) for m in markers if m]
+    def _newest_first(self, pattern: str = "*") -> Iterator[Commit]:
+        """The finished commits. Markers are looked up one at a time, so a long history costs only its listing."""
+        for path in reversed(self._files.glob(f"{self.path}/{COMMIT_COLUMN}={pattern}")):
+            name = _COMMIT_PATH.fullmatch(path)
+            if name and self._files.exists(f"{path}/{_MARKER}"):
+                yield Commit(path, int(name["number"]), name["kind"] == "full", name["tag"])
 
     def _next_number(self) -> int:
-        return 1 + max((commit.number for commit in self._finished()), default=0)
+        return next((commit.number + 1 for commit in self._newest_first()), 1)
 
     @contextmanager
     def _committing(self, number: int, kind: str, tag: str) -> Iterator[str]:

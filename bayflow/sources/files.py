@@ -7,8 +7,9 @@ class Files:
     """Hadoop's file system API under the configuration of a session."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
 
     def _locate(self, path: str):
         location = self._path_type(path)
@@ -27,8 +28,13 @@ class Files:
         return self.exists(f"{folder}/_temporary")
 
     def glob(self, pattern: str) -> list[str]:
+        """The matching paths in order. They come from the JVM as one text rather than in one call each."""
         system, location = self._locate(pattern)
-        return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+        matches = system.globStatus(location)
+        if not matches:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        return sorted(getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
 
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)

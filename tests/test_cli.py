@@ -103,7 +103,10 @@ def test_maintenance_leaves_a_healthy_deployment_as_it_is(spark, site, tmp_path,
     command(site, "compact-table --table " + site["hourly"])
     assert len(capsys.readouterr().out.splitlines()) == 2
     command(site, f"retain --out {tmp_path}/tiers", "archive")
-    command(site, f"consolidate --other {capsys.readouterr().out}", "archive")
+    with pytest.raises(SystemExit, match="holds summaries already"):
+        command(site, f"retain --out {tmp_path}/tiers", "archive")
+    command(site, f"retain --out {tmp_path}/tiers")
+    command(site, f"consolidate --other {capsys.readouterr().out.splitlines()[-1]}", "archive")
     command(site, f"compact-archive --out {tmp_path}/compacted", "archive")
     command(site, f"read-table --table {tmp_path}/compacted --out {tmp_path}/plain")
     for folder in (site["archive"], f"{tmp_path}/plain"):
