@@ -5,7 +5,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
-from pkgutil import walk_packages
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +18,10 @@ _INCLUDE = re.compile(r"\{\{(\w+)(?:\((\w+)\))?\}\}")
 
 
 def named_queries() -> dict[str, Query]:
-    """The public functions of all ``queries`` modules."""
+    """The public functions of the ``queries`` modules of the batch and stream jobs."""
     found = {}
-    names = [module.name for module in walk_packages([str(_ROOT)], f"{__package__}.")]
-    for module in [import_module(name) for name in names if name.endswith(".queries")]:
+    packages = [f"plans.{subject.name}" for subject in iter_modules([str(_ROOT / "plans")])] + ["streaming"]
+    for module in [import_module(f"{__package__}.{package}.queries") for package in packages]:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function
