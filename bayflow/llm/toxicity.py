@@ -1,12 +1,14 @@
 """Scoring toxicity by logistic regression with FTRL-proximal (McMahan et al. 2013).
 
-The features are the hashed words, word pairs and skip-grams that occur in a text. They count by presence and aren't
-scaled by length, because an insult is no milder in a long text. Each has its own learning rate, and L1 regularisation
-leaves all but a few at exactly zero, so the model that executors receive is tiny.
+The features are the hashed words, word pairs and skip-grams that occur in a text; a long word also counts by its stem,
+so that inflected forms learn together. They count by presence and aren't scaled by length, because an insult is no
+milder in a long text. Each has its own learning rate, and L1 regularisation leaves all but a few hundred at exactly
+zero, so the model that executors receive is tiny.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Tuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +17,10 @@ from pyspark.sql import functions as F
 
 from bayflow.llm.text import hashed, words
 from bayflow.llm.training import Arrays, SampleBound, fit_on_executor, hash_lists, labelled_sample, sigmoid
+from bayflow.operators.relational import with_costly_columns
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_STEM_LENGTH = 5
 
 
 @dataclass(frozen=True)
@@ -30,16 +34,16 @@ class Ftrl:
     hash_bits: int = 22
     max_skip: int = 2
     pair_value: float = 0.5
-    alpha: float = 1.0
+    alpha: float = 4.0
     beta: float = 1.0
     l1: float = 1.0
     l2: float = 0.1
-    epochs: int = 8
+    epochs: int = 6
 
-    def features(self, tokens: np.ndarray) -> np.ndarray:
+    def features(self, tokens: np.ndarray, stems: np.ndarray) -> np.ndarray:
         """A text's feature indices, with repeats: 0 for the bias, even ones for words and odd ones for pairs."""
         shift = np.uint64(64 - self.hash_bits)
-        found = [np.zeros(1, np.uint64), (tokens >> shift) & ~np.uint64(1)]
+        found = [np.zeros(1, np.uint64), (np.concatenate([tokens, stems]) >> shift) & ~np.uint64(1)]
         for distance in range(1, self.max_skip + 2):
             pairs = (tokens[:-distance] * _MIXER + tokens[distance:] + np.uint64(distance > 1)) * _MIXER
             found.append((pairs >> shift) | np.uint64(1))
@@ -86,12 +90,11 @@ def train_toxicity(
     def learn(batches: Iterator[pa.RecordBatch]) -> Arrays:
         examples, targets = [], []
         for batch in batches:
-            examples += [_distinct(settings.features(tokens)) for tokens in hash_lists(batch["tokens"])]
+            examples += map(_distinct, map(settings.features, hash_lists(batch["tokens"]), hash_lists(batch["stems"])))
             targets += batch["label"].to_pylist()
         return settings.fit(examples, targets)
 
-    sample = labelled_sample(docs, labels, bound).select("doc_id", "label", hashed(words("text")).alias("tokens"))
-    return ToxicityModel(settings, **fit_on_executor(sample, learn))
+    return ToxicityModel(settings, **fit_on_executor(_tokenised(labelled_sample(docs, labels, bound)), learn))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -102,15 +105,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     settings, shared = model.settings, docs.sparkSession.sparkContext.broadcast((model.indices, model.weights))
 
     @F.arrow_udf("double")
-    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def toxicity(batches: Iterator[Tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         weights = np.zeros(1 << settings.hash_bits, np.float32)
         np.put(weights, *shared.value)
         matters = weights != 0
-        for batch in batches:
-            features = map(settings.features, hash_lists(batch))
+        for tokens, stems in batches:
+            features = map(settings.features, hash_lists(tokens), hash_lists(stems))
             yield pa.array([sigmoid(weights[_distinct(one[matters[one]])].sum()) for one in features], pa.float64())
 
-    return docs.select("doc_id", toxicity(hashed(words("text"))).alias("score"))
+    inputs = _tokenised(docs.select("doc_id", "text"))
+    return with_costly_columns(inputs, {"score": toxicity("tokens", "stems")}).select("doc_id", "score")
+
+
+def _tokenised(docs: DataFrame) -> DataFrame:
+    """Replace ``text`` by the hashes of its words, ``tokens``, and of the longer words' ``stems``."""
+    long_words = F.filter("words", lambda word: F.length(word) > _STEM_LENGTH)
+    stems = F.transform(long_words, lambda word: F.xxhash64(F.substring(word, 1, _STEM_LENGTH), F.lit(_STEM_LENGTH)))
+    split = docs.withColumn("words", words("text"))
+    return split.withColumns({"tokens": hashed(F.col("words")), "stems": stems}).drop("text", "words")
 
 
 def _distinct(indices: np.ndarray) -> np.ndarray:
