@@ -7,7 +7,6 @@ so the number of runs grows with the logarithm of the number of batches.
 """
 
 import uuid
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bayflow.llm.rows import document_key, look_up, shuffle_width
 from bayflow.llm.text import WHITESPACE, lower_ascii, or_empty
+from bayflow.operators.relational import union_by_name, with_costly_columns
 from bayflow.session import configured
 from bayflow.sources.files import Files
 from bayflow.workspace import checkpointed, new_folder
@@ -63,7 +63,7 @@ class LineIndex:
 
     def lines(self, docs: DataFrame) -> DataFrame:
         """The ``document``, ``line_no`` and ``hash`` of each line that is long enough, materialised."""
-        lines = docs.select(document_key(), F.posexplode(_split(F.col("text"))).alias("line_no", "line"))
+        lines = docs.select(document_key(), F.posexplode(_split("text")).alias("line_no", "line"))
         keys = lines.withColumn("line", F.btrim("line", F.lit(WHITESPACE))).where(F.length("line") >= self._min_length)
         line_hash = F.substring(F.unhex(F.sha2(lower_ascii(F.col("line")), 256)), 1, _HASH_BYTES)
         return checkpointed(keys.select("document", "line_no", line_hash.alias("hash")))
@@ -91,12 +91,10 @@ class LineIndex:
             .agg(F.collect_set("line_no").alias("dropped"))
         )
         marked = docs.select(document_key(), "text").join(dropped, "document", "left")
-        split = marked.select(
-            "document.doc_id", _split(F.col("text")).alias("lines"), F.coalesce("dropped", F.array()).alias("dropped")
-        )
+        split = with_costly_columns(marked, {"lines": _split("text"), "dropped": F.coalesce("dropped", F.array())})
         staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
         return split.select(
-            "doc_id",
+            "document.doc_id",
             F.array_join(F.transform(staying, lambda line_no: F.get("lines", line_no)), "\n").alias("text"),
             F.size("lines").cast("long").alias("n_lines"),
             F.size("dropped").cast("long").alias("n_dropped"),
@@ -158,13 +156,13 @@ def drop_common_lines(docs: DataFrame, min_length: int = 20, min_documents: int
     return index.strip(docs, lines, min_documents)
 
 
-def _split(text: Column) -> Column:
+def _split(text: str) -> Column:
     return F.split(or_empty(text), "\n")
 
 
 def _merged(runs: list[DataFrame]) -> DataFrame:
     """One entry per key. Only the run that was first to bring a key names an owner."""
-    entries = reduce(DataFrame.unionByName, runs)
+    entries = union_by_name(runs)
     return entries.groupBy("hash").agg(F.sum("n_docs").alias("n_docs"), F.max("owner").alias("owner"))
 
 

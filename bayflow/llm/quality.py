@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bayflow.llm.text import WORD, hashed, or_empty, words
 from bayflow.llm.training import Arrays, SampleBound, fit_on_executor, hash_lists, labelled_sample, sigmoid
+from bayflow.operators.relational import with_costly_columns
 
 _SYMBOL = r"[^\s\p{L}\p{M}\p{N}]"
 
@@ -113,14 +114,14 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         return pa.array([sigmoid(margin(table.value.take(rows, axis=0), x)) for rows, x in features], pa.float64())
 
     inputs = docs.select("doc_id", or_empty("text").alias("text"), _categories("metadata", model.metadata))
-    return _described(inputs).select("doc_id", quality("tokens", "traits").alias("score"))
+    return with_costly_columns(_described(inputs), {"score": quality("tokens", "traits")}).select("doc_id", "score")
 
 
 def _described(docs: DataFrame) -> DataFrame:
     """Replace ``text`` and ``metadata`` by the hashes of the words and symbols, ``tokens``, and of the ``traits``."""
-    parts = docs.withColumns({"tokens": hashed(words("text", f"{WORD}|{_SYMBOL}+")), "lines": F.split("text", "\n")})
+    parts = {"tokens": hashed(words("text", f"{WORD}|{_SYMBOL}+")), "lines": hashed(F.split("text", "\n"))}
     traits = F.concat(_categories("structure", _structure()), "metadata")
-    return parts.withColumn("traits", traits).drop("text", "lines", "metadata")
+    return with_costly_columns(docs, parts).withColumn("traits", traits).drop("text", "lines", "metadata")
 
 
 def _structure() -> list[Column]:
