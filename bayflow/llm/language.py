@@ -20,6 +20,8 @@ from bayflow.llm.text import utf8
 from bayflow.llm.viterbi import best_spans
 
 UNDETERMINED = "und"
+# In nats. One clearly foreign word weighs about this much, so it takes two to pay for the change there and back.
+SWITCH_PENALTY = 30.0
 
 _RESULT = "lang string, score double, spans array<struct<start: int, end: int, lang: string, n_letters: int>>"
 _HAS_LETTER = r"\p{L}"
@@ -64,8 +66,8 @@ def train_languages(docs: DataFrame, docs_per_language: int = 5_000, max_languag
                 np.add.at(tally, np.concatenate([*_ngrams(read.letters), _BUCKETS + read.scripts]), 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    size = F.create_map(*[F.lit(part) for entry in sizes.items() for part in entry])[F.col("lang")].cast("long")
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size) < docs_per_language)
+    size_of = F.create_map(*[F.lit(part) for entry in sizes.items() for part in entry]).cast("map<string, bigint>")
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size_of[F.col("lang")]) < docs_per_language)
     partial = sample.select("lang", utf8("text").alias("text")).mapInArrow(count_features, "cell long, n long")
     totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), _BUCKETS + N_SCRIPTS))
@@ -73,7 +75,7 @@ def train_languages(docs: DataFrame, docs_per_language: int = 5_000, max_languag
     return _model(languages, counts)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 12.0) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
     """``doc_id``, ``lang``, ``score`` and ``spans`` for each input row, from its whole text and without a shuffle.
 
     A span has ``start`` and ``end`` in code points, ``lang`` and ``n_letters``. The row's ``lang`` is the learned
@@ -91,7 +93,7 @@ def keep_languages(
     model: LanguageModel,
     wanted: Sequence[str] | None = None,
     min_share: float = 0.5,
-    switch_penalty: float = 12.0,
+    switch_penalty: float = SWITCH_PENALTY,
 ) -> DataFrame:
     """The rows, with all their columns, that have ``min_share`` of their letters in ``wanted`` languages.
 
