@@ -1,9 +1,13 @@
 """Strict handling of JSON text.
 
 ``from_json`` is lenient: it ignores what follows the first value, and a string column hides whether a value was
-quoted. The feed needs both distinctions, so these functions restore them.
+quoted. The feed needs both distinctions, so these functions restore them. It also rounds numbers and gives up on very
+long or deep values, so whatever must survive unchanged is cut out of the text rather than parsed.
 """
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
@@ -16,6 +20,26 @@ _KEY_OR_STRING_VALUE = rf'({_KEY})|("){_STRING_CONTENT}(")'
 # From the end of the last match: punctuation, literals and keys, then a string value or a run of digits.
 _UP_TO_NEXT_VALUE = rf'\G((?:[^"1-9]++|{_KEY})*+)(?:(?<open>"){_STRING_CONTENT}(")|[1-9][0-9]*+)'
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null"
+# A string, or a container of up to eight levels; deeper ones are taken bracket by bracket.
+_SHALLOW = reduce(lambda inner, _: rf'{_STRING}|[\[{{](?:[^"\[\]{{}}]++|{inner})*+[\]}}]', range(8), _STRING)
+_STRETCH_OR_MARK = rf'(?:[^"\[\]{{}},]++|{_SHALLOW})++|[\[\]{{}},]'
+_SPACE = " \t\n\r"
+
+_TOKENS_ONLY = rf'\A(?:[\[\]{{}},:{_SPACE}]++|"{_STRING_CONTENT}"|{_SCALAR})*+\z'
+# These leave v for each value without members, and between values a comma in an array and a semicolon in an object.
+_TO_SKELETON = [
+    (_STRING, '"'),
+    (_SCALAR, "v"),
+    (r"\s++", ""),
+    (r"\[]|\{}", "v"),
+    (r'\{":', "("),
+    (',":', ";"),
+    ('"', "v"),
+]
+_SKELETON = r"\A[\[(]*+v[\]}]*+(?:[,;][\[(]*+v[\]}]*+)*+\z"
+
 
 def parse(text: Column | str, schema: DataType | str, **options: str) -> Column:
     """``from_json`` without Spark's extensions to the JSON grammar."""
@@ -26,12 +50,93 @@ def is_object(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON object in valid UTF-8. Never null.
 
     The text is parsed as the first of two array elements. The second, the text's own hash, is reached in its
-    place only if the first is complete and nothing trails it.
+    place only if the first is complete and nothing trails it. What the parser turns down may only be too large for
+    it, and is checked against the grammar.
     """
     seal = F.xxhash64(text).cast("string")
     elements = parse(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
     sealed = F.slice(elements, 2, 2) == F.array(seal)
-    return F.coalesce(F.is_valid_utf8(text) & text.rlike(r"\A\s*\{") & sealed, F.lit(False))
+    return F.coalesce(F.is_valid_utf8(text) & text.rlike(r"\A\s*\{") & (sealed | _follows_grammar(text)), F.lit(False))
+
+
+def _follows_grammar(text: Column) -> Column:
+    """Whether ``text`` is one JSON value, of whatever size: valid tokens, in a valid order, in matching brackets."""
+    skeleton = reduce(lambda so_far, rule: F.regexp_replace(so_far, *rule), _TO_SKELETON, text)
+
+    def track(open_brackets: Column, mark: Column) -> Column:
+        fits = F.concat(F.left(open_brackets, F.lit(1)), mark)
+        return (
+            F.when(mark.isin("[", "("), F.concat(mark, open_brackets))
+            .when(fits.isin("[]", "(}"), F.substr(open_brackets, F.lit(2)))
+            .when(fits.isin("[,", "(;") | (mark == "v"), open_brackets)
+        )
+
+    def is_sound(marks: Column) -> Column:
+        return marks.rlike(_SKELETON) & (F.aggregate(F.split(marks, ""), F.lit(""), track) == "")
+
+    return text.rlike(_TOKENS_ONLY) & _given(skeleton, is_sound)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Passing the value to a lambda makes Spark compute it once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def elements(array: Column) -> Column:
+    """The original text of each element of a well-formed JSON array; null for any other value."""
+    return _items(array, "[")
+
+
+def raw_values(text: Column, keys: Sequence[str]) -> Column:
+    """The original text of the last value of each of ``keys`` in a well-formed JSON object, or null, as an array."""
+
+    def look_up(members: Column) -> Column:
+        def last_value(key: Column) -> Column:
+            return F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))["value"]
+
+        return F.transform(F.lit(list(keys)), last_value)
+
+    return _given(_members(text), look_up)
+
+
+def as_text(raw: Column) -> Column:
+    """A raw value as text: a string unescaped, null as null, and anything else without its white space."""
+    compact = F.regexp_replace(raw, rf"({_STRING})|\s++", "$1")
+    return F.when(raw.startswith('"'), _unquoted(raw)).when(raw != "null", compact)
+
+
+def _unquoted(string: Column) -> Column:
+    unescaped = F.get(parse(F.concat(F.lit("["), string, F.lit("]")), "array<string>"), 0)
+    return F.when(string.contains("\\"), unescaped).otherwise(F.substring(string, 2, F.length(string) - 2))
+
+
+def _members(text: Column) -> Column:
+    def member(item: Column) -> Column:
+        key = _given(F.regexp_extract(item, _STRING, 0), _unquoted)
+        return F.struct(key.alias("key"), F.regexp_extract(item, rf"(?s){_STRING}\s*+:\s*+(.*)", 1).alias("value"))
+
+    return F.transform(_items(text, "{"), member)
+
+
+def _items(text: Column, opener: str) -> Column:
+    """What stands between the top-level commas of a well-formed container, if it begins with ``opener``."""
+
+    def cut(container: Column) -> Column:
+        inside = F.substring(container, 2, F.length(container) - 2)
+        return F.when(container.startswith(opener), F.regexp_extract_all(inside, F.lit(_STRETCH_OR_MARK), 0))
+
+    def advance(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        kept = F.when((token == ",") & (state["depth"] == 0), "\0").otherwise(token)
+        return F.struct(depth.alias("depth"), F.concat(state["text"], kept).alias("text"))
+
+    def between_commas(tokens: Column) -> Column:
+        marked = F.aggregate(tokens, F.struct(F.lit(0).alias("depth"), F.lit("").alias("text")), advance)["text"]
+        is_deep = F.arrays_overlap(tokens, F.lit(["[", "{"]))
+        return F.when(is_deep, F.split(marked, "\0")).otherwise(F.array_remove(tokens, ","))
+
+    items = _given(_given(F.btrim(text, F.lit(_SPACE)), cut), between_commas)
+    return F.array_remove(F.transform(items, lambda item: F.btrim(item, F.lit(_SPACE))), "")
 
 
 def parse_faultless(text: Column, schema: StructType) -> Column:
@@ -49,8 +154,7 @@ def parse_faultless(text: Column, schema: StructType) -> Column:
         return F.when(is_intact, F.get(parsed["items"], 0))
 
     parsed = F.when(F.is_valid_utf8(text), parse(sealed_text, envelope, columnNameOfCorruptRecord="error"))
-    # Passing the parse to a lambda makes it run once, however often the result is used.
-    return F.get(F.transform(F.array(parsed), unwrap), 0)
+    return _given(parsed, unwrap)
 
 
 def blank_strings(text: Column) -> Column:
@@ -83,12 +187,6 @@ def type_of_blanked(value: Column) -> Column:
     )
 
 
-def quote(text: Column) -> Column:
-    """``text`` as a JSON string literal."""
-    in_brackets = F.to_json(F.array(text))
-    return F.substring(in_brackets, 2, F.length(in_brackets) - 2)
-
-
-def count_keys(text: Column | str) -> Column:
-    """The number of distinct top-level keys of a JSON object; null for any other value."""
-    return F.array_size(F.array_distinct(F.json_object_keys(text)))
+def count_keys(text: Column) -> Column:
+    """The number of distinct top-level keys of a well-formed JSON object; null for any other value."""
+    return F.array_size(F.array_distinct(F.coalesce(F.json_object_keys(text), _members(text)["key"])))

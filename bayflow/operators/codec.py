@@ -4,7 +4,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
 from bayflow.functions import json_text
 from bayflow.functions.clock import MINUTE, floor_time, slot_columns
@@ -15,8 +15,9 @@ from bayflow.schemas import RECORD, RECORD_COLUMNS
 WELL_FORMED = "well_formed"
 
 _COORDINATE_KEYS = {"longitude": "lon", "latitude": "lat"}
-_TEXT_FIELDS = StructType([field for field in RECORD if field.dataType == StringType()])
-_OTHER_FIELDS = StructType([StructField(name, StringType()) for name in RECORD.names if name not in _TEXT_FIELDS.names])
+_TEXT_FIELDS = [field.name for field in RECORD if field.dataType == StringType()]
+# How a text field begins if the typed parse may have respelt it: a container, an overflow, a fraction or minus zero.
+_RESPELT = r'(?m)^(?:[\[{"]|-?\d++\.|0$)'
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def decode_records(rows: DataFrame) -> DataFrame:
 
     A payload that isn't one well-formed JSON object gives nulls throughout. Otherwise only missing, null and
     mistyped fields are null, and of repeated keys the last counts. Nearly all payloads are settled by one typed
-    parse; only those that it objects to are taken apart field by field.
+    parse; those that it objects to or may have altered are cut apart as text.
     """
     parses, record = _decoder()
     for name, parse in parses.items():
@@ -42,24 +43,28 @@ def decode_records(rows: DataFrame) -> DataFrame:
 def _decoder() -> tuple[dict[str, Column], dict[str, Column]]:
     """The parses, each building on those before, and the record's columns. Making them takes many calls to the JVM."""
     text = F.col("value").cast("string")
-    is_faultless, is_repairable = F.col("_typed").isNotNull(), F.col("_texts").isNotNull()
+    is_parsed, is_cut = F.col("_typed").isNotNull(), F.col("_raw").isNotNull()
+    is_respelt = F.concat_ws("\n", *[f"_typed.{name}" for name in _TEXT_FIELDS]).rlike(_RESPELT)
+    needs_cutting = F.when(is_parsed, is_respelt).otherwise(json_text.is_object(text))
     parses = {
         "_typed": json_text.parse_faultless(text, RECORD),
-        "_texts": F.when(~is_faultless & json_text.is_object(text), json_text.parse(text, _TEXT_FIELDS)),
-        "_others": F.when(is_repairable, json_text.parse(json_text.blank_strings(text), _OTHER_FIELDS)),
-        "_location": json_text.parse("_others.location", "lon string, lat string"),
+        "_raw": F.when(needs_cutting, json_text.raw_values(text, RECORD.names)),
+        "_texts": F.transform("_raw", json_text.as_text),
+        "_location": F.when(is_cut, json_text.raw_values(_cut("_raw", "location"), list(_COORDINATE_KEYS.values()))),
     }
-    return parses, {**{name: _field(name) for name in RECORD_COLUMNS}, WELL_FORMED: is_faultless | is_repairable}
+    return parses, {**{name: _field(name) for name in RECORD_COLUMNS}, WELL_FORMED: is_parsed | is_cut}
+
+
+def _cut(values: str, name: str) -> Column:
+    return F.col(values)[RECORD.names.index(name)]
 
 
 def _field(name: str) -> Column:
-    """A flat column from the typed parse, or else from the field-by-field one, where strings are blank."""
+    """A flat column from the raw values, where a string has its quotes and so is no number, or from the typed parse."""
     if name in _COORDINATE_KEYS:
-        key = _COORDINATE_KEYS[name]
-        return F.coalesce(F.col(f"_typed.location.{key}"), F.col(f"_location.{key}").try_cast("double"))
-    if RECORD[name].dataType == IntegerType():
-        return F.coalesce(F.col(f"_typed.{name}"), F.col(f"_others.{name}").try_cast("int"))
-    return F.coalesce(F.col(f"_typed.{name}"), F.col(f"_texts.{name}"))
+        raw = F.col("_location")[list(_COORDINATE_KEYS).index(name)]
+        return F.coalesce(raw.try_cast("double"), F.col(f"_typed.location.{_COORDINATE_KEYS[name]}"))
+    return F.coalesce(_cut("_texts", name) if name in _TEXT_FIELDS else _cut("_raw", name).try_cast("int"), f"_typed.{name}")
 
 
 def encode_record() -> Column:

@@ -2,23 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from bayflow.functions import json_text
 from bayflow.operators.relational import with_costly_columns
 
-_BODY = StructType([StructField("results", ArrayType(StringType()))])
-
-# A string that stands alone in an array: after a bracket or comma, and before a comma or bracket.
-_STRING_ELEMENT = r'[\[,]\s*+"(?:[^"\\]++|\\.)*+"\s*+[,\]]'
-
 
 def _results(body: Column) -> Column:
-    """The elements of a usable body as text. Objects and numbers come as JSON, but strings lose their quotes."""
-    # A body with a fault is still usable if it repeats the key and only the last value is an array.
-    ends_on_array = json_text.parse(json_text.blank_strings(body), "results string")["results"].startswith("[")
-    repaired = F.when(json_text.is_object(body) & ends_on_array, json_text.parse(body, _BODY)["results"])
-    return F.coalesce(json_text.parse_faultless(body, _BODY)["results"], repaired)
+    """The elements of a usable body, each as the very text that the source sent."""
+    return F.when(json_text.is_object(body), json_text.elements(json_text.raw_values(body, ["results"])[0]))
 
 
 def record_count(body: Column) -> Column:
@@ -28,15 +19,7 @@ def record_count(body: Column) -> Column:
 
 def with_records(snapshots: DataFrame) -> DataFrame:
     """Replace ``body`` by ``records``: the JSON text of each element, whatever it holds, or null if it is unusable."""
-    body = F.col("body")
-    # Telling strings from other elements takes a second parse, which only the rare bodies that may hold one get.
-    blanked = F.when(body.rlike(_STRING_ELEMENT), json_text.parse(json_text.blank_strings(body), _BODY)["results"])
-    parsed = with_costly_columns(snapshots, {"_texts": _results(body), "_blanked": blanked})
-
-    def as_json(text: Column, position: Column) -> Column:
-        return F.when(F.get("_blanked", position) == "", json_text.quote(text)).otherwise(F.nvl(text, F.lit("null")))
-
-    return with_costly_columns(parsed, {"records": F.transform("_texts", as_json)}).drop("body", "_texts", "_blanked")
+    return with_costly_columns(snapshots, {"records": _results(F.col("body"))}).drop("body")
 
 
 def explode_records(responses: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     publishing.publish_responses(dataset.api_snapshots(spark, data_dir), feed)
     published = spread(feed.read(*publishing.HEADERS), "offset")
     messages = decode_records(published).withColumn("value", F.col("value").cast("string"))
-    n_keys = count_keys("value").alias("n_keys")
+    n_keys = count_keys(F.col("value")).alias("n_keys")
     return messages.select("snapshot_id", "position", "timestamp", "value", n_keys, ID, AVAILABILITY)
 
 

@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from bayflow.functions import json_text
 from bayflow.functions.measures import finite_or_null
 from bayflow.operators.codec import WELL_FORMED, decode_messages, decode_records
+from bayflow.operators.snapshots import with_records
 from bayflow.plans.feed.queries import archive_replay_to_feed, publish_snapshots
 from bayflow.plans.feed.topic import observed_fields
 from bayflow.schemas import ARCHIVE, AVAILABILITY, ID, MESSAGE, RECORD_COLUMNS, column_types
@@ -18,6 +20,10 @@ from tests.awkward import ODD_PAYLOADS
 from tests.builders import at, frame, message, record, wall
 from tests.compare import assert_same_rows, plan_of, rows_of
 
+# Well-formed values beyond the limits of Spark's JSON parser, and numbers that a double can't hold. All made up.
+OVERSIZED = ["9" * 1100, "0." + "0" * 1100, '[1,{"a":' * 600 + '",]"' + "}]" * 600, f'{{"{"k" * 51_000}": 1}}']
+EXACTING = ["12345678901234567890.5", "0.12345678901234567890123", "1e400", "-0", "1.50", '[1E2,{"a b":1e-400}]']
+
 
 def strict_json(payload: bytes | str | None):
     def reject(constant):
@@ -74,6 +80,28 @@ def test_decoding_agrees_with_pythons_parser_on_damaged_payloads(spark, payloads
         assert row == {"value": row["value"], **decoded_by_python(row["value"])}
 
 
+def test_the_grammar_check_agrees_with_pythons_parser_on_jumbled_tokens(spark):
+    rng, tokens = random.Random(8), [*"{}[],:; v(", '"a"', '"a":', "1", "null", '{"a":', "[1", "1]", "1}"]
+    texts = [f'{{"big": {"9" * 1100}, "x": {"".join(rng.choices(tokens, k=rng.randint(1, 5)))}}}' for _ in range(3000)]
+    rows = frame(spark, [{"text": text} for text in texts], "text string")
+    for text, verdict in rows.select("text", json_text.is_object(F.col("text"))).collect():
+        assert verdict == (strict_json(text) is not None), text[1110:]
+
+
+def test_an_oversized_unknown_field_costs_no_other_and_numbers_keep_their_spelling(spark):
+    texts = [f'{{"unknown": {value}, "{ID}": "a\\tb", "{AVAILABILITY}": 5}}' for value in OVERSIZED]
+    texts += [f'{{"{ID}" : {value.replace(",", " , ")}, "{AVAILABILITY}": 5}}' for value in EXACTING]
+    decoded = decode_records(frame(spark, [{"value": text.encode()} for text in texts], "value binary"))
+    expected = [(text, 5) for text in ["a\tb"] * len(OVERSIZED) + EXACTING]
+    assert [tuple(row) for row in decoded.select(ID, AVAILABILITY).collect()] == expected
+
+
+def test_elements_keep_their_very_text_whatever_their_size(spark):
+    elements = [*OVERSIZED, *EXACTING, '"a, \\"b\\" ]"', "null", "{ }"]
+    body = '{"results": 1, "res\\u0075lts" : [ ' + " ,\n".join(elements) + f' ], "more": {OVERSIZED[2]}}}'
+    assert with_records(frame(spark, [{"body": body}], "body string")).first().records == elements
+
+
 def test_observed_fields_agree_with_pythons_parser_on_damaged_payloads(spark, payloads):
     kinds = {bool: "boolean", int: "integer", float: "decimal", str: "string", list: "array", dict: "object"}
     expected = Counter()
