@@ -17,6 +17,9 @@ CROWD = 256
 # Two distances that round to the same metre differ by less than this.
 ROUNDING_M = 1.001
 
+# Floating-point error in Earth-centred coordinates is far below this.
+PRECISION_M = 1e-5
+
 _CUBE_TYPE = "struct<x: bigint, y: bigint, z: bigint>"
 
 
@@ -44,6 +47,20 @@ def in_cubes_around(rows: DataFrame, side: Column | float) -> DataFrame:
     return rows.withColumn("cube", F.struct(*AXES).cast(_CUBE_TYPE)).drop(*AXES)
 
 
+def box_corners() -> list[Column]:
+    """Aggregates that give the corners ``low`` and ``high`` of the box around placed rows."""
+    bounds = {"low": F.min, "high": F.max}
+    return [F.struct(*[bound(f"point.{axis}").alias(axis) for axis in AXES]).alias(name) for name, bound in bounds.items()]
+
+
+def chords_to_box() -> tuple[Column, Column]:
+    """The straight lines from ``point`` to the closest and to the farthest place of a box."""
+    point, low, high = F.col("point"), F.col("low"), F.col("high")
+    offsets = [(low[axis] - point[axis], point[axis] - high[axis]) for axis in AXES]
+    closest = F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in offsets))
+    return closest, F.sqrt(sum(F.least(below, above) ** 2 for below, above in offsets))
+
+
 def join_within(probes: DataFrame, members: DataFrame, key: list[str], radius_m: int, *carried: str) -> DataFrame:
     """Each probe with the ``carried`` columns and ``distance_m`` of the members that share its key and are in range."""
     far_end = [f"far_{name}" for name in POSITION]

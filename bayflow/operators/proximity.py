@@ -1,14 +1,13 @@
 """Exact searches for what lies near a position.
 
 Every search first counts the targets in its cubes. Where one is crowded, as when many facilities report the same
-placeholder position, it avoids pairing everything in the crowd: ``nearest`` narrows its radius, and
-``pairs_within``, whose result is the pairs themselves, spreads them over many tasks.
+placeholder position, it avoids pairing everything in the crowd: ``nearest`` opens only the parts of it that could
+hold something better, and ``pairs_within``, whose result is the pairs themselves, spreads them over many tasks.
 
 Targets have a position and a column ``target`` that identifies them. They are read more than once, so they should
 be materialised.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,9 +15,13 @@ from pyspark.sql import functions as F
 
 from bayflow.functions.geo import point_in_space
 from bayflow.operators import grid
-from bayflow.operators.grid import CROWD, POSITION, ROUNDING_M
+from bayflow.operators.grid import CROWD, POSITION, PRECISION_M, ROUNDING_M
 from bayflow.workspace import checkpointed
 
+# Each step into a crowd cuts the side of its cubes by this factor.
+_REFINEMENT = 4
+_RANK = ("distance_m", "target")
+
 
 def pairs_within(origins: DataFrame, targets: DataFrame, radius_m: int, crowd: int = CROWD) -> DataFrame:
     """Each origin with every ``target`` within ``radius_m``, and their ``distance_m``."""
@@ -37,13 +40,13 @@ def nearest(
     origins = grid.placed(origins.select(*site).distinct(), radius_m)
     targets = grid.placed(targets, radius_m)
     crowded = _crowded_cubes(targets, on, crowd)
-    if crowded is not None:
-        targets = checkpointed(_first_rows(targets, site, ["target"], count))
-        reaches = _halved_reaches(radius_m)
-        origins = _with_shortest_reach(origins, targets, crowded, on, count, reaches)
-        targets = _at_searched_reaches(targets, origins, on, reaches)
-        crowded = _crowded_cubes(targets, on, crowd)
-    return _first_rows(_candidates(origins, targets, on, radius_m, crowded), site, ["distance_m", "target"], count)
+    if crowded is None:
+        return _first_rows(_candidates(origins, targets, on, radius_m, None), site, _RANK, count)
+    members, cube = grid.in_own_cube(targets, _search_side()), [*on, "cube"]
+    found = _candidates(origins, members.join(crowded, cube, "left_anti"), on, radius_m, None)
+    in_crowds = checkpointed(_first_rows(members.join(crowded, cube, "left_semi"), site, ["target"], count))
+    probes = grid.in_cubes_around(origins, _search_side()).select(*site, "point", "cube")
+    return _search_crowds(found, probes, in_crowds, on, count, radius_m)
 
 
 def area(radius_m: int) -> Column:
@@ -92,34 +95,32 @@ def _first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], count:
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
-def _halved_reaches(radius_m: int) -> Column:
-    """An array of the full reach and its halves, quarters and so on, down to what rounding leaves open."""
-    full_reach = radius_m + ROUNDING_M
-    return F.lit([full_reach / 2**halvings for halvings in range(math.ceil(math.log2(full_reach / ROUNDING_M)))])
-
-
-def _with_shortest_reach(
-    origins: DataFrame, targets: DataFrame, crowded: DataFrame, on: Sequence[str], count: int, reaches: Column
+def _search_crowds(
+    found: DataFrame, probes: DataFrame, members: DataFrame, on: Sequence[str], count: int, radius_m: int
 ) -> DataFrame:
-    """Give each origin in a crowd the shortest reach that is sure to hold its answer.
+    """Improve on what each origin has ``found`` by branch and bound.
 
-    An origin that shares a cube with ``count`` targets needn't look beyond that cube's diagonal.
+    A probed cube offers only its ``count`` least targets. The others move into smaller cubes, and an origin follows
+    them only where the least distance and the least target of such a cube could beat its last place.
     """
-
-    def in_small_cubes(rows: DataFrame) -> DataFrame:
-        in_crowd = grid.in_own_cube(rows, _search_side()).join(crowded, [*on, "cube"], "left_semi")
-        at_each_reach = in_crowd.withColumn("reach", F.explode(reaches))
-        return grid.in_own_cube(at_each_reach, (F.col("reach") - ROUNDING_M) / math.sqrt(3))
-
-    key = [*on, "reach", "cube"]
-    sufficient = in_small_cubes(targets).groupBy(*key).count().where(F.col("count") >= count)
-    options = in_small_cubes(origins).join(sufficient, key, "left_semi").drop("cube").unionByName(origins)
-    return checkpointed(options.groupBy(*on, *POSITION, "point").agg(F.min("reach").alias("reach")))
-
-
-def _at_searched_reaches(targets: DataFrame, origins: DataFrame, on: Sequence[str], reaches: Column) -> DataFrame:
-    """Each target once for every reach at which some origin will look into its cube."""
-    key = [*on, "reach", "cube"]
-    searched = grid.in_cubes_around(origins, _search_side()).select(*key).distinct()
-    offered = grid.in_own_cube(targets.withColumn("reach", F.explode(reaches)), _search_side())
-    return checkpointed(offered.join(searched, key, "left_semi").drop("cube"))
+    site, cube, side = [*on, *POSITION], [*on, "cube"], 2 * (radius_m + ROUNDING_M)
+    while True:
+        offered = _first_rows(members, cube, ["target"], count)
+        pairs = grid.join_within(probes, offered, cube, radius_m, "target").select(*found.columns)
+        found = checkpointed(_first_rows(found.union(pairs), site, _RANK, count))
+
+        side = side / _REFINEMENT if side > PRECISION_M else side
+        others = members.join(offered, [*site, "target"], "left_anti").withColumn("parent", F.col("cube"))
+        members = checkpointed(grid.in_own_cube(others.join(probes.select(*cube).distinct(), cube, "left_semi"), side))
+        boxes = members.groupBy(*cube, "parent").agg(F.min("target").alias("target"), *grid.box_corners())
+        last = found.groupBy(*site).agg(F.when(F.count("*") == count, F.max(F.struct(*_RANK))).alias("last"))
+        probes = checkpointed(
+            probes.withColumnRenamed("cube", "parent")
+            .join(last, site, "left")
+            .join(boxes, [*on, "parent"])
+            .withColumn("distance_m", F.floor(grid.chords_to_box()[0] - PRECISION_M + 0.5).cast("int"))
+            .where((F.col("distance_m") <= radius_m) & F.coalesce(F.struct(*_RANK) < F.col("last"), F.lit(True)))
+            .select(*probes.columns)
+        )
+        if probes.isEmpty():
+            return found

@@ -3,15 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bayflow.functions.geo import AXES, chord_m, point_in_space
+from bayflow.functions.geo import chord_m, point_in_space
 from bayflow.operators import grid
-from bayflow.operators.grid import CROWD, POSITION
+from bayflow.operators.grid import CROWD, POSITION, PRECISION_M
 from bayflow.operators.relational import union_by_name
 from bayflow.workspace import checkpointed
 
-# Floating-point error in Earth-centred coordinates is far below this.
-_PRECISION_M = 1e-5
-
 _COUNTED = ("other_patch", "weight")
 
 
@@ -32,7 +29,7 @@ def neighbour_totals(sites: DataFrame, radius_m: int, crowd: int = CROWD) -> Dat
     probes = grid.in_cubes_around(sites, side).select(*POSITION, "point", "cube")
     members = grid.in_own_cube(sites, side).withColumn("other_patch", patch(radius_m))
     is_inside, is_outside = _box_tests(radius_m)
-    while side > _PRECISION_M:
+    while side > PRECISION_M:
         boxes = checkpointed(_bounding_boxes(members).where(F.col("n_sites") > crowd))
         if boxes.isEmpty():
             break
@@ -61,17 +58,13 @@ def _bounding_boxes(members: DataFrame) -> DataFrame:
         F.sum("weight").alias("weight"),
         F.min("other_patch").alias("other_patch"),
         F.max("other_patch").alias("last_patch"),
-        F.struct(*[F.min(f"point.{axis}").alias(axis) for axis in AXES]).alias("low"),
-        F.struct(*[F.max(f"point.{axis}").alias(axis) for axis in AXES]).alias("high"),
+        *grid.box_corners(),
     )
 
 
 def _box_tests(radius_m: int) -> tuple[Column, Column]:
     """Whether a box is in one patch and wholly in range of a point, and whether it is wholly out of range."""
-    point, low, high = F.col("point"), F.col("low"), F.col("high")
-    offsets = [(low[axis] - point[axis], point[axis] - high[axis]) for axis in AXES]
-    closest = F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in offsets))
-    farthest = F.sqrt(sum(F.least(below, above) ** 2 for below, above in offsets))
+    closest, farthest = grid.chords_to_box()
     limit = chord_m(radius_m + 0.5)
     in_one_patch = F.col("other_patch") == F.col("last_patch")
-    return in_one_patch & (farthest < limit - _PRECISION_M), closest > limit + _PRECISION_M
+    return in_one_patch & (farthest < limit - PRECISION_M), closest > limit + PRECISION_M

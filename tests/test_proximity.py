@@ -6,13 +6,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from bayflow.operators import proximity
+from bayflow.operators import grid, proximity
 from bayflow.operators.grid import POSITION
 from bayflow.operators.range_counts import neighbour_totals, patch
 from tests.builders import frame
 from tests.compare import rows_of
 
 CROWDS = [8, 10_000]
+PLACES = "target int, latitude double, longitude double"
 
 
 def metres(a: tuple[float, float], b: tuple[float, float]) -> int:
@@ -50,7 +51,7 @@ def positions() -> list[tuple[float, float]]:
 @pytest.fixture(scope="module")
 def places(spark, positions):
     rows = [{"target": number, "latitude": north, "longitude": east} for number, (north, east) in enumerate(positions)]
-    return frame(spark, rows, "target int, latitude double, longitude double")
+    return frame(spark, rows, PLACES)
 
 
 @pytest.mark.parametrize("crowd", CROWDS)
@@ -72,6 +73,28 @@ def test_the_nearest_targets_are_exact_within_each_group(places, positions, crow
     assert sorted(rows_of(found.select("team", *POSITION, "distance_m", "target"))) == expected
 
 
+def test_two_facing_crowds_are_compared_in_proportion_to_their_size(spark, monkeypatch):
+    rng, join_within, n_pairs = random.Random(1), grid.join_within, []
+
+    def counting_join(probes, members, key, *others):
+        n_pairs[-1] += probes.join(members, key).count()
+        return join_within(probes, members, key, *others)
+
+    monkeypatch.setattr(grid, "join_within", counting_join)
+    for size in (500, 1000):
+        origins, targets = (
+            [(north + rng.uniform(0, 4e-4), rng.uniform(0, 4e-4)) for _ in range(size)] for north in (47.0, 47.005)
+        )
+        tables = [
+            frame(spark, [{"target": n, **dict(zip(POSITION, place))} for n, place in enumerate(side)], PLACES)
+            for side in (origins, targets)
+        ]
+        n_pairs.append(0)
+        found = rows_of(proximity.nearest(*tables, 1, 1000, crowd=64).select(*POSITION, "distance_m", "target"))
+        assert sorted(found) == sorted((*a, *min((metres(a, b), n) for n, b in enumerate(targets))) for a in origins)
+    assert n_pairs[1] < 3 * n_pairs[0] and n_pairs[1] < 50 * 1000
+
+
 @pytest.mark.parametrize("crowd", CROWDS)
 def test_neighbours_are_counted_exactly_per_patch(places, positions, crowd):
     sites = places.groupBy(*POSITION).agg(F.count("*").alias("weight"))
