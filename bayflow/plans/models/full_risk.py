@@ -46,7 +46,7 @@ def scores(risks: DataFrame) -> dict[str, float | None]:
     """The area under the ROC curve, unknown unless both outcomes occur, and the mean squared error."""
     labelled = risks.withColumn("label", F.col("became_full").cast("double"))
     rate, squared_error = labelled.agg(F.avg("label"), F.avg((F.col("probability") - F.col("label")) ** 2)).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
     return {
         "roc_area": evaluator.evaluate(labelled) if rate not in (None, 0, 1) else None,
         "squared_error": squared_error,

@@ -15,9 +15,6 @@ log = logging.getLogger(__name__)
 # One known cell in this many is hidden from the model, to measure its error.
 HOLD_OUT_ONE_IN = 10
 
-# A month has 744 hours. Far more distinct days and hours than that mean that the input isn't an hourly table.
-_MAX_SLOTS = 100_000
-
 # Groups of like cells, from broad to narrow, each with the strength of its prior: see nested_mean.
 _LEVELS = (((ID,), 0.01), ((ID, "heure"), 0.1))
 # How much the hours within each distance on the same day say about an hour's departure from the usual.
@@ -72,18 +69,11 @@ def _mean_around(value: str) -> Column:
 def _all_cells(known: DataFrame) -> DataFrame:
     """Each facility's cells, and an empty one for each known day and hour that it lacks.
 
-    A facility has at most one cell per day and hour, so counting those bounds both the shared list and its own.
+    The facilities are dealt into blocks, and each block joins its own copy of the days and hours.
     """
+    n_blocks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    facilities = known.select(ID).distinct().withColumn("block", F.pmod(F.xxhash64(ID), F.lit(n_blocks)))
     slots = known.select("jour", "heure").distinct()
-    if slots.count() > _MAX_SLOTS:
-        raise ValueError(f"An hourly table can't have more than {_MAX_SLOTS} distinct days and hours")
-    blank = F.struct("jour", "heure", F.lit(None).cast("double").alias("observed"))
-    calendar = slots.agg(_by_slot(blank)).scalar()
-    own = known.groupBy(ID).agg(_by_slot(F.struct("jour", "heure", "observed")).alias("own"))
-    cells = F.map_zip_with("own", "calendar", lambda slot, cell, empty: F.coalesce(cell, empty))
-    return own.withColumn("calendar", calendar).select(ID, F.inline(F.map_values(cells)))
-
-
-def _by_slot(cell: Column) -> Column:
-    """Aggregate cells into a map by their day and hour."""
-    return F.map_from_entries(F.collect_list(F.struct(F.concat_ws("/", "jour", "heure"), cell)))
+    calendars = slots.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1).cast("bigint"))))
+    cells = facilities.repartition(n_blocks, "block").join(calendars, "block").drop("block")
+    return cells.join(known, [ID, "jour", "heure"], "left")

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bayflow.functions.clock import HOUR, LOCAL_ZONE, floor_time
+from bayflow.functions.clock import DAY, HOUR, LOCAL_ZONE, floor_time, shifted
 from bayflow.functions.measures import clamp_percent
 from bayflow.operators.readings import bounded_percents, start_of_last_days
 from bayflow.plans.models.seasonal import TEST_DAYS, count_of_others, nested_mean, with_calendar
@@ -26,23 +26,39 @@ _SUPPORT_CLASSES = range(4)
 # A facility's typical error leans on this many points of percent, counted as a day's worth of errors.
 _PRIOR_ERROR = 5.0
 _PRIOR_ERROR_STRENGTH = 24.0
-# Errors within the training days miss how habits drift after them, so the band is widened by this factor.
-_DRIFT_ALLOWANCE = 1.15
 
 
 def backtest(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Forecast each facility hour of the last seven days from the days before, with an 80% band.
 
     The forecast is the facility's usual value for the local hour and kind of day. The band is calibrated on the
-    leave-one-out errors of the training days, relative to the facility's typical error.
+    leave-one-out errors of the training days, relative to the facility's typical error. Those miss how habits drift,
+    so the forecast is first rehearsed on the last training week, and the band widened by as much as it fell short.
     """
-    is_test = F.col("hour_start") >= start_of_last_days(readings, TEST_DAYS)
-    hours = bounded_percents(readings).groupBy(ID, floor_time("date", HOUR).alias("hour_start"))
+    test_start = start_of_last_days(readings, TEST_DAYS)
+    by_hour = bounded_percents(readings).groupBy(ID, floor_time("date", HOUR).alias("hour_start"))
+    hours = checkpointed(with_calendar(by_hour.agg(F.avg("percent").alias("actual_percent")), zone))
+    predicted = F.col("predicted_percent")
+
+    rehearsal = _forecasts(hours.where(F.col("hour_start") < test_start), shifted(test_start, -TEST_DAYS * DAY))
+    shortfall = F.percentile_approx(F.try_divide(F.abs(F.col("actual_percent") - predicted), "margin"), COVERAGE, 1000)
+    widening = max(1.0, rehearsal.agg(shortfall).first()[0] or 1.0)
+
+    # Without errors to learn from, the band spans 80% of the whole scale.
+    margin = F.coalesce(widening * F.col("margin"), F.lit(100 * COVERAGE / 2))
+    band = {"low_percent": clamp_percent(predicted - margin), "high_percent": clamp_percent(predicted + margin)}
+    forecasts = _forecasts(hours, test_start).withColumns(band).drop("margin")
+    log.info("Week-ahead backtest: %s", scores(forecasts))
+    return forecasts
+
+
+def _forecasts(hours: DataFrame, start: Column) -> DataFrame:
+    """The hours from ``start`` on, with what the earlier ones predict and the ``margin`` that their errors suggest."""
+    is_test = F.col("hour_start") >= start
     actual, predicted = F.col("actual_percent"), F.col("predicted_percent")
     baseline = F.coalesce(F.avg("known").over(Window.partitionBy(ID)), F.lit(UNINFORMED_PERCENT))
     fitted = checkpointed(
-        with_calendar(hours.agg(F.avg("percent").alias("actual_percent")), zone)
-        .withColumn("known", F.when(~is_test, actual))
+        hours.withColumn("known", F.when(~is_test, actual))
         .select(
             ID,
             "hour_start",
@@ -54,19 +70,15 @@ def backtest(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         .withColumn("error", F.when(~is_test, F.abs(actual - predicted)))
         .withColumn("typical_error", nested_mean("error", [((ID,), _PRIOR_ERROR_STRENGTH)], F.lit(_PRIOR_ERROR)))
     )
-    margin = _margin(fitted)
-    band = {"low_percent": clamp_percent(predicted - margin), "high_percent": clamp_percent(predicted + margin)}
-    forecasts = fitted.where(is_test).withColumns(band).drop("support", "error", "typical_error")
-    log.info("Week-ahead backtest: %s", scores(forecasts))
-    return forecasts
+    return fitted.where(is_test).withColumn("margin", _margin(fitted)).drop("support", "error", "typical_error")
 
 
 def _margin(fitted: DataFrame) -> Column:
-    """Half the width of the band. Without errors to learn from, it spans 80% of the whole scale."""
-    relative = _DRIFT_ALLOWANCE * F.percentile_approx(F.col("error") / F.col("typical_error"), COVERAGE, 1000)
+    """Half the width of the band; null without errors to learn from."""
+    relative = F.percentile_approx(F.col("error") / F.col("typical_error"), COVERAGE, 1000)
     factors = dict(fitted.rollup("support").agg(relative).collect())
     per_class = [F.lit(factors.get(support) or factors.get(None)).cast("double") for support in _SUPPORT_CLASSES]
-    return F.coalesce(F.get(F.array(*per_class), "support") * F.col("typical_error"), F.lit(100 * COVERAGE / 2))
+    return F.get(F.array(*per_class), "support") * F.col("typical_error")
 
 
 def scores(forecasts: DataFrame) -> dict[str, float | None]:
