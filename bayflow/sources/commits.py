@@ -2,12 +2,13 @@
 
 Every write goes to a new numbered subfolder and counts only once a marker file says that it is complete. So a crash
 never shows half a write, readers keep the old contents until the new ones are ready, and nothing is overwritten or
-deleted. A folder takes one writer at a time; a compaction may run beside it.
+deleted. The markers lie together, so one listing finds all commits. A folder takes one writer at a time; a compaction
+may run beside it.
 """
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
@@ -20,8 +21,8 @@ from bayflow.sources.files import Files
 COMMIT_COLUMN = "commit"
 
 _NUMBER_WIDTH = 10
-_MARKER = "_COMMITTED"
-_COMMIT_PATH = re.compile(rf".*/{COMMIT_COLUMN}=(?P<number>\d+)\.(?P<kind>full|change)\.(?P<tag>[^./]*)\.\w+")
+_MARKERS = "_commits"
+_NAME = re.compile(rf"{COMMIT_COLUMN}=(?P<number>\d+)\.(?P<kind>full|change)\.(?P<tag>[^./]*)\.\w+")
 
 
 def commit_number() -> Column:
@@ -29,11 +30,6 @@ def commit_number() -> Column:
     return F.substring(COMMIT_COLUMN, 1, _NUMBER_WIDTH)
 
 
-def from_full_commit() -> Column:
-    """Whether a row was read from a full commit."""
-    return F.split_part(COMMIT_COLUMN, F.lit("."), F.lit(2)) == "full"
-
-
 @dataclass(frozen=True)
 class Commit:
     """A finished write. A full one stands for all commits up to its number; a change adds to them."""
@@ -43,6 +39,10 @@ class Commit:
     is_full: bool
     tag: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 class CommitFolder:
     """The commits under one path."""
@@ -51,14 +51,33 @@ class CommitFolder:
         self.path = path
         self._files = Files(spark)
 
-    def current(self) -> list[Commit]:
-        """The commits that make up the contents: the last full one, if any, and the changes since."""
+    def finished(self) -> list[Commit]:
+        """All commits, oldest first."""
+        names = filter(None, map(_NAME.fullmatch, self._files.names(f"{self.path}/{_MARKERS}", "*")))
+        return [Commit(f"{self.path}/{it[0]}", int(it["number"]), it["kind"] == "full", it["tag"]) for it in names]
+
+    def current(self, before: str = "") -> list[Commit]:
+        """The last full commit, if any, and the changes since: now, or just ``before`` the commit with that tag."""
         commits = []
-        for commit in self._newest_first():
-            commits.append(commit)
-            if commit.is_full:
+        for commit in self.finished():
+            if before and commit.tag == before:
                 break
-        return commits[::-1]
+            if commit.is_full:
+                commits.clear()
+            commits.append(commit)
+        return commits
+
+    def inherited(self, commit: Commit) -> list[str]:
+        """The subfolders of earlier commits that a full commit keeps instead of rewriting them, relative to the path."""
+        return self._files.read_text(f"{self.path}/{_MARKERS}/{commit.name}").splitlines() if commit.is_full else []
+
+    def subfolders(self, commits: Iterable[Commit], pattern: str) -> list[str]:
+        """The commits' own subfolders that match, and those they inherited, relative to the path."""
+        return [
+            name
+            for commit in commits
+            for name in [*self._files.names(self.path, f"{commit.name}/{pattern}"), *self.inherited(commit)]
+        ]
 
     def latest(self) -> str:
         """The path of the contents of a folder that is only ever replaced as a whole."""
@@ -67,40 +86,49 @@ class CommitFolder:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return commits[-1].path
 
-    def superseded(self) -> list[Commit]:
-        """The commits that new readers ignore, for an operator or a storage lifecycle rule to remove.
+    def superseded(self, pattern: str = "*=*") -> list[str]:
+        """The paths that new readers ignore, for an operator or a storage lifecycle rule to remove.
 
-        The last tagged commit is never listed: a stream that restarts looks for it.
+        Of a commit that is partly inherited, the other subfolders that match ``pattern`` are listed. The last tagged
+        commit and the contents before it never are: a stream that restarts may need them.
         """
-        commits = list(self._newest_first())[::-1]
-        needed = self.current() + [commit for commit in commits if commit.tag][-1:]
-        return [commit for commit in commits if commit not in needed]
+        last_tag, commits = self.last_tag(), self.finished()
+        needed = {*self.current(), *self.current(last_tag), *[it for it in commits if last_tag and it.tag == last_tag]}
+        kept = {name for commit in needed for name in self.inherited(commit)}
+        partly_kept, present = {name.partition("/")[0] for name in kept}, set(self._files.names(self.path, "*"))
+        names = []
+        for commit in commits:
+            if commit not in needed and commit.name in present:
+                is_partial = commit.name in partly_kept
+                names += self._files.names(self.path, f"{commit.name}/{pattern}") if is_partial else [commit.name]
+        return [f"{self.path}/{name}" for name in names if name not in kept]
+
+    def last_tag(self) -> str:
+        return next((commit.tag for commit in reversed(self.finished()) if commit.tag), "")
 
     def has_tag(self, tag: str) -> bool:
-        return any(self._newest_first(f"*.change.{tag}.*"))
+        return any(commit.tag == tag for commit in self.finished())
 
     def adding(self, tag: str = "") -> AbstractContextManager[str]:
         """A new path for a change to the contents, committed when the block ends without an error."""
         if not re.fullmatch(r"[\w-]*", tag):
             raise ValueError(f"A tag holds only letters, digits, '_' and '-', unlike {tag!r}")
-        return self._committing(self._next_number(), "change", tag)
+        return self._committing(self._next_number(), "change", tag, ())
 
-    def replacing(self, through: int | None = None) -> AbstractContextManager[str]:
-        """Like ``adding``, for contents that stand for all commits, or for those numbered up to ``through``."""
-        return self._committing(self._next_number() if through is None else through, "full", "")
+    def replacing(self, through: int | None = None, keeping: Iterable[str] = ()) -> AbstractContextManager[str]:
+        """Like ``adding``, for contents that stand for all commits, or for those numbered up to ``through``.
 
-    def _newest_first(self, pattern: str = "*") -> Iterator[Commit]:
-        """The finished commits. Markers are looked up one at a time, so a long history costs only its listing."""
-        for path in reversed(self._files.glob(f"{self.path}/{COMMIT_COLUMN}={pattern}")):
-            name = _COMMIT_PATH.fullmatch(path)
-            if name and self._files.exists(f"{path}/{_MARKER}"):
-                yield Commit(path, int(name["number"]), name["kind"] == "full", name["tag"])
+        The subfolders named in ``keeping`` are inherited: they stay where they are and count as part of the commit.
+        """
+        return self._committing(self._next_number() if through is None else through, "full", "", keeping)
 
     def _next_number(self) -> int:
-        return next((commit.number + 1 for commit in self._newest_first()), 1)
+        return 1 + max((commit.number for commit in self.finished()), default=0)
 
     @contextmanager
-    def _committing(self, number: int, kind: str, tag: str) -> Iterator[str]:
-        path = f"{self.path}/{COMMIT_COLUMN}={number:0{_NUMBER_WIDTH}d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}"
-        yield path
-        self._files.write_text(f"{path}/{_MARKER}", "")
+    def _committing(self, number: int, kind: str, tag: str, keeping: Iterable[str]) -> Iterator[str]:
+        name = f"{COMMIT_COLUMN}={number:0{_NUMBER_WIDTH}d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}"
+        yield f"{self.path}/{name}"
+        draft = f"{self.path}/{_MARKERS}/_{name}"
+        self._files.write_text(draft, "\n".join(keeping))
+        self._files.move(draft, f"{self.path}/{_MARKERS}/{name}")

@@ -1,4 +1,6 @@
-"""The few file operations that the jobs need, on any file system that Spark can read. Nothing here deletes."""
+"""The few file operations that the jobs need, on any file system that Spark can read."""
+
+import time
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,24 @@ class Files:
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
         return sorted(getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
 
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """The paths under ``folder`` that match, relative to it and in order."""
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in self.glob(f"{folder}/{pattern}")]
+
+    def age_seconds(self, path: str) -> float:
+        system, location = self._locate(path)
+        return time.time() - system.getFileStatus(location).getModificationTime() / 1000
+
+    def create_new(self, path: str) -> bool:
+        """Make an empty file; false if the path is taken."""
+        system, location = self._locate(path)
+        return system.createNewFile(location)
+
+    def remove_file(self, path: str) -> None:
+        """Remove a file that the caller has just made, such as its lock. Data is never removed."""
+        system, location = self._locate(path)
+        system.delete(location, False)
+
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
         system.mkdirs(location)

@@ -1,4 +1,4 @@
-"""Typed tables that jobs write by key: as Parquet files, or in a database behind a Spark connector."""
+"""Typed tables that jobs write by key, kept as Parquet files."""
 
 import json
 from collections.abc import Callable, Mapping
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bayflow.functions.clock import utc_day
 from bayflow.operators.relational import latest_per_key, tallied
-from bayflow.sources.commits import COMMIT_COLUMN, Commit, CommitFolder, commit_number, from_full_commit
+from bayflow.sources.commits import COMMIT_COLUMN, Commit, CommitFolder, commit_number
 from bayflow.sources.files import Files
 
 # Upserting a row in which this column is true removes its key from a stored table.
@@ -23,6 +23,9 @@ SHORT_LOG = 24
 
 _LAYOUT_FILE = "_layout.json"
 
+# Tells from a folder's value, such as 2025-03-27, whether to open it.
+FolderFilter = Callable[[str], bool]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -36,8 +39,8 @@ class Layout:
         folder: An integer column that sorts the files into folders, or a timestamp that does so by its UTC day. In a
             keyed table it must be part of the key.
         sort: The order of the rows within a file, if it isn't that of the key.
-        max_commits: With more commits than this, a write also compacts the table. It suits tables of bounded size
-            that a stream rewrites or reads back in every batch; others are compacted on a schedule.
+        max_commits: A write first compacts the table if it would otherwise leave more current commits than this. It
+            suits tables with folders or of bounded size; any other would be rewritten as a whole each time.
     """
 
     columns: Mapping[str, str]
@@ -92,7 +95,7 @@ class Table(Protocol):
     def upsert(self, rows: DataFrame, once: str = "") -> WriteCounts: ...
 
 
-def _with_keys(rows: DataFrame, layout: Layout) -> tuple[DataFrame, Callable[[], WriteCounts]]:
+def keyed_rows(rows: DataFrame, layout: Layout) -> tuple[DataFrame, Callable[[], WriteCounts]]:
     """The conformed rows that have a key, and a function that returns the counts once they are written.
 
     Rows that lose their key by precedence are dropped before the shuffle, so a busy key is written once.
@@ -105,11 +108,28 @@ def _with_keys(rows: DataFrame, layout: Layout) -> tuple[DataFrame, Callable[[],
     return keyed, lambda: WriteCounts(**totals())
 
 
+def folders_of(rows: DataFrame, value: Column) -> FolderFilter:
+    """The folders in which ``rows`` would lie, given the ``value`` that names a row's folder."""
+    return {row[0] for row in rows.select(value.cast("string")).distinct().collect()}.__contains__
+
+
+def days_of(rows: DataFrame, time: str) -> FolderFilter:
+    """The day folders that hold a ``time`` of ``rows``."""
+    return folders_of(rows, utc_day(time))
+
+
+def days_from(rows: DataFrame, time: str) -> FolderFilter:
+    """The day folders from the earliest ``time`` of ``rows`` on. Days after the year 9999 begin with a plus sign."""
+    first = rows.agg(utc_day(F.min(time)).cast("string")).first()[0]
+    return lambda day: first is not None and (day >= first or not day[0].isdigit())
+
+
 class StoredTable:
     """A table kept as a Parquet change log.
 
     A write appends only its own rows, however large the table is. Reading picks the winner of each key, after
-    filters on key columns have reached the files. ``compact`` folds the log into one commit that needs no picking.
+    filters on key columns have reached the files. ``compact`` folds the changed folders into one commit that needs no
+    picking, and leaves the others where they are.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -127,6 +147,8 @@ class StoredTable:
     @classmethod
     def create(cls, spark: SparkSession, path: str, layout: Layout) -> "StoredTable":
         """The table at ``path``, created empty if it is missing. An existing table must have this layout."""
+        if path.startswith("cassandra:"):
+            raise ValueError(f"{path} is a database address, but this table must be a folder")
         if not cls.exists(spark, path):
             files, draft = Files(spark), f"{path}/{_LAYOUT_FILE}.draft"
             files.write_text(draft, layout.to_json())
@@ -143,26 +165,22 @@ class StoredTable:
             raise FileNotFoundError(f"There is no table at {path}")
         return cls(spark, path, Layout.from_json(Files(spark).read_text(f"{path}/{_LAYOUT_FILE}")))
 
-    def read(self, where: Column | None = None, since: Column | None = None, hidden: bool = False) -> DataFrame:
+    def read(
+        self, hidden: bool = False, folders: FolderFilter | None = None, keys: DataFrame | None = None, before: str = ""
+    ) -> DataFrame:
         """The current rows, as a snapshot that later writes don't change.
 
         Args:
-            where: Keeps the rows that meet a condition. Unlike a filter on the result, it also spares the shuffle
-                for the compacted rows that fail it, whatever columns it names.
-            since: In a table with day folders, keeps the rows from this instant on; earlier folders stay closed.
             hidden: Adds the hidden columns.
+            folders: Chooses the folders to read; the others aren't even listed.
+            keys: Keeps the rows that agree with one of these in its columns, which must be part of the table's key.
+            before: Gives the rows as they were before the write with this tag, so a replay sees what its batch saw.
         """
-        commits = self.commits.current()
-        log = self._scan(commits)
-        if since is not None:
-            log = log.where((F.col(DAY_FOLDER) >= utc_day(since)) & (F.col(self.layout.folder) >= since))
-        if where is not None and not self.layout.precedence:
-            # A compacted row can't hide a later one, so it may be dropped early.
-            log = log.where(where | ~from_full_commit())
-        rows = self._resolve(log, commits)
-        if where is not None:
-            rows = rows.where(where)
-        return rows.select(*(self.layout.stored_columns if hidden else self.layout.columns))
+        commits = self.commits.current(before)
+        log = self._scan(commits, folders)
+        if keys is not None:
+            log = log.join(keys, keys.columns, "left_semi")
+        return self._resolve(log, commits).select(*(self.layout.stored_columns if hidden else self.layout.columns))
 
     def upsert(self, rows: DataFrame, once: str = "") -> WriteCounts:
         """Add ``rows`` in one atomic step; each replaces the whole stored row of its key.
@@ -171,14 +189,14 @@ class StoredTable:
         of an earlier one stores nothing, which makes a replayed batch count once. Its rows are still computed,
         because a stateful stream saves its state only then.
         """
-        keyed, counts = _with_keys(rows, self.layout)
+        keyed, counts = keyed_rows(rows, self.layout)
         if once and self.commits.has_tag(once):
             keyed.write.format("noop").mode("append").save()
         else:
+            if self.layout.max_commits and len(self.commits.current()) >= self.layout.max_commits:
+                self.compact()
             with self.commits.adding(once) as path:
                 self._write(keyed, path)
-        if self.layout.max_commits and len(self.commits.current()) > self.layout.max_commits:
-            self.compact()
         return counts()
 
     def append(self, rows: DataFrame, once: str = "") -> int:
@@ -191,11 +209,23 @@ class StoredTable:
             self._write(self.layout.conform(rows), path)
 
     def compact(self) -> None:
-        """Rewrite the current rows as a single commit. Writes that finish meanwhile stay on top of it."""
+        """Rewrite the folders that have changed as a single commit. Writes that finish meanwhile stay on top of it."""
         commits = self.commits.current()
-        if not all(commit.is_full for commit in commits):
-            with self.commits.replacing(through=commits[-1].number) as path:
-                self._write(self._resolve(self._scan(commits), commits), path)
+        if all(commit.is_full for commit in commits):
+            return
+        is_changed, unchanged = None, []
+        if self._folders:
+            is_changed = self._changed_folders(commits).__contains__
+            unchanged = [name for name in self._subfolders(commits[:1]) if not is_changed(folder_value(name))]
+        log = self._scan(commits, is_changed)
+        with self.commits.replacing(through=commits[-1].number, keeping=unchanged) as path:
+            self._write(self._winners(log) if self.layout.key else log, path)
+
+    def _subfolders(self, commits: list[Commit]) -> list[str]:
+        return self.commits.subfolders(commits, f"{self._folders[0]}=*")
+
+    def _changed_folders(self, commits: list[Commit]) -> set[str]:
+        return set(map(folder_value, self._subfolders([commit for commit in commits if not commit.is_full])))
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(DAY_FOLDER, utc_day(self.layout.folder)) if self._by_day else rows
@@ -208,15 +238,19 @@ class StoredTable:
             rows = rows.hint("rebalance", *self._folders).sortWithinPartitions(*order)
         rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*self._folders).parquet(path)
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
+    def _scan(self, commits: list[Commit], folders: FolderFilter | None) -> DataFrame:
         columns = {**self.layout.stored_columns, REMOVED: "boolean", COMMIT_COLUMN: "string"}
         if self._by_day:
             columns[DAY_FOLDER] = "date"
-        if not commits:
+        if folders is None:
+            names = [name for commit in commits for name in [commit.name, *self.commits.inherited(commit)]]
+        else:
+            names = [name for name in self._subfolders(commits) if folders(folder_value(name))]
+        if not names:
             nothing = self.spark.range(0).limit(0)
             return nothing.selectExpr(*[f"cast(null as {sql_type}) as `{name}`" for name, sql_type in columns.items()])
         reader = self.spark.read.schema(", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items()))
-        return reader.option("basePath", self.path).parquet(*[commit.path for commit in commits])
+        return reader.option("basePath", self.path).parquet(*[f"{self.path}/{name}" for name in names])
 
     def _resolve(self, log: DataFrame, commits: list[Commit]) -> DataFrame:
         """One row per key. Folders that haven't changed since the last full commit bypass the shuffle."""
@@ -225,9 +259,7 @@ class StoredTable:
             return log
         if not self._folders or changes == commits:
             return self._winners(log)
-        (folder,), files = self._folders, Files(self.spark)
-        changed = {path.rpartition("=")[2] for commit in changes for path in files.glob(f"{commit.path}/{folder}=*")}
-        is_changed = F.col(folder).cast("string").isin(sorted(changed))
+        is_changed = F.col(self._folders[0]).cast("string").isin(sorted(self._changed_folders(changes)))
         return log.where(~is_changed).unionByName(self._winners(log.where(is_changed)))
 
     def _winners(self, log: DataFrame) -> DataFrame:
@@ -236,27 +268,9 @@ class StoredTable:
         return winners.where(~F.col(REMOVED).eqNullSafe(True))
 
 
-@dataclass(frozen=True)
-class ConnectorTable:
-    """A table in a database whose connector turns an append into an upsert by primary key, as Cassandra's does.
-
-    The table must exist. Precedence is settled within each write; between writes the later one wins.
-    """
-
-    spark: SparkSession
-    layout: Layout
-    format: str
-    options: Mapping[str, str]
-
-    def read(self) -> DataFrame:
-        stored = self.spark.read.format(self.format).options(**self.options).load()
-        return self.layout.conform(stored).select(*self.layout.columns)
-
-    def upsert(self, rows: DataFrame, once: str = "") -> WriteCounts:
-        """Write one row per key. ``once`` isn't needed: writing a batch again leaves the same rows."""
-        keyed, counts = _with_keys(rows, self.layout)
-        keyed.select(*self.layout.columns).write.format(self.format).options(**self.options).mode("append").save()
-        return counts()
+def folder_value(path: str) -> str:
+    """What follows the last equals sign, as in ``day=2025-03-27``."""
+    return path.rpartition("=")[2]
 
 
 def save_result(rows: DataFrame, path: str) -> DataFrame:

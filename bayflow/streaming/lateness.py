@@ -24,8 +24,12 @@ from bayflow.workspace import cached
 _BEFORE_ALL_OFFSETS = -(2**63)
 _SUMS = ("n_on_time", "n_late", "values_on_time", "total_on_time", "values_all", "total_all")
 
-_HOURS = Layout({ID: "string", "hour_start": "timestamp", **dict.fromkeys(_SUMS, "bigint")}, folder="hour_start")
-_LATE = Layout(column_types(MESSAGE), sort=("partition", "offset"))
+_HOURS = Layout(
+    {ID: "string", "hour_start": "timestamp", **dict.fromkeys(_SUMS, "bigint")},
+    folder="hour_start",
+    max_commits=SHORT_LOG,
+)
+_LATE = Layout(column_types(MESSAGE), folder="timestamp", sort=("partition", "offset"), max_commits=SHORT_LOG)
 _CLOCKS = Layout(
     {"partition": "int", "timestamp": "timestamp"}, key=("partition",), precedence=("timestamp",), max_commits=SHORT_LOG
 )

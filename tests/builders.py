@@ -116,3 +116,9 @@ def write_dataset(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
     for name, schema in TABLE_SCHEMAS.items():
         pq.write_table(_arrow(tables.get(name, []), schema), dataset.table_path(str(folder), name))
     return str(folder)
+
+
+def spoil(folder: Path, pattern: str = "*.parquet") -> None:
+    """Deliberately corrupt the Parquet files under a folder, so that a test fails if anything reads them."""
+    for file in folder.rglob(pattern):
+        file.write_bytes(b"not parquet")

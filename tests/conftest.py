@@ -27,13 +27,21 @@ def spark():
     return session
 
 
+class DataDirs(dict):
+    """Data set folders by name. The sample sizes are looked for only when a test asks for one."""
+
+    _SAMPLES = {"tiny": "sf0.001", "sample": "sf0.01", "large": "sf0.1"}
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {', '.join(self._SAMPLES.values())}", pytrace=False)
+        return f"{os.environ['TEST_DATA_DIR']}/{self._SAMPLES[name]}"
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Data set folders by name: two sample sizes, one full of odd rows, and one with empty tables."""
-    samples = os.environ["TEST_DATA_DIR"]
-    return {
-        "tiny": f"{samples}/sf0.001",
-        "sample": f"{samples}/sf0.01",
-        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), awkward.tables()),
-        "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
-    }
+def data_dirs(tmp_path_factory) -> DataDirs:
+    """The sample sizes, one data set full of odd rows, and one with empty tables."""
+    return DataDirs(
+        awkward=write_dataset(tmp_path_factory.mktemp("awkward"), awkward.tables()),
+        empty=write_dataset(tmp_path_factory.mktemp("empty"), {}),
+    )

@@ -4,14 +4,16 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from bayflow.plans.maps.points import map_points
 from bayflow.schemas import FREE, HOURLY, ID, MEAN
 from bayflow.sources.archive import in_slots
+from bayflow.sources.connector import ConnectorTable
 from bayflow.sources.serving import LIVE_LAYOUT, hourly_table, live_table
-from bayflow.sources.tables import REMOVED, ConnectorTable, Layout, StoredTable, WriteCounts, save_result
-from tests.builders import at, frame, hourly_row, reading
+from bayflow.sources.tables import REMOVED, SHORT_LOG, Layout, StoredTable, WriteCounts, save_result
+from tests.builders import at, frame, hourly_row, reading, spoil
 from tests.compare import plan_of, rows_of
 
 PAIRS = Layout({"key": "int", "value": "string"}, key=("key",))
@@ -92,7 +94,7 @@ def test_compaction_spares_readers_the_shuffle_and_deletes_nothing(table, pairs)
     assert rows_of(table.read()) == rows_of(earlier_reader) == [(1, "c")]
     assert "Exchange" not in plan_of(table.read())
     assert files_before < set(Path(table.path).rglob("*"))
-    assert [commit.number for commit in table.commits.superseded()] == [1, 2]
+    assert table.commits.superseded() == [commit.path for commit in table.commits.finished()[:2]]
 
 
 def test_a_write_during_a_compaction_stays_on_top(table, pairs):
@@ -103,11 +105,43 @@ def test_a_write_during_a_compaction_stays_on_top(table, pairs):
     assert rows_of(table.read()) == [(1, "meanwhile"), (2, "before")]
 
 
-def test_a_condition_sees_only_the_current_version_of_each_row(table, pairs):
-    table.replace(pairs(("1", "yes"), ("2", "yes"), ("3", "no"), ("4", "no")))
-    table.upsert(pairs(("2", "no"), ("3", "yes"), ("5", "yes")))
-    table.upsert(pairs(("5", None)))
-    assert rows_of(table.read(where=F.col("value") == "yes")) == [(1, "yes"), (3, "yes")]
+def test_a_replay_sees_the_rows_from_before_its_batch_even_after_a_compaction(spark, table, pairs):
+    table.upsert(pairs(("1", "first"), ("2", "other")), once="batch-0")
+    table.upsert(pairs(("1", "second")), once="batch-1")
+    table.compact()
+    assert rows_of(table.read(keys=spark.range(2).toDF("key"), before="batch-1")) == [(1, "first")]
+    assert rows_of(table.read(before="batch-2")) == [(1, "second"), (2, "other")]
+    assert table.commits.superseded() == []
+
+
+def test_the_live_table_keeps_few_commits_however_old_it_gets(spark, tmp_path, monkeypatch):
+    """Only the bookkeeping is under test, so the writes make empty folders: a dozen polls a day for 25 days."""
+    table, rows, polls = live_table(spark, str(tmp_path)), frame(spark, [], LIVE_ROWS), []
+    monkeypatch.setattr("bayflow.sources.tables.keyed_rows", lambda *_: (rows, lambda: None))
+
+    def write_folders(_, path: str) -> None:
+        for day in set(polls[-SHORT_LOG:-1]) if ".full." in path else polls[-1:]:
+            Path(path, f"day=2025-03-{day:02}").mkdir(parents=True)
+
+    monkeypatch.setattr(table, "_write", write_folders)
+    for poll in range(300):
+        polls.append(1 + poll // 12)
+        table.upsert(rows)
+    assert len(table.commits.finished()) > 300 and len(table.commits.current()) <= SHORT_LOG
+    folders = table.commits.subfolders(table.commits.current(), "day=*")
+    assert len({name[-10:] for name in folders}) == 25 and len(folders) <= 25 + SHORT_LOG
+
+
+def test_compaction_rewrites_no_unchanged_day(spark, tmp_path):
+    table = live_table(spark, str(tmp_path))
+    for free, days in enumerate([(0, 1, 2), (1,), (2, 3)]):
+        table.upsert(frame(spark, [reading(at(1440 * day), **{FREE: free}) for day in days], LIVE_ROWS))
+        table.compact()
+        assert len(list(Path(table.commits.latest()).glob("day=*"))) == len(days)
+    for folder in table.commits.superseded():
+        spoil(Path(folder))
+    assert [free for _, free in rows_of(table.read().select("date", FREE))] == [0, 1, 2, 2]
+    assert len(table.commits.superseded()) == 5 and "Exchange" not in plan_of(table.read())
 
 
 def test_a_short_log_compacts_itself(spark, tmp_path, pairs):
@@ -147,12 +181,12 @@ def test_a_report_opens_only_the_folder_of_its_day(spark, tmp_path):
     assert rows_of(map_points(table.read(), day=27, hour=10).select(ID)) == [(1,), (2,)]
 
 
-def test_reading_from_an_instant_leaves_earlier_days_closed(spark, tmp_path):
+def test_reading_chosen_folders_leaves_earlier_days_closed(spark, tmp_path):
     table = live_table(spark, str(tmp_path))
     table.upsert(frame(spark, [reading(at(minute), **{FREE: minute}) for minute in (-1440, 0, 1, 1440)], LIVE_ROWS))
     # Deliberately corrupted for the test, so that reading the earlier day would fail.
     next(tmp_path.glob("*/day=2025-03-26/*.parquet")).write_bytes(b"not parquet")
-    assert rows_of(table.read(since=F.lit(at(1))).select(FREE)) == [(1,), (1440,)]
+    assert rows_of(table.read(folders=lambda day: day >= "2025-03-27").select(FREE)) == [(0,), (1,), (1440,)]
 
 
 def test_unchanged_and_changed_folders_are_read_as_one_table(spark, tmp_path):
@@ -164,9 +198,13 @@ def test_unchanged_and_changed_folders_are_read_as_one_table(spark, tmp_path):
     assert rows_of(table.read().select("jour", MEAN)) == [(1, 1.0), (2, 2.0), (3, 2.0)]
 
 
-def test_a_connector_gets_one_typed_row_per_key(spark, tmp_path):
+def test_a_connector_gets_one_typed_row_per_key_with_its_message_time_as_write_time(spark, tmp_path, monkeypatch):
+    given, options = {}, DataFrameWriter.options
+    monkeypatch.setattr(DataFrameWriter, "options", lambda writer, **new: given.update(new) or options(writer, **new))
     table = ConnectorTable(spark, LIVE_LAYOUT, "parquet", {"path": str(tmp_path / "database")})
     rows = [reading(timestamp=at(0, seconds), **{FREE: seconds}) for seconds in (50, 10)] + [reading(**{ID: None})]
     assert table.upsert(frame(spark, rows, LIVE_ROWS)) == WriteCounts(written=2, set_aside=1)
-    assert spark.read.parquet(str(tmp_path / "database")).dtypes == list(LIVE_LAYOUT.columns.items())
+    written = spark.read.parquet(str(tmp_path / "database"))
+    assert written.drop(given["writetime"]).dtypes == list(LIVE_LAYOUT.columns.items())
+    assert rows_of(written.select(given["writetime"])) == [(at(0, 50).timestamp() * 1_000_000,)]
     assert rows_of(table.read().select(ID, FREE)) == [("007", 50)]
