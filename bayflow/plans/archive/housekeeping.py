@@ -1,21 +1,23 @@
 """Keeping the archive small and in few files.
 
-Compaction and retention write a new archive and leave the old one as it is; switching over is the operator's step.
+Upkeep rewrites only the days that gained or lose readings, into a new edition at the archive's own address. Until
+that is complete, readers see the old one. Nothing is deleted: each run lists the folders that it made unnecessary.
 """
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, field
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bayflow.functions.clock import HOUR, floor_time, month_start, utc_day
-from bayflow.operators.readings import start_of_last_days
-from bayflow.schemas import ARCHIVE, AVAILABILITY, ID, SLOT, column_types
-from bayflow.sources.archive import Archive
-from bayflow.sources.commits import CommitFolder
-from bayflow.sources.tables import Layout, StoredTable
+from bayflow.operators.relational import tallied
+from bayflow.schemas import AVAILABILITY, ID, SLOT
+from bayflow.sources.archive import DISTINCT, RAW, SUMMARY, Archive
+from bayflow.sources.tables import DAY_FOLDER, MAX_ROWS_PER_FILE
 
-COMPACTED_LAYOUT = Layout(column_types(ARCHIVE), folder="date", sort=(ID, "date"))
+log = logging.getLogger(__name__)
 
 RAW_DAYS = 14
 
@@ -38,13 +40,6 @@ def folder_inventory(readings: DataFrame) -> DataFrame:
     )
 
 
-def compact(readings: DataFrame, path: str) -> DataFrame:
-    """Store one copy of each distinct reading in folders by calendar day, and return the rows as read back."""
-    compacted = StoredTable.create(readings.sparkSession, path, COMPACTED_LAYOUT)
-    compacted.replace(readings.select(*ARCHIVE.names).distinct())
-    return compacted.read()
-
-
 def compaction_effect(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per day and id, the rows and the mean availability before and after a compaction."""
     both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
@@ -72,40 +67,56 @@ def _merged_summaries(summaries: DataFrame) -> DataFrame:
     return summaries.groupBy(ID, "hour_start").agg(*sums, *extremes)
 
 
-@dataclass(frozen=True)
-class Tiers:
-    """An archive after retention: its recent readings, and hourly summaries of the older ones."""
+def tiered_series(archive: Archive) -> DataFrame:
+    """The raw readings and the summaries of expired ones as one hourly series, each row marked with its ``tier``."""
+    edition = archive.edition()
+    recent = hourly_summaries(edition.readings()).withColumn("tier", F.lit(RAW))
+    both = recent.unionByName(edition.summaries().withColumn("tier", F.lit(SUMMARY)))
+    return both.select(ID, "hour_start", "tier", "n_rows", "n_values", "total", "lowest", "highest")
 
-    raw: Archive
-    summaries: DataFrame
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "Tiers":
-        """The tiers that the last ``apply_retention`` wrote to ``path``."""
-        edition = CommitFolder(spark, path).latest()
-        return cls(Archive(spark, f"{edition}/raw"), spark.read.parquet(f"{edition}/summaries"))
+@dataclass(frozen=True)
+class UpkeepReport:
+    """The readings and the summaries that a run wrote, and the folders that may now be removed."""
 
-    def series(self) -> DataFrame:
-        """Both tiers as one series of hourly summaries, each marked with its ``tier``."""
-        recent = hourly_summaries(self.raw.read()).withColumn("tier", F.lit("raw"))
-        both = recent.unionByName(self.summaries.withColumn("tier", F.lit("summary")))
-        return both.select(ID, "hour_start", "tier", "n_rows", "n_values", "total", "lowest", "highest")
+    n_readings: int = 0
+    n_summaries: int = 0
+    superseded: list[str] = field(default_factory=list)
 
 
-def apply_retention(
-    readings: DataFrame, path: str, raw_days: int = RAW_DAYS, earlier_summaries: DataFrame | None = None
-) -> Tiers:
-    """Keep the last ``raw_days`` calendar days of readings and summarise the older ones; both tiers appear at once.
+def maintain(archive: Archive, raw_days: int | None = RAW_DAYS, distinct: bool = True) -> UpkeepReport:
+    """File new readings by calendar day, and summarise those before the last ``raw_days``; None keeps them all.
 
-    Readings expire by their date, because an hour and day folder mixes months. To go on from an earlier run, pass
-    its raw tier and its summaries.
+    With ``distinct``, one copy of equal raw rows stays. Late readings add to their hour's summary and aren't compared
+    with those behind it. A run that finds nothing to do writes nothing.
     """
-    spark = readings.sparkSession
-    is_recent = F.col("date") >= start_of_last_days(readings, raw_days)
-    summaries = hourly_summaries(readings.where(~is_recent))
-    if earlier_summaries is not None:
-        summaries = _merged_summaries(summaries.unionByName(earlier_summaries))
-    with CommitFolder(spark, path).replacing() as edition:
-        summaries.write.parquet(f"{edition}/summaries")
-        Archive(spark, f"{edition}/raw").append(readings.where(is_recent))
-    return Tiers.open(spark, path)
+    if raw_days is not None and raw_days < 1:
+        raise ValueError("At least one day must stay raw")
+    with archive.exclusive():
+        edition = archive.edition()
+        arrived = {day for (day,) in edition.arrivals().select(utc_day("date")).distinct().collect()}
+        days = sorted(arrived | edition.days(RAW, DISTINCT))
+        expired = {day for day in days if raw_days and (days[-1] - day).days >= raw_days}
+        due = arrived | expired | (edition.days(RAW) if distinct else set())
+        report = _rewrite(archive, due, expired, distinct) if due else UpkeepReport()
+    log.info("Archive upkeep: %s", report)
+    return report
+
+
+def _rewrite(archive: Archive, due: set[date], expired: set[date], distinct: bool) -> UpkeepReport:
+    edition, listed_before = archive.edition(), set(archive.superseded())
+    readings = edition.readings(due).distinct() if distinct else edition.readings(due)
+    is_expired = utc_day("date").isin(list(expired))
+    summaries = _merged_summaries(hourly_summaries(readings.where(is_expired)).unionByName(edition.summaries(expired)))
+    unchanged = [name for (tier, day), name in edition.folders.items() if day not in (expired if tier == SUMMARY else due)]
+    with archive.next_edition(keeping=unchanged) as path:
+        n_summaries = _file_by_day(summaries, "hour_start", f"{path}/{SUMMARY}") if expired else 0
+        n_readings = _file_by_day(readings.where(~is_expired), "date", f"{path}/{DISTINCT if distinct else RAW}")
+    return UpkeepReport(n_readings, n_summaries, sorted(set(archive.superseded()) - listed_before))
+
+
+def _file_by_day(rows: DataFrame, time: str, path: str) -> int:
+    counted, totals = tallied(rows.withColumn(DAY_FOLDER, utc_day(time)), n_rows=F.count("*"))
+    in_order = counted.hint("rebalance", DAY_FOLDER).sortWithinPartitions(DAY_FOLDER, ID, time)
+    in_order.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(DAY_FOLDER).parquet(path)
+    return totals()["n_rows"]

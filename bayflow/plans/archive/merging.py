@@ -37,16 +37,16 @@ def consolidate(archive: Archive, other: DataFrame) -> int:
     Equal readings can be genuine, so copies are counted rather than dropped. Only the part of the archive that
     overlaps ``other`` in time is compared.
     """
-    archive.finish_interrupted_write()
     offered = aligned(other)
-    present = archive.read().where(in_span_of(offered))
-    surplus = (
-        offered.withColumn("copies", F.lit(1))
-        .unionByName(present.withColumn("copies", F.lit(-1)))
-        .groupBy(*READING.names)
-        .agg(F.sum("copies").alias("copies"))
-    )
-    n_added = archive.append(repeat_rows(surplus, "copies").withColumns(slot_columns("date")))
+    with archive.exclusive():
+        present = archive.read().where(in_span_of(offered))
+        surplus = (
+            offered.withColumn("copies", F.lit(1))
+            .unionByName(present.withColumn("copies", F.lit(-1)))
+            .groupBy(*READING.names)
+            .agg(F.sum("copies").alias("copies"))
+        )
+        n_added = archive.append(repeat_rows(surplus, "copies").withColumns(slot_columns("date")))
     log.info("Added %d readings to the archive at %s", n_added, archive.path)
     return n_added
 

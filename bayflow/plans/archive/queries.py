@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayflow.plans.archive import housekeeping, merging
+from bayflow.plans.archive import housekeeping, lifecycle, merging
 from bayflow.sources import dataset
+from bayflow.streaming.replay import Replay
 from bayflow.workspace import new_folder
 
 
@@ -48,8 +49,9 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     Retried batches leave exact copies that tilt the averages. A row is an id and a day, with its number of readings
     and its mean availability before and after they are removed.
     """
-    readings = dataset.archive_readings(spark, data_dir)
-    return housekeeping.compaction_effect(readings, housekeeping.compact(readings, new_folder(spark, "compacted")))
+    archive = dataset.archive_copy(spark, data_dir)
+    housekeeping.maintain(archive, raw_days=None)
+    return housekeeping.compaction_effect(dataset.archive_readings(spark, data_dir), archive.read())
 
 
 def archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +60,16 @@ def archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     A row is an id and a calendar hour, with the counts, total and extremes of its availability. Only ``tier`` reveals
     whether its readings still exist, so means over any period survive the clean-up.
     """
-    return housekeeping.apply_retention(dataset.archive_readings(spark, data_dir), new_folder(spark, "tiers")).series()
+    archive = dataset.archive_copy(spark, data_dir)
+    housekeeping.maintain(archive, distinct=False)
+    return housekeeping.tiered_series(archive)
+
+
+def archive_lifecycle(spark: SparkSession, data_dir: str, raw_days: int = housekeeping.RAW_DAYS) -> DataFrame:
+    """Compact and expire a copy of the archive, stream the feed into it, and maintain it again, all at one address.
+
+    A row is an id at an hour of day and day of month, with its readings that are still raw, those that only summaries
+    stand for, and the mean availability of both.
+    """
+    replay = Replay(dataset.stored_feed(spark, data_dir).read(), new_folder(spark, "replay"))
+    return lifecycle.run_lifecycle(dataset.archive_copy(spark, data_dir), replay, new_folder(spark, "progress"), raw_days)

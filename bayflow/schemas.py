@@ -93,6 +93,19 @@ HOURLY = _nullable(
     }
 )
 
+# What is kept of an id's availability in a calendar hour once its readings have expired.
+HOURLY_SUMMARY = _nullable(
+    {
+        ID: StringType(),
+        "hour_start": TimestampType(),
+        "n_rows": LongType(),
+        "n_values": LongType(),
+        "total": LongType(),
+        "lowest": IntegerType(),
+        "highest": IntegerType(),
+    }
+)
+
 
 def column_types(schema: StructType) -> dict[str, str]:
     """The columns of ``schema`` in order, each with its SQL type."""

@@ -1,20 +1,38 @@
-"""The archive: every reading ever received, as plain Parquet in folders by ``heure``, then ``jour``."""
+"""The archive: every reading ever received, at one address for its whole life.
 
-from collections.abc import Collection
+Readings are appended to an inbox of plain Parquet in folders by ``heure``, then ``jour``. At first the inbox is the
+archive's folder itself. Upkeep files its rows by calendar day in a new *edition*, which inherits the days that didn't
+change and opens an empty inbox. Readers and writers follow the last complete edition.
+"""
+
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bayflow.operators.relational import tallied
-from bayflow.schemas import ARCHIVE, MESSAGE, SLOT
+from bayflow.schemas import ARCHIVE, HOURLY_SUMMARY, MESSAGE, SLOT
+from bayflow.sources.commits import Commit, CommitFolder
 from bayflow.sources.files import Files
+from bayflow.sources.locks import sole_writer
+from bayflow.sources.tables import DAY_FOLDER, SHORT_LOG, Layout, StoredTable, days_of, folder_value
+
+# The tiers of an edition: readings as they came, readings without repeats, and hourly summaries of expired ones.
+RAW, DISTINCT, SUMMARY = "raw", "distinct", "summary"
 
 # Rows that came from the feed also store where their message stood, so that it can be recognised later.
 _ORIGIN = ("partition", "offset")
 _STORED = StructType([*ARCHIVE, *(MESSAGE[name] for name in _ORIGIN)])
 
+# Upkeep merges and summarises rows, so it first notes which messages they were, in one bit each.
+_RECEIPTS = Layout(
+    {"partition": "int", "date": "timestamp", "block": "bigint", "bits": "bigint"}, folder="date", max_commits=SHORT_LOG
+)
+
 Slot = tuple[int, int]
 
 
@@ -32,9 +50,41 @@ def in_slots(slots: Collection[Slot]) -> Column:
     return F.expr(f"jour in ({days}) and concat_ws('/', heure, jour) in ({pairs})")
 
 
+@dataclass(frozen=True)
+class Edition:
+    """What an archive consists of at one moment: an inbox, and a folder under ``root`` for each tier and day."""
+
+    spark: SparkSession
+    inbox: str
+    root: str
+    folders: Mapping[tuple[str, date], str]
+
+    def days(self, *tiers: str) -> set[date]:
+        return {day for tier, day in self.folders if tier in tiers}
+
+    def arrivals(self) -> DataFrame:
+        """The inbox's readings, with the ``partition`` and ``offset`` of those that came from a feed."""
+        return self.spark.read.schema(_STORED).option("pathGlobFilter", "*.parquet").parquet(self.inbox)
+
+    def readings(self, days: Collection[date] | None = None) -> DataFrame:
+        """The inbox's readings, and the filed ones of all or of some days."""
+        return self.arrivals().select(*ARCHIVE.names).union(self._filed(ARCHIVE, (RAW, DISTINCT), days))
+
+    def summaries(self, days: Collection[date] | None = None) -> DataFrame:
+        """The hourly summaries of all or of some days."""
+        return self._filed(HOURLY_SUMMARY, (SUMMARY,), days)
+
+    def _filed(self, schema: StructType, tiers: Collection[str], days: Collection[date] | None) -> DataFrame:
+        names = [name for (tier, day), name in self.folders.items() if tier in tiers and (days is None or day in days)]
+        if not names:
+            return self.spark.range(0).limit(0).to(schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*[f"{self.root}/{name}" for name in names])
+
+
 @dataclass(frozen=True)
 class Archive:
-    """An archive folder. It takes one writer at a time, be it a stream or a batch job."""
+    """An archive folder. It takes one writer at a time, be it a stream or a batch job; a second one fails."""
 
     spark: SparkSession
     path: str
@@ -45,35 +95,92 @@ class Archive:
         return self
 
     def read(self) -> DataFrame:
-        """All readings, in one scan. An archive without files gives no rows; a missing one is an error."""
-        return self._scan().select(*ARCHIVE.names)
+        """All raw readings. An archive without files gives no rows; a missing one is an error."""
+        return self.edition().readings()
 
     def append(self, readings: DataFrame) -> int:
-        """Add readings to their folders and return their number.
+        """Add readings to their folders and return their number."""
+        with self.exclusive():
+            return self._write(readings)
+
+    def append_missing(self, decoded: DataFrame) -> int:
+        """Append the decoded messages that were never archived, so that a retry doubles none, even after upkeep.
 
-        Rebalancing gives a quiet folder one file and splits a busy one over many tasks.
+        Only the folders that the messages fall in are searched. ``decoded`` is read again; cache it if that is dear.
         """
+        with self.exclusive():
+            receipts = _receipts_of(self.edition().arrivals().where(in_slots(slots_of(decoded))))
+            if self.is_maintained():
+                receipts = receipts.unionByName(self._receipts().read(folders=days_of(decoded, "date")))
+            seen = receipts.groupBy("partition", "date", "block").agg(F.bit_or("bits").alias("seen"))
+            marked = _with_bit(decoded).join(seen, ["partition", "date", "block"], "left")
+            return self._write(marked.where("coalesce(seen & bits, 0) = 0"))
+
+    @contextmanager
+    def exclusive(self) -> Iterator[None]:
+        """Be the only writer during the block. What a crashed write left behind is made visible first."""
+        with sole_writer(self.spark, self.path):
+            if Files(self.spark).has_interrupted_write(self._inbox()):
+                self._write(self.read().limit(0))
+            yield
+
+    def is_maintained(self) -> bool:
+        """Whether upkeep has run. From then on the folder must be read through this class, not as plain Parquet."""
+        return bool(self._editions().current())
+
+    def edition(self) -> Edition:
+        if not Files(self.spark).exists(self.path):
+            raise FileNotFoundError(f"There is no archive at {self.path}")
+        editions = self._editions()
+        current = editions.current()
+        names = editions.subfolders(current, f"*/{DAY_FOLDER}=*")
+        folders = {(name.split("/")[1], date.fromisoformat(folder_value(name))): name for name in names}
+        return Edition(self.spark, self._inbox_of(current), editions.path, folders)
+
+    @contextmanager
+    def next_edition(self, keeping: Iterable[str]) -> Iterator[str]:
+        """A path for day folders that, with those in ``keeping``, replace the archive when the block ends well."""
+        with self.exclusive():
+            self._receipts().append(_receipts_of(self.edition().arrivals()))
+            with self._editions().replacing(keeping=keeping) as path:
+                yield path
+                Files(self.spark).make_folder(f"{path}/inbox")
+
+    def superseded(self) -> list[str]:
+        """The folders that the current edition no longer needs, for an operator or a lifecycle rule to remove."""
+        first_inbox = Files(self.spark).names(self.path, f"{SLOT[0]}=*") if self.is_maintained() else []
+        return [f"{self.path}/{name}" for name in first_inbox] + self._editions().superseded("*/*=*")
+
+    def _editions(self) -> CommitFolder:
+        return CommitFolder(self.spark, f"{self.path}/_editions")
+
+    def _receipts(self) -> StoredTable:
+        return StoredTable.create(self.spark, f"{self.path}/_receipts", _RECEIPTS)
+
+    def _inbox(self) -> str:
+        return self._inbox_of(self._editions().current())
+
+    def _inbox_of(self, editions: list[Commit]) -> str:
+        return f"{editions[-1].path}/inbox" if editions else self.path
+
+    def _write(self, readings: DataFrame) -> int:
+        """Rebalancing gives a quiet folder one file and splits a busy one over many tasks."""
         origin = [name for name in _ORIGIN if name in readings.columns]
         rows, totals = tallied(readings.select(*ARCHIVE.names, *origin), n_rows=F.count("*"))
-        rows.hint("rebalance", *SLOT).write.partitionBy(*SLOT).mode("append").parquet(self.path)
+        rows.hint("rebalance", *SLOT).write.partitionBy(*SLOT).mode("append").parquet(self._inbox())
         return totals()["n_rows"]
 
-    def append_missing(self, decoded: DataFrame) -> int:
-        """Append the decoded messages that aren't archived yet, so that a retried write doubles none.
 
-        Only the folders that the messages fall in are searched. ``decoded`` is read twice; cache it if that is dear.
-        """
-        self.finish_interrupted_write()
-        identity = [*_ORIGIN, "date"]
-        archived = self._scan().where(in_slots(slots_of(decoded))).select(*identity)
-        return self.append(decoded.join(archived, identity, "left_anti"))
+def read_any_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The readings of a maintained archive, or of plain Parquet in whatever column order and types it has."""
+    archive = Archive(spark, path)
+    return archive.read() if archive.is_maintained() else spark.read.parquet(path)
 
-    def finish_interrupted_write(self) -> None:
-        """Make visible what a crashed write left behind, before looking at what the archive holds."""
-        if Files(self.spark).has_interrupted_write(self.path):
-            self.append(self.read().limit(0))
 
-    def _scan(self) -> DataFrame:
-        if not Files(self.spark).exists(self.path):
-            raise FileNotFoundError(f"There is no archive at {self.path}")
-        return self.spark.read.schema(_STORED).option("pathGlobFilter", "*.parquet").parquet(self.path)
+def _with_bit(messages: DataFrame) -> DataFrame:
+    return messages.selectExpr("*", "shiftright(`offset`, 6) AS block", "shiftleft(1L, int(`offset` & 63)) AS bits")
+
+
+def _receipts_of(arrivals: DataFrame) -> DataFrame:
+    from_feed = _with_bit(arrivals.where(F.col("offset").isNotNull()))
+    return from_feed.groupBy("partition", "date", "block").agg(F.bit_or("bits").alias("bits"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from bayflow import schemas
 from bayflow.operators.relational import spread
-from bayflow.sources.archive import Archive
+from bayflow.sources.archive import Archive, read_any_archive
 from bayflow.sources.feed import FolderFeed
 from bayflow.sources.serving import hourly_table, live_table
 from bayflow.sources.tables import StoredTable
@@ -44,12 +44,13 @@ def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of the main archive."""
-    return _read(spark, data_dir, "archive_readings", schemas.ARCHIVE)
+    archive = Archive(spark, table_path(data_dir, "archive_readings"))
+    return archive.read() if archive.is_maintained() else _read(spark, data_dir, "archive_readings", schemas.ARCHIVE)
 
 
 def standby_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of a second archive, in whatever column order and types its writer chose."""
-    return spark.read.parquet(table_path(data_dir, "standby_readings"))
+    return read_any_archive(spark, table_path(data_dir, "standby_readings"))
 
 
 def live_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The archive folder and the jobs that look after it."""
 
+import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,9 +10,15 @@ import pytest
 from bayflow.operators.codec import decode_messages
 from bayflow.operators.hourly import average_groups
 from bayflow.plans.archive import housekeeping, merging
-from bayflow.schemas import ARCHIVE, AVAILABILITY, MESSAGE
+from bayflow.plans.hourly.averaging import run_hourly
+from bayflow.schemas import ARCHIVE, AVAILABILITY, MEAN, MESSAGE
 from bayflow.sources.archive import Archive, in_slots
-from tests.builders import STANDBY, at, frame, message, reading, wall
+from bayflow.sources.feed import EARLIEST, FolderFeed
+from bayflow.sources.locks import FolderBusy
+from bayflow.sources.serving import hourly_table
+from bayflow.streaming.ingest import start_archiver
+from bayflow.streaming.runner import UNTIL_DRAINED, await_all
+from tests.builders import STANDBY, at, frame, message, reading, spoil, wall
 from tests.compare import assert_same_rows, plan_of, rows_of
 
 DAY = 24 * 60
@@ -69,23 +77,67 @@ def test_consolidation_keeps_the_greater_number_of_copies_and_can_be_repeated(sp
     assert rows_of(archive.read().select("date", "heure", "jour")) == expected
 
 
-def test_compaction_files_distinct_rows_by_day_and_can_be_repeated(spark, tmp_path):
+def test_compaction_files_distinct_rows_by_day_and_can_be_repeated(spark, archive):
     readings = frame(spark, [reading(), reading(), reading(**{AVAILABILITY: None}), reading(at(31 * DAY))], ARCHIVE)
-    once = housekeeping.compact(readings, str(tmp_path))
-    assert sorted(file.parent.name for file in tmp_path.rglob("*.parquet")) == ["day=2025-03-27", "day=2025-04-27"]
-    assert_same_rows(once, readings.distinct())
-    assert_same_rows(housekeeping.compact(once, str(tmp_path)), once)
+    archive.append(readings)
+    assert housekeeping.maintain(archive, raw_days=None).superseded == [f"{archive.path}/heure=10"]
+    assert sorted(file.split("/")[-2] for file in archive.read().inputFiles()) == ["day=2025-03-27", "day=2025-04-27"]
+    assert housekeeping.maintain(archive, raw_days=None) == housekeeping.UpkeepReport()
+    assert_same_rows(archive.read(), readings.distinct())
 
 
-def test_retention_preserves_the_series_when_repeated_and_when_continued(spark, tmp_path):
+def test_retention_preserves_the_series_and_rewrites_only_what_changed(spark, archive):
     def readings(*days):
         return frame(spark, [reading(at(day * DAY), **{AVAILABILITY: day}) for day in days], ARCHIVE)
 
-    first = housekeeping.apply_retention(readings(0, 17, 18, 31), str(tmp_path))
-    assert rows_of(first.raw.read().select(AVAILABILITY)) == [(18,), (31,)]
-    assert_same_rows(housekeeping.apply_retention(readings(0, 17, 18, 31), str(tmp_path)).series(), first.series())
-
-    first.raw.append(readings(0, 40))
-    later = housekeeping.apply_retention(first.raw.read(), str(tmp_path), earlier_summaries=first.summaries)
-    assert rows_of(later.raw.read().select(AVAILABILITY)) == [(31,), (40,)]
-    assert_same_rows(later.series().drop("tier"), housekeeping.hourly_summaries(readings(0, 17, 18, 31, 0, 40)))
+    archive.append(readings(0, 17, 18, 31, 31))
+    housekeeping.maintain(archive, distinct=False)
+    assert rows_of(archive.read().select(AVAILABILITY)) == [(18,), (31,), (31,)]
+    assert housekeeping.maintain(archive, distinct=False) == housekeeping.UpkeepReport()
+
+    archive.append(readings(0, 40))
+    report = housekeeping.maintain(archive, distinct=False)
+    assert (report.n_readings, report.n_summaries) == (1, 2)
+    for folder in archive.superseded():
+        spoil(Path(folder))
+    assert rows_of(archive.read().select(AVAILABILITY)) == [(31,), (31,), (40,)]
+    everything = housekeeping.hourly_summaries(readings(0, 17, 18, 31, 31, 0, 40))
+    assert_same_rows(housekeeping.tiered_series(archive).drop("tier"), everything)
+
+
+def test_interrupted_upkeep_leaves_the_archive_as_it_was(spark, archive, monkeypatch):
+    readings, write = frame(spark, [reading(), reading(at(31 * DAY))] * 2, ARCHIVE), housekeeping._file_by_day
+    archive.append(readings)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(housekeeping, "_file_by_day", lambda *arguments: write(*arguments) / 0)
+        housekeeping.maintain(archive)
+    assert_same_rows(archive.read(), readings)
+    housekeeping.maintain(archive)
+    assert rows_of(housekeeping.tiered_series(archive).select("tier", "n_rows")) == [("raw", 1), ("summary", 1)]
+
+
+def test_ingest_upkeep_and_averaging_share_one_address(spark, archive, tmp_path):
+    feed, hourly = FolderFeed(spark, str(tmp_path / "feed"), partitions=2), hourly_table(spark, str(tmp_path / "hourly"))
+
+    def ingest(*values):
+        messages = [message(0, at(day * DAY), **{AVAILABILITY: value}) for day, value in values]
+        feed.publish(frame(spark, messages, MESSAGE).select("timestamp", "value"))
+        await_all(start_archiver(feed, archive, str(tmp_path / "progress"), start=EARLIEST, trigger=UNTIL_DRAINED))
+
+    ingest((0, 1), (20, 10), (20, 10))
+    for settings in ({"raw_days": None}, {"raw_days": None}, {"distinct": False}):
+        housekeeping.maintain(archive, **settings)
+    ingest((20, 40))
+    assert archive.append_missing(decode_messages(feed.read())) == 0
+    run_hourly(archive, hourly)
+    assert rows_of(hourly.read().select(MEAN)) == [(25.0,)]
+    assert rows_of(housekeeping.tiered_series(archive).select("tier", "total")) == [("raw", 50), ("summary", 1)]
+
+
+def test_a_second_writer_fails_but_a_dead_ones_lock_lapses(spark, archive):
+    readings, lock = frame(spark, [reading()], ARCHIVE), Path(archive.path, "_writer")
+    with archive.exclusive(), ThreadPoolExecutor(1) as other_job, pytest.raises(FolderBusy):
+        other_job.submit(archive.append, readings).result()
+    lock.touch(exist_ok=False)
+    os.utime(lock, (0, 0))
+    assert archive.append(readings) == archive.read().count() == 1
