@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField
 
@@ -12,6 +12,7 @@ from bayflow.operators.relational import tallied
 from bayflow.operators.snapshots import explode_records, with_records
 from bayflow.schemas import SNAPSHOT
 from bayflow.sources.feed import Feed, FolderFeed
+from bayflow.sources.tables import SHORT_LOG, Layout, StoredTable, folders_of
 from bayflow.workspace import cached, checkpointed
 
 log = logging.getLogger(__name__)
@@ -19,6 +20,10 @@ log = logging.getLogger(__name__)
 # These travel with each message and tell which element of which response it was.
 HEADERS = (SNAPSHOT["snapshot_id"], StructField("position", IntegerType()))
 
+# The ids of the responses in a folder feed, in folders of 2^24 neighbouring ids.
+_PUBLISHED = Layout({"snapshot_id": "bigint", "block": "int"}, folder="block", max_commits=SHORT_LOG)
+_BLOCK_BITS, _BLOCKS = 24, 1024
+
 
 @dataclass(frozen=True)
 class PublishReport:
@@ -39,7 +44,6 @@ def publish_responses(snapshots: DataFrame, feed: Feed) -> PublishReport:
     """
     parsed = with_records(snapshots.select("snapshot_id", F.col("fetched_at").alias("timestamp"), "body"))
     with cached(parsed.dropDuplicates(["snapshot_id"])) as responses:
-        # Counted first: if the responses were chosen by reading the feed, writing to it refreshes the cache.
         sizes, totals = tallied(
             responses.select("snapshot_id", F.array_size("records").alias("n_records")),
             n_responses=F.count("*"),
@@ -50,16 +54,30 @@ def publish_responses(snapshots: DataFrame, feed: Feed) -> PublishReport:
         )
         report = PublishReport(per_response=checkpointed(sizes), **totals())
         feed.publish(explode_records(responses))
+    if isinstance(feed, FolderFeed):
+        _published_ids(feed)
     log.info("Feed: %s", report)
     return report
 
 
 def unpublished(snapshots: DataFrame, feed: FolderFeed) -> DataFrame:
-    """The responses that have no message in the feed yet. A response's messages always share one file."""
-    feed.finish_interrupted_write()
-    first, last = (snapshots.agg(bound("snapshot_id")).scalar() for bound in (F.min, F.max))
-    published = feed.create().read(*HEADERS).where(F.col("snapshot_id").between(first, last))
-    return snapshots.join(published.select("snapshot_id").distinct(), "snapshot_id", "left_anti")
+    """The responses that have no message in the feed yet."""
+    published = _published_ids(feed).read(folders=folders_of(snapshots, _block()))
+    return snapshots.join(published, "snapshot_id", "left_anti")
+
+
+def _published_ids(feed: FolderFeed) -> StoredTable:
+    """The feed's list of response ids, brought up to its last publication. That also mends a crash between the two."""
+    table = StoredTable.create(feed.spark, f"{feed.path}/_published", _PUBLISHED)
+    last_listed = table.commits.last_tag()
+    if unlisted := feed.publications(after=last_listed):
+        ids = feed.read(*HEADERS, publications=unlisted).select("snapshot_id").dropna().distinct()
+        table.append(ids.withColumn("block", _block()), once=unlisted[-1])
+    return table
+
+
+def _block() -> Column:
+    return F.pmod(F.shiftright("snapshot_id", _BLOCK_BITS), F.lit(_BLOCKS))
 
 
 def republish_readings(readings: DataFrame, feed: Feed) -> None:

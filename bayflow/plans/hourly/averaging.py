@@ -47,7 +47,7 @@ def refresh_hourly(messages: DataFrame, archive: Archive, hourly: Table) -> Hour
     return upsert_averages(archive.read().where(in_slots(touched)), hourly)
 
 
-def upsert_averages(readings: DataFrame, hourly: Table, preview: bool = False) -> HourlyReport:
+def upsert_averages(readings: DataFrame, hourly: Table, preview: bool = False, once: str = "") -> HourlyReport:
     """Write the winning average of each key. ``readings`` must hold all readings of the slots that it touches."""
     groups = average_groups(readings)
     if preview:
@@ -60,7 +60,7 @@ def upsert_averages(readings: DataFrame, hourly: Table, preview: bool = False) -
         n_hours=F.array_size(F.collect_set("heure")),
         n_set_aside=F.count_if(F.col(ID).isNull()),
     )
-    report = HourlyReport(n_written=hourly.upsert(winning_claims(claims)).written, **totals())
+    report = HourlyReport(n_written=hourly.upsert(winning_claims(claims), once).written, **totals())
     log.info("Hourly table: %s", report)
     return report
 

@@ -4,13 +4,17 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from bayflow.functions.clock import slot_columns
+from bayflow.operators.relational import tallied
 from bayflow.plans.feed.publishing import PublishReport, publish_responses, unpublished
-from bayflow.plans.hourly.averaging import HourlyReport, run_hourly
+from bayflow.plans.hourly.averaging import HourlyReport, upsert_averages
 from bayflow.plans.maps.points import labelled_points
-from bayflow.sources.archive import Archive
+from bayflow.sources.archive import Archive, in_slots, slots_of
 from bayflow.sources.feed import EARLIEST, FolderFeed
 from bayflow.sources.serving import hourly_table
+from bayflow.sources.tables import save_result
 from bayflow.streaming.ingest import start_archiver
 from bayflow.streaming.runner import UNTIL_DRAINED, await_all
 
@@ -30,8 +34,8 @@ class ChainResult:
 def run_chain(snapshots: DataFrame, folder: str) -> ChainResult:
     """Publish the responses, stream them into the archive, average that, and label the means.
 
-    Feed, archive, hourly table and stream progress live under ``folder``. A later run on the same folder takes in
-    only the responses that are new.
+    Feed, archive, hourly table, the table ``points`` and stream progress live under ``folder``. A later run on the same
+    folder takes in only the responses that are new, and averages only the hours that they fall in.
     """
     spark = snapshots.sparkSession
     feed, archive = FolderFeed(spark, f"{folder}/feed"), Archive(spark, f"{folder}/archive")
@@ -39,8 +43,13 @@ def run_chain(snapshots: DataFrame, folder: str) -> ChainResult:
 
     published = publish_responses(unpublished(snapshots, feed), feed)
     await_all(start_archiver(feed, archive, f"{folder}/progress", start=EARLIEST, trigger=UNTIL_DRAINED))
-    averaged = run_hourly(archive, hourly)
-    points = labelled_points(hourly.read())
+    pending = feed.publications(after=hourly.commits.last_tag())
+    averaged = HourlyReport(0, 0, 0, 0, 0)
+    if pending:
+        touched = slots_of(feed.read(publications=pending).withColumns(slot_columns("timestamp")))
+        averaged = upsert_averages(archive.read().where(in_slots(touched)), hourly, once=pending[-1])
+    means, totals = tallied(hourly.read(), n_means=F.count("*"))
+    points = save_result(labelled_points(means), f"{folder}/points")
     n_points = points.count()
-    log.info("Made %d map points; %d hourly rows have no position", n_points, averaged.n_written - n_points)
+    log.info("Made %d map points; %d hourly rows have no position", n_points, totals()["n_means"] - n_points)
     return ChainResult(published, averaged, n_points, points)

@@ -1,6 +1,8 @@
 """The feed of JSON messages: a Kafka topic, or a folder of Parquet files with the same columns."""
 
+import json
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -14,6 +16,7 @@ from bayflow.functions.clock import MILLISECOND
 from bayflow.operators.relational import broadcast_if_small, by_index
 from bayflow.schemas import MESSAGE
 from bayflow.sources.files import Files
+from bayflow.sources.locks import sole_writer
 from bayflow.sources.tables import Layout, StoredTable
 
 log = logging.getLogger(__name__)
@@ -21,10 +24,14 @@ log = logging.getLogger(__name__)
 EARLIEST = "earliest"
 LATEST = "latest"
 
-# Where a stream without saved progress begins. A time means each partition's first message stamped then or later.
+# Where a stream without saved progress begins. A time means each partition's first message stamped then or later or,
+# if it has none yet, its end; the ingest jobs then wait for that message, see streaming/rewind.py.
 Start = Literal["earliest", "latest"] | datetime
 
-_START_OFFSETS = Layout({"partition": "int", "start_offset": "bigint"})
+_START_OFFSETS = Layout({"partition": "int", "found": "bigint", "start_offset": "bigint"})
+_RANGES = "array<struct<partition: int, first_offset: bigint, end_offset: bigint>>"
+_RANGES_FILE = "_offsets.json"
+_PUBLICATION = "publication-"
 
 # monotonically_increasing_id counts the rows of a task in its low 33 bits.
 _ROWS_PER_TASK = 2**33
@@ -39,11 +46,15 @@ class Feed(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Send rows with ``timestamp`` and ``value`` as keyless messages. Other columns travel as headers."""
 
-    def offset_ranges(self) -> DataFrame:
-        """For each ``partition``, its ``first_offset`` and the ``end_offset`` just past its last message."""
+    def offset_ranges(self, progress: str | None = None) -> DataFrame:
+        """For each ``partition``, its ``first_offset`` and the ``end_offset`` just past its last message.
 
+        Given a job's ``progress`` folder, the messages that the job skipped at its start are left out.
+        """
 
-def _checked(start: Start) -> Start:
+
+def checked_start(start: Start) -> Start:
+    """``start`` if it is valid. A time without a zone is taken as UTC."""
     if isinstance(start, datetime):
         return start if start.tzinfo else start.replace(tzinfo=UTC)
     if start not in (EARLIEST, LATEST):
@@ -53,69 +64,97 @@ def _checked(start: Start) -> Start:
 
 @dataclass(frozen=True)
 class FolderFeed:
-    """A feed kept as files. ``options`` go to Spark's file stream source, for instance ``maxBytesPerTrigger``."""
+    """A feed kept as files. ``options`` go to Spark's file stream source, for instance ``maxBytesPerTrigger``.
+
+    Each publication is a subfolder that appears by one rename and records the feed's offset ranges, so neither the
+    next one nor a monitor opens an earlier message. A folder that another program fills can be read as well; its
+    ranges take a scan. A new feed gets ``partitions``, by default one per core, and keeps them.
+    """
 
     spark: SparkSession
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int | None = None
 
     def create(self) -> "FolderFeed":
         """Make the folder if it is missing."""
         Files(self.spark).make_folder(self.path)
         return self
 
-    def read(self, *headers: StructField) -> DataFrame:
-        """All messages so far as a batch, with the named headers as further columns."""
-        reader = self.spark.read.schema(StructType([*MESSAGE, *headers]))
-        return reader.option("recursiveFileLookup", "true").parquet(self.path)
+    def publications(self, after: str = "") -> list[str]:
+        """The names of all publications, or of those ``after`` a given one, oldest first."""
+        return [name for name in Files(self.spark).names(self.path, f"{_PUBLICATION}*") if name > after]
+
+    def read(self, *headers: StructField, publications: Sequence[str] = ()) -> DataFrame:
+        """All messages so far, or those of some ``publications``, with the named headers as further columns."""
+        reader = self.spark.read.schema(StructType([*MESSAGE, *headers])).option("recursiveFileLookup", "true")
+        return reader.parquet(*([f"{self.path}/{name}" for name in publications] or [self.path]))
 
-    def offset_ranges(self) -> DataFrame:
-        """The offsets in the folder, from a scan of two columns."""
-        bounds = [F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("end_offset")]
-        return self.read().groupBy("partition").agg(*bounds)
+    def offset_ranges(self, progress: str | None = None) -> DataFrame:
+        """The offsets in the folder, as its last publication recorded them."""
+        if names := self.publications():
+            recorded = Files(self.spark).read_text(f"{self.path}/{names[-1]}/{_RANGES_FILE}")
+            ranges = self.spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(recorded), _RANGES)))
+        else:
+            ranges = _ranges_of(self.read())
+        if progress is None or not StoredTable.exists(self.spark, f"{progress}/start_offsets"):
+            return ranges
+        begun = ranges.join(StoredTable.open(self.spark, f"{progress}/start_offsets").read(), "partition", "left")
+        return begun.withColumn("first_offset", F.coalesce("start_offset", "first_offset")).select(*ranges.columns)
 
     def stream(self, start: Start = EARLIEST, progress: str | None = None) -> DataFrame:
         """The messages as a stream. A later start is turned into offsets once and saved under ``progress``."""
-        start = _checked(start)
+        start = checked_start(start)
         reader = self.spark.readStream.schema(MESSAGE).options(recursiveFileLookup="true", **self.options)
         messages = reader.parquet(self.path)
         if start == EARLIEST:
             return messages
         if progress is None:
             raise ValueError("A stream that skips messages needs a progress folder to remember where it began")
-        # A partition has no start offset if it is new, or if it hadn't reached the start time yet.
-        otherwise = F.lit(True) if start == LATEST else F.col("timestamp") >= start
-        reached = F.coalesce(F.col("offset") >= F.col("start_offset"), otherwise)
+        # A partition that appears after the launch has no start offset, and is read from its beginning.
+        reached = F.coalesce(F.col("offset") >= F.col("start_offset"), F.lit(True))
         starts = broadcast_if_small(self._start_offsets(start, progress))
         return messages.join(starts, "partition", "left").where(reached).drop("start_offset")
 
     def publish(self, messages: DataFrame) -> None:
-        """Append messages without a shuffle: each task adds one file, in time order, to the partition of its number."""
-        self.finish_interrupted_write()
-        ends = dict(self.create().offset_ranges().select("partition", "end_offset").collect())
-        offset = by_index(ends, F.spark_partition_id()) + F.monotonically_increasing_id() % _ROWS_PER_TASK
-        placed = (
-            messages.sortWithinPartitions("timestamp")
-            .withColumns({"partition": F.spark_partition_id(), "offset": offset})
-        )
-        placed.write.option("maxRecordsPerFile", 0).mode("append").parquet(self.path)
-
-    def finish_interrupted_write(self) -> None:
-        """Make visible what a crashed publication left behind, before looking at what the feed holds."""
-        if Files(self.spark).has_interrupted_write(self.path):
-            self.read().limit(0).write.mode("append").parquet(self.path)
+        """Deal the messages out evenly, as one file in time order for each partition. A second writer fails."""
+        files = Files(self.spark)
+        with sole_writer(self.spark, self.path):
+            ranges = [row.asDict() for row in self.offset_ranges().collect()] or [
+                {"partition": number, "first_offset": 0, "end_offset": 0}
+                for number in range(self.partitions or self.spark.sparkContext.defaultParallelism)
+            ]
+            partition, end = (
+                by_index(dict(enumerate(entry[name] for entry in ranges)), F.spark_partition_id())
+                for name in ("partition", "end_offset")
+            )
+            places = {"partition": partition.cast("int"), "offset": end + F.monotonically_increasing_id() % _ROWS_PER_TASK}
+            placed = messages.repartition(len(ranges)).sortWithinPartitions("timestamp").withColumns(places)
+            draft = f"_drafts/{uuid.uuid4().hex}"
+            placed.write.option("maxRecordsPerFile", 0).parquet(f"{self.path}/{draft}")
+
+            ends = dict(_ranges_of(self.read(publications=[draft])).drop("first_offset").collect())
+            ranges = [entry | {"end_offset": ends.get(entry["partition"], entry["end_offset"])} for entry in ranges]
+            files.write_text(f"{self.path}/{draft}/{_RANGES_FILE}", json.dumps(ranges))
+            number = 1 + max((int(name.removeprefix(_PUBLICATION)) for name in self.publications()), default=0)
+            files.move(f"{self.path}/{draft}", f"{self.path}/{_PUBLICATION}{number:010d}")
 
     def _start_offsets(self, start: Start, progress: str) -> DataFrame:
-        """The saved start offsets. Those that are still unknown are looked for again; the others never change."""
+        """Where the stream began in each partition that existed at its first launch."""
         saved = StoredTable.create(self.spark, f"{progress}/start_offsets", _START_OFFSETS)
-        known = saved.read()
-        if saved.commits.current() and known.where(F.col("start_offset").isNull()).isEmpty():
-            return known
-        offset = F.max("offset") + 1 if start == LATEST else F.min(F.when(F.col("timestamp") >= start, F.col("offset")))
-        found = self.read().groupBy("partition").agg(offset.alias("start_offset"))
-        saved.replace(known.dropna().unionByName(found.join(known.dropna(), "partition", "left_anti")))
-        log.info("Start offset of each partition: %s", dict(sorted(saved.read().collect())))
-        return saved.read()
+        if not saved.commits.current():
+            starts = self.offset_ranges().withColumn("found", F.col("end_offset"))
+            if start != LATEST:
+                from_then = self.read().where(F.col("timestamp") >= start).groupBy("partition")
+                starts = starts.drop("found").join(from_then.agg(F.min("offset").alias("found")), "partition", "left")
+            saved.replace(starts.withColumn("start_offset", F.coalesce("found", "end_offset")))
+            log.info("Start offset of each partition: %s", dict(sorted(saved.read().drop("start_offset").collect())))
+        return saved.read().drop("found")
+
+
+def _ranges_of(messages: DataFrame) -> DataFrame:
+    bounds = [F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("end_offset")]
+    return messages.groupBy("partition").agg(*bounds)
 
 
 @dataclass(frozen=True)
@@ -129,7 +168,7 @@ class KafkaFeed:
 
     def source_options(self, start: Start) -> dict[str, str]:
         """The connector's options for reading. ``minPartitions`` splits a busy topic partition over several tasks."""
-        start = _checked(start)
+        start = checked_start(start)
         if isinstance(start, datetime):
             millis = (start - datetime.fromtimestamp(0, UTC)) // MILLISECOND
             position = {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": LATEST}
@@ -141,15 +180,15 @@ class KafkaFeed:
     def stream(self, start: Start = EARLIEST, progress: str | None = None) -> DataFrame:
         """The messages as a stream. The connector saves its own start offsets, so ``progress`` isn't needed."""
         reader = self.spark.readStream.format("kafka").options(**self.source_options(start))
-        return reader.load().select(*MESSAGE.names)
+        return kafka_messages(reader.option("includeHeaders", "true").load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages. Kafka stamps them with the time of sending; their own ``timestamp`` becomes a header."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
         kafka_records(messages).write.format("kafka").options(**options).save()
 
-    def offset_ranges(self) -> DataFrame:
-        """The topic's end as this session's streams last saw it; no rows before their first batch."""
+    def offset_ranges(self, progress: str | None = None) -> DataFrame:
+        """From where this session's streams stand to the topic's end as they last saw it; no rows before a batch."""
         reports = [query.lastProgress for query in self.spark.streams.active]
         sources = [source for report in reports if report for source in report.sources]
         return kafka_offset_ranges(
@@ -158,7 +197,11 @@ class KafkaFeed:
 
 
 def kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as the Kafka writer takes them: ``value``, and every other column as a text header."""
+    """Messages as the Kafka writer takes them: ``value``, and every other column as a text header.
+
+    Times are given in microseconds since the epoch, which no session's time zone can change.
+    """
+    messages = messages.withColumns({name: F.unix_micros(name) for name, kind in messages.dtypes if kind == "timestamp"})
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in messages.columns
@@ -167,6 +210,13 @@ def kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select("value", F.array(*headers).alias("headers"))
 
 
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """Records of the Kafka reader as messages. The time that the publisher gave one counts before Kafka's own."""
+    stamps = F.filter("headers", lambda header: header["key"] == "timestamp")
+    own_time = F.timestamp_micros(F.try_element_at(stamps, F.lit(-1))["value"].cast("string").try_cast("bigint"))
+    return records.withColumn("timestamp", F.coalesce(own_time, "timestamp")).select(*MESSAGE.names)
+
+
 def kafka_offset_ranges(spark: SparkSession, topic: str, reports: Sequence[tuple[str, str]]) -> DataFrame:
     """Offset ranges from the consumed and the latest offsets that the connector reports, as JSON by topic."""
     offsets = F.from_json("report", "map<string, map<string, bigint>>")[topic]

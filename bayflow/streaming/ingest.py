@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from bayflow.operators.codec import decode_messages
 from bayflow.plans.live.loading import upsert_readings
 from bayflow.sources.archive import Archive
-from bayflow.sources.feed import LATEST, Feed, Start
+from bayflow.sources.feed import LATEST, Feed, Start, checked_start
 from bayflow.sources.tables import Table
+from bayflow.streaming.rewind import from_time
 from bayflow.streaming.runner import ON_ARRIVAL, Batch, BatchWriter, Trigger, every_seconds, start_output
 from bayflow.workspace import cached
 
@@ -51,7 +53,7 @@ def start_ingest(
     queries = []
     try:
         for name, write in writers.items():
-            queries.append(start_output(decoded, middleware(write), name, progress, trigger))
+            queries.append(start_output(decoded, middleware(_from(start, write, progress)), name, progress, trigger))
     except BaseException:
         for query in queries:
             query.stop()
@@ -69,7 +71,7 @@ def start_archiver(
     preview: bool = False,
 ) -> StreamingQuery:
     """Start only the archive output. The long default trigger makes fewer and larger files."""
-    write = _archive_writer(archive.create(), preview)
+    write = _from(start, _archive_writer(archive.create(), preview), progress)
     return start_output(_decoded_stream(feed, start, progress), write, ARCHIVE_OUTPUT, progress, trigger)
 
 
@@ -86,9 +88,12 @@ def start_live(
 
     To rebuild the table after a fix, give it a new table, a new progress folder and a time to start from.
     """
-    return start_output(
-        _decoded_stream(feed, start, progress), _live_writer(live, clock), LIVE_OUTPUT, progress, trigger
-    )
+    write = _from(start, _live_writer(live, clock), progress)
+    return start_output(_decoded_stream(feed, start, progress), write, LIVE_OUTPUT, progress, trigger)
+
+
+def _from(start: Start, write: BatchWriter, progress: str) -> BatchWriter:
+    return from_time(write, checked_start(start), progress) if isinstance(start, datetime) else write
 
 
 def _decoded_stream(feed: Feed, start: Start, progress: str) -> DataFrame:

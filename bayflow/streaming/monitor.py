@@ -41,11 +41,13 @@ class LagMonitor:
     """Middleware that stores each batch's rows, duration and backlog under ``path``, and warns of a large backlog.
 
     The backlog is the number of the feed's offsets that the output has yet to reach, summed over the partitions.
+    ``feed`` and ``progress`` are the job's own; history that it skipped at its start is no backlog.
     """
 
     spark: SparkSession
     path: str
     feed: Feed
+    progress: str
     max_backlog: int = MAX_BACKLOG
 
     def __call__(self, write: BatchWriter) -> BatchWriter:
@@ -71,7 +73,7 @@ class LagMonitor:
 
         waiting = F.greatest(F.col("end_offset") - F.coalesce("next_offset", "first_offset"), F.lit(0))
         backlog = F.coalesce(F.sum(waiting), F.lit(0))
-        summary = self.feed.offset_ranges().join(positions.read(), "partition", "left").agg(
+        summary = self.feed.offset_ranges(self.progress).join(positions.read(), "partition", "left").agg(
             backlog.alias("backlog"),
             F.max_by("partition", F.nullif(waiting, F.lit(0))).alias("worst_partition"),
             (backlog > self.max_backlog).alias("behind"),

@@ -21,8 +21,8 @@ def landed_responses(spark: SparkSession, path: str) -> DataFrame:
 def start_producer(snapshots: DataFrame, feed: Feed, progress: str, trigger: Trigger = ON_ARRIVAL) -> StreamingQuery:
     """Publish responses as they land.
 
-    A folder feed is searched for each batch's responses first, so it gets every response exactly once. A topic
-    can't be searched, and gets a response again if a batch is replayed or if it lands again later.
+    A folder feed keeps a list of the responses in it, so it gets every response exactly once. A topic has no such
+    list, and gets a response again if a batch is replayed or if it lands again later.
     """
 
     def write(responses: DataFrame, batch: Batch) -> None:

@@ -22,7 +22,7 @@ from bayflow.sources.serving import hourly_table, live_table
 from bayflow.sources.tables import Layout, StoredTable
 from bayflow.streaming import aggregates, alerts, baseline, ingest, lateness, producer, rapid_fill, recovery, sessions
 from bayflow.streaming.monitor import LagMonitor
-from bayflow.streaming.replay import Replay
+from bayflow.streaming.replay import DELIVERIES, Replay
 from bayflow.streaming.runner import UNTIL_DRAINED, await_all
 from bayflow.workspace import new_folder
 
@@ -113,11 +113,19 @@ def stream_reprocess_from_time(spark: SparkSession, data_dir: str, start: dateti
 def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job catching up with the whole feed: each batch's rows, duration and remaining backlog.
 
-    A row is one batch of the live or the archive output. ``backlog`` counts the offsets still to come,
-    ``worst_partition`` holds most of them, and ``behind`` marks the batches that drew a warning.
-    """
-    monitor = LagMonitor(spark, new_folder(spark, "monitor"), dataset.stored_feed(spark, data_dir))
-    _play_feed(spark, data_dir, ingest.start_ingest, *_new_outputs(spark), middleware=monitor)
+    All messages are published first, and the job may take only a third of the feed's files at a time. A row is one
+    batch of the live or the archive output. ``backlog`` counts the offsets still waiting, ``worst_partition`` holds
+    most of them, and ``behind`` marks the batches that drew a warning.
+    """
+    messages, progress = dataset.stored_feed(spark, data_dir).read(), new_folder(spark, "progress")
+    files_per_batch = spark.sparkContext.defaultParallelism
+    options = {"maxFilesPerTrigger": str(files_per_batch)}
+    feed = FolderFeed(spark, new_folder(spark, "feed"), options, partitions=DELIVERIES * files_per_batch).create()
+    if not messages.isEmpty():
+        feed.publish(messages.select("timestamp", "value"))
+    monitor = LagMonitor(spark, new_folder(spark, "monitor"), feed, progress)
+    settings = {"start": EARLIEST, "trigger": UNTIL_DRAINED, "middleware": monitor}
+    await_all(ingest.start_ingest(feed, *_new_outputs(spark), progress, **settings))
     return monitor.batches(ingest.LIVE_OUTPUT, ingest.ARCHIVE_OUTPUT)
 
 

@@ -1,16 +1,16 @@
 """Publishing to a feed, and validating what it carries."""
 
-import shutil
-
 import pytest
+from pyspark.sql import functions as F
 
 from bayflow.plans.feed.publishing import HEADERS, publish_responses, unpublished
 from bayflow.plans.feed.validation import validate_messages
 from bayflow.schemas import CAPACITY, ID, MESSAGE, SNAPSHOT
-from bayflow.sources.feed import LATEST, FolderFeed, KafkaFeed, kafka_offset_ranges, kafka_records
+from bayflow.sources.feed import LATEST, FolderFeed, KafkaFeed, kafka_messages, kafka_offset_ranges, kafka_records
+from bayflow.sources.files import Files
 from bayflow.streaming.producer import landed_responses, start_producer
 from bayflow.streaming.runner import UNTIL_DRAINED, await_all
-from tests.builders import at, frame, message, record, snapshot
+from tests.builders import at, frame, message, record, snapshot, spoil, wall
 from tests.compare import rows_of
 
 
@@ -40,6 +40,19 @@ def test_offsets_continue_without_holes_from_one_publication_to_the_next(spark,
     assert feed.read().count() == 60
 
 
+def test_a_publication_opens_no_earlier_message_and_keeps_the_partitions(spark, tmp_path):
+    def publish(feed, numbers, tasks):
+        responses = frame(spark, [snapshot(number, [record()] * 4) for number in numbers], SNAPSHOT).repartition(tasks)
+        return publish_responses(unpublished(responses, feed), feed).n_messages
+
+    assert publish(FolderFeed(spark, str(tmp_path), partitions=3), [1, 2], tasks=1) == 8
+    spoil(next(tmp_path.glob("publication-*")))
+    feed = FolderFeed(spark, str(tmp_path))
+    assert publish(feed, range(2, 9), tasks=7) == 24
+    ranges = rows_of(feed.offset_ranges())
+    assert [partition for partition, *_ in ranges] == [0, 1, 2] and sum(end for *_, end in ranges) == 32
+
+
 def test_the_streaming_producer_publishes_a_response_once_however_often_it_lands(spark, feed, tmp_path):
     landing = str(tmp_path / "landing")
     for numbers in ([1, 2], [2, 3, 3]):
@@ -51,13 +64,14 @@ def test_the_streaming_producer_publishes_a_response_once_however_often_it_lands
     assert rows_of(published) == [(number, position) for number in (1, 2, 3) for position in (0, 1)]
 
 
-def test_what_a_crashed_publication_left_behind_is_not_published_twice(spark, feed, tmp_path):
-    responses = frame(spark, [snapshot(number, [record()]) for number in (1, 2)], SNAPSHOT)
-    finished_task = FolderFeed(spark, str(tmp_path / "task"))
-    publish_responses(responses.where("snapshot_id = 1"), finished_task)
-    shutil.copytree(finished_task.path, f"{feed.path}/_temporary/0/task_1_0001_m_000000")
+@pytest.mark.parametrize("crash_at, n_left", [("/feed/publication-", 2), ("/_commits/", 1)])
+def test_what_a_crashed_publication_left_behind_is_not_published_twice(spark, feed, monkeypatch, crash_at, n_left):
+    responses, move = frame(spark, [snapshot(number, [record()]) for number in (1, 2)], SNAPSHOT), Files.move
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Files, "move", lambda files, old, new: 1 / 0 if crash_at in new else move(files, old, new))
+        publish_responses(responses.where("snapshot_id = 1"), feed)
 
-    assert publish_responses(unpublished(responses, feed), feed).n_messages == 1
+    assert publish_responses(unpublished(responses, feed), feed).n_messages == n_left
     assert rows_of(feed.read(*HEADERS).select("snapshot_id")) == [(1,), (2,)]
 
 
@@ -78,6 +92,16 @@ def test_kafka_is_given_the_topic_the_start_and_keyless_records(spark):
     assert records.toArrow().to_pylist() == [{"value": b"{}", "headers": [{"key": "position", "value": b"3"}]}]
 
 
+def test_a_message_keeps_its_own_time_through_kafka(spark):
+    sent = kafka_records(frame(spark, [message(0, at(0, 1.5))], MESSAGE).select("timestamp", "value"))
+    received = sent.withColumns({"partition": F.lit(0), "offset": F.lit(0), "timestamp": F.lit(at(999))})
+    from_another_publisher = received.withColumn("headers", F.lit(None))
+    assert rows_of(kafka_messages(received.union(from_another_publisher)).select("timestamp")) == [
+        (wall(0, 1.5),),
+        (wall(999),),
+    ]
+
+
 def test_kafkas_offset_ranges_come_from_the_progress_of_the_streams(spark):
     reports = [('{"readings":{"0":5,"1":2}}', '{"readings":{"0":9,"1":2}}'), ('{"logOffset":3}', '{"other":{"0":99}}')]
     assert rows_of(kafka_offset_ranges(spark, "readings", reports)) == [(0, 5, 9), (1, 2, 2)]

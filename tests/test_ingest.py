@@ -13,6 +13,7 @@ from bayflow.sources.archive import Archive
 from bayflow.sources.feed import EARLIEST, FolderFeed
 from bayflow.sources.serving import live_table
 from bayflow.streaming.ingest import start_archiver, start_ingest, start_live
+from bayflow.streaming.monitor import LagMonitor
 from bayflow.streaming.queries import stream_lag_monitor
 from bayflow.streaming.recovery import run_drill
 from bayflow.streaming.replay import Replay
@@ -77,6 +78,26 @@ def test_a_start_time_is_turned_into_offsets_once(feed, send, live, progress, ca
     assert len(live.commits.current()) == 2
 
 
+def test_a_partition_that_crosses_the_start_time_while_the_job_runs_keeps_its_late_messages(feed, send, live, progress):
+    send(message(0, at(-40)))
+    query = start_live(feed, live, progress, start=at(0))
+    try:
+        for batch in ([(1, -35), (2, 1), (3, -30)], [(4, -20)]):
+            send(*[message(offset, at(minute)) for offset, minute in batch])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(live.read().select("date")) == [(wall(minute),) for minute in (-30, -20, 1)]
+
+
+def test_history_that_a_job_skipped_is_no_backlog(spark, feed, send, live, archive, progress, tmp_path):
+    monitor = LagMonitor(spark, str(tmp_path / "monitor"), feed, progress)
+    for messages in ([message(0), message(5000)], [message(0, partition=1)]):
+        send(*messages)
+        await_all(start_ingest(feed, live, archive, progress, trigger=UNTIL_DRAINED, middleware=monitor))
+    assert set(rows_of(monitor.batches("live", "archive").select("backlog", "behind"))) == {(0, False)}
+
+
 def test_the_archiver_waits_ten_minutes_by_default_and_can_preview(feed, send, archive, progress, capsys, caplog):
     caplog.set_level(logging.INFO, "bayflow")
     assert inspect.signature(start_archiver).parameters["trigger"].default == {"processingTime": "600 seconds"}
@@ -132,14 +153,12 @@ def test_the_drill_replays_exactly_the_crashed_batch_of_each_output(spark, tmp_p
 
 def test_the_monitor_logs_every_batch_and_warns_while_it_is_behind(spark, data_dirs, caplog):
     feed = dataset.stored_feed(spark, data_dirs["sample"])
-    n_offsets = sum(end - first for _, first, end in rows_of(feed.offset_ranges()))
     entries = stream_lag_monitor(spark, data_dirs["sample"]).orderBy("batch").collect()
     for output in ("live", "archive"):
         batches, remaining = [entry for entry in entries if entry.output == output], feed.read().count()
-        n_holes = n_offsets - remaining
         assert [(entry.batch, entry.behind) for entry in batches] == [(0, True), (1, True), (2, False)]
         for entry in batches:
             remaining -= entry.n_rows
-            assert remaining <= entry.backlog <= remaining + n_holes and entry.duration_ms > 0
+            assert entry.backlog == remaining and entry.duration_ms > 0
         assert (remaining, batches[-1].backlog, batches[-1].worst_partition) == (0, 0, None)
     assert sum(entry.levelno == logging.WARNING and "offsets behind" in entry.message for entry in caplog.records) == 4
