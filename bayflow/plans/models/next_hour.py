@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bayflow.functions.clock import HOUR, LOCAL_ZONE, shifted
 from bayflow.functions.measures import clamp_percent
 from bayflow.operators.readings import bounded_percents
-from bayflow.plans.models.seasonal import closing_mean, shrunk_mean, with_calendar
+from bayflow.plans.models.seasonal import in_last_quarter, shrunk_mean, with_calendar
 from bayflow.schemas import ID
 from bayflow.sources.commits import CommitFolder
 from bayflow.sources.files import Files
@@ -19,19 +19,32 @@ _STRENGTH = 0.5
 def hour_pairs(readings: DataFrame) -> DataFrame:
     """Per facility and hour: ``current_percent``, ``closing_percent`` and the following hour's ``next_percent``.
 
-    An hour and the next are one sliding window, so one aggregation does it, on a stream too. Hours that only precede
-    readings have no ``current_percent``.
+    Hours that only precede readings have no ``current_percent``.
     """
-    percents = bounded_percents(readings).withColumn("window", F.window("date", "2 hours", "1 hour"))
-    in_first_hour = F.col("date") < shifted("window.start", HOUR)
-    current, following = F.when(in_first_hour, F.col("percent")), F.when(~in_first_hour, F.col("percent"))
-    means = {
-        "current_percent": F.avg(current),
-        "closing_percent": closing_mean(current),
-        "next_percent": F.avg(following),
-    }
-    windows = percents.groupBy(ID, "window").agg(*[mean.alias(name) for name, mean in means.items()])
-    return windows.select(ID, F.col("window.start").alias("hour_start"), *means)
+    return pair_means(pair_sums(readings))
+
+
+def pair_sums(readings: DataFrame) -> DataFrame:
+    """The totals and counts behind ``hour_pairs``, which add up over batches. An hour and the next are one window."""
+    percents = bounded_percents(readings).withColumn("hour_start", F.window("date", "2 hours", "1 hour")["start"])
+    in_first_hour = F.col("date") < shifted("hour_start", HOUR)
+    parts = {"current": in_first_hour, "closing": in_first_hour & in_last_quarter(), "next": ~in_first_hour}
+    return percents.groupBy(ID, "hour_start").agg(
+        *[F.sum(F.when(is_in, F.col("percent"))).alias(f"total_{part}") for part, is_in in parts.items()],
+        *[F.count_if(is_in).alias(f"n_{part}") for part, is_in in parts.items()],
+    )
+
+
+def pair_means(sums: DataFrame) -> DataFrame:
+    """From ``pair_sums`` to ``hour_pairs``. An hour without readings in its last quarter closes at its mean."""
+    current, closing, following = (F.try_divide(f"total_{part}", f"n_{part}") for part in ("current", "closing", "next"))
+    return sums.select(
+        ID,
+        "hour_start",
+        current.alias("current_percent"),
+        F.coalesce(closing, current).alias("closing_percent"),
+        following.alias("next_percent"),
+    )
 
 
 @dataclass(frozen=True)

@@ -19,10 +19,14 @@ def with_calendar(hours: DataFrame, zone: str) -> DataFrame:
     )
 
 
+def in_last_quarter() -> Column:
+    """Whether ``date`` lies in the last quarter of its hour."""
+    return F.col("date") >= shifted(floor_time("date", HOUR), HOUR - QUARTER_HOUR)
+
+
 def closing_mean(value: Column) -> Column:
     """Aggregate an hour's readings to where it ended: the mean of its last quarter or, failing that, of all of it."""
-    in_last_quarter = F.col("date") >= shifted(floor_time("date", HOUR), HOUR - QUARTER_HOUR)
-    return F.coalesce(F.avg(F.when(in_last_quarter, value)), F.avg(value))
+    return F.coalesce(F.avg(F.when(in_last_quarter(), value)), F.avg(value))
 
 
 def shrunk_mean(total: Column, count: Column, prior: Column, strength: float) -> Column:

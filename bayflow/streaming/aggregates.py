@@ -1,12 +1,11 @@
 """Tables that streaming aggregations keep current.
 
-Each job aggregates in Spark's state store, which combines a hot facility's messages before the shuffle, and writes
-only the keys that a batch changed. A late message corrects the row that it belongs to, unless the job is given a
-``horizon``: see ``with_horizon``.
+Each job combines a hot facility's messages before the shuffle and writes only the keys that a batch changed. A message
+corrects the row that it belongs to, however late it is. Jobs with a bounded number of keys use Spark's state store;
+those whose keys grow with time keep their totals in a table beside their progress.
 """
 
 import logging
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +16,12 @@ from bayflow.operators.codec import decode_messages
 from bayflow.operators.hourly import KEY, PRECEDENCE, as_claims
 from bayflow.operators.readings import identified
 from bayflow.operators.relational import latest_per_key, tallied
-from bayflow.plans.models.next_hour import NextHourModel, hour_pairs
+from bayflow.plans.models.next_hour import NextHourModel, pair_means, pair_sums
 from bayflow.schemas import AVAILABILITY, FREE, ID, MEAN, NAME, PERCENT, SEND_ORDER, STATUS
-from bayflow.sources.tables import SHORT_LOG, Layout, StoredTable, Table
-from bayflow.streaming.runner import ON_ARRIVAL, Batch, BatchWriter, Trigger, start_output, with_horizon
+from bayflow.sources.tables import SHORT_LOG, Layout, StoredTable, Table, days_of
+from bayflow.streaming.incremental import RunningTotals
+from bayflow.streaming.runner import ON_ARRIVAL, Batch, BatchWriter, Trigger, start_output
+from bayflow.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +52,7 @@ SLIDING_LAYOUT = Layout(
     },
     key=(ID, "window_start"),
     folder="window_start",
+    max_commits=SHORT_LOG,
 )
 
 FORECAST_LAYOUT = Layout(
@@ -63,11 +65,14 @@ FORECAST_LAYOUT = Layout(
     },
     key=(ID, "hour_start"),
     folder="hour_start",
+    max_commits=SHORT_LOG,
 )
 
 MEASUREMENT_LAYOUT = Layout(
     {ID: "string", "sensor_time": "timestamp", STATUS: "int", FREE: "int", AVAILABILITY: "int"},
+    folder="sensor_time",
     sort=(ID, "sensor_time"),
+    max_commits=SHORT_LOG,
 )
 
 
@@ -124,44 +129,44 @@ def start_current_state(
 
 
 def start_sliding_availability(
-    messages: DataFrame, table: Table, progress: str, trigger: Trigger = ON_ARRIVAL, horizon: timedelta | None = None
+    messages: DataFrame, table: Table, progress: str, trigger: Trigger = ON_ARRIVAL
 ) -> StreamingQuery:
     """Track each facility's percent free in windows of one hour that start every quarter hour."""
     active = identified(decode_messages(messages)).where(is_active())
     measures = active.select(
         ID, "timestamp", percent_free().alias(PERCENT), is_fresh(sensor_time(), "timestamp").alias("fresh")
     )
-    windows = (
-        with_horizon(measures, "timestamp", horizon)
-        .groupBy(ID, F.window("timestamp", "60 minutes", "15 minutes"))
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.count_if("fresh").alias("n_fresh"),
-            F.avg(PERCENT).alias("mean_percent"),
-            F.min(PERCENT).alias("lowest_percent"),
-            F.max(PERCENT).alias("highest_percent"),
-        )
-        .withColumn("window_start", F.col("window.start"))
+    totals = RunningTotals(_window_totals, "window_start", {"lowest_percent": F.least, "highest_percent": F.greatest})
+
+    def write(windows: DataFrame, batch: Batch) -> None:
+        table.upsert(windows.withColumn("mean_percent", F.try_divide("total_percent", "n_percents")), once=batch.tag)
+
+    return start_output(measures, totals.writer(f"{progress}/sliding_totals", write), "sliding", progress, trigger)
+
+
+def _window_totals(measures: DataFrame) -> DataFrame:
+    windowed = measures.withColumn("window_start", F.window("timestamp", "60 minutes", "15 minutes")["start"])
+    return windowed.groupBy(ID, "window_start").agg(
+        F.count("*").alias("n_messages"),
+        F.count_if("fresh").alias("n_fresh"),
+        F.count(PERCENT).alias("n_percents"),
+        F.sum(PERCENT).alias("total_percent"),
+        F.min(PERCENT).alias("lowest_percent"),
+        F.max(PERCENT).alias("highest_percent"),
     )
-    return start_output(windows, _upsert_into(table), "sliding", progress, trigger, "update")
 
 
 def start_forecasts(
-    messages: DataFrame,
-    model_path: str,
-    table: Table,
-    progress: str,
-    trigger: Trigger = ON_ARRIVAL,
-    horizon: timedelta | None = None,
+    messages: DataFrame, model_path: str, table: Table, progress: str, trigger: Trigger = ON_ARRIVAL
 ) -> StreamingQuery:
     """Forecast each facility's next hour with a saved ``NextHourModel``, and fill in what happened once it is known."""
     model = NextHourModel.load(messages.sparkSession, model_path)
 
-    def write(hours: DataFrame, batch: Batch) -> None:
-        table.upsert(model.forecast(hours), once=batch.tag)
+    def write(sums: DataFrame, batch: Batch) -> None:
+        table.upsert(model.forecast(pair_means(sums)), once=batch.tag)
 
-    pairs = hour_pairs(with_horizon(decode_messages(messages), "date", horizon))
-    return start_output(pairs, write, "forecasts", progress, trigger, "update")
+    merge_and_write = RunningTotals(pair_sums, "hour_start").writer(f"{progress}/forecast_totals", write)
+    return start_output(decode_messages(messages), merge_and_write, "forecasts", progress, trigger)
 
 
 def start_distinct_measurements(
@@ -169,25 +174,18 @@ def start_distinct_measurements(
 ) -> StreamingQuery:
     """Append each measurement once, however many polls and retries deliver it and however long after.
 
-    ``dropDuplicates`` on a stream would shuffle every copy of a measurement to one task. An aggregate combines the
-    copies first; a measurement is new if the first batch that saw it is also the last.
+    The table is its own memory: a batch's distinct measurements are compared with the stored ones of their days.
     """
-    # On a stream, the current timestamp is that of the batch, and stays the same when the batch is replayed.
-    measured = (
-        decode_messages(messages)
-        .withColumns({"sensor_time": sensor_time(), "batch_time": F.current_timestamp()})
-    )
+    columns, identity = list(MEASUREMENT_LAYOUT.columns), [ID, "sensor_time"]
     is_usable = F.col(ID).isNotNull() & F.col("sensor_time").isNotNull()
-    # A batch's unusable messages form one group of their own, which only serves to count them.
-    sightings = measured.groupBy(
-        F.when(is_usable, F.struct(*MEASUREMENT_LAYOUT.columns)).alias("measurement"),
-        F.when(~is_usable, F.col("batch_time")).alias("unusable_in"),
-    ).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), F.count("*").alias("n_messages"))
 
-    def write(changed: DataFrame, batch: Batch) -> None:
-        is_unusable = F.col("measurement").isNull()
-        counted, totals = tallied(changed, n_unusable=F.sum(F.when(is_unusable, F.col("n_messages"))))
-        n_new = table.append(counted.where(F.col("is_new") & ~is_unusable).select("measurement.*"), once=batch.tag)
-        log.info("%d new measurements; %d messages had no id or sensor time", n_new, totals()["n_unusable"] or 0)
+    def write(measured: DataFrame, batch: Batch) -> None:
+        with cached(measured.groupBy(*columns).count()) as sightings:
+            n_unusable = sightings.where(~is_usable).agg(F.sum("count")).first()[0] or 0
+            usable = sightings.where(is_usable).select(*columns)
+            known = table.read(folders=days_of(usable, "sensor_time"), keys=usable.select(*identity), before=batch.tag)
+            n_new = table.append(usable.subtract(known), once=batch.tag)
+        log.info("%d new measurements; %d messages had no id or sensor time", n_new, n_unusable)
 
-    return start_output(sightings, write, "measurements", progress, trigger, "update")
+    measurements = decode_messages(messages).withColumn("sensor_time", sensor_time()).select(*columns)
+    return start_output(measurements, write, "measurements", progress, trigger)

@@ -1,8 +1,9 @@
 """Alerts when a facility fills up, cleared only once there is real room again so that they don't flap.
 
-A late message can create, move and renumber alerts. So the job keeps every message that says "full" or "room" as a
-signal, and redoes a facility's alerts from the earliest signal that a batch brought for it. More signals never make
-fewer alerts, so upserting them by number leaves no stale ones.
+A message that says "full" or "room" is a signal, and an alert is a signal that contradicts the one before it. Signals
+that come in order need only their facility's row of current state. A late one can create, move and renumber alerts,
+so the facility's day of signals is reopened. On its later days only the first signal can change its role, so there
+the stored alerts and each day's opener stand for all signals.
 """
 
 from dataclasses import dataclass
@@ -11,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bayflow.functions.clock import QUARTER_HOUR, floor_time
+from bayflow.functions.clock import QUARTER_HOUR, floor_time, utc_day
 from bayflow.functions.measures import MIN_ROOM
 from bayflow.operators.codec import decode_records
 from bayflow.operators.ordered import in_ranges
 from bayflow.operators.readings import with_free_count
-from bayflow.operators.relational import broadcast_if_small
+from bayflow.operators.relational import broadcast_if_small, union_by_name
 from bayflow.schemas import FREE, ID, SEND_ORDER
-from bayflow.sources.tables import SHORT_LOG, Layout, StoredTable
+from bayflow.sources.tables import DAY_FOLDER, SHORT_LOG, Layout, StoredTable, days_of
+from bayflow.streaming.incremental import changes, stored_since
 from bayflow.streaming.runner import ON_ARRIVAL, Batch, Trigger, start_output
 from bayflow.workspace import cached, checkpointed
 
@@ -28,24 +30,34 @@ _SIGNALS = Layout(
     {"partition": "int", "offset": "bigint", ID: "string", "timestamp": "timestamp", FREE: "int"},
     folder="timestamp",
     sort=(ID, "timestamp"),
+    max_commits=SHORT_LOG,
 )
 _ALERTS = Layout(
-    {**_SIGNALS.columns, "alert": "string", "alert_number": "bigint"}, key=(ID, "alert_number"), max_commits=SHORT_LOG
+    {**_SIGNALS.columns, "alert": "string", "alert_number": "bigint"},
+    key=(ID, *SEND_ORDER),
+    folder="timestamp",
+    max_commits=SHORT_LOG,
+)
+_FACILITIES = Layout(
+    {ID: "string", "n_alerts": "bigint", "last_alert_at": "timestamp", "last_signal_at": "timestamp"},
+    key=(ID,),
+    max_commits=SHORT_LOG,
 )
 
 
 @dataclass(frozen=True)
 class AlertTables:
-    """The alerts, and the signals from which they are revised."""
+    """The alerts, all signals, those that were the first of a facility's day, and each facility's current state."""
 
     alerts: StoredTable
     signals: StoredTable
+    openers: StoredTable
+    facilities: StoredTable
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> "AlertTables":
-        return cls(
-            StoredTable.create(spark, f"{path}/alerts", _ALERTS), StoredTable.create(spark, f"{path}/signals", _SIGNALS)
-        )
+        layouts = {"alerts": _ALERTS, "signals": _SIGNALS, "openers": _SIGNALS, "facilities": _FACILITIES}
+        return cls(**{name: StoredTable.create(spark, f"{path}/{name}", layout) for name, layout in layouts.items()})
 
 
 def start_alerts(
@@ -55,44 +67,64 @@ def start_alerts(
 
     def write(signals: DataFrame, batch: Batch) -> None:
         with cached(signals):
+            facilities = checkpointed(_facilities_heard(signals, tables, batch))
+            alerts = _revise(signals, facilities, tables, batch)
             tables.signals.append(signals, once=batch.tag)
-            starts = checkpointed(_revision_starts(signals, tables.alerts.read()))
-        _revise(tables, starts, batch)
+            tables.openers.append(_openers(signals, facilities), once=batch.tag)
+            tables.facilities.upsert(_advanced(facilities, alerts), once=batch.tag)
 
     counted = with_free_count(decode_records(messages))
     signals = counted.where((F.col(FREE) <= 0) | (F.col(FREE) >= min_room)).select(*_SIGNALS.columns)
     return start_output(signals, write, "alerts", progress, trigger)
 
 
-def _revision_starts(new_signals: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The facilities to revise, each with the time ``since`` which, and its ``n_settled`` alerts before that.
-
-    Most need no revision: they had room all that time, and the new signals only confirm it.
-    """
-    news = new_signals.groupBy(ID).agg(F.min("timestamp").alias("since"), (F.min(FREE) <= 0).alias("says_full"))
-    is_settled = F.col("timestamp") < F.col("since")
-    history = (
-        alerts.join(news, ID)
-        .groupBy(ID)
-        .agg(F.count_if(is_settled).alias("n_settled"), F.count_if(~is_settled).alias("n_open"))
-    )
-    was_full = (F.col("n_settled") % 2 == 1) | (F.col("n_open") > 0)
-    return (
-        news.join(history, ID, "left")
-        .fillna(0)
-        .where(F.col("says_full") | was_full)
-        .select(ID, "since", "n_settled")
+def _facilities_heard(signals: DataFrame, tables: AlertTables, batch: Batch) -> DataFrame:
+    """The batch's facilities with their state before it, and the times ``since`` and ``until`` which it has signals."""
+    heard = signals.groupBy(ID).agg(
+        F.min("timestamp").alias("since"), F.max("timestamp").alias("until"), (F.min(FREE) <= 0).alias("says_full")
     )
+    return heard.join(tables.facilities.read(before=batch.tag), ID, "left").fillna(0, "n_alerts")
+
 
+def _revise(signals: DataFrame, facilities: DataFrame, tables: AlertTables, batch: Batch) -> DataFrame:
+    """Redo each facility's alerts from its earliest new signal on, store the differences, and return those alerts.
 
-def _revise(tables: AlertTables, starts: DataFrame, batch: Batch) -> None:
-    """Redo the facilities' alerts from their starts on. Only the day folders from the earliest of those are read."""
-    earliest = starts.agg(F.unix_micros(F.min("since"))).first()[0]
-    if earliest is None:
-        return
-    recent = tables.signals.read(since=F.timestamp_micros(F.lit(earliest)))
-    with cached(recent.join(broadcast_if_small(starts), ID).where(F.col("timestamp") >= F.col("since"))) as signals:
-        tables.alerts.upsert(_numbered(_turns(_in_blocks(signals))), once=batch.tag)
+    Most facilities need no revision: they had room all that time, and the new signals only confirm it.
+    """
+    since = F.col("since")
+    due = facilities.where(F.col("says_full") | (F.col("n_alerts") % 2 == 1) | (F.col("last_alert_at") >= since))
+    late = due.where(F.col("last_signal_at") >= since)
+    late_signals = signals.join(late, ID, "left_semi")
+    late_days = late_signals.select(ID, utc_day("timestamp").alias(DAY_FOLDER)).distinct()
+    reopened = tables.signals.read(folders=days_of(late_signals, "timestamp"), keys=late_days, before=batch.tag)
+    stale = checkpointed(stored_since(tables.alerts, late, batch))
+
+    n_settled = (F.col("n_alerts") - F.coalesce("count", F.lit(0))).alias("n_settled")
+    starts = checkpointed(due.join(stale.groupBy(ID).count(), ID, "left").select(ID, since, n_settled))
+    known = [signals, reopened, stored_since(tables.openers, late, batch), stale.select(*signals.columns)]
+    with cached(union_by_name(known).join(broadcast_if_small(starts), ID).where(F.col("timestamp") >= since)) as rows:
+        alerts = checkpointed(_numbered(_turns(_in_blocks(rows))).select(*stale.columns))
+    tables.alerts.upsert(changes(stale, alerts, _ALERTS.key), once=batch.tag)
+    return alerts
+
+
+def _openers(signals: DataFrame, facilities: DataFrame) -> DataFrame:
+    """The batch's first signal of each facility and day, unless that day is known to have an earlier one."""
+    days = signals.groupBy(ID, utc_day("timestamp"))
+    firsts = days.agg(F.min_by(F.struct("*"), F.struct(*SEND_ORDER)).alias("first")).select("first.*")
+    follows = (utc_day("timestamp") == utc_day("last_signal_at")) & (F.col("timestamp") > F.col("last_signal_at"))
+    return firsts.join(facilities, ID).where(~follows.eqNullSafe(True))
+
+
+def _advanced(facilities: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The facilities' state after the batch. More signals never make fewer alerts."""
+    newest = alerts.groupBy(ID).agg(F.max("alert_number").alias("number"), F.max("timestamp").alias("raised_at"))
+    return facilities.join(newest, ID, "left").select(
+        ID,
+        F.greatest("n_alerts", "number").alias("n_alerts"),
+        F.coalesce("raised_at", "last_alert_at").alias("last_alert_at"),
+        F.greatest("last_signal_at", "until").alias("last_signal_at"),
+    )
 
 
 def _in_blocks(signals: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
 """Warnings when a facility loses a tenth of its capacity in free spaces within half an hour.
 
-The state has one fixed-size row per facility and half hour, holding the minutes of that half hour and of the one
-before. Such a row is all that its warnings depend on, so a batch revises them, for late messages too, without
-joining the stream to itself or reading anything back.
+The job keeps one fixed-size row of totals per facility and half hour, holding the minutes of that half hour and of
+the one before. Such a row is all that its warnings depend on, so a batch revises them, for late messages too, from
+the rows that it touches.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +14,9 @@ from bayflow.functions.measures import at_least_zero
 from bayflow.operators.codec import decode_records
 from bayflow.operators.readings import with_capacity
 from bayflow.schemas import CAPACITY, FREE, ID
-from bayflow.sources.tables import REMOVED, Layout, StoredTable
-from bayflow.streaming.runner import ON_ARRIVAL, Batch, Trigger, start_output, with_horizon
+from bayflow.sources.tables import REMOVED, SHORT_LOG, Layout, StoredTable
+from bayflow.streaming.incremental import RunningTotals, elementwise
+from bayflow.streaming.runner import ON_ARRIVAL, Batch, Trigger, start_output
 
 LOOK_BACK_MINUTES = 30
 CAPACITY_PARTS = 10
@@ -30,24 +29,23 @@ WARNING_LAYOUT = Layout(
     },
     key=(ID, "block_start"),
     folder="block_start",
+    max_commits=SHORT_LOG,
 )
 
 
 def start_warnings(
-    messages: DataFrame,
-    table: StoredTable,
-    progress: str,
-    trigger: Trigger = ON_ARRIVAL,
-    horizon: timedelta | None = None,
+    messages: DataFrame, table: StoredTable, progress: str, trigger: Trigger = ON_ARRIVAL
 ) -> StreamingQuery:
     """Keep a table of ``WARNING_LAYOUT`` current; ``read_warnings`` lists its contents."""
+    columns = [ID, _time_of(F.lit(LOOK_BACK_MINUTES)).alias("block_start"), _warnings().alias("warnings")]
 
     def write(blocks: DataFrame, batch: Batch) -> None:
-        table.upsert(blocks.withColumn(REMOVED, F.array_size("warnings") == 0), once=batch.tag)
+        table.upsert(blocks.select(*columns).withColumn(REMOVED, F.array_size("warnings") == 0), once=batch.tag)
 
-    blocks = _minute_blocks(with_horizon(with_capacity(decode_records(messages)), "timestamp", horizon))
-    warned = blocks.select(ID, _time_of(F.lit(LOOK_BACK_MINUTES)).alias("block_start"), _warnings().alias("warnings"))
-    return start_output(warned, write, "rapid_fill", progress, trigger, "update")
+    merges = {"free": elementwise(F.least), "capacity": elementwise(F.greatest)}
+    merge_and_write = RunningTotals(_minute_blocks, "window_start", merges).writer(f"{progress}/minute_totals", write)
+    readings = with_capacity(decode_records(messages)).select(ID, "timestamp", FREE, CAPACITY)
+    return start_output(readings, merge_and_write, "rapid_fill", progress, trigger)
 
 
 def read_warnings(table: StoredTable) -> DataFrame:
@@ -58,26 +56,26 @@ def read_warnings(table: StoredTable) -> DataFrame:
 def _minute_blocks(readings: DataFrame) -> DataFrame:
     """Per facility and block, arrays of the lowest ``free`` count and greatest ``capacity`` by minute.
 
-    A ``window`` is a block and the look-back before it; the free counts begin at its start, the capacities halfway.
+    A window is a block and the look-back before it; the free counts begin at its start, the capacities halfway.
     """
     window = F.window("timestamp", f"{2 * LOOK_BACK_MINUTES} minutes", f"{LOOK_BACK_MINUTES} minutes")
-    seconds_in = F.unix_seconds("timestamp") - F.unix_seconds("window.start")
-    indexed = readings.withColumn("window", window).select(
+    seconds_in = F.unix_seconds("timestamp") - F.unix_seconds("window_start")
+    indexed = readings.withColumn("window_start", window["start"]).select(
         ID,
-        "window",
+        "window_start",
         F.floor(seconds_in / MINUTE.seconds).alias("index"),
         at_least_zero(FREE).alias("free"),
         F.col(CAPACITY).alias("capacity"),
     )
     own = range(LOOK_BACK_MINUTES, 2 * LOOK_BACK_MINUTES)
-    return indexed.groupBy(ID, "window").agg(
+    return indexed.groupBy(ID, "window_start").agg(
         F.array(*[F.expr(f"min(if(index = {index}, free, null))") for index in range(own.stop)]).alias("free"),
         F.array(*[F.expr(f"max(if(index = {index}, capacity, null))") for index in own]).alias("capacity"),
     )
 
 
 def _time_of(index: Column) -> Column:
-    return period_start(period_number("window.start", MINUTE) + index, MINUTE)
+    return period_start(period_number("window_start", MINUTE) + index, MINUTE)
 
 
 def _warnings() -> Column:

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -58,14 +57,6 @@ class Batch:
 BatchWriter = Callable[[DataFrame, Batch], None]
 
 
-def with_horizon(rows: DataFrame, time: str, horizon: timedelta | None) -> DataFrame:
-    """Bound the state of a windowed aggregation. Without a horizon nothing is ever too late, and the state grows.
-
-    With one, windows that ended that long before the newest row leave the state, and rows for them are ignored.
-    """
-    return rows if horizon is None else rows.withWatermark(time, f"{horizon.total_seconds():.0f} seconds")
-
-
 def start_output(
     rows: DataFrame, write: BatchWriter, name: str, progress: str, trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:

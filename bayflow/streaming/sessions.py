@@ -1,7 +1,9 @@
 """Each facility's stretches of unbroken reporting.
 
 Spark's session windows either wait for a watermark or emit all sessions in every batch. This job merges each batch
-into the stored sessions instead, so open sessions are visible and a message may be late by any time.
+into the stored sessions instead, so open sessions are visible and a message may be late by any time. Messages in
+order meet only their facility's latest session. Earlier ones lie in folders by their last day, and are opened only
+as far back as a late message reaches.
 """
 
 from dataclasses import dataclass
@@ -16,30 +18,33 @@ from bayflow.operators.codec import decode_records
 from bayflow.operators.readings import identified
 from bayflow.operators.series import merge_spans, quarter_hour_spans, run_order
 from bayflow.schemas import ID
-from bayflow.sources.tables import REMOVED, SHORT_LOG, Layout, StoredTable
+from bayflow.sources.tables import SHORT_LOG, Layout, StoredTable
+from bayflow.streaming.incremental import changes, stored_since
 from bayflow.streaming.runner import ON_ARRIVAL, Batch, Trigger, start_output
-from bayflow.workspace import cached
+from bayflow.workspace import cached, checkpointed
 
 _SESSIONS = Layout(
     {ID: "string", "started_at": "timestamp", "last_seen": "timestamp", "n_messages": "bigint", "state": "string"},
-    key=(ID, "started_at"),
+    key=(ID, "last_seen"),
+    folder="last_seen",
     max_commits=SHORT_LOG,
 )
+_LATEST = Layout(_SESSIONS.columns, key=(ID,), max_commits=SHORT_LOG)
 _CLOCK = Layout({"last_seen": "timestamp"})
 
 
 @dataclass(frozen=True)
 class SessionTables:
-    """The sessions, and the greatest timestamp that the feed has shown."""
+    """The sessions, a copy of each facility's latest one, and the greatest timestamp that the feed has shown."""
 
     sessions: StoredTable
+    latest: StoredTable
     clock: StoredTable
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> "SessionTables":
-        return cls(
-            StoredTable.create(spark, f"{path}/sessions", _SESSIONS), StoredTable.create(spark, f"{path}/clock", _CLOCK)
-        )
+        layouts = {"sessions": _SESSIONS, "latest": _LATEST, "clock": _CLOCK}
+        return cls(**{name: StoredTable.create(spark, f"{path}/{name}", layout) for name, layout in layouts.items()})
 
 
 def start_sessions(
@@ -50,17 +55,26 @@ def start_sessions(
     def write(sightings: DataFrame, batch: Batch) -> None:
         with cached(quarter_hour_spans(sightings, "timestamp")) as spans:
             times = spans.unionByName(tables.clock.read(), allowMissingColumns=True)
-            bounds = times.agg(F.unix_micros(F.min("started_at")), F.unix_micros(F.max("last_seen"))).first()
-            earliest, clock = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in bounds)
+            clock = F.timestamp_micros(F.lit(times.agg(F.unix_micros(F.max("last_seen"))).first()[0]).cast("bigint"))
             tables.clock.replace(sightings.sparkSession.range(1, numPartitions=1).select(clock.alias("last_seen")))
 
-            may_change = (F.col("state") != "resumed") | (F.col("last_seen") >= shifted(earliest, -MAX_AGE))
-            stored = tables.sessions.read(where=may_change)
-            tables.sessions.upsert(_changes(stored, _merged(stored, identified(spans), clock)), once=batch.tag)
+            stored = checkpointed(_within_reach(spans, tables, batch))
+            changed = checkpointed(changes(stored, _merged(stored, identified(spans), clock), _SESSIONS.key))
+        tables.sessions.upsert(changed, once=batch.tag)
+        tables.latest.upsert(changed.where(F.col("state") != "resumed"), once=batch.tag)
 
     return start_output(decode_records(messages).select(ID, "timestamp"), write, "sessions", progress, trigger)
 
 
+def _within_reach(spans: DataFrame, tables: SessionTables, batch: Batch) -> DataFrame:
+    """The sessions that may change: all the latest, and the earlier ones that a span before those could touch."""
+    latest = tables.latest.read(before=batch.tag)
+    firsts = spans.groupBy(ID).agg(F.min("started_at").alias("first"))
+    late = firsts.join(latest, ID).where(F.col("first") < F.col("started_at"))
+    starts = checkpointed(late.select(ID, shifted("first", -MAX_AGE).alias("since")))
+    return latest.unionByName(stored_since(tables.sessions, starts, batch).where(F.col("state") == "resumed"))
+
+
 def _merged(stored: DataFrame, spans: DataFrame, clock: Column) -> DataFrame:
     both = spans.unionByName(stored.withColumnRenamed("n_messages", "n_points"), allowMissingColumns=True)
     state = (
@@ -70,14 +84,3 @@ def _merged(stored: DataFrame, spans: DataFrame, clock: Column) -> DataFrame:
     )
     sessions = merge_spans(both, [ID], max_gap=MAX_AGE).withColumnRenamed("n_points", "n_messages")
     return sessions.withColumn("state", state).select(*stored.columns)
-
-
-def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The sessions that are new or different, and removals for those that were merged into an earlier one."""
-    values = F.struct("last_seen", "n_messages", "state")
-    key = list(_SESSIONS.key)
-    compared = after.select(*key, values.alias("new")).join(before.select(*key, values.alias("old")), key, "full")
-    return (
-        compared.where(~F.col("new").eqNullSafe(F.col("old")))
-        .select(*key, "new.*", F.col("new").isNull().alias(REMOVED))
-    )

@@ -1,7 +1,5 @@
 """The stateful stream jobs give the same result whatever the batch boundaries, and after a crash at any write."""
 
-from datetime import timedelta
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,9 +12,11 @@ from bayflow.sources.tables import StoredTable
 from bayflow.streaming import aggregates, alerts, queries, rapid_fill, sessions
 from bayflow.streaming.replay import Replay
 from bayflow.streaming.runner import UNTIL_DRAINED, await_all
-from tests.builders import at, frame, hourly_row, message, wall
+from tests.builders import at, frame, hourly_row, message, spoil, wall
 from tests.compare import assert_same_rows, rows_of, run_sql
 
+DAY = 24 * 60
+
 
 def assert_as_specified(spark, data_dir: str, name: str) -> None:
     assert_same_rows(getattr(queries, name)(spark, data_dir), run_sql(data_dir, sql_spec(name)))
@@ -27,9 +27,9 @@ def deliver(spark, tmp_path):
     """Send messages as the next batch of a job, which is then stopped."""
     feed = FolderFeed(spark, str(tmp_path / "feed"))
 
-    def run_batch(start_job, output, *messages, **settings):
+    def run_batch(start_job, output, *messages):
         frame(spark, messages, MESSAGE).coalesce(1).write.mode("append").parquet(feed.path)
-        query = start_job(feed.stream(), output, str(tmp_path / "progress"), UNTIL_DRAINED, **settings)
+        query = start_job(feed.stream(), output, str(tmp_path / "progress"), UNTIL_DRAINED)
         await_all(query)
         return query
 
@@ -42,8 +42,9 @@ def deliver(spark, tmp_path):
         ("stream_hourly_table", 1),
         ("stream_distinct_measurements", 1),
         ("stream_against_baseline", 1),
-        ("stream_reporting_sessions", 1),
-        ("stream_full_alerts", 2),
+        ("stream_sliding_availability", 2),
+        ("stream_reporting_sessions", 2),
+        ("stream_full_alerts", 4),
         ("stream_late_arrivals", 3),
     ],
 )
@@ -137,13 +138,34 @@ def test_a_late_lower_count_withdraws_a_warning(spark, tmp_path, deliver):
     assert rows_of(rapid_fill.read_warnings(table)) == []
 
 
-def test_a_horizon_evicts_old_windows_and_ignores_messages_for_them(spark, tmp_path, deliver):
+def test_a_message_from_the_far_future_costs_no_timely_or_late_one(spark, tmp_path, deliver):
     table = StoredTable.create(spark, str(tmp_path / "table"), aggregates.SLIDING_LAYOUT)
-    job, horizon = aggregates.start_sliding_availability, timedelta(hours=1)
-    deliver(job, table, message(0, at(0)), message(1, at(0)), message(2, at(600)), horizon=horizon)
-    query = deliver(job, table, message(3, at(1)), message(4, at(601)), horizon=horizon)
-    assert rows_of(table.read().select("n_messages")) == [(2,)] * 8
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+    job = aggregates.start_sliding_availability
+    deliver(job, table, message(0, at(-7 * DAY)), message(1, at(0)), message(2, at(365 * DAY)))
+    query = deliver(job, table, message(3, at(1)), message(4, at(1 - 7 * DAY)))
+    assert rows_of(table.read().select("n_messages")) == [(1,)] * 4 + [(2,)] * 8
+    assert query.lastProgress.stateOperators == []
+
+
+def test_alerts_reopen_only_the_day_of_a_late_signal(spark, tmp_path, deliver):
+    tables = alerts.AlertTables.create(spark, str(tmp_path / "tables"))
+    month = [message(day, at((day - 27) * DAY), **{FREE: 50 * (day % 2)}) for day in range(30)]
+    deliver(alerts.start_alerts, tables, *month, message(30, at(5 * DAY)), message(31, at(6 * DAY)))
+    spoil(tmp_path / "tables", "day=2025-0[23]-*/*.parquet")
+    spoil(tmp_path / "tables/signals", "day=2025-04-02/*.parquet")
+    deliver(alerts.start_alerts, tables, message(32, at(7 * DAY), **{FREE: 0}))
+    deliver(alerts.start_alerts, tables, message(33, at(5 * DAY + 1), **{FREE: 0}))
+    april = tables.alerts.read(folders=lambda day: day >= "2025-04").select("alert_number", "alert", "offset")
+    assert rows_of(april) == [(31, "full", 33), (32, "cleared", 31), (33, "full", 32)]
+
+
+def test_sessions_are_opened_only_as_far_back_as_a_late_message_reaches(spark, tmp_path, deliver):
+    tables = sessions.SessionTables.create(spark, str(tmp_path / "tables"))
+    deliver(sessions.start_sessions, tables, *[message(day, at((day - 25) * DAY)) for day in range(32)])
+    spoil(tmp_path / "tables", "day=2025-03-*/*.parquet")
+    deliver(sessions.start_sessions, tables, message(32, at(6 * DAY + 15)), message(33, at(5 * DAY + 15)))
+    april = tables.sessions.read(folders=lambda day: day >= "2025-04").select("last_seen", "n_messages", "state")
+    assert rows_of(april) == [(wall(5 * DAY + 15), 2, "resumed"), (wall(6 * DAY + 15), 2, "open")]
 
 
 def test_messages_without_id_or_sensor_time_are_counted_per_batch(spark, tmp_path, deliver, caplog):
