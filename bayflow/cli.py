@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,13 +21,14 @@ from bayflow.plans.live import loading
 from bayflow.plans.maps import layers, points
 from bayflow.plans.maps.chain import run_chain
 from bayflow.plans.models.next_hour import NextHourModel
+from bayflow.plans.quality import curation
 from bayflow.schemas import SNAPSHOT
 from bayflow.session import build_session
-from bayflow.sources.archive import Archive
-from bayflow.sources.commits import CommitFolder
+from bayflow.sources.archive import Archive, read_any_archive
+from bayflow.sources.connector import ConnectorTable, TableUnavailable
 from bayflow.sources.feed import EARLIEST, LATEST, Feed, FolderFeed, KafkaFeed, Start
-from bayflow.sources.serving import HOURLY_LAYOUT, LIVE_LAYOUT, hourly_table, live_table
-from bayflow.sources.tables import ConnectorTable, Layout, StoredTable, Table
+from bayflow.sources.serving import HOURLY_LAYOUT, LIVE_LAYOUT
+from bayflow.sources.tables import Layout, StoredTable, Table
 from bayflow.streaming import aggregates, alerts, baseline, lateness, producer, rapid_fill, sessions
 from bayflow.streaming.ingest import ARCHIVE_EVERY_SECONDS, start_archiver, start_ingest, start_live
 from bayflow.streaming.monitor import LagMonitor
@@ -41,10 +42,6 @@ def _start(text: str) -> Start:
     return text if text in (EARLIEST, LATEST) else datetime.fromisoformat(text)
 
 
-def _hours(text: str) -> timedelta:
-    return timedelta(hours=float(text))
-
-
 def _stored(layout: Layout) -> Callable[[SparkSession, str], StoredTable]:
     return lambda spark, path: StoredTable.create(spark, path, layout)
 
@@ -78,7 +75,6 @@ _OPTIONS = {
     "start": {"type": _start, "help": "where to begin without saved progress: earliest, latest or an ISO time"},
     "every": {"type": int, "metavar": "SECONDS", "help": "time between batches"},
     "drain": {"action": "store_true", "help": "stop once the input is used up"},
-    "horizon": {"type": _hours, "metavar": "HOURS", "help": "forget windows this old, and ignore their messages"},
     "clock": {"choices": ["processing", "sending"], "help": "the time at which freshness is judged"},
     "preview": {"action": "store_true", "help": "show a few rows of what is written"},
     "name": {"help": "exact name of the facility"},
@@ -95,7 +91,8 @@ def _feed(spark: SparkSession, location: str) -> Feed:
     options = dict(parse_qsl(url.query))
     if url.scheme == "kafka":
         return KafkaFeed(spark, url.netloc, url.path.strip("/"), options)
-    return FolderFeed(spark, location.partition("?")[0], options)
+    partitions = int(options.pop("partitions", 0))
+    return FolderFeed(spark, location.partition("?")[0], options, partitions)
 
 
 def _table(spark: SparkSession, location: str, layout: Layout, create: bool = True) -> Table:
@@ -103,7 +100,7 @@ def _table(spark: SparkSession, location: str, layout: Layout, create: bool = Tr
     if url.scheme == "cassandra":
         keyspace, name = url.path.strip("/").split("/")
         options = {"spark.cassandra.connection.host": url.netloc, "keyspace": keyspace, "table": name}
-        return ConnectorTable(spark, layout, CASSANDRA_FORMAT, options | dict(parse_qsl(url.query)))
+        return ConnectorTable(spark, layout, CASSANDRA_FORMAT, options | dict(parse_qsl(url.query))).required()
     return StoredTable.create(spark, location, layout) if create else StoredTable.open(spark, location)
 
 
@@ -144,9 +141,18 @@ def republish(spark, archive, feed):
 
 
 def create_tables(spark, live, hourly):
-    """Create the live and the hourly table as folders, if they are missing."""
-    live_table(spark, live)
-    hourly_table(spark, hourly)
+    """Create the live and the hourly table if they are missing.
+
+    A database table is only checked: if it can't be opened, the command fails with the statement that creates it.
+    """
+    refusals = []
+    for location, layout in ((live, LIVE_LAYOUT), (hourly, HOURLY_LAYOUT)):
+        try:
+            _table(spark, location, layout)
+        except TableUnavailable as refusal:
+            refusals.append(str(refusal))
+    if refusals:
+        raise SystemExit("\n".join(refusals))
 
 
 def ingest(
@@ -166,7 +172,7 @@ def ingest(
     source, outputs = _feed(spark, feed), (_table(spark, live, LIVE_LAYOUT), Archive(spark, archive))
     settings = {"clock": _clock(clock), "start": start, "trigger": _trigger(every, drain), "preview": preview}
     if monitor is not None:
-        settings["middleware"] = LagMonitor(spark, monitor, source)
+        settings["middleware"] = LagMonitor(spark, monitor, source, progress)
     await_all(start_ingest(source, *outputs, progress, **settings))
 
 
@@ -182,15 +188,11 @@ def reprocess(spark, feed, live, progress, start, every=0, drain=False, clock="s
     await_all(start_live(_feed(spark, feed), _table(spark, live, LIVE_LAYOUT), progress, **settings))
 
 
-def track(spark, job, feed, out, progress, start=EARLIEST, every=0, drain=False, horizon=None):
+def track(spark, job, feed, out, progress, start=EARLIEST, every=0, drain=False):
     """Keep a derived table current from the feed."""
     start_job, open_output = _TRACKERS[job]
-    settings = {"trigger": _trigger(every, drain)}
-    if horizon is not None:
-        if "horizon" not in inspect.signature(start_job).parameters:
-            raise SystemExit(f"The job {job!r} has no windows to forget.")
-        settings["horizon"] = horizon
-    await_all(start_job(_feed(spark, feed).stream(start, progress), open_output(spark, out), progress, **settings))
+    messages = _feed(spark, feed).stream(start, progress)
+    await_all(start_job(messages, open_output(spark, out), progress, _trigger(every, drain)))
 
 
 def compare(spark, feed, hourly, out, progress, start=EARLIEST, every=0, drain=False):
@@ -205,11 +207,11 @@ def train(spark, archive, model):
     NextHourModel.train(Archive(spark, archive).read()).save(model)
 
 
-def forecast(spark, feed, model, out, progress, start=EARLIEST, every=0, drain=False, horizon=None):
+def forecast(spark, feed, model, out, progress, start=EARLIEST, every=0, drain=False):
     """Forecast each facility's next hour from the feed."""
     messages = _feed(spark, feed).stream(start, progress)
     table = StoredTable.create(spark, out, aggregates.FORECAST_LAYOUT)
-    await_all(aggregates.start_forecasts(messages, model, table, progress, _trigger(every, drain), horizon))
+    await_all(aggregates.start_forecasts(messages, model, table, progress, _trigger(every, drain)))
 
 
 def average(spark, archive, hourly, preview=False):
@@ -244,41 +246,38 @@ def map_layers(spark, hourly, out):
 
 
 def chain(spark, responses, out):
-    """Run everything from API responses to map markers."""
-    _deliver(run_chain(spark.read.schema(SNAPSHOT).parquet(responses), out).points, None)
+    """Run everything from API responses to map markers, store those in the table OUT/points, and show the first."""
+    run_chain(spark.read.schema(SNAPSHOT).parquet(responses), out).points.show(truncate=False)
 
 
 def consolidate(spark, archive, other):
     """Fill the archive's holes from a second archive."""
-    merging.consolidate(Archive(spark, archive), spark.read.parquet(other))
+    merging.consolidate(Archive(spark, archive), read_any_archive(spark, other))
 
 
-def compact_archive(spark, archive, out):
-    """Write the archive's distinct rows in few files, by calendar day."""
-    housekeeping.compact(Archive(spark, archive).read(), out)
+def curate(spark, archive, out):
+    """Write one repaired series per physical facility to OUT/series, and the ids of each to OUT/facilities."""
+    curation.curate(Archive(spark, archive).read(), out)
 
 
-def retain(spark, out, archive=None, days=housekeeping.RAW_DAYS):
-    """Keep an archive's recent readings, summarise the rest, and print the folder of the new archive.
+def compact_archive(spark, archive):
+    """File the archive's distinct rows by calendar day, and print the folders that are no longer needed."""
+    for folder in housekeeping.maintain(Archive(spark, archive), raw_days=None).superseded:
+        print(folder)
 
-    Give --archive the first time only. Later runs go on from the readings and summaries under --out.
-    """
-    if archive is None:
-        earlier = housekeeping.Tiers.open(spark, out)
-        tiers = housekeeping.apply_retention(earlier.raw.read(), out, days, earlier.summaries)
-    elif CommitFolder(spark, out).current():
-        raise SystemExit(f"{out} holds summaries already; leave out --archive to go on from them.")
-    else:
-        tiers = housekeeping.apply_retention(Archive(spark, archive).read(), out, days)
-    print(tiers.raw.path)
+
+def retain(spark, archive, days=housekeeping.RAW_DAYS):
+    """Keep the archive's recent readings, summarise the rest, and print the folders that are no longer needed."""
+    for folder in housekeeping.maintain(Archive(spark, archive), days, distinct=False).superseded:
+        print(folder)
 
 
 def compact_table(spark, table):
     """Fold a table's change log, and print the folders that are no longer needed."""
     stored = StoredTable.open(spark, table)
     stored.compact()
-    for commit in stored.commits.superseded():
-        print(commit.path)
+    for folder in stored.commits.superseded():
+        print(folder)
 
 
 def read_table(spark, table, out=None):
@@ -324,6 +323,7 @@ _COMMANDS = (
     map_layers,
     chain,
     consolidate,
+    curate,
     compact_archive,
     retain,
     compact_table,

@@ -1,14 +1,17 @@
 """The live table's batch jobs, run over a data set folder."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayflow.operators.codec import decode_messages
 from bayflow.operators.readings import enrich_active
-from bayflow.plans.live import loading, reports
+from bayflow.plans.live import loading, provisioning, reports
 from bayflow.schemas import AVAILABILITY, CAPACITY, FREE, FRESH, ID, LIVE, PERCENT, SENSOR_TEXT
 from bayflow.sources import dataset
-from bayflow.sources.serving import hourly_table, live_table
+from bayflow.sources.connector import Definition
+from bayflow.sources.serving import HOURLY_LAYOUT, LIVE_LAYOUT, hourly_table, live_table
 from bayflow.workspace import new_folder
 
 
@@ -21,11 +24,28 @@ def create_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "serving")
     for _ in range(2):
         live, hourly = live_table(spark, f"{folder}/live"), hourly_table(spark, f"{folder}/hourly")
-        live.upsert(dataset.live_readings(spark, data_dir))
-        hourly.upsert(dataset.hourly_means(spark, data_dir))
+        with ThreadPoolExecutor(1) as beside:
+            loading_live = beside.submit(live.upsert, dataset.live_readings(spark, data_dir))
+            hourly.upsert(dataset.hourly_means(spark, data_dir))
+            loading_live.result()
     return reports.describe_table(live, "live").unionByName(reports.describe_table(hourly, "hourly"))
 
 
+def connector_table_setup(
+    spark: SparkSession, data_dir: str, keyspace: str = "bayflow", live: str = "live", hourly: str = "hourly"
+) -> DataFrame:
+    """Write the script that creates both serving tables in a wide-column database, and size their partitions.
+
+    A row is the live or the hourly table, with its columns, keys and statement. ``largest_partition`` shows how many
+    rows one node would have to hold together. No server is contacted.
+    """
+    live_one, hourly_one = Definition(LIVE_LAYOUT, keyspace, live), Definition(HOURLY_LAYOUT, keyspace, hourly)
+    provisioning.write_script(spark, [live_one, hourly_one], f"{new_folder(spark, 'setup')}/tables.cql")
+    return provisioning.describe_partitions(dataset.live_readings(spark, data_dir), live_one, "live").union(
+        provisioning.describe_partitions(dataset.hourly_means(spark, data_dir), hourly_one, "hourly")
+    )
+
+
 def live_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active messages with sensor time, percent free and their freshness on arrival.
 

@@ -48,7 +48,12 @@ def gaps(readings: DataFrame) -> DataFrame:
 
 def stuck_runs(readings: DataFrame, stuck_after: timedelta = STUCK_AFTER) -> DataFrame:
     """The periods in which an active facility kept reporting one number of free spaces. A full one isn't stuck."""
-    unchanged = runs(free_points(readings), ["free"], max_gap=MAX_AGE, min_length=stuck_after)
+    return stuck_among(free_points(readings), stuck_after)
+
+
+def stuck_among(points: DataFrame, stuck_after: timedelta = STUCK_AFTER) -> DataFrame:
+    """``stuck_runs`` of series that have one point of ``free`` spaces per minute."""
+    unchanged = runs(points, ["free"], max_gap=MAX_AGE, min_length=stuck_after)
     return unchanged.where(F.col("free") > 0).select(
         ID,
         "started_at",
@@ -65,8 +70,13 @@ def spikes(readings: DataFrame) -> DataFrame:
     Far means more than 20 spaces and more than five median absolute deviations. With one point per minute, a
     neighbourhood holds at most 31 values.
     """
+    return spikes_among(free_points(readings))
+
+
+def spikes_among(points: DataFrame) -> DataFrame:
+    """``spikes`` of series that have one point of ``free`` spaces per minute."""
     neighbourhoods = with_nearby(
-        free_points(readings),
+        points,
         lambda window: {"around": F.collect_list("free").over(time_frame(window, SPIKE_REACH, SPIKE_REACH))},
         before=SPIKE_REACH,
         after=SPIKE_REACH,

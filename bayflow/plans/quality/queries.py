@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bayflow.plans.quality import coverage, faults, profiles
+from bayflow.plans.quality import coverage, curation, faults, profiles
 from bayflow.sources.dataset import archive_readings
 from bayflow.workspace import new_folder
 
@@ -61,3 +61,12 @@ def approx_distinct_measurements(spark: SparkSession, data_dir: str) -> DataFram
     table = coverage.sketch_table(spark, new_folder(spark, "sketches"))
     coverage.store_daily_sketches(archive_readings(spark, data_dir), table)
     return coverage.distinct_counts(table.read())
+
+
+def curated_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one repaired series per physical facility, joined across renumberings, and read it back.
+
+    A row is a facility and minute. ``flag`` says what was wrong with ``raw_free``: a stuck counter leaves ``free``
+    null, a spike is replaced by the median around it, and any value is limited to the capacity.
+    """
+    return curation.curate(archive_readings(spark, data_dir), new_folder(spark, "curated")).series

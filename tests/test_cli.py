@@ -8,6 +8,8 @@ import pytest
 from bayflow.catalog import named_queries
 from bayflow.cli import main
 from bayflow.schemas import AVAILABILITY, FREE, ID, SNAPSHOT
+from bayflow.sources.archive import Archive
+from bayflow.sources.tables import StoredTable
 from tests.builders import at, frame, record, snapshot
 from tests.compare import rows_of
 
@@ -66,7 +68,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     "line, folders, table, shown",
     [
         ("track --job alerts --out {out}", "feed", "alerts", "cleared"),
-        ("track --job rapid-fill --horizon 2 --out {out}", "feed", "", "007"),
+        ("track --job rapid-fill --out {out}", "feed", "", "007"),
         ("compare --out {out}", "feed hourly", "", "25.0"),
         ("reprocess --start 2025-03-27T10:10 --live {out}", "feed", "", "7.5"),
     ],
@@ -81,7 +83,7 @@ def test_a_trained_model_forecasts_the_republished_archive(site, tmp_path, capsy
     command(site, f"train --model {tmp_path}/model", "archive")
     command(site, f"republish --feed {tmp_path}/feed", "archive")
     folders = {option: str(tmp_path / option) for option in ("feed", "model", "out", "progress")}
-    command(folders, "forecast --drain --horizon 2", "feed model out progress")
+    command(folders, "forecast --drain", "feed model out progress")
     command(site, f"read-table --table {tmp_path}/out")
     assert "|10.0" in capsys.readouterr().out
 
@@ -89,6 +91,7 @@ def test_a_trained_model_forecasts_the_republished_archive(site, tmp_path, capsy
 def test_the_chain_and_the_archiver_repeat_what_the_deployment_did(spark, site, tmp_path, capsys):
     command(site, f"chain --out {tmp_path}/chain", "responses")
     assert "North - Places disponibles en moyenne à 10h:20" in capsys.readouterr().out
+    assert StoredTable.open(spark, f"{tmp_path}/chain/points").read().count() == 1
     folders = {option: str(tmp_path / option) for option in ("archive", "progress")}
     command(
         folders, f"archive-only --feed {site['feed']}?maxFilesPerTrigger=1 --start earliest --drain", "archive progress"
@@ -102,12 +105,22 @@ def test_maintenance_leaves_a_healthy_deployment_as_it_is(spark, site, tmp_path,
     command(site, "backfill", "archive live")
     command(site, "compact-table --table " + site["hourly"])
     assert len(capsys.readouterr().out.splitlines()) == 2
-    command(site, f"retain --out {tmp_path}/tiers", "archive")
-    with pytest.raises(SystemExit, match="holds summaries already"):
-        command(site, f"retain --out {tmp_path}/tiers", "archive")
-    command(site, f"retain --out {tmp_path}/tiers")
-    command(site, f"consolidate --other {capsys.readouterr().out.splitlines()[-1]}", "archive")
-    command(site, f"compact-archive --out {tmp_path}/compacted", "archive")
-    command(site, f"read-table --table {tmp_path}/compacted --out {tmp_path}/plain")
-    for folder in (site["archive"], f"{tmp_path}/plain"):
-        assert rows_of(spark.read.parquet(folder).select(ID, FREE)) == [("007", 0), ("007", 15), ("007", 45)]
+    command(site, "retain", "archive")
+    assert capsys.readouterr().out.splitlines() == [f"{site['archive']}/heure=10"]
+    command(site, "compact-archive", "archive")
+    command(site, f"consolidate --other {site['archive']}", "archive")
+    command(site, f"refresh --messages {site['feed']}", "archive hourly")
+    command(site, f"curate --out {tmp_path}/curated", "archive")
+    command(site, f"read-table --table {tmp_path}/curated/series --out {tmp_path}/plain")
+    expected = [("007", 0), ("007", 15), ("007", 45)]
+    assert rows_of(Archive(spark, site["archive"]).read().select(ID, FREE)) == expected
+    assert rows_of(spark.read.parquet(f"{tmp_path}/plain").select("facility_id", "free")) == expected
+
+
+def test_a_database_address_is_never_taken_for_a_folder(spark, site, tmp_path):
+    # Made-up addresses. The connector isn't on the class path, so nothing is contacted.
+    addresses = {name: f"cassandra://db.invalid/parking/{name}" for name in ("live", "hourly", "out")}
+    with pytest.raises(SystemExit, match='(?s)IF NOT EXISTS "parking"."live".*IF NOT EXISTS "parking"."hourly"'):
+        command(addresses, "create-tables", "live hourly")
+    with pytest.raises(ValueError, match="must be a folder"):
+        command(addresses, f"track --job sliding --feed {site['feed']} --progress {tmp_path}", "out")
