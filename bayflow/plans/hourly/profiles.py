@@ -1,11 +1,10 @@
 """The data behind the chart of a facility's day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayflow.functions.clock import HOURS_OF_DAY
 from bayflow.functions.measures import finite_or_null
-from bayflow.operators.ordered import with_position
 from bayflow.schemas import ID, MEAN, NAME
 
 
@@ -15,7 +14,10 @@ def day_profile(hourly_rows: DataFrame, name: str, day: int) -> DataFrame:
     The rows come in chart order, which ``position`` numbers. Missing hours stay missing.
     """
     points = hourly_rows.where((F.col("jour") == day) & (F.col(NAME) == name)).select("heure", ID, MEAN)
-    return with_position(points, ["heure", ID]).orderBy("position")
+    earlier = F.sum("count").over(Window.orderBy("heure")) - F.col("count")
+    hours = points.groupBy("heure").count().select("heure", earlier.alias("n_earlier"))
+    position = F.col("n_earlier") + F.row_number().over(Window.partitionBy("heure").orderBy(ID))
+    return points.join(hours, "heure").select(*points.columns, position.alias("position")).orderBy("position")
 
 
 def day_profiles(hourly_rows: DataFrame) -> DataFrame:

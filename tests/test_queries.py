@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from bayflow.catalog import has_sql_spec, named_queries, sql_spec
 from bayflow.session import configured
@@ -10,19 +11,39 @@ from tests.compare import assert_same_rows, plan_of, run_sql
 
 QUERIES = named_queries()
 EXACT = [name for name in QUERIES if has_sql_spec(name)]
-INEXACT = [name for name in QUERIES if not has_sql_spec(name)]
+# The set-up of a database describes its two tables even if they are empty; see test_worked_examples.py.
+INEXACT = [name for name in QUERIES if not has_sql_spec(name) and name != "connector_table_setup"]
 
 UNSCALABLE_STEPS = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|CollectLimit")
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all rows that the test writes or checkpoints, whose steps the final plan no longer shows."""
+    plans = []
+
+    def record(owner: type, method: str, rows_of_owner) -> None:
+        def recording(self, *arguments, original=getattr(owner, method), **options):
+            plans.append(plan_of(rows_of_owner(self)))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    for method in ("parquet", "text"):
+        record(DataFrameWriter, method, lambda writer: writer._df)
+    return plans
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_returns_what_its_sql_states(spark, data_dirs, name, data):
+def test_query_returns_what_its_sql_states(spark, data_dirs, request, name, data):
+    plans = request.getfixturevalue("stored_plans") if data == "awkward" else []
     result = QUERIES[name](spark, data_dirs[data])
     expected = run_sql(data_dirs[data], sql_spec(name))
     assert data == "empty" or len(expected) > 0
     assert_same_rows(result, expected)
-    assert not UNSCALABLE_STEPS.search(plan_of(result))
+    assert not UNSCALABLE_STEPS.search("".join([*plans, plan_of(result)]))
 
 
 @pytest.mark.parametrize("name", ["poll_health", "snapshot_changes", "day_profile_report"])
