@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bayflow.llm.rows import BROADCAST_KEYS, document_key, look_up, matching
 from bayflow.llm.text import words
-from bayflow.operators.relational import broadcast_if_small
+from bayflow.operators.relational import broadcast_if_small, with_costly_columns
 from bayflow.workspace import checkpointed
 
 # A candidate must hit at least this many hashes of a sketch, so one stock phrase doesn't make it one.
@@ -48,15 +48,21 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
     return matching(docs, checkpointed(found.select("document").distinct()), "left_anti")
 
 
-def _shingles(width: Column, combine: Callable[[Column], Column]) -> Column:
-    """The distinct values of ``combine`` over each ``width`` consecutive elements of the column ``words``."""
-    count = F.size("words") - width + 1
-    starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array())
-    return F.array_distinct(F.transform(starts, lambda start: combine(F.slice("words", start, width))))
+def _shingles(width: int, combine: Callable[..., Column]) -> Column:
+    """The distinct values of ``combine`` over each ``width`` consecutive ``words``, or over all if there are fewer.
 
+    The words are fetched one by one, because ``slice`` would copy the whole text for every shingle.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
+    return F.array_distinct(F.transform(starts, lambda at: combine(*[F.get("words", at + k) for k in range(width)])))
+
+
+def _phrase(*shingle: Column) -> Column:
+    return F.concat_ws(" ", *shingle)
 
-def _phrase(shingle: Column) -> Column:
-    return F.array_join(shingle, " ")
+
+def _with_words(rows: DataFrame) -> DataFrame:
+    return with_costly_columns(rows, {"words": words("text")})
 
 
 def _needed(size: Column, threshold: float) -> Column:
@@ -67,12 +73,10 @@ def _needed(size: Column, threshold: float) -> Column:
 def _shingled_items(items: DataFrame, shingle_words: int, threshold: float, min_words: int) -> DataFrame:
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash"))
     return checkpointed(
-        items.select("item_id", "text")
-        .distinct()
-        .select(item.alias("item"), words("text").alias("words"))
+        _with_words(items.select("item_id", "text").distinct())
         .where(F.size("words") >= min_words)
         .withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
-        .select("item", "width", _shingles(F.col("width"), _phrase).alias("shingles"))
+        .select(item.alias("item"), "width", _shingles(shingle_words, _phrase).alias("shingles"))
         .withColumn("size", F.size("shingles"))
         .withColumn("needed", _needed(F.col("size"), threshold))
     )
@@ -100,9 +104,9 @@ def _sketches(items: DataFrame, threshold: float) -> DataFrame:
 
 def _screen(docs: DataFrame, sketches: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The pairs of ``document`` and ``item`` that may reach the threshold. Only hits on a sketch are aggregated."""
-    hashes = F.concat(*[_shingles(F.lit(width), F.xxhash64) for width in widths])
+    hashes = F.concat(*[_shingles(width, F.xxhash64) for width in widths])
     return (
-        docs.select(document_key(), words("text").alias("words"))
+        _with_words(docs.select(document_key(), "text"))
         .select("document", F.size("words").alias("n_words"), F.explode(hashes).alias("hash"))
         .join(broadcast_if_small(sketches, BROADCAST_KEYS), "hash")
         .where(F.col("n_words") >= F.col("needed"))
@@ -123,9 +127,7 @@ def _verify(docs: DataFrame, items: DataFrame, candidates: DataFrame, widths: Se
         .agg(F.collect_list(F.struct("item.item_id", "shingles", "size", "needed")).alias("items"))
     )
     texts = matching(docs, candidates, "left_semi").select(document_key(), "text").dropDuplicates(["document"])
-    present = F.array_intersect(
-        F.concat(*[_shingles(F.lit(width), _phrase) for width in widths]), F.flatten("items.shingles")
-    )
+    present = F.array_intersect(F.concat(*[_shingles(width, _phrase) for width in widths]), F.flatten("items.shingles"))
 
     def overlaps(found: Column) -> Column:
         return F.transform(
@@ -135,8 +137,7 @@ def _verify(docs: DataFrame, items: DataFrame, candidates: DataFrame, widths: Se
 
     # As the argument of a lambda, the intersection is computed once per block rather than once per item.
     return (
-        texts.join(blocks, "document")
-        .withColumn("words", words("text"))
+        _with_words(texts.join(blocks, "document"))
         .select("document", F.inline(F.transform(F.array(present), overlaps)[0]))
         .where(F.col("n_shared") >= F.col("needed"))
         .select(
