@@ -69,7 +69,10 @@ class Template:
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = Template(), trained_roles: Sequence[str] = ("assistant",), max_turns: int = 512
+    turns: DataFrame,
+    template: Template = Template(),
+    trained_roles: Sequence[str] = ("assistant",),
+    max_turns: int = 512,
 ) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples with a loss mask.
 
@@ -82,7 +85,7 @@ def format_conversations(
     rows stay. Rows without ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows.
     """
     rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         or_empty("role").alias("role"),
@@ -92,9 +95,9 @@ def format_conversations(
     rendered = _parts(rows, max_turns).withColumn(
         "rendered", F.transform("turns", lambda turn: template.render(turn["role"], turn["content"]))
     )
-    mismatch = F.raise_error(F.format_string("Conversation %s doesn't parse back", "conversation.conv_id"))
+    mismatch = F.raise_error(F.format_string("Conversation %s doesn't parse back", "conv_id"))
     return rendered.withColumn("text", F.array_join("rendered", "")).select(
-        "conversation.conv_id",
+        "conv_id",
         "part",
         F.when(template.parse(F.col("text")) == source, F.col("text")).otherwise(mismatch).alias("text"),
         _loss_spans(template, trained_roles).alias("loss_spans"),
@@ -102,21 +105,23 @@ def format_conversations(
 
 
 def _parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """The ordered ``turns`` of each ``conversation`` and ``part``. Long ones are numbered by a range partitioning."""
+    """The ordered ``turns`` of each ``conv_id`` and ``part``. Long ones are numbered by a range partitioning."""
     turns = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "content"))).alias("turns")
 
     def in_one_part(short: DataFrame) -> DataFrame:
-        return short.groupBy("conversation").agg(F.lit(0).cast("long").alias("part"), turns)
+        return short.groupBy("conv_id").agg(F.lit(0).cast("long").alias("part"), turns)
 
-    long = checkpointed(rows.groupBy("conversation").count().where(F.col("count") > max_turns).drop("count"))
+    # Inside a struct, a null id joins like any other.
+    keyed = rows.withColumn("key", F.struct("conv_id"))
+    long = checkpointed(keyed.groupBy("key").count().where(F.col("count") > max_turns).drop("count"))
     if long.isEmpty():
         return in_one_part(rows)
     long = broadcast_if_small(long)
-    placed = with_position(rows.join(long, "conversation", "left_semi"), rows.columns)
-    firsts = checkpointed(placed.groupBy("conversation").agg(F.min("position").alias("first")))
+    placed = with_position(keyed.join(long, "key", "left_semi"), rows.columns)
+    firsts = checkpointed(placed.groupBy("key").agg(F.min("position").alias("first")))
     part = F.floor((F.col("position") - F.col("first")) / max_turns).alias("part")
-    in_parts = placed.join(broadcast_if_small(firsts), "conversation").groupBy("conversation", part).agg(turns)
-    return in_one_part(rows.join(long, "conversation", "left_anti")).unionByName(in_parts)
+    in_parts = placed.join(broadcast_if_small(firsts), "key").groupBy("conv_id", part).agg(turns)
+    return in_one_part(keyed.join(long, "key", "left_anti")).unionByName(in_parts)
 
 
 def _loss_spans(template: Template, trained_roles: Sequence[str]) -> Column:
