@@ -62,7 +62,9 @@ def test_the_parser_rejects_what_breaks_the_grammar(spark):
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     long = "long " * 200_000
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, 0, None, None)]
+    rows = [
+        (1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, 0, None, None)
+    ]
     formatted = format_conversations(with_clashes(table(spark, [*rows, (None, 0, "user", long)], TURNS)))
     assert [(conv_id, read_back(text)) for conv_id, text in rows_of(formatted.select("conv_id", "text"))] == [
         (None, [("user", long)]),
@@ -71,7 +73,9 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
 
 
 def test_a_long_conversation_goes_on_in_parts_of_bounded_size(spark):
-    rows = [(conv_id, n // 30, "user", f"{n:03}") for conv_id, size in [(None, 95), (1, 10), (2, 11)] for n in range(size)]
+    rows = [
+        (conv_id, n // 30, "user", f"{n:03}") for conv_id, size in [(None, 95), (1, 10), (2, 11)] for n in range(size)
+    ]
     parts = format_conversations(table(spark, rows, TURNS), max_turns=10).orderBy("conv_id", "part").collect()
     assert [len(read_back(row.text)) for row in parts] == [10] * 9 + [5, 10, 10, 1]
     assert read_back("".join(row.text for row in parts)) == [row[2:] for row in rows]

@@ -26,7 +26,9 @@ def test_the_screen_misses_no_pair_of_any_size(spark, monkeypatch, threshold, br
     items = [prose(length, length) for length in (5, 6, 9, 12, 13, 14, 20, 21, 36, 37, 69, 150)]
     texts = []
     for n in range(150):
-        passages = [words[: round(len(words) * rng.uniform(0.5, 1.1))] for words in map(str.split, rng.sample(items, 3))]
+        passages = [
+            words[: round(len(words) * rng.uniform(0.5, 1.1))] for words in map(str.split, rng.sample(items, 3))
+        ]
         texts.append(" ".join(f"{prose(1000 + n, rng.randrange(200))} {' '.join(words)}" for words in passages))
     overlaps = [
         (i, j, len(item), len(item & text))
@@ -45,7 +47,9 @@ def test_the_screen_misses_no_pair_of_any_size(spark, monkeypatch, threshold, br
 
 
 def test_short_items_must_appear_whole_and_case_and_punctuation_hide_nothing(spark):
-    items = [(1, "What is zorp?"), (2, "is zorp"), (3, None), (4, ""), (None, "één twee drie vier"), (1, "What is zorp?")]
+    items = [
+        (1, "What is zorp?"), (2, "is zorp"), (3, None), (4, ""), (None, "één twee drie vier"), (1, "What is zorp?")
+    ]
     long = f"{prose(1, 100_000)} WHAT -- is\nzorp"
     docs = [(1, long), (2, "what is a zorp"), (None, "Één, twee, drie, vier!"), (4, None), (5, ""), (1, long)]
     found = find_contamination(with_clashes(table(spark, docs)), with_clashes(table(spark, items, ITEMS)))

@@ -61,8 +61,9 @@ def test_an_index_levels_its_runs_skips_replays_and_leaves_a_line_with_its_first
     assert levels == [[0], [1], [1], [1, 0], [2], [2]]
 
     index, docs = reopened(), table(spark, [(doc_id, LINE) for doc_id in range(4)])
-    assert rows_of(index.strip(docs, index.lines(docs), 4).select("doc_id", "text")) == list(enumerate([LINE, "", "", ""]))
-    assert rows_of(index.strip(docs, index.lines(docs), 5).select("text")) == [(LINE,)] * 4
+    lines = index.lines(docs)
+    assert rows_of(index.strip(docs, lines, 4).select("doc_id", "text")) == list(enumerate([LINE, "", "", ""]))
+    assert rows_of(index.strip(docs, lines, 5).select("text")) == [(LINE,)] * 4
     assert spark.catalog.listTables() == []
 
 
