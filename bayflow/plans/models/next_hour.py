@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayflow.functions.clock import HOUR, LOCAL_ZONE, shifted
+from bayflow.functions.clock import HOUR, LOCAL_ZONE, floor_time, shifted
 from bayflow.functions.measures import clamp_percent
 from bayflow.operators.readings import bounded_percents
 from bayflow.plans.models.seasonal import in_last_quarter, shrunk_mean, with_calendar
@@ -25,8 +25,9 @@ def hour_pairs(readings: DataFrame) -> DataFrame:
 
 
 def pair_sums(readings: DataFrame) -> DataFrame:
-    """The totals and counts behind ``hour_pairs``, which add up over batches. An hour and the next are one window."""
-    percents = bounded_percents(readings).withColumn("hour_start", F.window("date", "2 hours", "1 hour")["start"])
+    """The totals and counts behind ``hour_pairs``, which add up over batches. A reading counts for two hours."""
+    hour = floor_time("date", HOUR)
+    percents = bounded_percents(readings).withColumn("hour_start", F.explode(F.array(hour, shifted(hour, -HOUR))))
     in_first_hour = F.col("date") < shifted("hour_start", HOUR)
     parts = {"current": in_first_hour, "closing": in_first_hour & in_last_quarter(), "next": ~in_first_hour}
     return percents.groupBy(ID, "hour_start").agg(
@@ -37,7 +38,9 @@ def pair_sums(readings: DataFrame) -> DataFrame:
 
 def pair_means(sums: DataFrame) -> DataFrame:
     """From ``pair_sums`` to ``hour_pairs``. An hour without readings in its last quarter closes at its mean."""
-    current, closing, following = (F.try_divide(f"total_{part}", f"n_{part}") for part in ("current", "closing", "next"))
+    current, closing, following = (
+        F.try_divide(f"total_{part}", f"n_{part}") for part in ("current", "closing", "next")
+    )
     return sums.select(
         ID,
         "hour_start",
