@@ -15,8 +15,8 @@ from bayflow.llm.rows import document_key
 from bayflow.operators.relational import broadcast_if_small
 from bayflow.workspace import checkpointed
 
-# A leaf's order is cut into 2^14 ranges, and only the range in which its budget ends is sorted.
-_RANGE_BITS = 14
+# A leaf's order is cut into 128 ranges, and the one in which its budget ends again. Only that last one is sorted.
+_RANGE_BITS = 7
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ def mix(
 
 
 def allocate(supply: DataFrame, levels: Sequence[Level], budget: int | None, max_epochs: int) -> DataFrame:
-    """The whole number of tokens, ``budget``, that each ``leaf`` gives, from the ``supply`` that one epoch of it has."""
+    """The whole number of tokens, ``budget``, that each ``leaf`` gives, from its ``supply`` in one epoch."""
     if not levels or max_epochs < 1 or (budget or 0) < 0:
         raise ValueError("A mixture needs a level, at least one epoch and a budget that isn't negative")
     leaves = supply.withColumn("capacity", F.col("supply") * max_epochs)
@@ -138,9 +138,11 @@ def _divide(nodes: DataFrame) -> DataFrame:
 
 def _last_documents(epoch: DataFrame) -> DataFrame:
     """Per leaf, the ``last_order`` that its ``rest`` of tokens reaches, and the ``last_tokens`` left for it."""
-    ranged = epoch.withColumn("range", F.shiftright("order", 64 - _RANGE_BITS))
-    last_ranges = checkpointed(_where_spent(ranged, "range").drop("n_rows"))
-    last = _where_spent(ranged.drop("rest").join(broadcast_if_small(last_ranges), ["leaf", "range"]), "order")
+    for bits in (_RANGE_BITS, 2 * _RANGE_BITS):
+        ranged = epoch.withColumn("range", F.shiftright("order", 64 - bits))
+        last_ranges = checkpointed(_where_spent(ranged, "range").drop("n_rows"))
+        epoch = ranged.drop("rest").join(broadcast_if_small(last_ranges), ["leaf", "range"])
+    last = _where_spent(epoch, "order")
     return last.selectExpr("leaf", "order AS last_order", "(rest + n_rows - 1) div n_rows AS last_tokens")
 
 
