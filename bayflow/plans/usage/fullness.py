@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bayflow.functions.clock import MINUTE, elapsed, utc_day, within
+from bayflow.functions.clock import MINUTE, elapsed, period_number, utc_day, within
 from bayflow.functions.measures import MAX_AGE, at_least_zero
 from bayflow.operators.readings import free_points
-from bayflow.operators.series import run_order, runs, with_nearby
+from bayflow.operators.series import BLOCK, with_nearby
 from bayflow.schemas import ID
 
 # A facility is ranked on a day only with an hour's worth of polls.
@@ -14,22 +14,31 @@ MIN_RANKED_POINTS = 12
 
 
 def full_periods(readings: DataFrame) -> DataFrame:
-    """Each period in which a facility had no free space. ``cleared_at`` is null if it fell silent while full."""
-    points = free_points(readings).withColumn("is_full", F.col("free") <= 0)
-    next_start = F.lead("started_at").over(run_order())
-    return (
-        runs(points, ["is_full"], max_gap=MAX_AGE)
-        .withColumn("cleared_at", F.when(within("last_seen", next_start, MAX_AGE), next_start))
-        .where("is_full")
-        .select(
-            ID,
-            "started_at",
-            F.col("last_seen").alias("last_full_at"),
-            "cleared_at",
-            "n_points",
-            elapsed("started_at", F.coalesce("cleared_at", "last_seen"), MINUTE).alias("minutes"),
-        )
+    """Each period in which a facility had no free space. ``cleared_at`` is null if it fell silent while full.
+
+    Once each point knows its successor, only the full ones go on. They are joined within blocks, then across them.
+    """
+    successor = F.lead(F.struct("date", "free"))
+    followed = with_nearby(free_points(readings), lambda window: {"next": successor.over(window)}, after=MAX_AGE)
+    stays_full = F.when(within("date", "next.date", MAX_AGE), F.col("next.free") <= 0)
+    periods = followed.where(F.col("free") <= 0).select(
+        ID,
+        period_number("date", BLOCK).alias("block"),
+        F.col("date").alias("started_at"),
+        F.col("date").alias("last_full_at"),
+        F.when(~stays_full, F.col("next.date")).alias("cleared_at"),
+        F.lit(1).alias("n_points"),
+        (~stays_full.eqNullSafe(True)).alias("ends"),
     )
+    for by in ([ID, "block"], [ID]):
+        earlier = Window.partitionBy(*by).orderBy("started_at").rowsBetween(Window.unboundedPreceding, -1)
+        periods = periods.withColumn("episode", F.count_if("ends").over(earlier)).groupBy(*by, "episode").agg(
+            F.min("started_at").alias("started_at"),
+            *[F.max(name).alias(name) for name in ("last_full_at", "cleared_at", "ends")],
+            F.sum("n_points").alias("n_points"),
+        )
+    minutes = elapsed("started_at", F.coalesce("cleared_at", "last_full_at"), MINUTE)
+    return periods.drop("episode", "ends").withColumn("minutes", minutes)
 
 
 def daily_turnover(readings: DataFrame) -> DataFrame:
