@@ -117,7 +117,7 @@ def test_the_chain_takes_in_only_new_responses(spark, tmp_path):
         outcomes.append(
             (result.published.n_messages, result.averaged.n_readings, *rows_of(result.points.select(AVAILABILITY)))
         )
-    assert outcomes == [(1, 1, (2,)), (1, 2, (4,)), (0, 2, (4,))]
+    assert outcomes == [(1, 1, (2,)), (1, 2, (4,)), (0, 0, (4,))]
 
 
 def test_each_layer_is_one_valid_geojson_document(spark, data_dirs, tmp_path):
