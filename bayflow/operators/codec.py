@@ -64,7 +64,8 @@ def _field(name: str) -> Column:
     if name in _COORDINATE_KEYS:
         raw = F.col("_location")[list(_COORDINATE_KEYS).index(name)]
         return F.coalesce(raw.try_cast("double"), F.col(f"_typed.location.{_COORDINATE_KEYS[name]}"))
-    return F.coalesce(_cut("_texts", name) if name in _TEXT_FIELDS else _cut("_raw", name).try_cast("int"), f"_typed.{name}")
+    value = _cut("_texts", name) if name in _TEXT_FIELDS else _cut("_raw", name).try_cast("int")
+    return F.coalesce(value, f"_typed.{name}")
 
 
 def encode_record() -> Column:

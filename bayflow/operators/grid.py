@@ -49,8 +49,10 @@ def in_cubes_around(rows: DataFrame, side: Column | float) -> DataFrame:
 
 def box_corners() -> list[Column]:
     """Aggregates that give the corners ``low`` and ``high`` of the box around placed rows."""
-    bounds = {"low": F.min, "high": F.max}
-    return [F.struct(*[bound(f"point.{axis}").alias(axis) for axis in AXES]).alias(name) for name, bound in bounds.items()]
+    return [
+        F.struct(*[bound(f"point.{axis}").alias(axis) for axis in AXES]).alias(name)
+        for name, bound in (("low", F.min), ("high", F.max))
+    ]
 
 
 def chords_to_box() -> tuple[Column, Column]:

@@ -108,7 +108,9 @@ def _rewrite(archive: Archive, due: set[date], expired: set[date], distinct: boo
     readings = edition.readings(due).distinct() if distinct else edition.readings(due)
     is_expired = utc_day("date").isin(list(expired))
     summaries = _merged_summaries(hourly_summaries(readings.where(is_expired)).unionByName(edition.summaries(expired)))
-    unchanged = [name for (tier, day), name in edition.folders.items() if day not in (expired if tier == SUMMARY else due)]
+    unchanged = [
+        name for (tier, day), name in edition.folders.items() if day not in (expired if tier == SUMMARY else due)
+    ]
     with archive.next_edition(keeping=unchanged) as path:
         n_summaries = _file_by_day(summaries, "hour_start", f"{path}/{SUMMARY}") if expired else 0
         n_readings = _file_by_day(readings.where(~is_expired), "date", f"{path}/{DISTINCT if distinct else RAW}")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bayflow.functions.clock import slot_columns
 from bayflow.plans.archive.housekeeping import RAW_DAYS, maintain, tiered_series
 from bayflow.schemas import ID, MEAN, SLOT
-from bayflow.sources.archive import RAW, SUMMARY, Archive
+from bayflow.sources.archive import RAW, Archive
 from bayflow.sources.feed import EARLIEST
 from bayflow.streaming.ingest import start_archiver
 from bayflow.streaming.replay import Replay
@@ -32,13 +32,14 @@ def run_lifecycle(archive: Archive, replay: Replay, progress: str, raw_days: int
 
 def slot_means(archive: Archive) -> DataFrame:
     """Per hour of day, day of month and id: the raw and the summarised readings, and the mean availability of both."""
-    counts = {"n_raw": RAW, "n_summarised": SUMMARY}
+    is_raw = F.col("tier") == RAW
     return (
         tiered_series(archive)
         .withColumns(slot_columns("hour_start"))
         .groupBy(*SLOT, ID)
         .agg(
-            *[F.sum(F.col("n_rows") * (F.col("tier") == tier).cast("int")).alias(name) for name, tier in counts.items()],
+            F.sum(F.when(is_raw, F.col("n_rows")).otherwise(0)).alias("n_raw"),
+            F.sum(F.when(~is_raw, F.col("n_rows")).otherwise(0)).alias("n_summarised"),
             F.try_divide(F.sum("total"), F.sum("n_values")).alias(MEAN),
         )
     )

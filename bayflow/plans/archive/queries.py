@@ -72,4 +72,5 @@ def archive_lifecycle(spark: SparkSession, data_dir: str, raw_days: int = housek
     stand for, and the mean availability of both.
     """
     replay = Replay(dataset.stored_feed(spark, data_dir).read(), new_folder(spark, "replay"))
-    return lifecycle.run_lifecycle(dataset.archive_copy(spark, data_dir), replay, new_folder(spark, "progress"), raw_days)
+    archive = dataset.archive_copy(spark, data_dir)
+    return lifecycle.run_lifecycle(archive, replay, new_folder(spark, "progress"), raw_days)

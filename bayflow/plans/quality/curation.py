@@ -32,7 +32,7 @@ class Curation:
 
 
 def curate(readings: DataFrame, path: str) -> Curation:
-    """Write the tables ``series`` and ``facilities``, which maps ids to facilities, in place of those under ``path``."""
+    """Replace two tables under ``path``: the ``series``, and ``facilities``, which maps ids to facilities."""
     groups = identity_groups(readings).select(ID, F.col("group_id").alias("facility_id"))
     facilities = save_result(groups, f"{path}/facilities")
     points = checkpointed(_points(readings, facilities))
@@ -46,15 +46,17 @@ def curate(readings: DataFrame, path: str) -> Curation:
 
 def _points(readings: DataFrame, facilities: DataFrame) -> DataFrame:
     """Each facility's tightest reading of each minute. A busy id is reduced to its minutes before it is looked up."""
+    state = F.struct(F.col(FREE).alias("free"), F.col(CAPACITY).alias("capacity"))
     per_id = (
         with_capacity(readings)
         .groupBy(ID, floor_time("date", MINUTE).alias("date"))
-        .agg(F.min(F.struct(FREE, CAPACITY)).alias("state"), F.count("*").alias("n_rows"))
+        .agg(F.min(state).alias("state"), F.count("*").alias("n_rows"))
     )
     return (
         per_id.join(broadcast_if_small(facilities), ID)
         .groupBy(F.col("facility_id").alias(ID), "date")
-        .agg(F.min("state")[FREE].alias("free"), F.min("state")[CAPACITY].alias("capacity"), F.sum("n_rows").alias("n_rows"))
+        .agg(F.min("state").alias("state"), F.sum("n_rows").alias("n_rows"))
+        .select(ID, "date", "state.*", "n_rows")
     )
 
 
@@ -72,7 +74,8 @@ def _repaired(points: DataFrame) -> DataFrame:
 
     is_stuck, estimate = F.col("stuck_id").isNotNull(), F.coalesce("local_median", "free")
     limited = F.least(F.greatest(estimate, F.lit(0.0)), F.col("capacity"))
-    flag = F.when(is_stuck, "stuck").when(F.col("local_median").isNotNull(), "spike").when(limited != estimate, "clamped")
+    is_spike = F.col("local_median").isNotNull()
+    flag = F.when(is_stuck, "stuck").when(is_spike, "spike").when(limited != estimate, "clamped")
     return (
         points.join(medians, [ID, "date"], "left")
         .join(stuck, in_run, "left")

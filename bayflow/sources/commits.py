@@ -68,7 +68,7 @@ class CommitFolder:
         return commits
 
     def inherited(self, commit: Commit) -> list[str]:
-        """The subfolders of earlier commits that a full commit keeps instead of rewriting them, relative to the path."""
+        """The subfolders of earlier commits that a full commit keeps as they are, relative to the path."""
         return self._files.read_text(f"{self.path}/{_MARKERS}/{commit.name}").splitlines() if commit.is_full else []
 
     def subfolders(self, commits: Iterable[Commit], pattern: str) -> list[str]:

@@ -128,7 +128,8 @@ class FolderFeed:
                 by_index(dict(enumerate(entry[name] for entry in ranges)), F.spark_partition_id())
                 for name in ("partition", "end_offset")
             )
-            places = {"partition": partition.cast("int"), "offset": end + F.monotonically_increasing_id() % _ROWS_PER_TASK}
+            offset = end + F.monotonically_increasing_id() % _ROWS_PER_TASK
+            places = {"partition": partition.cast("int"), "offset": offset}
             placed = messages.repartition(len(ranges)).sortWithinPartitions("timestamp").withColumns(places)
             draft = f"_drafts/{uuid.uuid4().hex}"
             placed.write.option("maxRecordsPerFile", 0).parquet(f"{self.path}/{draft}")
@@ -201,13 +202,13 @@ def kafka_records(messages: DataFrame) -> DataFrame:
 
     Times are given in microseconds since the epoch, which no session's time zone can change.
     """
-    messages = messages.withColumns({name: F.unix_micros(name) for name, kind in messages.dtypes if kind == "timestamp"})
+    times = {name: F.unix_micros(name) for name, kind in messages.dtypes if kind == "timestamp"}
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in messages.columns
         if name != "value"
     ]
-    return messages.select("value", F.array(*headers).alias("headers"))
+    return messages.withColumns(times).select("value", F.array(*headers).alias("headers"))
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:

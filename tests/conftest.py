@@ -34,7 +34,7 @@ class DataDirs(dict):
 
     def __missing__(self, name: str) -> str:
         if "TEST_DATA_DIR" not in os.environ:
-            pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {', '.join(self._SAMPLES.values())}", pytrace=False)
+            pytest.fail(f"Set TEST_DATA_DIR to the folder with {', '.join(self._SAMPLES.values())}", pytrace=False)
         return f"{os.environ['TEST_DATA_DIR']}/{self._SAMPLES[name]}"
 
 

@@ -117,7 +117,8 @@ def test_interrupted_upkeep_leaves_the_archive_as_it_was(spark, archive, monkeyp
 
 
 def test_ingest_upkeep_and_averaging_share_one_address(spark, archive, tmp_path):
-    feed, hourly = FolderFeed(spark, str(tmp_path / "feed"), partitions=2), hourly_table(spark, str(tmp_path / "hourly"))
+    feed = FolderFeed(spark, str(tmp_path / "feed"), partitions=2)
+    hourly = hourly_table(spark, str(tmp_path / "hourly"))
 
     def ingest(*values):
         messages = [message(0, at(day * DAY), **{AVAILABILITY: value}) for day, value in values]

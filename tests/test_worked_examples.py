@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from bayflow.catalog import named_queries
-from bayflow.schemas import AVAILABILITY, CAPACITY, FREE, ID, NAME, OBJECT_ID, SENSOR_TEXT, STATUS
+from bayflow.schemas import AVAILABILITY, CAPACITY, FREE, ID, MEAN, NAME, OBJECT_ID, SENSOR_TEXT, STATUS
 from tests.builders import at, hourly_row, message, reading, record, snapshot, wall, write_dataset
 from tests.compare import rows_of
 
@@ -42,7 +42,8 @@ def placed(name: str, thousandths: float | None, **changes) -> dict:
 
 def test_calendar_averages_weigh_rows_and_keep_months_apart(run):
     april = MIDNIGHT + 4 * DAY
-    assert run("calendar_averages", counts((april - 61, -3), (april - 1, 6), (april - 1, 6), (april, 8), (0, None))) == [
+    readings = counts((april - 61, -3), (april - 1, 6), (april - 1, 6), (april, 8), (0, None))
+    assert run("calendar_averages", readings) == [
         ("day", wall(april - DAY), 3, 3, -3, 6),
         ("day", wall(april), 1, 8, 8, 8),
         ("hour", wall(april - 120), 1, -3, -3, -3),
@@ -79,7 +80,8 @@ def test_a_rolling_window_leaves_out_the_point_exactly_its_length_ago(run):
 
 
 def test_the_network_counts_each_facility_once_per_mark(run):
-    readings = counts((0, -5), (0, 30)) + counts((1, 9), (14, 100), **{ID: "8"}) + counts((0, 9), **{ID: "9", CAPACITY: 0})
+    readings = counts((0, -5), (0, 30)) + counts((1, 9), (14, 100), **{ID: "8"})
+    readings += counts((0, 9), **{ID: "9", CAPACITY: 0})
     assert run("network_availability", readings) == [(wall(), 1, 1, 0, 200, 0), (wall(15), 2, 1, 100, 400, 25)]
 
 
@@ -106,8 +108,11 @@ def test_a_step_across_midnight_belongs_to_the_later_day(run):
 
 def test_equally_tight_facilities_rank_by_points_and_then_by_id(run):
     sizes = {"b": (12, 3), "B": (12, 3), "c": (24, 6), "few": (11, 11), "roomy": (12, 0)}
-    readings = [reading(at(n), **{ID: name, FREE: int(n >= full)}) for name, (size, full) in sizes.items() for n in range(size)]
-    assert run("tightest_facilities", readings, f"place {ID} share_full") == [(1, "c", 0.25), (2, "B", 0.25), (3, "b", 0.25)]
+    readings = [
+        reading(at(n), **{ID: name, FREE: int(n >= full)}) for name, (size, full) in sizes.items() for n in range(size)
+    ]
+    expected = [(1, "c", 0.25), (2, "B", 0.25), (3, "b", 0.25)]
+    assert run("tightest_facilities", readings, f"place {ID} share_full") == expected
 
 
 def test_only_the_hour_exactly_a_week_earlier_is_compared(run):
@@ -121,12 +126,15 @@ def test_only_the_hour_exactly_a_week_earlier_is_compared(run):
 
 def test_an_hour_is_unusual_beyond_five_spreads_among_three_peers_of_its_kind(run):
     days = {-1: 10, 0: 10, 1: 10, 2: 99, 4: 15, 5: 4}
-    scores = run("unusual_hours", counts(*[(day * DAY, value) for day, value in days.items()]), "observed score unusual")
+    readings = counts(*[(day * DAY, value) for day, value in days.items()])
+    scores = run("unusual_hours", readings, "observed score unusual")
     assert scores == [(4, -6, True), *[(10, 0, False)] * 3, (15, 5, False), (99, None, None)]
 
 
 def test_the_quality_profile_counts_each_kind_of_fault(run):
-    faults = [{STATUS: None, FREE: None}, {FREE: -1, CAPACITY: 0}, {FREE: 201, NAME: "north"}, {FREE: 200, "latitude": NAN}]
+    faults = [
+        {STATUS: None, FREE: None}, {FREE: -1, CAPACITY: 0}, {FREE: 201, NAME: "north"}, {FREE: 200, "latitude": NAN}
+    ]
     readings = [reading(**{ID: None, **fault}) for fault in [*faults, faults[0]]]
     assert run("archive_quality_profile", readings) == [(5, 1, 2, 2, 1, 1, 1, 3, 1, 2)]
 
@@ -143,7 +151,8 @@ def test_a_gap_is_longer_than_15_minutes_and_any_row_shows_that_the_feed_was_up(
 
 def test_a_counter_is_stuck_after_exactly_two_hours_unless_it_says_full(run):
     steady = [(minute, 7) for minute in range(0, 121, 15)]
-    others = counts(*steady[:-1], (119, 7), **{ID: "short"}) + counts(*[(minute, 0) for minute, _ in steady], **{ID: "full"})
+    others = counts(*steady[:-1], (119, 7), **{ID: "short"})
+    others += counts(*[(minute, 0) for minute, _ in steady], **{ID: "full"})
     assert run("stuck_counters", counts(*steady) + others) == [(wall(), wall(120), 7, 9, 120)]
 
 
@@ -164,7 +173,9 @@ def test_a_return_to_earlier_attributes_is_a_new_version(run):
 
 
 def test_silence_does_not_end_a_status_but_is_not_observed(run):
-    readings = [reading(at(minute), **{STATUS: status}) for minute, status in [(0, 5), (60, 5), (65, 5), (65, 0), (70, None)]]
+    readings = [
+        reading(at(minute), **{STATUS: status}) for minute, status in [(0, 5), (60, 5), (65, 5), (65, 0), (70, None)]
+    ]
     assert run("status_episodes", readings) == [
         (wall(), wall(60), wall(65), 5, True, None, 2, 20),
         (wall(65), wall(65), None, 0, False, 5, 1, 0),
@@ -174,16 +185,16 @@ def test_silence_does_not_end_a_status_but_is_not_observed(run):
 def test_ids_are_chained_by_numbers_and_object_ids_but_not_by_empty_ones(run):
     clues = [("007", ""), ("7", "x"), ("P-8", "x"), (" 7", ""), ("", "x")]
     readings = [reading(at(n), **{ID: name, OBJECT_ID: clue}) for n, (name, clue) in enumerate(clues)]
-    assert run("facility_identity_groups", readings) == [(" 7", 1, wall(3), wall(3)), *[("007", 3, wall(), wall(2))] * 3]
+    expected = [(" 7", 1, wall(3), wall(3)), *[("007", 3, wall(), wall(2))] * 3]
+    assert run("facility_identity_groups", readings) == expected
 
 
 def test_a_curated_series_is_judged_across_a_renumbering(run):
     stuck = [reading(at(minute), **{ID: "007" if minute < 60 else "7", FREE: 999}) for minute in range(0, 121, 15)]
     later = counts((200, 50), (201, 51), (202, 9999), (203, 50), (204, 50), (300, -1), (300, 5), (400, 201))
-    assert run("curated_series", stuck + later + counts((0, 1), **{ID: ""}), "facility_id flag free") == [
-        ("007", *point)
-        for point in [("clamped", 0), ("clamped", 200), *[("ok", 50)] * 3, ("ok", 51), ("spike", 50), *[("stuck", None)] * 9]
-    ]
+    series = run("curated_series", stuck + later + counts((0, 1), **{ID: ""}), "facility_id flag free")
+    repaired = [("clamped", 0), ("clamped", 200), *[("ok", 50)] * 3, ("ok", 51), ("spike", 50), *[("stuck", None)] * 9]
+    assert series == [("007", *point) for point in repaired]
 
 
 def test_a_trend_counts_missing_days_as_elapsed_time(run):
@@ -195,12 +206,14 @@ def test_nearest_facilities_tie_by_id_and_end_at_2000_metres(run):
     sites = {"a": 0, "c": 1, "b": -1, "edge": 18.99, "far": -19, "lost": None}
     live = [reading(**placed(name, north)) for name, north in sites.items()] + [reading(at(5), **placed("a", None))]
     nearest = run("nearest_facilities", columns=f"{ID} place neighbour_id distance_m", live_readings=live)
-    assert [row for row in nearest if row[0] not in "bc"] == [("a", 1, "b", 111), ("a", 2, "c", 111), ("edge", 1, "c", 2000)]
+    expected = [("a", 1, "b", 111), ("a", 2, "c", 111), ("edge", 1, "c", 2000)]
+    assert [row for row in nearest if row[0] not in "bc"] == expected
 
 
 def test_an_alternative_has_ten_spaces_in_its_latest_reading_of_15_minutes_ago_at_most(run):
     readings = counts((15, 0), (16, 0), **placed("full", 0)) + counts((0, 50), (10, 9), **placed("filled", 1))
-    readings += counts((0, 10), **placed("b", 2)) + counts((0, 99), **placed("c", -2)) + counts((16, 99), **placed("far", 9))
+    readings += counts((0, 10), **placed("b", 2)) + counts((0, 99), **placed("c", -2))
+    readings += counts((16, 99), **placed("far", 9))
     assert run("overflow_alternatives", readings) == [(wall(15), "b", 222, 10), (wall(16), None, None, None)]
 
 
@@ -214,13 +227,15 @@ def test_a_correlation_needs_twelve_shared_hours_and_some_variation(run):
 def test_a_district_is_a_chain_of_walks_of_400_metres(run):
     sites = [("c", 0, 10), ("a", 3.6, None), ("b", 7.2, -1), ("d", 10.81, 5)]
     live = [reading(**placed(name, north, **{CAPACITY: capacity})) for name, north, capacity in sites]
-    assert run("parking_districts", live_readings=live) == [("a", 1, 3, 10), ("a", 1, 3, 10), ("a", 2, 3, 10), ("d", 0, 1, 5)]
+    expected = [("a", 1, 3, 10), ("a", 1, 3, 10), ("a", 2, 3, 10), ("d", 0, 1, 5)]
+    assert run("parking_districts", live_readings=live) == expected
 
 
 def test_polls_are_compared_with_their_predecessor_across_midnight(run):
     polls = [(1, [1, None], -5), (2, [1, None], 0), (2, [1, None], 0), (3, None, 7), (4, None, 8), (5, [], 9)]
     responses = [snapshot(number, body, at(MIDNIGHT + minute)) for number, body, minute in polls]
-    assert run("poll_health", api_snapshots=responses) == [(1, THURSDAY, 1, 0, 0, 2, 0, None), (1, FRIDAY, 4, 2, 1, 2, 1, 420_000)]
+    expected = [(1, THURSDAY, 1, 0, 0, 2, 0, None), (1, FRIDAY, 4, 2, 1, 2, 1, 420_000)]
+    assert run("poll_health", api_snapshots=responses) == expected
 
 
 def test_changes_skip_empty_responses_and_take_an_ids_last_element(run):
@@ -253,7 +268,7 @@ def test_every_hourly_group_is_written_set_aside_or_overwritten(run):
     readings = counts((0, 10), (5, 20)) + counts((5, 40), **{ID: "7"}) + counts((4, None), **{NAME: "Zed"})
     readings += counts((60, 1), **{ID: None}) + counts((60, 2), **{ID: " 7"})
     assert run("hourly_run_summary", readings) == [(6, 5, 2, 2, 1, 2)]
-    assert run("hourly_lost_groups", readings, f"{ID} moyenne_disponibilite reason winner_mean") == [
+    assert run("hourly_lost_groups", readings, f"{ID} {MEAN} reason winner_mean") == [
         (None, 1, "no_id", None),
         (" 7", 2, "bad_id", None),
         ("007", None, "overwritten", 40),
@@ -262,12 +277,15 @@ def test_every_hourly_group_is_written_set_aside_or_overwritten(run):
 
 
 def test_a_day_profile_has_holes_and_takes_the_earliest_of_equal_hours(run):
-    hourly = [hourly_row(1, mean, hour, **{NAME: name}) for hour, mean, name in [(0, 5, "A"), (1, NAN, "B"), (23, 5, None), (24, 1, "C")]]
+    hours = [(0, 5, "A"), (1, NAN, "B"), (23, 5, None), (24, 1, "C")]
+    hourly = [hourly_row(1, mean, hour, **{NAME: name}) for hour, mean, name in hours]
     assert run("all_day_profiles", hourly_means=hourly) == [(27, "B", (5, *[None] * 22, 5), 2, 0, 0)]
 
 
 def test_the_chart_is_numbered_by_hour_and_then_by_facility(run):
-    hourly = [hourly_row(number, None, hour, **{NAME: "Gare Nord"}) for hour, number in [(10, 2), (9, 5), (10, 1), (23, 1)]]
+    hourly = [
+        hourly_row(number, None, hour, **{NAME: "Gare Nord"}) for hour, number in [(10, 2), (9, 5), (10, 1), (23, 1)]
+    ]
     positions = run("day_profile_report", columns=f"position heure {ID}", hourly_means=[*hourly, hourly_row(3, 1.0)])
     assert positions == [(1, 9, 5), (2, 10, 1), (3, 10, 2), (4, 23, 1)]
 
@@ -286,7 +304,7 @@ def test_heat_cells_round_down_and_name_the_least_of_the_best(run):
 
 def test_database_tables_are_defined_even_when_empty(run):
     hourly, live = run("connector_table_setup", live_readings=counts((0, 1), (5, 1)) + counts((0, 1), **{ID: ""}))
-    columns = f"heure int,jour int,{ID} bigint,{NAME} text,latitude double,longitude double,moyenne_disponibilite double"
+    columns = f"heure int,jour int,{ID} bigint,{NAME} text,latitude double,longitude double,{MEAN} double"
     statement = f'CREATE TABLE IF NOT EXISTS "bayflow"."hourly" ({columns},PRIMARY KEY ((heure,jour),{ID}));'
     assert hourly == ("hourly", columns, "heure,jour", ID, statement.replace(",", ", "), 0, 0, 0)
     assert (live[0], *live[2:4], *live[5:]) == ("live", ID, "date", 3, 2, 2)
