@@ -14,6 +14,7 @@ from bayflow.llm.text import count_words
 from bayflow.llm.tokens import Vocabulary, count_tokens
 from bayflow.llm.toxicity import score_toxicity, train_toxicity
 from bayflow.llm.training import in_fold
+from bayflow.operators.relational import spread
 from bayflow.sources.dataset import table_path
 
 DECISION_THRESHOLD = 0.7
@@ -29,16 +30,21 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out to all cores if they lie in one small file. A large table isn't shuffled."""
+    return spread(read(spark, data_dir, "documents"), "doc_id")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of 3-word shingles, and the smallest id it reaches in steps of at most 2 bits."""
-    found = find_near_copies(read(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
+    found = find_near_copies(_spread_documents(spark, data_dir), shingle_words=3, max_distance=2)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned without the labels of the third that is ``held_out``."""
-    docs, held_out = read(spark, data_dir, "documents"), in_fold(folds=3, fold=1)
+    docs, held_out = _spread_documents(spark, data_dir), in_fold(folds=3, fold=1)
     model = train_toxicity(docs, _training_labels(spark, data_dir, "toxic", held_out))
     return _decided(score_toxicity(docs, model), held_out)
 
@@ -58,12 +64,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens in the unigram reading of a public vocabulary of 32,000 pieces."""
     vocabulary = Vocabulary.from_sentencepiece("piece_bpe_32k.model", ranked=True)
-    return count_tokens(read(spark, data_dir, "documents"), vocabulary)
+    return count_tokens(_spread_documents(spark, data_dir), vocabulary)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality from its text and stated size, learned without the quarter that is ``held_out``."""
-    docs, held_out = read(spark, data_dir, "documents"), in_fold(folds=4, fold=2)
+    docs, held_out = _spread_documents(spark, data_dir), in_fold(folds=4, fold=2)
     labels = _training_labels(spark, data_dir, "quality", held_out)
     return _decided(score_quality(docs, train_quality(docs, labels, [F.floor(F.log2("n_chars"))])), held_out)
 
@@ -82,7 +88,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language and number of spans, learned without the third that is ``held_out``."""
-    docs, held_out = read(spark, data_dir, "documents"), in_fold(folds=3, fold=1)
+    docs, held_out = _spread_documents(spark, data_dir), in_fold(folds=3, fold=1)
     found = identify_languages(docs, train_languages(docs.where(~held_out)))
     n_spans = F.size("spans").cast("long").alias("n_spans")
     return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", n_spans)

@@ -10,7 +10,7 @@ from bayflow.llm.exact_dedup import drop_copies, find_copies
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import PYTHON_STEPS, prose, table, with_clashes
 
-VERDICT = ("doc_id", "keep_id", "group_size", "kept")
+OUTCOME = ("doc_id", "keep_id", "group_size", "kept")
 
 
 @pytest.mark.parametrize("keep, best, fan_in", [("smallest", min, 2), ("largest", max, 3)])
@@ -20,7 +20,7 @@ def test_a_deep_tree_finds_the_groups_of_a_plain_grouping(spark, keep, best, fan
     groups = {text: [i for i, other in enumerate(texts) if other == text] for text in texts}
     found = find_copies(table(spark, enumerate(texts)).repartition(11), keep, fan_in=fan_in)
     expected = [(i, best(groups[text]), len(groups[text]), i == best(groups[text])) for i, text in enumerate(texts)]
-    assert rows_of(found.select(*VERDICT)) == expected
+    assert rows_of(found.select(*OUTCOME)) == expected
     plan = plan_of(found)
     assert plan.count("SortAggregate") == 2 * {2: 4, 3: 3}[fan_in]
     assert not PYTHON_STEPS.search(plan)
@@ -40,7 +40,7 @@ def test_colliding_digests_do_not_merge_different_texts(spark):
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
 def test_null_ids_lose_and_one_of_repeated_rows_is_kept(spark, keep):
     found = find_copies(table(spark, [(None, "a"), (5, "a"), (5, "a"), (5, "b"), (None, "c")]), keep)
-    assert rows_of(found.select(*VERDICT)) == [
+    assert rows_of(found.select(*OUTCOME)) == [
         (None, None, 1, True),
         (None, 5, 3, False),
         (5, 5, 1, True),
