@@ -84,8 +84,8 @@ def test_the_grammar_check_agrees_with_pythons_parser_on_jumbled_tokens(spark):
     rng, tokens = random.Random(8), [*"{}[],:; v(", '"a"', '"a":', "1", "null", '{"a":', "[1", "1]", "1}"]
     texts = [f'{{"big": {"9" * 1100}, "x": {"".join(rng.choices(tokens, k=rng.randint(1, 5)))}}}' for _ in range(3000)]
     rows = frame(spark, [{"text": text} for text in texts], "text string")
-    for text, verdict in rows.select("text", json_text.is_object(F.col("text"))).collect():
-        assert verdict == (strict_json(text) is not None), text[1110:]
+    for text, is_object in rows.select("text", json_text.is_object(F.col("text"))).collect():
+        assert is_object == (strict_json(text) is not None), text[1110:]
 
 
 def test_an_oversized_unknown_field_costs_no_other_and_numbers_keep_their_spelling(spark):
