@@ -10,7 +10,7 @@ from bayflow.plans.models import clusters, trends
 from bayflow.plans.quality import faults, profiles
 from bayflow.plans.register import history
 from bayflow.plans.usage import averages, fullness, patterns, resampling
-from bayflow.schemas import ARCHIVE, HOURLY
+from bayflow.schemas import ARCHIVE, FREE, HOURLY
 from bayflow.session import configured
 from bayflow.sources.archive import Archive
 from bayflow.streaming.baseline import against_baseline
@@ -30,9 +30,10 @@ SMALL_LIMITS = {
 
 @pytest.fixture(scope="module")
 def flood(spark, tmp_path_factory) -> DataFrame:
-    """Many copies of one reading, in several files."""
+    """Many copies of one reading, in several files. It says "full", so that no report's plan is pruned as empty."""
     path = str(tmp_path_factory.mktemp("skew") / "flood")
-    columns = [F.lit(reading()[field.name]).cast(field.dataType).alias(field.name) for field in ARCHIVE]
+    full = reading(**{FREE: 0})
+    columns = [F.lit(full[field.name]).cast(field.dataType).alias(field.name) for field in ARCHIVE]
     spark.range(COPIES, numPartitions=TASKS).select(*columns).write.parquet(path)
     return spark.read.parquet(path)
 
