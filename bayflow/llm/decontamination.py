@@ -105,9 +105,11 @@ def _sketches(items: DataFrame, threshold: float) -> DataFrame:
 def _screen(docs: DataFrame, sketches: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The pairs of ``document`` and ``item`` that may reach the threshold. Only hits on a sketch are aggregated."""
     hashes = F.concat(*[_shingles(width, F.xxhash64) for width in widths])
+    # The words are dropped first, or each exploded row would carry them all. A plain explode would hash them twice.
     return (
         _with_words(docs.select(document_key(), "text"))
-        .select("document", F.size("words").alias("n_words"), F.explode(hashes).alias("hash"))
+        .select("document", F.size("words").alias("n_words"), hashes.alias("hashes"))
+        .select("document", "n_words", F.explode_outer("hashes").alias("hash"))
         .join(broadcast_if_small(sketches, BROADCAST_KEYS), "hash")
         .where(F.col("n_words") >= F.col("needed"))
         .groupBy("document", "item", "min_hits")
