@@ -63,7 +63,8 @@ class LineIndex:
 
     def lines(self, docs: DataFrame) -> DataFrame:
         """The ``document``, ``line_no`` and ``hash`` of each line that is long enough, materialised."""
-        lines = docs.select(document_key(), F.posexplode(_split("text")).alias("line_no", "line"))
+        texts = docs.select(document_key(), "text")
+        lines = texts.select("document", F.posexplode(_split("text")).alias("line_no", "line"))
         keys = lines.withColumn("line", F.btrim("line", F.lit(WHITESPACE))).where(F.length("line") >= self._min_length)
         line_hash = F.substring(F.unhex(F.sha2(lower_ascii(F.col("line")), 256)), 1, _HASH_BYTES)
         return checkpointed(keys.select("document", "line_no", line_hash.alias("hash")))
