@@ -1,18 +1,19 @@
 """Scoring toxicity by logistic regression with FTRL-proximal (McMahan et al. 2013).
 
-The features are the hashed words, word pairs and skip-grams that occur in a text; a long word also counts by its stem,
-so that inflected forms learn together. They count by presence and aren't scaled by length, because an insult is no
-milder in a long text. Each has its own learning rate, and L1 regularisation leaves all but a few hundred at exactly
-zero, so the model that executors receive is tiny.
+The features are the hashed words, word pairs and skip-grams of a text; a word also counts by its stems, so that
+inflected forms learn together. A feature grows with the logarithm of its count and isn't scaled by length, because an
+insult is no milder in a long text. It is scaled by how surely it tells the labels apart (after Wang and Manning 2012),
+so a few toxic examples teach their insults and not their topics. Each feature has its own learning rate, and L1
+regularisation leaves nearly all at exactly zero, so the model that executors receive is tiny.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Tuple
+from typing import NamedTuple, Tuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayflow.llm.text import hashed, words
@@ -20,54 +21,92 @@ from bayflow.llm.training import Arrays, SampleBound, fit_on_executor, hash_list
 from bayflow.operators.relational import with_costly_columns
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_STEM_LENGTH = 5
+_BIAS = 0
+
+
+class Example(NamedTuple):
+    """A text's distinct feature ``indices`` and their ``values``."""
+
+    indices: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def counting(cls, features: np.ndarray) -> "Example":
+        indices, counts = np.unique(features, return_counts=True)
+        return cls(indices, (1 + np.log(counts)).astype(np.float16))
+
+    def scaled(self, scales: np.ndarray) -> "Example":
+        values = scales[self.indices] * self.values
+        return Example(self.indices[values != 0].astype(np.intp), values[values != 0])
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """The features and the learner's settings.
 
-    Two words make a pair if at most ``max_skip`` others lie between them. A pair's value is ``pair_value`` where a
-    word's is 1, which keeps the many pairs from memorising documents. ``l1`` is the penalty per epoch.
+    Two words make a pair if at most ``max_skip`` others lie between them. A pair's value is ``pair_value`` times a
+    word's, which keeps the many pairs from memorising documents. A word's stems are its beginnings of the
+    ``stem_lengths``. ``doubt`` is explained at ``scales``, and ``l1`` is the penalty per epoch.
     """
 
     hash_bits: int = 22
     max_skip: int = 2
+    stem_lengths: tuple[int, ...] = (3, 5, 7)
     pair_value: float = 0.5
-    alpha: float = 4.0
+    doubt: float = 2.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 0.3
     l2: float = 0.1
     epochs: int = 6
 
     def features(self, tokens: np.ndarray, stems: np.ndarray) -> np.ndarray:
         """A text's feature indices, with repeats: 0 for the bias, even ones for words and odd ones for pairs."""
         shift = np.uint64(64 - self.hash_bits)
-        found = [np.zeros(1, np.uint64), (np.concatenate([tokens, stems]) >> shift) & ~np.uint64(1)]
+        found = [np.full(1, _BIAS, np.uint64), (np.concatenate([tokens, stems]) >> shift) & ~np.uint64(1)]
         for distance in range(1, self.max_skip + 2):
             pairs = (tokens[:-distance] * _MIXER + tokens[distance:] + np.uint64(distance > 1)) * _MIXER
             found.append((pairs >> shift) | np.uint64(1))
         return np.concatenate(found).astype(np.int32)
 
-    def fit(self, examples: Sequence[np.ndarray], labels: Sequence[int]) -> Arrays:
-        """The ``indices`` and ``weights`` that aren't zero after learning from each example's distinct features."""
+    def scales(self, examples: Sequence[Example], labels: Sequence[int]) -> np.ndarray:
+        """Each feature's absolute log odds ratio between the labels, less ``doubt`` standard errors, and at least 0.
+
+        A feature that only one example has gets 0 too, however few examples share that one's label.
+        """
+        holders = np.zeros((2, 1 << self.hash_bits), np.float32)
+        for example, label in zip(examples, labels):
+            holders[label, example.indices] += 1
+        recurring = np.flatnonzero(holders.sum(axis=0) > 1)
+        having = holders[:, recurring] + 0.5
+        lacking = np.array([[labels.count(0) + 1], [labels.count(1) + 1]], np.float32) - having
+        clean_odds, toxic_odds = np.log(having / lacking)
+        error = np.sqrt((1 / having + 1 / lacking).sum(axis=0))
+
+        scales = np.zeros(1 << self.hash_bits, np.float32)
+        scales[recurring] = np.maximum(np.abs(toxic_odds - clean_odds) - self.doubt * error, 0)
+        scales[1::2] *= self.pair_value
+        scales[_BIAS] = 1
+        return scales
+
+    def fit(self, examples: Sequence[Example], labels: Sequence[int]) -> Arrays:
+        """The ``indices`` and ``weights`` that aren't zero after learning. The weights include the ``scales``."""
+        scales = self.scales(examples, labels)
+        examples = [example.scaled(scales) for example in examples]
         z, n = np.zeros((2, 1 << self.hash_bits), np.float32)
         shuffler = np.random.default_rng(0)
         for epoch in range(1, self.epochs + 1):
-            for example in shuffler.permutation(len(labels)):
-                active = examples[example].astype(np.intp)
-                x, z_old, n_old = self._values(active), z[active], n[active]
+            for chosen in shuffler.permutation(len(labels)):
+                active, x = examples[chosen]
+                z_old, n_old = z[active], n[active]
                 weights = self._weights(z_old, n_old, epoch)
-                gradient = (sigmoid(weights @ x) - labels[example]) * x
+                gradient = (sigmoid(weights @ x) - labels[chosen]) * x
                 n[active] = n_new = n_old + gradient * gradient
                 z[active] = z_old + gradient - (np.sqrt(n_new) - np.sqrt(n_old)) / self.alpha * weights
         indices = np.flatnonzero(np.abs(z) > self.l1 * self.epochs)
-        weights = self._weights(z[indices], n[indices], self.epochs) * self._values(indices)
+        weights = self._weights(z[indices], n[indices], self.epochs) * scales[indices]
         return {"indices": indices.astype(np.int32), "weights": weights}
 
-    def _values(self, indices: np.ndarray) -> np.ndarray:
-        return np.array([1, self.pair_value], np.float32)[indices & 1]
-
     def _weights(self, z: np.ndarray, n: np.ndarray, epoch: int) -> np.ndarray:
         beyond_l1 = z - np.clip(z, -self.l1 * epoch, self.l1 * epoch)
         return -beyond_l1 / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
@@ -90,11 +129,13 @@ def train_toxicity(
     def learn(batches: Iterator[pa.RecordBatch]) -> Arrays:
         examples, targets = [], []
         for batch in batches:
-            examples += map(_distinct, map(settings.features, hash_lists(batch["tokens"]), hash_lists(batch["stems"])))
+            features = map(settings.features, hash_lists(batch["tokens"]), hash_lists(batch["stems"]))
+            examples += map(Example.counting, features)
             targets += batch["label"].to_pylist()
         return settings.fit(examples, targets)
 
-    return ToxicityModel(settings, **fit_on_executor(_tokenised(labelled_sample(docs, labels, bound)), learn))
+    sample = _tokenised(labelled_sample(docs, labels, bound), settings)
+    return ToxicityModel(settings, **fit_on_executor(sample, learn))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -111,20 +152,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         matters = weights != 0
         for tokens, stems in batches:
             features = map(settings.features, hash_lists(tokens), hash_lists(stems))
-            yield pa.array([sigmoid(weights[_distinct(one[matters[one]])].sum()) for one in features], pa.float64())
+            examples = (Example.counting(one[matters[one]]) for one in features)
+            yield pa.array([sigmoid(weights[indices] @ values) for indices, values in examples], pa.float64())
 
-    inputs = _tokenised(docs.select("doc_id", "text"))
+    inputs = _tokenised(docs.select("doc_id", "text"), settings)
     return with_costly_columns(inputs, {"score": toxicity("tokens", "stems")}).select("doc_id", "score")
 
 
-def _tokenised(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by the hashes of its words, ``tokens``, and of the longer words' ``stems``."""
-    long_words = F.filter("words", lambda word: F.length(word) > _STEM_LENGTH)
-    stems = F.transform(long_words, lambda word: F.xxhash64(F.substring(word, 1, _STEM_LENGTH), F.lit(_STEM_LENGTH)))
-    split = docs.withColumn("words", words("text"))
-    return split.withColumns({"tokens": hashed(F.col("words")), "stems": stems}).drop("text", "words")
+def _tokenised(docs: DataFrame, settings: Ftrl) -> DataFrame:
+    """Replace ``text`` by the hashes of its words, ``tokens``, and of their ``stems``."""
 
+    def stems_of(length: int) -> Column:
+        longer = F.filter("words", lambda word: F.length(word) > length)
+        return F.transform(longer, lambda word: F.xxhash64(F.substring(word, 1, length), F.lit(length)))
 
-def _distinct(indices: np.ndarray) -> np.ndarray:
-    ordered = np.sort(indices)
-    return ordered[np.diff(ordered, prepend=-1) != 0]
+    stems = F.concat(F.array().cast("array<bigint>"), *map(stems_of, settings.stem_lengths))
+    split = docs.withColumn("words", words("text"))
+    return split.withColumns({"tokens": hashed(F.col("words")), "stems": stems}).drop("text", "words")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bayflow.llm.quality import Machine, margin, score_quality, train_quality
-from bayflow.llm.toxicity import score_toxicity, train_toxicity
+from bayflow.llm.toxicity import Example, Ftrl, score_toxicity, train_toxicity
 from bayflow.llm.training import SampleBound, in_fold, labelled_sample
 from tests.compare import rows_of
 from tests.llm.corpus import LABELS, ids, prose, table, with_clashes
@@ -35,6 +35,25 @@ def test_toxicity_learns_words_stems_and_skip_grams_with_few_weights(spark):
     assert len(model.indices) < 500
 
 
+def test_only_features_that_surely_tell_the_labels_apart_are_learned():
+    bias, insult, everywhere, by_chance, once, insulting_pair = 0, 2, 4, 6, 8, 9
+    labels = [1] * 10 + [0] * 90
+    texts = [[bias, everywhere, *[insult, insulting_pair] * label] for label in labels]
+    texts[0] += [once, once, by_chance]
+    texts[50] += [by_chance]
+    texts[51] += [by_chance]
+    scales = Ftrl(hash_bits=4).scales([Example.counting(np.array(text)) for text in texts], labels)
+    assert np.flatnonzero(scales).tolist() == [bias, insult, insulting_pair]
+    assert scales[insult] == pytest.approx(np.log(21 * 181) - 2 * np.sqrt(1 / 10.5 + 2 + 2 + 1 / 90.5))
+    assert scales[insulting_pair] == scales[insult] / 2
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_toxicity_learns_the_bias_if_all_labels_are_alike(spark, label):
+    model = train_toxicity(*labelled(spark, [(label, prose(n, 20)) for n in range(50)]))
+    assert round(score_toxicity(table(spark, [(1, "anything")]), model).first().score) == label
+
+
 def test_the_identity_equals_the_sum_over_all_pairs():
     rng = np.random.default_rng(0)
     parameters, values = rng.normal(size=(7, 5)), rng.normal(size=7)

@@ -32,6 +32,14 @@ def test_models_are_right_on_held_out_documents(spark, data_dirs, query, truth,
     assert held_out.agg(F.avg(F.expr(is_right).cast("int"))).first()[0] >= accuracy
 
 
+@pytest.mark.parametrize("data, recall", [("sample", 0.6), ("large", 0.85)])
+def test_most_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_dirs, data, recall):
+    held_out = queries.toxicity_scores(spark, data_dirs[data]).where("held_out")
+    judged = held_out.join(queries.read(spark, data_dirs[data], "labels"), "doc_id")
+    flagged = dict(rows_of(judged.groupBy("toxic").avg("predicted")))
+    assert flagged[1] >= recall and flagged[0] <= 0.02
+
+
 def test_the_mixture_meets_its_domain_weights(spark, data_dirs):
     n_words = sum(len(row.text.split()) for row in queries.read(spark, data_dirs["sample"], "documents").collect())
     used = dict(rows_of(queries.source_mixture(spark, data_dirs["sample"]).groupBy("domain").sum("n_used")))
