@@ -11,14 +11,16 @@ BROADCAST_ROW_LIMIT = 100_000
 _COPIES_PER_CHUNK = 10_000
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
     """For each key, the whole row that is greatest in ``order``: nulls lowest, NaN highest, text by code point.
 
-    It is an aggregate rather than a window, so a hot key shrinks to one row per task before the shuffle.
+    It is an aggregate rather than a window, so a hot key shrinks to one row per task before the shuffle. A column
+    named in ``totals`` gets that aggregate over all the key's rows instead of the winner's value.
     """
-    others = [name for name in rows.columns if name not in key]
-    winners = rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_winner"))
-    return winners.select(*[name if name in key else f"_winner.{name}" for name in rows.columns])
+    others = [name for name in rows.columns if name not in key and name not in totals]
+    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
+    winners = rows.groupBy(*key).agg(winner, *[total.alias(name) for name, total in totals.items()])
+    return winners.select(*[f"_winner.{name}" if name in others else name for name in rows.columns])
 
 
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:

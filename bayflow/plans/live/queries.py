@@ -62,12 +62,10 @@ def live_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     There is one row per facility and minute. The active message sent last replaces the stored row as a whole;
     inactive messages remove nothing.
     """
-    before = dataset.live_readings(spark, data_dir)
     table = dataset.live_table_copy(spark, data_dir)
     loading.upsert_readings(decode_messages(dataset.feed_messages(spark, data_dir)), table, clock=F.col("timestamp"))
-    merged = table.read(hidden=True).join(before.select(ID, "date", F.lit(True).alias("existed")), [ID, "date"], "left")
-    outcome = F.when(F.col("offset").isNull(), "kept").when(F.col("existed"), "replaced").otherwise("inserted")
-    return merged.select(*LIVE.names, outcome.alias("outcome"))
+    outcome = F.when(F.col("offset").isNull(), "kept").when(F.col("n_versions") > 1, "replaced").otherwise("inserted")
+    return table.read_with_versions().select(*LIVE.names, outcome.alias("outcome"))
 
 
 def live_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,6 +182,15 @@ class StoredTable:
             log = log.join(keys, keys.columns, "left_semi")
         return self._resolve(log, commits).select(*(self.layout.stored_columns if hidden else self.layout.columns))
 
+    def read_with_versions(self) -> DataFrame:
+        """The current rows with their hidden columns and ``n_versions``, the number of rows the log has of their key.
+
+        The count comes from the aggregate that picks the winners. A compaction sets it back to 1.
+        """
+        commits = self.commits.current()
+        log = self._scan(commits, None).withColumn("n_versions", F.lit(1).cast("bigint"))
+        return self._resolve(log, commits, n_versions=F.count("*")).select(*self.layout.stored_columns, "n_versions")
+
     def upsert(self, rows: DataFrame, once: str = "") -> WriteCounts:
         """Add ``rows`` in one atomic step; each replaces the whole stored row of its key.
 
@@ -252,19 +261,19 @@ class StoredTable:
         reader = self.spark.read.schema(", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items()))
         return reader.option("basePath", self.path).parquet(*[f"{self.path}/{name}" for name in names])
 
-    def _resolve(self, log: DataFrame, commits: list[Commit]) -> DataFrame:
+    def _resolve(self, log: DataFrame, commits: list[Commit], **totals: Column) -> DataFrame:
         """One row per key. Folders that haven't changed since the last full commit bypass the shuffle."""
         changes = [commit for commit in commits if not commit.is_full]
         if not self.layout.key or not changes:
             return log
         if not self._folders or changes == commits:
-            return self._winners(log)
+            return self._winners(log, **totals)
         is_changed = F.col(self._folders[0]).cast("string").isin(sorted(self._changed_folders(changes)))
-        return log.where(~is_changed).unionByName(self._winners(log.where(is_changed)))
+        return log.where(~is_changed).unionByName(self._winners(log.where(is_changed), **totals))
 
-    def _winners(self, log: DataFrame) -> DataFrame:
+    def _winners(self, log: DataFrame, **totals: Column) -> DataFrame:
         numbered = log.withColumn(COMMIT_COLUMN, commit_number())
-        winners = latest_per_key(numbered, self.layout.key, [*self.layout.precedence, COMMIT_COLUMN])
+        winners = latest_per_key(numbered, self.layout.key, [*self.layout.precedence, COMMIT_COLUMN], **totals)
         return winners.where(~F.col(REMOVED).eqNullSafe(True))
 
 
