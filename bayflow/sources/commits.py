@@ -2,8 +2,8 @@
 
 Every write goes to a new numbered subfolder and counts only once a marker file says that it is complete. So a crash
 never shows half a write, readers keep the old contents until the new ones are ready, and nothing is overwritten or
-deleted. The markers lie together, so one listing finds all commits. A folder takes one writer at a time; a compaction
-may run beside it.
+deleted. The markers lie together, so one listing finds all commits. Of two overlapping writes, the one that ends
+later fails and leaves no commit; only a compaction may run beside a write.
 """
 
 import re
@@ -16,6 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from bayflow.sources.files import Files
+from bayflow.sources.locks import FolderBusy
 
 # A commit's folder is named commit=NUMBER.KIND.TAG.RANDOM, so Spark reads the name as this column.
 COMMIT_COLUMN = "commit"
@@ -113,22 +114,25 @@ class CommitFolder:
         """A new path for a change to the contents, committed when the block ends without an error."""
         if not re.fullmatch(r"[\w-]*", tag):
             raise ValueError(f"A tag holds only letters, digits, '_' and '-', unlike {tag!r}")
-        return self._committing(self._next_number(), "change", tag, ())
+        return self._committing(None, "change", tag, ())
 
     def replacing(self, through: int | None = None, keeping: Iterable[str] = ()) -> AbstractContextManager[str]:
         """Like ``adding``, for contents that stand for all commits, or for those numbered up to ``through``.
 
         The subfolders named in ``keeping`` are inherited: they stay where they are and count as part of the commit.
         """
-        return self._committing(self._next_number() if through is None else through, "full", "", keeping)
+        return self._committing(through, "full", "", keeping)
 
     def _next_number(self) -> int:
         return 1 + max((commit.number for commit in self.finished()), default=0)
 
     @contextmanager
-    def _committing(self, number: int, kind: str, tag: str, keeping: Iterable[str]) -> Iterator[str]:
-        name = f"{COMMIT_COLUMN}={number:0{_NUMBER_WIDTH}d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}"
+    def _committing(self, through: int | None, kind: str, tag: str, keeping: Iterable[str]) -> Iterator[str]:
+        numbered = f"{COMMIT_COLUMN}={self._next_number() if through is None else through:0{_NUMBER_WIDTH}d}"
+        name = f"{numbered}.{kind}.{tag}.{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
         draft = f"{self.path}/{_MARKERS}/_{name}"
         self._files.write_text(draft, "\n".join(keeping))
+        if through is None and self._files.glob(f"{self.path}/{_MARKERS}/{numbered}.*"):
+            raise FolderBusy(f"Another job wrote to {self.path} meanwhile, so this write was not committed")
         self._files.move(draft, f"{self.path}/{_MARKERS}/{name}")

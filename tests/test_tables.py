@@ -11,6 +11,7 @@ from bayflow.plans.maps.points import map_points
 from bayflow.schemas import FREE, HOURLY, ID, MEAN
 from bayflow.sources.archive import in_slots
 from bayflow.sources.connector import ConnectorTable
+from bayflow.sources.locks import FolderBusy
 from bayflow.sources.serving import LIVE_LAYOUT, hourly_table, live_table
 from bayflow.sources.tables import REMOVED, SHORT_LOG, Layout, StoredTable, WriteCounts, save_result
 from tests.builders import at, frame, hourly_row, reading, spoil
@@ -105,6 +106,23 @@ def test_a_write_during_a_compaction_stays_on_top(table, pairs):
     assert rows_of(table.read()) == [(1, "meanwhile"), (2, "before")]
 
 
+@pytest.mark.parametrize("write", ["adding", "replacing"])
+def test_of_two_overlapping_writes_the_later_one_fails_and_can_be_repeated(table, pairs, write):
+    with pytest.raises(FolderBusy), getattr(table.commits, write)() as path:
+        PAIRS.conform(pairs(("1", "slow"), ("2", "slow"))).write.parquet(path)
+        table.upsert(pairs(("1", "quick")))
+    assert rows_of(table.read()) == [(1, "quick")]
+    table.upsert(pairs(("2", "slow")))
+    assert rows_of(table.read()) == [(1, "quick"), (2, "slow")]
+
+
+def test_versions_tell_replaced_rows_from_new_ones_without_a_join(table, pairs):
+    table.replace(pairs(("1", "old"), ("2", "old")))
+    table.upsert(pairs(("2", "new"), ("3", "new")))
+    assert rows_of(table.read_with_versions()) == [(1, "old", 1), (2, "new", 2), (3, "new", 1)]
+    assert "Join" not in plan_of(table.read_with_versions())
+
+
 def test_a_replay_sees_the_rows_from_before_its_batch_even_after_a_compaction(spark, table, pairs):
     table.upsert(pairs(("1", "first"), ("2", "other")), once="batch-0")
     table.upsert(pairs(("1", "second")), once="batch-1")
