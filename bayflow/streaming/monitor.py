@@ -23,6 +23,8 @@ _POSITIONS = Layout(
     precedence=("next_offset",),
     max_commits=SHORT_LOG,
 )
+# The batch log lies in folders of this many batches, so a compaction rewrites only the latest.
+_BATCHES_PER_FOLDER = 10_000
 _BATCHES = Layout(
     {
         "output": "string",
@@ -32,7 +34,10 @@ _BATCHES = Layout(
         "backlog": "bigint",
         "worst_partition": "int",
         "behind": "boolean",
-    }
+    },
+    hidden={"block": "int"},
+    folder="block",
+    max_commits=SHORT_LOG,
 )
 
 
@@ -81,6 +86,7 @@ class LagMonitor:
         entry = {
             "output": batch.output,
             "batch": batch.number,
+            "block": batch.number // _BATCHES_PER_FOLDER,
             "duration_ms": duration_ms,
             **size(),
             **summary.first().asDict(),
