@@ -9,15 +9,16 @@ regularisation leaves nearly all at exactly zero, so the model that executors re
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Tuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bayflow.llm.text import hashed, words
-from bayflow.llm.training import Arrays, SampleBound, fit_on_executor, hash_lists, labelled_sample, sigmoid
+from bayflow.llm.text import utf8
+from bayflow.llm.training import Arrays, SampleBound, fit_on_executor, labelled_sample, sigmoid
+from bayflow.llm.word_hashes import hash_words
 from bayflow.operators.relational import with_costly_columns
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -60,8 +61,9 @@ class Ftrl:
     l2: float = 0.1
     epochs: int = 6
 
-    def features(self, tokens: np.ndarray, stems: np.ndarray) -> np.ndarray:
+    def features(self, text: bytes) -> np.ndarray:
         """A text's feature indices, with repeats: 0 for the bias, even ones for words and odd ones for pairs."""
+        tokens, stems = hash_words(text, self.stem_lengths)
         shift = np.uint64(64 - self.hash_bits)
         found = [np.full(1, _BIAS, np.uint64), (np.concatenate([tokens, stems]) >> shift) & ~np.uint64(1)]
         for distance in range(1, self.max_skip + 2):
@@ -129,12 +131,11 @@ def train_toxicity(
     def learn(batches: Iterator[pa.RecordBatch]) -> Arrays:
         examples, targets = [], []
         for batch in batches:
-            features = map(settings.features, hash_lists(batch["tokens"]), hash_lists(batch["stems"]))
-            examples += map(Example.counting, features)
+            examples += [Example.counting(settings.features(text.as_py())) for text in batch["text"]]
             targets += batch["label"].to_pylist()
         return settings.fit(examples, targets)
 
-    sample = _tokenised(labelled_sample(docs, labels, bound), settings)
+    sample = labelled_sample(docs, labels, bound).withColumn("text", utf8("text"))
     return ToxicityModel(settings, **fit_on_executor(sample, learn))
 
 
@@ -146,26 +147,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     settings, shared = model.settings, docs.sparkSession.sparkContext.broadcast((model.indices, model.weights))
 
     @F.arrow_udf("double")
-    def toxicity(batches: Iterator[Tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights = np.zeros(1 << settings.hash_bits, np.float32)
         np.put(weights, *shared.value)
         matters = weights != 0
-        for tokens, stems in batches:
-            features = map(settings.features, hash_lists(tokens), hash_lists(stems))
+        for texts in batches:
+            features = (settings.features(text.as_py()) for text in texts)
             examples = (Example.counting(one[matters[one]]) for one in features)
             yield pa.array([sigmoid(weights[indices] @ values) for indices, values in examples], pa.float64())
 
-    inputs = _tokenised(docs.select("doc_id", "text"), settings)
-    return with_costly_columns(inputs, {"score": toxicity("tokens", "stems")}).select("doc_id", "score")
-
-
-def _tokenised(docs: DataFrame, settings: Ftrl) -> DataFrame:
-    """Replace ``text`` by the hashes of its words, ``tokens``, and of their ``stems``."""
-
-    def stems_of(length: int) -> Column:
-        longer = F.filter("words", lambda word: F.length(word) > length)
-        return F.transform(longer, lambda word: F.xxhash64(F.substring(word, 1, length), F.lit(length)))
-
-    stems = F.concat(F.array().cast("array<bigint>"), *map(stems_of, settings.stem_lengths))
-    split = docs.withColumn("words", words("text"))
-    return split.withColumns({"tokens": hashed(F.col("words")), "stems": stems}).drop("text", "words")
+    scored = with_costly_columns(docs.select("doc_id", "text"), {"score": toxicity(utf8("text"))})
+    return scored.select("doc_id", "score")
