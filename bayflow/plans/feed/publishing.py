@@ -62,6 +62,8 @@ def publish_responses(snapshots: DataFrame, feed: Feed) -> PublishReport:
 
 def unpublished(snapshots: DataFrame, feed: FolderFeed) -> DataFrame:
     """The responses that have no message in the feed yet."""
+    if not feed.publications():
+        return snapshots
     published = _published_ids(feed).read(folders=folders_of(snapshots, _block()))
     return snapshots.join(published, "snapshot_id", "left_anti")
 

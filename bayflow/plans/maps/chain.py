@@ -49,7 +49,8 @@ def run_chain(snapshots: DataFrame, folder: str) -> ChainResult:
         touched = slots_of(feed.read(publications=pending).withColumns(slot_columns("timestamp")))
         averaged = upsert_averages(archive.read().where(in_slots(touched)), hourly, once=pending[-1])
     means, totals = tallied(hourly.read(), n_means=F.count("*"))
-    points = save_result(labelled_points(means), f"{folder}/points")
-    n_points = points.count()
+    labelled, made = tallied(labelled_points(means), n_points=F.count("*"))
+    points = save_result(labelled, f"{folder}/points")
+    n_points = made()["n_points"]
     log.info("Made %d map points; %d hourly rows have no position", n_points, totals()["n_means"] - n_points)
     return ChainResult(published, averaged, n_points, points)
