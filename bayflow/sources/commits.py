@@ -2,8 +2,11 @@
 
 Every write goes to a new numbered subfolder and counts only once a marker file says that it is complete. So a crash
 never shows half a write, readers keep the old contents until the new ones are ready, and nothing is overwritten or
-deleted. The markers lie together, so one listing finds all commits. Of two overlapping writes, the one that ends
-later fails and leaves no commit; only a compaction may run beside a write.
+deleted. Of two overlapping writes, the one that ends later fails and leaves no commit; only a compaction may run
+beside a write.
+
+The markers are filed by the hundred and searched from the newest, and a tag is found by its name. So reading and
+writing list a few small folders, however many commits there have been.
 """
 
 import re
@@ -11,18 +14,19 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from itertools import dropwhile, islice
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from bayflow.sources.files import Files
-from bayflow.sources.locks import FolderBusy
+from bayflow.sources.locks import FolderBusy, sole_writer
 
 # A commit's folder is named commit=NUMBER.KIND.TAG.RANDOM, so Spark reads the name as this column.
 COMMIT_COLUMN = "commit"
 
 _NUMBER_WIDTH = 10
-_MARKERS = "_commits"
+_MARKERS, _TAGS = "_commits", "_tags"
 _NAME = re.compile(rf"{COMMIT_COLUMN}=(?P<number>\d+)\.(?P<kind>full|change)\.(?P<tag>[^./]*)\.\w+")
 
 
@@ -50,27 +54,26 @@ class CommitFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._files = Files(spark)
+        self._spark, self._files = spark, Files(spark)
 
     def finished(self) -> list[Commit]:
         """All commits, oldest first."""
-        names = filter(None, map(_NAME.fullmatch, self._files.names(f"{self.path}/{_MARKERS}", "*")))
-        return [Commit(f"{self.path}/{it[0]}", int(it["number"]), it["kind"] == "full", it["tag"]) for it in names]
+        return list(self._newest_first())[::-1]
 
     def current(self, before: str = "") -> list[Commit]:
         """The last full commit, if any, and the changes since: now, or just ``before`` the commit with that tag."""
-        commits = []
-        for commit in self.finished():
-            if before and commit.tag == before:
-                break
-            if commit.is_full:
-                commits.clear()
+        history, commits = self._newest_first(), []
+        if before and self.has_tag(before):
+            history = islice(dropwhile(lambda commit: commit.tag != before, history), 1, None)
+        for commit in history:
             commits.append(commit)
-        return commits
+            if commit.is_full:
+                break
+        return commits[::-1]
 
     def inherited(self, commit: Commit) -> list[str]:
         """The subfolders of earlier commits that a full commit keeps as they are, relative to the path."""
-        return self._files.read_text(f"{self.path}/{_MARKERS}/{commit.name}").splitlines() if commit.is_full else []
+        return self._files.read_text(self._marker(commit)).splitlines() if commit.is_full else []
 
     def subfolders(self, commits: Iterable[Commit], pattern: str) -> list[str]:
         """The commits' own subfolders that match, and those they inherited, relative to the path."""
@@ -105,10 +108,13 @@ class CommitFolder:
         return [f"{self.path}/{name}" for name in names if name not in kept]
 
     def last_tag(self) -> str:
-        return next((commit.tag for commit in reversed(self.finished()) if commit.tag), "")
+        return next((commit.tag for commit in self._newest_first() if commit.tag), "")
 
     def has_tag(self, tag: str) -> bool:
-        return any(commit.tag == tag for commit in self.finished())
+        """A tag's file names its commit. It is written before the marker, so it proves nothing without that."""
+        note = f"{self.path}/{_TAGS}/{tag}"
+        commit = self._files.exists(note) and self._named(self._files.read_text(note))
+        return bool(commit) and self._files.exists(self._marker(commit))
 
     def adding(self, tag: str = "") -> AbstractContextManager[str]:
         """A new path for a change to the contents, committed when the block ends without an error."""
@@ -123,16 +129,42 @@ class CommitFolder:
         """
         return self._committing(through, "full", "", keeping)
 
+    def _named(self, name: str) -> Commit | None:
+        parts = _NAME.fullmatch(name)
+        return parts and Commit(f"{self.path}/{name}", int(parts["number"]), parts["kind"] == "full", parts["tag"])
+
+    def _shelf(self, number: int) -> str:
+        """The folder for the markers of a hundred numbers, within one for ten thousand."""
+        return f"{self.path}/{_MARKERS}/{number // 10_000:06d}/{number // 100 % 100:02d}"
+
+    def _marker(self, commit: Commit) -> str:
+        return f"{self._shelf(commit.number)}/{commit.name}"
+
+    def _newest_first(self, folder: str = _MARKERS) -> Iterator[Commit]:
+        """The commits under a folder of markers. Older subfolders are listed only if the caller gets that far."""
+        for name in reversed(self._files.names(f"{self.path}/{folder}", "*")):
+            if name.isdigit():
+                yield from self._newest_first(f"{folder}/{name}")
+            elif commit := self._named(name):
+                yield commit
+
     def _next_number(self) -> int:
-        return 1 + max((commit.number for commit in self.finished()), default=0)
+        return 1 + next((commit.number for commit in self._newest_first()), 0)
 
     @contextmanager
     def _committing(self, through: int | None, kind: str, tag: str, keeping: Iterable[str]) -> Iterator[str]:
-        numbered = f"{COMMIT_COLUMN}={self._next_number() if through is None else through:0{_NUMBER_WIDTH}d}"
-        name = f"{numbered}.{kind}.{tag}.{uuid.uuid4().hex[:8]}"
-        yield f"{self.path}/{name}"
-        draft = f"{self.path}/{_MARKERS}/_{name}"
+        number = self._next_number() if through is None else through
+        numbered = f"{COMMIT_COLUMN}={number:0{_NUMBER_WIDTH}d}"
+        commit = self._named(f"{numbered}.{kind}.{tag}.{uuid.uuid4().hex[:8]}")
+        yield commit.path
+        draft = f"{self._shelf(number)}/_{commit.name}"
         self._files.write_text(draft, "\n".join(keeping))
-        if through is None and self._files.glob(f"{self.path}/{_MARKERS}/{numbered}.*"):
-            raise FolderBusy(f"Another job wrote to {self.path} meanwhile, so this write was not committed")
-        self._files.move(draft, f"{self.path}/{_MARKERS}/{name}")
+        if through is not None:
+            self._files.move(draft, self._marker(commit))
+            return
+        with sole_writer(self._spark, f"{self.path}/{_MARKERS}"):
+            if self._files.glob(f"{self._shelf(number)}/{numbered}.*"):
+                raise FolderBusy(f"Another job wrote to {self.path} meanwhile, so this write was not committed")
+            if tag:
+                self._files.write_text(f"{self.path}/{_TAGS}/{tag}", commit.name)
+            self._files.move(draft, self._marker(commit))

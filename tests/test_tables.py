@@ -1,5 +1,6 @@
 """Keyed tables on Parquet and behind a connector."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from bayflow.plans.maps.points import map_points
 from bayflow.schemas import FREE, HOURLY, ID, MEAN
 from bayflow.sources.archive import in_slots
+from bayflow.sources.commits import CommitFolder
 from bayflow.sources.connector import ConnectorTable
+from bayflow.sources.files import Files
 from bayflow.sources.locks import FolderBusy
 from bayflow.sources.serving import LIVE_LAYOUT, hourly_table, live_table
 from bayflow.sources.tables import REMOVED, SHORT_LOG, Layout, StoredTable, WriteCounts, save_result
@@ -150,6 +153,54 @@ def test_the_live_table_keeps_few_commits_however_old_it_gets(spark, tmp_path, m
     assert len({name[-10:] for name in folders}) == 25 and len(folders) <= 25 + SHORT_LOG
 
 
+def test_finding_the_current_commits_lists_no_old_marker(spark, tmp_path, monkeypatch):
+    commits, listed, glob = CommitFolder(spark, str(tmp_path)), [], Files.glob
+    with commits.adding("oldest"):
+        pass
+    for number in (150, 9_998):
+        with commits.replacing(through=number):
+            pass
+    for tag in "abc":
+        with commits.adding(tag):
+            pass
+
+    monkeypatch.setattr(Files, "glob", lambda files, pattern: listed.append(pattern) or glob(files, pattern))
+    assert [commit.number for commit in commits.current()] == [9_998, 9_999, 10_000, 10_001]
+    assert [commit.tag for commit in commits.current(before="b")] == ["", "a"]
+    assert commits.has_tag("oldest") and not commits.has_tag("d") and commits.last_tag() == "c"
+    assert not [pattern for pattern in listed if "/000000/00/" in pattern or "/000000/01/" in pattern]
+    assert [commit.number for commit in commits.finished()][:3] == [1, 150, 9_998]
+
+
+def test_a_tagged_write_that_crashed_just_before_its_marker_counts_when_it_is_repeated(table, pairs, monkeypatch):
+    def crash(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Files, "move", crash)
+        table.upsert(pairs(("1", "lost")), once="batch-0")
+    table.upsert(pairs(("1", "repeated")), once="batch-0")
+    assert rows_of(table.read()) == [(1, "repeated")]
+
+
+def test_a_write_fails_while_another_is_between_its_last_look_and_its_marker(spark, tmp_path, monkeypatch):
+    commits, move, rivals = CommitFolder(spark, str(tmp_path)), Files.move, []
+
+    def commit(tag: str) -> None:
+        with commits.adding(tag):
+            pass
+
+    def move_after_a_rival(*arguments) -> None:
+        monkeypatch.setattr(Files, "move", move)
+        with ThreadPoolExecutor() as pool:
+            rivals.append(pool.submit(commit, "rival").exception())
+        move(*arguments)
+
+    monkeypatch.setattr(Files, "move", move_after_a_rival)
+    commit("first")
+    assert isinstance(rivals[0], FolderBusy) and [commit.tag for commit in commits.finished()] == ["first"]
+
+
 def test_compaction_rewrites_no_unchanged_day(spark, tmp_path):
     table = live_table(spark, str(tmp_path))
     for free, days in enumerate([(0, 1, 2), (1,), (2, 3)]):
