@@ -3,7 +3,7 @@
 Each input partition starts as one run. In every step of a binomial tree of radix ``fan_in``, that many neighbouring
 runs are merged into one, which keeps a single entry per text: its best id so far and its number of copies. A run is
 spread over all tasks by digest, so not even the root passes through one task, and a text with a billion copies sends
-at most ``fan_in`` entries to any merge. Texts are read once and never shuffled.
+at most ``fan_in`` entries to any merge. No text enters the tree; only those that it groups are compared afterwards.
 """
 
 from collections.abc import Callable
@@ -12,8 +12,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bayflow.llm.rows import document_key, keep_marked, look_up, numbered
+from bayflow.llm.rows import document_key, keep_marked, look_up, matching, numbered
 from bayflow.llm.text import lower_ascii, or_empty
+from bayflow.operators.relational import broadcast_if_small
+from bayflow.workspace import checkpointed
 
 Keep = Literal["smallest", "largest"]
 
@@ -27,12 +29,16 @@ def find_copies(
     keep: Keep = "smallest",
     normalise: Callable[[Column], Column] = lower_ascii,
     digest: Callable[[Column], Column] = sha256,
+    check: Callable[[Column], Column] = F.xxhash64,
     fan_in: int = 16,
+    compare_texts: bool = True,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``document``, ``keep_id``, ``group_size``, ``kept`` and binary ``digest``.
 
     Of texts that are equal after ``normalise``, the row with the smallest or the largest id stays. Every merge is
-    verified: entries with one digest are joined only if the texts' lengths and a second, independent hash agree too.
+    verified: entries with one digest are joined only if the texts' lengths and the independent hash ``check`` agree
+    too. With ``compare_texts``, each group is then compared byte by byte and split if its texts differ, so the result
+    is right whatever the hashes. Without it, texts are read once and never shuffled.
 
     A null text counts as empty. A null id stays only if its group has no other. Repeated rows each count in
     ``group_size``, and exactly one row of a group is ``kept``. No documents give no rows.
@@ -40,10 +46,39 @@ def find_copies(
     if keep not in ("smallest", "largest") or fan_in < 2:
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in at least 2")
     text = F.col("text")
-    entry = F.struct(digest(text).alias("digest"), F.octet_length(text).alias("size"), F.xxhash64(text).alias("check"))
-    normalised = docs.select(document_key(), normalise(or_empty(text)).alias("text"))
-    rows = numbered(normalised.select("document", entry.alias("entry"), F.spark_partition_id().alias("run")))
+    entry = F.struct(digest(text).alias("digest"), F.octet_length(text).alias("size"), check(text).alias("check"))
 
+    def entries(rows: DataFrame) -> DataFrame:
+        return rows.select(document_key(), normalise(or_empty(text)).alias("text")).withColumn("entry", entry)
+
+    groups = _groups(entries(docs), keep, fan_in)
+    if not compare_texts:
+        return groups
+    groups = checkpointed(groups)
+    collisions = _collisions(entries(matching(docs, groups.where(F.col("group_size") > 1), "left_semi")))
+    return groups if collisions.isEmpty() else _groups(_told_apart(entries(docs), collisions), keep, fan_in)
+
+
+def drop_copies(docs: DataFrame, keep: Keep = "smallest", compare_texts: bool = True) -> DataFrame:
+    """The rows that ``find_copies`` keeps, with all their columns."""
+    return keep_marked(docs, find_copies(docs, keep, compare_texts=compare_texts))
+
+
+def _collisions(entries: DataFrame) -> DataFrame:
+    """Each ``entry`` that stands for several texts. A task sends a text once, however many copies it has of it."""
+    n_texts = entries.select("entry", "text").distinct().groupBy("entry").count()
+    return checkpointed(n_texts.where(F.col("count") > 1).select("entry", F.lit(True).alias("collides")))
+
+
+def _told_apart(entries: DataFrame, collisions: DataFrame) -> DataFrame:
+    """Make the text itself part of each entry that collides."""
+    marked = entries.join(broadcast_if_small(collisions), "entry", "left")
+    return marked.withColumn("entry", F.col("entry").withField("text", F.when(F.col("collides"), F.col("text"))))
+
+
+def _groups(entries: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
+    """The result of ``find_copies``, if rows with one ``entry`` are copies."""
+    rows = numbered(entries.select("document", "entry", F.spark_partition_id().alias("run")))
     doc_id = F.col("document.doc_id")
     best, null_loses = (F.min, doc_id.isNull()) if keep == "smallest" else (F.max, doc_id.isNotNull())
     claim = F.struct(null_loses.alias("rank"), doc_id, "row")
@@ -61,11 +96,6 @@ def find_copies(
     )
 
 
-def drop_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
-    """The rows that ``find_copies`` keeps, with all their columns."""
-    return keep_marked(docs, find_copies(docs, keep))
-
-
 def _merge_tree(runs: DataFrame, best: Callable[[str], Column], fan_in: int) -> DataFrame:
     """Merge until one run is left.
 

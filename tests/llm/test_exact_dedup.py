@@ -18,9 +18,10 @@ def test_a_deep_tree_finds_the_groups_of_a_plain_grouping(spark, keep, best, fan
     rng = random.Random(1)
     texts = [rng.choice(["hot", f"text {rng.randrange(80)}"]) for _ in range(400)]
     groups = {text: [i for i, other in enumerate(texts) if other == text] for text in texts}
-    found = find_copies(table(spark, enumerate(texts)).repartition(11), keep, fan_in=fan_in)
+    docs = table(spark, enumerate(texts)).repartition(11)
+    found, compared = (find_copies(docs, keep, fan_in=fan_in, compare_texts=compare) for compare in (False, True))
     expected = [(i, best(groups[text]), len(groups[text]), i == best(groups[text])) for i, text in enumerate(texts)]
-    assert rows_of(found.select(*OUTCOME)) == expected
+    assert rows_of(found.select(*OUTCOME)) == rows_of(compared.select(*OUTCOME)) == expected
     plan = plan_of(found)
     assert plan.count("SortAggregate") == 2 * {2: 4, 3: 3}[fan_in]
     assert not PYTHON_STEPS.search(plan)
@@ -37,6 +38,16 @@ def test_colliding_digests_do_not_merge_different_texts(spark):
     assert rows_of(found.select("doc_id", "keep_id")) == [(0, 0), (1, 1), (2, 0)]
 
 
+def test_texts_that_agree_in_length_and_both_hashes_are_told_apart_by_their_bytes(spark):
+    def initial(text):
+        return F.substring(text, 1, 1)
+
+    docs = table(spark, enumerate(["ab", "ac", "AB", "ac", "ad", "bb", "bb", "cc"])).repartition(3)
+    found = find_copies(docs, digest=initial, check=initial, fan_in=2)
+    assert rows_of(found.where("kept").select("doc_id", "group_size")) == [(0, 2), (1, 2), (4, 1), (5, 2), (7, 1)]
+    assert [keep_id for _, keep_id in rows_of(found.select("doc_id", "keep_id"))] == [0, 1, 0, 1, 4, 5, 5, 7]
+
+
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
 def test_null_ids_lose_and_one_of_repeated_rows_is_kept(spark, keep):
     found = find_copies(table(spark, [(None, "a"), (5, "a"), (5, "a"), (5, "b"), (None, "c")]), keep)
