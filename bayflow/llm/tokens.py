@@ -4,13 +4,15 @@ An Aho-Corasick automaton lists the vocabulary's matches in a text. Viterbi's re
 position, only the best score and the number of pieces behind it: there is no lattice and no back pointer. The rules
 are those of SentencePiece. Of equal scores the path with the longer last piece wins, a character without a piece of
 its own scores 10 below the worst piece, and such characters count per byte or, without byte fallback, once per run.
+Scores are added in single precision along the whole text, so near ties fall the way its rounding makes them fall.
 """
 
 import math
 import os
 import re
+from array import array
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -24,7 +26,9 @@ from bayflow.llm.text import utf8
 
 SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
-# A task remembers the counts of at most this many short stretches, which is about 60 MB.
+# The tokenizer sets a running score back to zero once it falls below this. Down to there, sums of 64ths are exact.
+_RESET_BELOW, _EXACT_STEPS = -100_000.0, 64
+# A task remembers the counts of at most this many short stretches, which is 60 to 150 MB.
 _REMEMBERED, _REMEMBERED_LENGTH = 500_000, 32
 
 
@@ -63,14 +67,16 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and empty texts have no tokens, malformed bytes count as U+FFFD, and the spelling of a special token is
     ordinary text. No documents give no rows.
     """
+    never_rounds = all(score * _EXACT_STEPS % 1 == 0 for score in vocabulary.scores.values())
+    counter = _PieceCounts if never_rounds else _RoundedPieceCounts
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        normalise, counts = vocabulary.normaliser(), _PieceCounts(vocabulary)
+        normalise, counts = vocabulary.normaliser(), counter(vocabulary)
         stretches = _independent_stretches(vocabulary.scores).findall
         for batch in batches:
             texts = (normalise(text.as_py().decode(errors="replace")) for text in batch)
-            yield pa.array([sum(map(counts.__getitem__, stretches(text))) for text in texts], pa.int64())
+            yield pa.array([counts.total(stretches(text)) for text in texts], pa.int64())
 
     return docs.select("doc_id", n_tokens(utf8("text")).alias("n_tokens"))
 
@@ -80,13 +86,16 @@ class _PieceCounts(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         self._byte_fallback = vocabulary.byte_fallback
-        self._unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
+        self._unknown_score = _single(min(vocabulary.scores.values()) - _UNKNOWN_PENALTY)
         self._alphabet = frozenset(piece for piece in vocabulary.scores if len(piece) == 1)
         self._automaton = ahocorasick.Automaton()
         for piece, score in vocabulary.scores.items():
             self._automaton.add_word(piece, (len(piece), score, 1))
         self._automaton.make_automaton()
 
+    def total(self, stretches: Iterable[str]) -> int:
+        return sum(map(self.__getitem__, stretches))
+
     def __missing__(self, text: str) -> int:
         # Position i is the end of character i, and the spare last element, at -1, is the start of the text.
         best, count = [-math.inf] * len(text) + [0.0], [0] * (len(text) + 1)
@@ -98,11 +107,14 @@ class _PieceCounts(dict):
                     pieces = end - 1 not in ends_unknown
                     ends_unknown.add(end)
                 best[end], count[end] = score, count[end - length] + pieces
-        if len(text) <= _REMEMBERED_LENGTH:
+        return self._remembered(text, count[-2], len(text))
+
+    def _remembered(self, key, value, length: int):
+        if length <= _REMEMBERED_LENGTH:
             if len(self) >= _REMEMBERED:
                 self.clear()
-            self[text] = count[-2]
-        return count[-2]
+            self[key] = value
+        return value
 
     def _matches(self, text: str) -> Iterator[tuple[int, tuple[int, float, int]]]:
         """Each match's end, length, score and token count, by end and then longest first. A count of 0 may fuse."""
@@ -117,6 +129,46 @@ class _PieceCounts(dict):
         return iter(sorted([*known, *unknown], key=lambda match: match[0]))
 
 
+class _RoundedPieceCounts(_PieceCounts):
+    """For scores whose sums are rounded: the final score and count of a stretch, given the score that it starts from.
+
+    Between two powers of two, rounding depends only on the last bit of that score. So a stretch that stays between
+    them starts from one of two stand-ins, and is still segmented only a few times however often it recurs.
+    """
+
+    def total(self, stretches: Iterable[str]) -> int:
+        score, total = 0.0, 0
+        for text in stretches:
+            start, (fraction, exponent) = score, math.frexp(score)
+            lowest = score + len(text) * (self._unknown_score - 1)
+            if lowest > _RESET_BELOW and math.frexp(lowest)[1] == exponent:
+                start = -math.ldexp(0.5 + fraction % 2**-23, exponent)
+            end, count = self[text, start]
+            score, total = score - start + end, total + count
+        return total
+
+    def __missing__(self, key: tuple[str, float]) -> tuple[float, int]:
+        text, start_score = key
+        best, count = array("f", [-math.inf] * len(text) + [start_score]), [0] * (len(text) + 1)
+        ends_unknown, reach = set(), -1
+        for end, (length, score, pieces) in sorted(self._matches(text), key=lambda match: match[0] - match[1][0]):
+            start = end - length
+            if (offset := best[start]) < _RESET_BELOW:
+                for place in range(start, reach + 1):
+                    best[place] -= offset
+            score, reach = _single(score + best[start]), max(reach, end)
+            if score > best[end]:
+                if not pieces:
+                    pieces = start not in ends_unknown
+                    ends_unknown.add(end)
+                best[end], count[end] = score, count[start] + pieces
+        return self._remembered(key, (best[-2], count[-2]), len(text))
+
+
+def _single(score: float) -> float:
+    return array("f", [score])[0]
+
+
 def _independent_stretches(pieces: Mapping[str, float]) -> re.Pattern:
     """A pattern that cuts a text only where neither a piece nor a run of unknown characters can span the cut.
 
@@ -139,4 +191,5 @@ def _by_zipfs_law(ranks: Mapping[str, float]) -> dict[str, float]:
     """Log probabilities that fall with the rank, in 64ths so that their sums, and thus ties, are exact."""
     total = sum(1 / rank for rank in range(1, len(ranks) + 1))
     best_first = sorted(ranks, key=ranks.get, reverse=True)
-    return {piece: round(-64 * math.log(rank * total)) / 64 for rank, piece in enumerate(best_first, 1)}
+    steps = {piece: round(-_EXACT_STEPS * math.log(rank * total)) for rank, piece in enumerate(best_first, 1)}
+    return {piece: count / _EXACT_STEPS for piece, count in steps.items()}

@@ -1,5 +1,6 @@
 """Token counts against two real unigram encoders."""
 
+import math
 import os
 import random
 import struct
@@ -34,15 +35,17 @@ def sentencepiece_model(scores: dict[str, float], byte_fallback: bool) -> bytes:
     return b"".join(pieces) + nested(2, b"\x18\x01\x98\x02" + bytes([byte_fallback])) + nested(3, b"\x20\x00")
 
 
+@pytest.mark.parametrize("unit", [1, 2.3], ids=["exact sums", "rounded sums"])
 @pytest.mark.parametrize("byte_fallback", [False, True])
 @pytest.mark.parametrize("extra", [[], ["?a", "b?"], [f"a{SPACE}b"]], ids=["words", "letter unknown alone", "phrases"])
-def test_counts_equal_sentencepieces_on_a_vocabulary_full_of_ties(spark, tmp_path, byte_fallback, extra):
+def test_counts_equal_sentencepieces_on_a_vocabulary_full_of_ties(spark, tmp_path, unit, byte_fallback, extra):
     rng = random.Random(2)
     made_up = [rng.choice(["", SPACE]) + "".join(rng.choices("abé", k=rng.randint(1, 4))) for _ in range(60)]
     pieces = [*"abé.", "..", SPACE, SPACE * 2, *made_up, *extra]
-    model = sentencepiece_model({text: -len(text) - rng.choice([0, 0, 1]) for text in pieces}, byte_fallback)
+    model = sentencepiece_model({text: -unit * (len(text) + rng.choice([0, 0, 1])) for text in pieces}, byte_fallback)
     (tmp_path / "ties.model").write_bytes(model)
     texts = ["".join(rng.choices("aaabbéé  .?語😀\n", k=rng.randrange(60))) for _ in range(500)] + ["abé" * 9000]
+    texts.append("".join(rng.choices("aaabbéé  .?語", k=120_000)))
 
     counts = count_tokens(table(spark, enumerate(texts)), Vocabulary.from_sentencepiece("ties.model", str(tmp_path)))
     assert rows_of(counts) == list(enumerate(map(len, SentencePieceProcessor(model_proto=model).encode(texts))))
@@ -60,6 +63,17 @@ def test_the_corpus_counts_are_exact_for_the_unigram_reading_and_close_to_bpe(sp
     assert sum(n for _, n in counts) == pytest.approx(sum(len(bpe.encode(text)) for _, text in docs), rel=0.05)
 
 
+def test_counts_equal_sentencepieces_on_a_large_unigram_model_with_unrounded_scores(spark, data_dirs, tmp_path):
+    pieces = Vocabulary.from_sentencepiece("piece_bpe_32k.model", ranked=True).scores
+    model = sentencepiece_model({text: -math.log(11 * rank) for rank, text in enumerate(pieces, 1)}, byte_fallback=True)
+    (tmp_path / "large.model").write_bytes(model)
+    texts = [text for _, text in rows_of(read(spark, data_dirs["sample"], "documents").select("doc_id", "text"))]
+    texts.append(" ".join(texts[:200]))
+
+    counts = count_tokens(table(spark, enumerate(texts)), Vocabulary.from_sentencepiece("large.model", str(tmp_path)))
+    assert rows_of(counts) == list(enumerate(map(len, SentencePieceProcessor(model_proto=model).encode(texts))))
+
+
 def test_every_row_gets_a_count(spark):
     vocabulary = Vocabulary({SPACE: -1, "a": -1, f"{SPACE}a": -1.5})
     rows = [(None, "a"), (1, None), (2, ""), (3, "aa"), (3, "aa"), (4, "a " * 500_000)]
