@@ -1,9 +1,12 @@
 """From raw documents to a training mixture in five stages.
 
 Each stage takes what its predecessor kept. Its result is written to the shared folder and read again, so a lost
-executor costs one stage at most.
+executor costs one stage at most. ``python corpus_pipeline.py --data DIR --out DIR`` runs it, or resumes it.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bayflow.llm.decontamination import drop_contaminated
@@ -11,6 +14,8 @@ from bayflow.llm.exact_dedup import drop_copies
 from bayflow.llm.language import keep_languages, train_languages
 from bayflow.llm.queries import read, target_mixture
 from bayflow.llm.simhash import drop_near_copies
+from bayflow.session import build_session
+from bayflow.sources.files import Files
 from bayflow.workspace import new_folder
 
 
@@ -53,8 +58,33 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the data set's documents through all stages."""
-    docs, folder = read(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+    return resume(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Run the stages that have no subfolder in ``folder`` yet, which must be new or from a run on the same data.
+
+    A stage's subfolder appears by a rename, so what a crashed job left half written is never taken for a result.
+    """
+    docs, files = read(spark, sf_dir, "documents"), Files(spark)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        if not files.exists(f"{folder}/{name}"):
+            draft = f"{folder}/draft-{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            files.move(draft, f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", required=True, help="folder for each stage's result; finished stages aren't repeated")
+    options, spark = parser.parse_args(), build_session("bayflow corpus")
+    resume(spark, options.data, options.out)
+    for name, _ in STAGES:
+        print(f"{options.out}/{name}: {spark.read.parquet(f'{options.out}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()
