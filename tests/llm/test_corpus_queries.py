@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from bayflow.catalog import sql_spec
 from bayflow.llm import queries
+from bayflow.llm.__main__ import main
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ids, prose, run_sql, table, with_clashes
 
@@ -40,6 +41,14 @@ def test_most_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spar
     assert flagged[1] >= recall and flagged[0] <= 0.02
 
 
+def test_the_command_line_writes_a_querys_result_but_over_no_earlier_one(spark, data_dirs, tmp_path):
+    arguments = ["token-counts", "--data", data_dirs["tiny"], "--out", str(tmp_path / "counts")]
+    main(arguments)
+    assert_same_rows(spark.read.parquet(arguments[-1]), queries.token_counts(spark, data_dirs["tiny"]))
+    with pytest.raises(Exception, match="already exists"):
+        main(arguments)
+
+
 def test_the_mixture_meets_its_domain_weights(spark, data_dirs):
     n_words = sum(len(row.text.split()) for row in queries.read(spark, data_dirs["sample"], "documents").collect())
     used = dict(rows_of(queries.source_mixture(spark, data_dirs["sample"]).groupBy("domain").sum("n_used")))
