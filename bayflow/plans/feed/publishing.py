@@ -1,7 +1,7 @@
 """The producer: turning API responses, or archived readings, into messages."""
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from bayflow.operators.codec import encode_record
 from bayflow.operators.relational import tallied
 from bayflow.operators.snapshots import explode_records, with_records
 from bayflow.schemas import SNAPSHOT
+from bayflow.sizing import bounded_tasks
 from bayflow.sources.feed import Feed, FolderFeed
 from bayflow.sources.tables import SHORT_LOG, Layout, StoredTable, folders_of
 from bayflow.workspace import cached, checkpointed
@@ -83,5 +84,12 @@ def _block() -> Column:
 
 
 def republish_readings(readings: DataFrame, feed: Feed) -> None:
-    """Publish archived readings again, stamped with their arrival minute, so that stream jobs can redo history."""
-    feed.publish(readings.select(F.col("date").alias("timestamp"), encode_record().alias("value")))
+    """Publish archived readings again, stamped with their arrival minute, so that stream jobs can redo history.
+
+    One task puts each partition of a folder feed in order. So unless its partitions are given, a new one gets as many
+    as the history needs.
+    """
+    with bounded_tasks(readings) as n_tasks:
+        if isinstance(feed, FolderFeed):
+            feed = replace(feed, partitions=feed.partitions or n_tasks)
+        feed.publish(readings.select(F.col("date").alias("timestamp"), encode_record().alias("value")))

@@ -36,6 +36,9 @@ _PUBLICATION = "publication-"
 # monotonically_increasing_id counts the rows of a task in its low 33 bits.
 _ROWS_PER_TASK = 2**33
 
+# A task deals out its first messages one by one, so that a small publication is even too, and the others in batches.
+_DEALT_SINGLY, _BATCH_SIZE = 4096, 256
+
 
 class Feed(Protocol):
     """What the producer and the stream jobs need of a feed."""
@@ -130,9 +133,9 @@ class FolderFeed:
             )
             offset = end + F.monotonically_increasing_id() % _ROWS_PER_TASK
             places = {"partition": partition.cast("int"), "offset": offset}
-            placed = messages.repartition(len(ranges)).sortWithinPartitions("timestamp").withColumns(places)
+            placed = _dealt_out(messages, len(ranges)).sortWithinPartitions("timestamp").withColumns(places)
             draft = f"_drafts/{uuid.uuid4().hex}"
-            placed.write.option("maxRecordsPerFile", 0).parquet(f"{self.path}/{draft}")
+            placed.write.options(maxRecordsPerFile=0, compression="zstd").parquet(f"{self.path}/{draft}")
 
             ends = dict(_ranges_of(self.read(publications=[draft])).drop("first_offset").collect())
             ranges = [entry | {"end_offset": ends.get(entry["partition"], entry["end_offset"])} for entry in ranges]
@@ -153,6 +156,24 @@ class FolderFeed:
         return saved.read().drop("found")
 
 
+def _dealt_out(messages: DataFrame, partitions: int) -> DataFrame:
+    """The messages dealt to the partitions in turn, in the order of their payloads.
+
+    Similar payloads so stay together, and compress several times better in the shuffle and in the files. Ordering by
+    all columns makes a retried task deal alike.
+    """
+    headers = [F.col(name).cast("string") for name in messages.columns if name not in ("value", "timestamp")]
+    index = F.col("_index")
+    turn = F.when(index < _DEALT_SINGLY, index).otherwise(F.floor(index / _BATCH_SIZE))
+    return (
+        messages.sortWithinPartitions("value", "timestamp", *headers)
+        .withColumn("_index", F.monotonically_increasing_id() % _ROWS_PER_TASK)
+        .withColumn("_target", F.pmod(turn + F.hash(F.spark_partition_id()), F.lit(partitions)).cast("int"))
+        .repartitionById(partitions, "_target")
+        .drop("_index", "_target")
+    )
+
+
 def _ranges_of(messages: DataFrame) -> DataFrame:
     bounds = [F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("end_offset")]
     return messages.groupBy("partition").agg(*bounds)

@@ -2,9 +2,12 @@ import os
 
 import pytest
 
+from bayflow import sizing
+from bayflow.schemas import ARCHIVE, FREE, ID, OBJECT_ID
 from bayflow.session import build_session
+from bayflow.sources.dataset import table_path
 from tests import awkward
-from tests.builders import write_dataset
+from tests.builders import at, frame, reading, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +48,16 @@ def data_dirs(tmp_path_factory) -> DataDirs:
         awkward=write_dataset(tmp_path_factory.mktemp("awkward"), awkward.tables()),
         empty=write_dataset(tmp_path_factory.mktemp("empty"), {}),
     )
+
+
+@pytest.fixture
+def many_readings(spark, tmp_path, monkeypatch) -> str:
+    """A data set with 1,000 minutes of 40 facilities, in 40 files, while a task is meant for only 1,000 readings."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000)
+    rows = [
+        reading(at(minute), **{ID: f"{number:03d}", OBJECT_ID: str(number), FREE: 1 + minute // 200})
+        for minute in range(1000)
+        for number in range(40)
+    ]
+    frame(spark, rows, ARCHIVE).repartitionByRange(40, "date").write.parquet(table_path(tmp_path, "archive_readings"))
+    return str(tmp_path)

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from bayflow.plans.feed.publishing import HEADERS, publish_responses, unpublished
+from bayflow.plans.feed.publishing import HEADERS, publish_responses, republish_readings, unpublished
 from bayflow.plans.feed.validation import validate_messages
 from bayflow.schemas import CAPACITY, ID, MESSAGE, SNAPSHOT
+from bayflow.sources.dataset import archive_readings
 from bayflow.sources.feed import LATEST, FolderFeed, KafkaFeed, kafka_messages, kafka_offset_ranges, kafka_records
 from bayflow.sources.files import Files
 from bayflow.streaming.producer import landed_responses, start_producer
@@ -53,6 +54,24 @@ def test_a_publication_opens_no_earlier_message_and_keeps_the_partitions(spark,
     assert [partition for partition, *_ in ranges] == [0, 1, 2] and sum(end for *_, end in ranges) == 32
 
 
+@pytest.mark.parametrize("partitions", [None, 3])
+def test_a_new_feed_gets_the_partitions_that_its_history_needs_unless_told(spark, many_readings, tmp_path, partitions):
+    feed = FolderFeed(spark, str(tmp_path / "feed"), partitions=partitions)
+    republish_readings(archive_readings(spark, many_readings), feed)
+    ranges, messages = rows_of(feed.offset_ranges()), rows_of(feed.read().select("partition", "timestamp", "offset"))
+    assert len(ranges) == (partitions or max(40, spark.sparkContext.defaultParallelism))
+    assert len(messages) == 40_000
+    assert [offset for *_, offset in messages] == [offset for *_, end in ranges for offset in range(end)]
+
+
+def test_a_large_publication_is_even_and_keeps_similar_payloads_together(spark, tmp_path):
+    feed = FolderFeed(spark, str(tmp_path), partitions=4)
+    payload = (F.col("id") % 400).cast("string").cast("binary")
+    feed.publish(spark.range(102_400, numPartitions=1).select(F.lit(at()).alias("timestamp"), payload.alias("value")))
+    assert rows_of(feed.offset_ranges()) == [(partition, 0, 25_600) for partition in range(4)]
+    assert feed.read().select("partition", "value").distinct().count() < 500
+
+
 def test_the_streaming_producer_publishes_a_response_once_however_often_it_lands(spark, feed, tmp_path):
     landing = str(tmp_path / "landing")
     for numbers in ([1, 2], [2, 3, 3]):
