@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bayflow.plans.quality import coverage, curation, faults, profiles
+from bayflow.sizing import in_bounded_tasks
 from bayflow.sources.dataset import archive_readings
 from bayflow.workspace import new_folder
 
@@ -40,7 +41,7 @@ def stuck_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     A row is a period in which an active facility kept reporting, without a gap, the same positive number of free
     spaces.
     """
-    return faults.stuck_runs(archive_readings(spark, data_dir))
+    return in_bounded_tasks(faults.stuck_runs, archive_readings(spark, data_dir))
 
 
 def count_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def count_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     A row is a facility and minute whose count is far from those of the quarter hours before and after.
     ``local_median`` is the value to use instead, and ``local_mad`` the usual scatter there.
     """
-    return faults.spikes(archive_readings(spark, data_dir))
+    return in_bounded_tasks(faults.spikes, archive_readings(spark, data_dir))
 
 
 def approx_distinct_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

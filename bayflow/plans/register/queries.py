@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bayflow.plans.register import history, identity
+from bayflow.sizing import bounded_tasks, in_bounded_tasks
 from bayflow.sources.dataset import archive_readings
 from bayflow.sources.tables import save_result
 from bayflow.workspace import new_folder
@@ -14,7 +15,9 @@ def facility_history(spark: SparkSession, data_dir: str) -> DataFrame:
     A row is a ``version`` of a facility, valid from its first reading until the next version begins. Joining on that
     period gives the description that held at any time.
     """
-    return save_result(history.versions(archive_readings(spark, data_dir)), new_folder(spark, "register"))
+    readings = archive_readings(spark, data_dir)
+    with bounded_tasks(readings):
+        return save_result(history.versions(readings), new_folder(spark, "register"))
 
 
 def status_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +26,7 @@ def status_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     A row is a period with one status code, beside the code before it. A silence doesn't end a period, so
     ``observed_minutes`` says how much of it was really seen.
     """
-    return history.status_periods(archive_readings(spark, data_dir))
+    return in_bounded_tasks(history.status_periods, archive_readings(spark, data_dir))
 
 
 def facility_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ Spark sizes tasks by compressed bytes. A reading takes some twenty times more ro
 default a task gets millions of them, and its sorts and aggregates spill.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame
 
 from bayflow.session import configured
+from bayflow.workspace import checkpointed
 
 ROWS_PER_TASK = 500_000
 
@@ -38,3 +39,9 @@ def bounded_tasks(stored: DataFrame) -> Iterator[int]:
     widths = {key: str(max(n_tasks, int(spark.conf.get(key) or 1))) for key in (_SCAN_TASKS, _SHUFFLE_TASKS)}
     with configured(spark, {**widths, _MERGED_SIZE: str(ROWS_PER_TASK * _SHUFFLED_BYTES_PER_ROW)}):
         yield n_tasks
+
+
+def in_bounded_tasks(report: Callable[[DataFrame], DataFrame], stored: DataFrame) -> DataFrame:
+    """Compute a report now, under ``bounded_tasks``. It is checkpointed, so it should be far smaller than its input."""
+    with bounded_tasks(stored):
+        return checkpointed(report(stored))

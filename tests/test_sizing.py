@@ -54,3 +54,8 @@ def test_the_session_keeps_its_wider_shuffles_and_gets_its_settings_back(spark):
 
 def test_series_are_repaired_in_bounded_tasks(run_bounded):
     assert [row.flag for row in run_bounded("curated_series")] == ["stuck"] * 40_000
+
+
+@pytest.mark.parametrize("name, n_rows", [("stuck_counters", 200), ("status_episodes", 40)])
+def test_runs_are_found_in_bounded_tasks(run_bounded, name, n_rows):
+    assert len(run_bounded(name)) == n_rows
