@@ -5,15 +5,18 @@ that is complete, readers see the old one. Nothing is deleted: each run lists th
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayflow.functions.clock import HOUR, floor_time, month_start, utc_day
-from bayflow.operators.relational import tallied
+from bayflow.operators.relational import tallied, with_costly_columns
 from bayflow.schemas import AVAILABILITY, ID, SLOT
+from bayflow.sizing import bounded_tasks, tasks_for
 from bayflow.sources.archive import DISTINCT, RAW, SUMMARY, Archive
 from bayflow.sources.tables import DAY_FOLDER, MAX_ROWS_PER_FILE
 
@@ -21,6 +24,8 @@ log = logging.getLogger(__name__)
 
 RAW_DAYS = 14
 
+_TASK = "_task"
+
 
 def folder_inventory(readings: DataFrame) -> DataFrame:
     """What each hour and day folder holds. ``n_months`` above 1 shows where the hourly means mix months."""
@@ -105,20 +110,51 @@ def maintain(archive: Archive, raw_days: int | None = RAW_DAYS, distinct: bool =
 
 def _rewrite(archive: Archive, due: set[date], expired: set[date], distinct: bool) -> UpkeepReport:
     edition, listed_before = archive.edition(), set(archive.superseded())
-    readings = edition.readings(due).distinct() if distinct else edition.readings(due)
-    is_expired = utc_day("date").isin(list(expired))
-    summaries = _merged_summaries(hourly_summaries(readings.where(is_expired)).unionByName(edition.summaries(expired)))
+    readings = edition.readings(due)
     unchanged = [
         name for (tier, day), name in edition.folders.items() if day not in (expired if tier == SUMMARY else due)
     ]
-    with archive.next_edition(keeping=unchanged) as path:
-        n_summaries = _file_by_day(summaries, "hour_start", f"{path}/{SUMMARY}") if expired else 0
-        n_readings = _file_by_day(readings.where(~is_expired), "date", f"{path}/{DISTINCT if distinct else RAW}")
+    n_summaries = n_readings = 0
+    with bounded_tasks(readings), archive.next_edition(keeping=unchanged) as path:
+        sizes = dict(readings.groupBy(utc_day("date")).count().collect())
+        if expired:
+            old = _dealt_by_day(readings, expired, sizes).distinct() if distinct else _of_days(readings, expired)
+            summaries = _merged_summaries(hourly_summaries(old).unionByName(edition.summaries(expired)))
+            by_day = summaries.withColumn(DAY_FOLDER, utc_day("hour_start")).hint("rebalance", DAY_FOLDER)
+            n_summaries = _file_by_day(by_day, "hour_start", f"{path}/{SUMMARY}")
+        if due - expired:
+            recent = _dealt_by_day(readings, due - expired, sizes)
+            kept, tier = (recent.distinct(), DISTINCT) if distinct else (recent, RAW)
+            n_readings = _file_by_day(kept.drop(_TASK), "date", f"{path}/{tier}")
     return UpkeepReport(n_readings, n_summaries, sorted(set(archive.superseded()) - listed_before))
 
 
+def _of_days(readings: DataFrame, days: set[date]) -> DataFrame:
+    return readings.withColumn(DAY_FOLDER, utc_day("date")).where(F.col(DAY_FOLDER).isin(list(days)))
+
+
+def _dealt_by_day(readings: DataFrame, days: set[date], sizes: Mapping[date, int]) -> DataFrame:
+    """The readings of ``days``, each day in as many tasks of its own as its size needs.
+
+    A facility's hour stays in one task, and so do equal rows. This one shuffle therefore serves both to drop repeats
+    and to write few files, while a busy facility is still spread out.
+    """
+    widths = {day: tasks_for(sizes.get(day, 0)) for day in sorted(days)}
+    firsts = dict(zip(widths, accumulate(widths.values(), initial=0)))
+    task = _by_day(firsts) + F.pmod(F.hash(ID, floor_time("date", HOUR)), _by_day(widths))
+    # Sorted rows compress well in the shuffle. Spark would drop the sort if the task came from a plain projection.
+    by_facility = _of_days(readings, days).sortWithinPartitions(ID, "date")
+    return with_costly_columns(by_facility, {_TASK: task}).repartitionById(sum(widths.values()), _TASK)
+
+
+def _by_day(numbers: Mapping[date, int]) -> Column:
+    entries = ", ".join(f"date '{day.isoformat()}', {number:d}" for day, number in numbers.items())
+    return F.expr(f"map({entries})")[F.col(DAY_FOLDER)]
+
+
 def _file_by_day(rows: DataFrame, time: str, path: str) -> int:
-    counted, totals = tallied(rows.withColumn(DAY_FOLDER, utc_day(time)), n_rows=F.count("*"))
-    in_order = counted.hint("rebalance", DAY_FOLDER).sortWithinPartitions(DAY_FOLDER, ID, time)
+    """Write rows that are already dealt out by day, and return their number."""
+    counted, totals = tallied(rows, n_rows=F.count("*"))
+    in_order = counted.sortWithinPartitions(DAY_FOLDER, ID, time)
     in_order.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(DAY_FOLDER).parquet(path)
     return totals()["n_rows"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bayflow.operators.relational import tallied
-from bayflow.schemas import ARCHIVE, HOURLY_SUMMARY, MESSAGE, SLOT
+from bayflow.schemas import ARCHIVE, HOURLY_SUMMARY, ID, MESSAGE, SLOT
 from bayflow.sources.commits import Commit, CommitFolder
 from bayflow.sources.files import Files
 from bayflow.sources.locks import sole_writer
@@ -164,9 +164,13 @@ class Archive:
         return f"{editions[-1].path}/inbox" if editions else self.path
 
     def _write(self, readings: DataFrame) -> int:
-        """Rebalancing gives a quiet folder one file and splits a busy one over many tasks."""
+        """Rebalancing gives a quiet folder one file and splits a busy one over many tasks.
+
+        A facility's readings differ little, so they are put side by side first: that way the shuffle compresses well.
+        """
         origin = [name for name in _ORIGIN if name in readings.columns]
-        rows, totals = tallied(readings.select(*ARCHIVE.names, *origin), n_rows=F.count("*"))
+        by_facility = readings.select(*ARCHIVE.names, *origin).sortWithinPartitions(ID, "date")
+        rows, totals = tallied(by_facility, n_rows=F.count("*"))
         rows.hint("rebalance", *SLOT).write.partitionBy(*SLOT).mode("append").parquet(self._inbox())
         return totals()["n_rows"]
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from bayflow import schemas
 from bayflow.operators.relational import spread
+from bayflow.sizing import bounded_tasks
 from bayflow.sources.archive import Archive, read_any_archive
 from bayflow.sources.feed import FolderFeed
 from bayflow.sources.serving import hourly_table, live_table
@@ -65,8 +66,9 @@ def hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_copy(spark: SparkSession, data_dir: str) -> Archive:
     """A new archive in the shared folder that holds the data set's readings, for jobs that read or extend one."""
-    archive = Archive(spark, new_folder(spark, "archive"))
-    archive.append(archive_readings(spark, data_dir))
+    archive, readings = Archive(spark, new_folder(spark, "archive")), archive_readings(spark, data_dir)
+    with bounded_tasks(readings):
+        archive.append(readings)
     return archive
 
 

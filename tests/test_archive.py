@@ -5,13 +5,15 @@ import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from bayflow.operators.codec import decode_messages
 from bayflow.operators.hourly import average_groups
 from bayflow.plans.archive import housekeeping, merging
 from bayflow.plans.hourly.averaging import run_hourly
-from bayflow.schemas import ARCHIVE, AVAILABILITY, MEAN, MESSAGE
+from bayflow.schemas import ARCHIVE, AVAILABILITY, ID, MEAN, MESSAGE
+from bayflow.sources import dataset
 from bayflow.sources.archive import Archive, in_slots
 from bayflow.sources.feed import EARLIEST, FolderFeed
 from bayflow.sources.locks import FolderBusy
@@ -46,6 +48,23 @@ def test_readings_lie_in_one_file_per_hour_and_day(spark, archive):
     assert_same_rows(archive.read(), readings)
 
 
+def test_a_facilitys_readings_travel_to_their_folder_side_by_side(spark, archive):
+    polls = [reading(at(minute), **{ID: facility}) for minute in range(3) for facility in "abc"]
+    archive.append(frame(spark, polls, ARCHIVE).coalesce(1))
+    (file,) = Path(archive.path).rglob("*.parquet")
+    assert "".join(pq.read_table(file)[ID].to_pylist()) == "aaabbbccc"
+
+
+def test_upkeep_drops_the_repeats_of_days_that_need_several_tasks(spark, archive, many_readings):
+    readings = dataset.archive_readings(spark, many_readings)
+    for _ in range(2):
+        archive.append(readings)
+    report = housekeeping.maintain(archive, raw_days=1)
+    assert (report.n_readings, report.n_summaries) == (160 * 40, 14 * 40)
+    assert len(archive.read().inputFiles()) == 13
+    assert_same_rows(housekeeping.tiered_series(archive).drop("tier"), housekeeping.hourly_summaries(readings))
+
+
 def test_averaging_is_one_pruned_scan_and_one_shuffle(spark, archive):
     archive.append(frame(spark, [reading(), reading(at(60))], ARCHIVE))
     # Deliberately corrupted for the test, so that reading the other hour would fail.
