@@ -14,7 +14,7 @@ def archive_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     A row is an id, the null one included, with a count for each kind of fault; a reading can have several.
     ``n_names`` above 1 points to renamings or sloppy spelling.
     """
-    return profiles.fault_counts(archive_readings(spark, data_dir))
+    return in_bounded_tasks(profiles.fault_counts, archive_readings(spark, data_dir))
 
 
 def sensor_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,7 @@ def test_series_are_repaired_in_bounded_tasks(run_bounded):
 @pytest.mark.parametrize("name, n_rows", [("stuck_counters", 200), ("status_episodes", 40)])
 def test_runs_are_found_in_bounded_tasks(run_bounded, name, n_rows):
     assert len(run_bounded(name)) == n_rows
+
+
+def test_repeats_are_counted_in_bounded_tasks(run_bounded):
+    assert [(row.n_rows, row.n_repeats) for row in run_bounded("archive_quality_profile")] == [(1000, 0)] * 40
