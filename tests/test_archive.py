@@ -105,6 +105,20 @@ def test_compaction_files_distinct_rows_by_day_and_can_be_repeated(spark, archiv
     assert_same_rows(archive.read(), readings.distinct())
 
 
+def test_compaction_shuffles_the_readings_once_and_sorted_by_facility(spark, archive, monkeypatch):
+    plans, write = [], housekeeping._file_by_day
+
+    def recording(rows, *arguments):
+        plans.append(plan_of(rows))
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(housekeeping, "_file_by_day", recording)
+    archive.append(frame(spark, [reading(), reading(), reading(at(DAY))], ARCHIVE))
+    assert housekeeping.maintain(archive, raw_days=None).n_readings == 2
+    after_shuffle, before_shuffle = plans[0].split("Exchange")
+    assert "Aggregate" in after_shuffle and f"Sort [{ID}" in before_shuffle
+
+
 def test_retention_preserves_the_series_and_rewrites_only_what_changed(spark, archive):
     def readings(*days):
         return frame(spark, [reading(at(day * DAY), **{AVAILABILITY: day}) for day in days], ARCHIVE)
