@@ -17,7 +17,7 @@ from bayflow.functions.clock import HOUR, floor_time, month_start, utc_day
 from bayflow.operators.relational import tallied, with_costly_columns
 from bayflow.schemas import AVAILABILITY, ID, SLOT
 from bayflow.sizing import bounded_tasks, tasks_for
-from bayflow.sources.archive import DISTINCT, RAW, SUMMARY, Archive
+from bayflow.sources.archive import COMPRESSION, DISTINCT, RAW, SUMMARY, Archive
 from bayflow.sources.tables import DAY_FOLDER, MAX_ROWS_PER_FILE
 
 log = logging.getLogger(__name__)
@@ -156,5 +156,6 @@ def _file_by_day(rows: DataFrame, time: str, path: str) -> int:
     """Write rows that are already dealt out by day, and return their number."""
     counted, totals = tallied(rows, n_rows=F.count("*"))
     in_order = counted.sortWithinPartitions(DAY_FOLDER, ID, time)
-    in_order.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(DAY_FOLDER).parquet(path)
+    writer = in_order.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, compression=COMPRESSION)
+    writer.partitionBy(DAY_FOLDER).parquet(path)
     return totals()["n_rows"]

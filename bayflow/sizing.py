@@ -4,11 +4,13 @@ Spark sizes tasks by compressed bytes. A reading takes some twenty times more ro
 default a task gets millions of them, and its sorts and aggregates spill.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from bayflow.session import configured
 from bayflow.workspace import checkpointed
@@ -18,9 +20,14 @@ ROWS_PER_TASK = 500_000
 _SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 _MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_FILE_COST = "spark.sql.files.openCostInBytes"
 
 # What the narrowest rows, the points of a series, take in a shuffle.
 _SHUFFLED_BYTES_PER_ROW = 16
+# Spark's 4 MB would outweigh an archive's files: tasks would get equal numbers of them, the largest all in one.
+_BYTES_PER_OPENED_FILE = 32 * 1024
+# Rows are worth a file of their own if a task can write no more than so many such files.
+_FILES_PER_TASK = 20
 
 
 def tasks_for(n_rows: int) -> int:
@@ -37,7 +44,8 @@ def bounded_tasks(stored: DataFrame) -> Iterator[int]:
     spark = stored.sparkSession
     n_tasks = max(tasks_for(stored.count()), spark.sparkContext.defaultParallelism)
     widths = {key: str(max(n_tasks, int(spark.conf.get(key) or 1))) for key in (_SCAN_TASKS, _SHUFFLE_TASKS)}
-    with configured(spark, {**widths, _MERGED_SIZE: str(ROWS_PER_TASK * _SHUFFLED_BYTES_PER_ROW)}):
+    sizes = {_MERGED_SIZE: str(ROWS_PER_TASK * _SHUFFLED_BYTES_PER_ROW), _FILE_COST: str(_BYTES_PER_OPENED_FILE)}
+    with configured(spark, {**widths, **sizes}):
         yield n_tasks
 
 
@@ -45,3 +53,19 @@ def in_bounded_tasks(report: Callable[[DataFrame], DataFrame], stored: DataFrame
     """Compute a report now, under ``bounded_tasks``. It is checkpointed, so it should be far smaller than its input."""
     with bounded_tasks(stored):
         return checkpointed(report(stored))
+
+
+def in_long_runs(stored: DataFrame, key: Sequence[str]) -> Column | None:
+    """A filter for the rows that lie near enough others of their ``key`` to fill a file without being shuffled.
+
+    It goes by a row's file and place in it, so it is never null and every reading of ``stored`` picks the same rows.
+    None means that there are no such rows, or that ``stored`` isn't a plain scan of Parquet.
+    """
+    run = f"xxhash64(_metadata.file_path, _metadata.row_index div {ROWS_PER_TASK}, {', '.join(key)})"
+    try:
+        stored.metadataColumn("_metadata")
+        lengths = stored.selectExpr(f"{run} as run").groupBy("run").count()
+    except AnalysisException:
+        return None
+    runs = [f"{row.run:d}L" for row in lengths.where(F.col("count") >= ROWS_PER_TASK // _FILES_PER_TASK).collect()]
+    return F.expr(f"{run} in ({', '.join(runs)})") if runs else None

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from bayflow.operators.relational import tallied
 from bayflow.schemas import ARCHIVE, HOURLY_SUMMARY, ID, MESSAGE, SLOT
+from bayflow.sizing import in_long_runs
 from bayflow.sources.commits import Commit, CommitFolder
 from bayflow.sources.files import Files
 from bayflow.sources.locks import sole_writer
@@ -24,6 +25,8 @@ from bayflow.sources.tables import DAY_FOLDER, SHORT_LOG, Layout, StoredTable, d
 # The tiers of an edition: readings as they came, readings without repeats, and hourly summaries of expired ones.
 RAW, DISTINCT, SUMMARY = "raw", "distinct", "summary"
 
+COMPRESSION = "zstd"
+
 # Rows that came from the feed also store where their message stood, so that it can be recognised later.
 _ORIGIN = ("partition", "offset")
 _STORED = StructType([*ARCHIVE, *(MESSAGE[name] for name in _ORIGIN)])
@@ -98,10 +101,14 @@ class Archive:
         """All raw readings. An archive without files gives no rows; a missing one is an error."""
         return self.edition().readings()
 
-    def append(self, readings: DataFrame) -> int:
-        """Add readings to their folders and return their number."""
+    def append(self, readings: DataFrame, stored: bool = False) -> int:
+        """Add readings to their folders and return their number.
+
+        ``stored`` says that they come straight from Parquet files, which are then read up to three times. In return,
+        readings that already lie with many others of their folder aren't shuffled.
+        """
         with self.exclusive():
-            return self._write(readings)
+            return self._write(readings, in_long_runs(readings, SLOT) if stored else None)
 
     def append_missing(self, decoded: DataFrame) -> int:
         """Append the decoded messages that were never archived, so that a retry doubles none, even after upkeep.
@@ -163,15 +170,20 @@ class Archive:
     def _inbox_of(self, editions: list[Commit]) -> str:
         return f"{editions[-1].path}/inbox" if editions else self.path
 
-    def _write(self, readings: DataFrame) -> int:
+    def _write(self, readings: DataFrame, is_gathered: Column | None = None) -> int:
         """Rebalancing gives a quiet folder one file and splits a busy one over many tasks.
 
         A facility's readings differ little, so they are put side by side first: that way the shuffle compresses well.
+        Those for which ``is_gathered`` holds are written by the task that reads them, in the same commit.
         """
-        origin = [name for name in _ORIGIN if name in readings.columns]
-        by_facility = readings.select(*ARCHIVE.names, *origin).sortWithinPartitions(ID, "date")
-        rows, totals = tallied(by_facility, n_rows=F.count("*"))
-        rows.hint("rebalance", *SLOT).write.partitionBy(*SLOT).mode("append").parquet(self._inbox())
+        columns = [*ARCHIVE.names, *(name for name in _ORIGIN if name in readings.columns)]
+        scattered = readings if is_gathered is None else readings.where(~is_gathered)
+        rows, totals = tallied(scattered.select(*columns).sortWithinPartitions(ID, "date"), n_rows=F.count("*"))
+        rows = rows.hint("rebalance", *SLOT)
+        if is_gathered is not None:
+            rows, totals = tallied(rows.union(readings.where(is_gathered).select(*columns)), n_rows=F.count("*"))
+            rows = rows.sortWithinPartitions(*SLOT, ID, "date")
+        rows.write.partitionBy(*SLOT).parquet(self._inbox(), mode="append", compression=COMPRESSION)
         return totals()["n_rows"]
 
 

@@ -68,7 +68,7 @@ def archive_copy(spark: SparkSession, data_dir: str) -> Archive:
     """A new archive in the shared folder that holds the data set's readings, for jobs that read or extend one."""
     archive, readings = Archive(spark, new_folder(spark, "archive")), archive_readings(spark, data_dir)
     with bounded_tasks(readings):
-        archive.append(readings)
+        archive.append(readings, stored=True)
     return archive
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from bayflow import sizing
 from bayflow.operators.codec import decode_messages
 from bayflow.operators.hourly import average_groups
 from bayflow.plans.archive import housekeeping, merging
@@ -55,6 +56,45 @@ def test_a_facilitys_readings_travel_to_their_folder_side_by_side(spark, archive
     assert "".join(pq.read_table(file)[ID].to_pylist()) == "aaabbbccc"
 
 
+@pytest.mark.parametrize("n_late", [0, 3])
+def test_a_copy_shuffles_only_the_readings_that_lie_apart_from_their_hour(spark, tmp_path, monkeypatch, n_late):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000)
+    path = dataset.table_path(tmp_path, "archive_readings")
+    for start in (0, 30, 60, 90):
+        polls = [reading(at(start + minute), **{ID: facility}) for minute in range(30) for facility in ("a", "a", None)]
+        late = [reading(at(start - 60))] * n_late
+        frame(spark, polls + late, ARCHIVE).coalesce(1).write.parquet(path, mode="append")
+
+    copy = dataset.archive_copy(spark, str(tmp_path))
+
+    def file_sizes(hour):
+        return sorted(pq.read_metadata(file).num_rows for file in Path(copy.path).glob(f"heure={hour}/*/*.parquet"))
+
+    gathered_late = [2 * n_late] if n_late else []
+    assert [file_sizes(hour) for hour in (9, 10, 11)] == [gathered_late, [*gathered_late, 90, 90], [90, 90]]
+    assert_same_rows(copy.read(), spark.read.parquet(path))
+
+
+@pytest.mark.parametrize("source", ["files", "folders", "maintained"])
+def test_stored_readings_are_all_appended_and_counted_once(spark, archive, tmp_path, monkeypatch, source):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    readings = frame(spark, [reading(at(minute // 2)) for minute in (*range(242), 0, 2 * DAY)], ARCHIVE)
+    path = dataset.table_path(tmp_path, "archive_readings")
+    readings.coalesce(1).write.parquet(path, partitionBy=None if source == "files" else ["heure", "jour"])
+    if source == "maintained":
+        housekeeping.maintain(Archive(spark, path), raw_days=None, distinct=False)
+    assert archive.append(dataset.archive_readings(spark, str(tmp_path)), stored=True) == 244
+    assert_same_rows(archive.read(), readings)
+
+
+def test_appended_and_compacted_files_are_compressed_with_zstd(spark, archive):
+    archive.append(frame(spark, [reading()], ARCHIVE))
+    (appended,) = archive.read().inputFiles()
+    housekeeping.maintain(archive, raw_days=None)
+    (compacted,) = archive.read().inputFiles()
+    assert [pq.read_metadata(file).row_group(0).column(0).compression for file in (appended, compacted)] == ["ZSTD"] * 2
+
+
 def test_upkeep_drops_the_repeats_of_days_that_need_several_tasks(spark, archive, many_readings):
     readings = dataset.archive_readings(spark, many_readings)
     for _ in range(2):

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bayflow import sizing
 from bayflow.catalog import named_queries
@@ -52,6 +53,16 @@ def test_the_session_keeps_its_wider_shuffles_and_gets_its_settings_back(spark):
         assert spark.conf.getAll == before
 
 
+def test_large_files_among_many_small_ones_are_spread_over_the_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50_000)
+    for n_rows, n_files in ((400_000, 8), (32, 32)):
+        spark.range(0, n_rows, 1, n_files).selectExpr("xxhash64(id) as n").write.parquet(str(tmp_path), mode="append")
+    stored = spark.read.parquet(str(tmp_path))
+    with sizing.bounded_tasks(stored):
+        loads = stored.groupBy(F.spark_partition_id()).count().collect()
+    assert max(n_rows for _, n_rows in loads) <= 2 * sizing.ROWS_PER_TASK
+
+
 def test_series_are_repaired_in_bounded_tasks(run_bounded):
     assert [row.flag for row in run_bounded("curated_series")] == ["stuck"] * 40_000
 
